@@ -105,7 +105,7 @@ def load_file(
     turned off, which is safe when no field holds a line break.
     """
     spark = store.spark
-    header = read_header(Files(spark, source), source)
+    header, line_break = read_header(Files(spark, source), source)
     if not header:
         raise RejectedDownload(f"{source} is empty")
     # Spark sets a record's text aside in this column if it has more or fewer fields than declared.
@@ -113,7 +113,8 @@ def load_file(
     reader = spark.read.schema(schema).options(
         **CSV_OPTIONS, multiLine=multiline, columnNameOfCorruptRecord="_misfit", columnPruning=False
     )
-    rows = reader.csv(source).toDF(*field_names(header), "misfit")
+    # Unless it is told the line break, Spark rewrites those inside quoted fields.
+    rows = reader.csv(source, lineSep=line_break if multiline else None).toDF(*field_names(header), "misfit")
     count, width, _ = rows.selectExpr(
         "count(*)", f"max(size({csv_text.split_record('misfit')}))", "count(field_0)"
     ).first()

@@ -181,7 +181,8 @@ def decode(records: DataFrame, schema: T.StructType = EARTHQUAKE, key: str = KEY
     columns. Broken records keep their bytes in ``raw_key`` and ``raw_value``.
     """
     fields = [field for field in schema if field.name != key]
-    wired = classify(open_envelopes(records, schema, key), schema, key).selectExpr(
+    landed = records.select(*RECORD_ID, "logged_at", "key", "value")
+    wired = classify(open_envelopes(landed, schema, key), schema, key).selectExpr(
         *RECORD_ID,
         "kind",
         "op",

@@ -56,7 +56,8 @@ def replay_time_failures(frames: DataFrame) -> DataFrame:
         f"{feed.IS_PROCESSED} AS recovered",
         "reason <=> 'time' OR (sent_epoch_text AND has_properties "
         "AND position_status != 'bad_shape') AS retried",
-        *kept_if(feed.IS_PROCESSED, ["unid", "action", "time", "lastupdate"]),
+        *kept_if(feed.IS_PROCESSED, ["unid", "action"]),
+        *kept_if(f"{feed.IS_PROCESSED} AND NOT is_delete", ["time", "lastupdate"]),
     )
     followed = LogOrder.of(frames, "seq").scan(
         relaxed.where("recovered OR retried"), ["unid"], following={"next_seq": "seq"}

@@ -16,6 +16,10 @@ from tremorbook.schemas import EARTHQUAKE, KEY
 # With 2**14 registers the standard error of a distinct count is 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 
+# A KLL sketch of this size misplaces a percentile by under 0.1% of the rows. Unlike
+# percentile_approx it keeps whole numbers as they are, so it returns only lags that occurred.
+_QUANTILE_SKETCH_SIZE = 4096
+
 # Partial sketches are merged in this many groups first, so that no task receives all of them.
 _SKETCH_MERGERS = 64
 
@@ -96,12 +100,14 @@ def capture_lag(records: DataFrame) -> DataFrame:
     )
     days = envelopes.landed_once(lags).groupBy("log_date").agg(
         F.expr("count(*) AS changes"),
-        F.expr("percentile_approx(lag, array(0.5, 0.95, 0.99), 2000) AS lags"),
+        F.expr(f"kll_sketch_agg_bigint(lag, {_QUANTILE_SKETCH_SIZE}) AS sketch"),
         F.expr("max(lag) AS max_ms"),
     )
-    return days.selectExpr(
-        "log_date", "changes", "lags[0] AS p50_ms", "lags[1] AS p95_ms", "lags[2] AS p99_ms", "max_ms"
+    percentiles = (
+        f"kll_sketch_get_quantile_bigint(sketch, {percent / 100}D) AS p{percent}_ms"
+        for percent in (50, 95, 99)
     )
+    return days.selectExpr("log_date", "changes", *percentiles, "max_ms")
 
 
 def changed_keys(records: DataFrame) -> DataFrame:

@@ -32,16 +32,19 @@ _STORED_NAME = r"ports_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv"
 _HEADER_BYTES = 128 * 1024
 
 
-def read_header(files: Files, path: str) -> list[str]:
-    """The column names of a CSV file, or of the first file in a folder, exactly as written.
+def read_header(files: Files, path: str) -> tuple[list[str], str]:
+    """The column names of a CSV file, or of a folder's first, and the line break that ends them.
 
     Spark's own reader renames empty and repeated names, and runs a job to find them.
     """
     if files.is_folder(path):
         parts = files.names(path)
-        return read_header(files, f"{path}/{parts[0]}") if parts else []
+        return read_header(files, f"{path}/{parts[0]}") if parts else ([], "\n")
     text = files.head(path, _HEADER_BYTES).decode("utf-8-sig", errors="replace")
-    return next((record for record in csv.reader(io.StringIO(text, newline="")) if record), [])
+    lines = io.StringIO(text, newline="")
+    names = next((record for record in csv.reader(lines) if record), [])
+    line_break = re.search(r"\r?\n?\Z", text[: lines.tell()])[0]
+    return names, line_break or "\n"
 
 
 def text_schema(header: Sequence[str]) -> StructType:
@@ -113,7 +116,8 @@ class SnapshotStore:
         """All months as typed rows. Columns are found by name, and are null where a month lacks them."""
         by_header = defaultdict(list)
         for folder in self.months().values():
-            by_header[tuple(read_header(self._files, folder))].append(folder)
+            names, _ = read_header(self._files, folder)
+            by_header[tuple(names)].append(folder)
         parts = [
             self._read_typed(folders, header, schema, headers) for header, folders in by_header.items()
         ]

@@ -1,14 +1,19 @@
 """The frame that every streaming job runs in."""
 
+import logging
+import time
 import uuid
 from abc import ABC, abstractmethod
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorbook.session import allow_repeated_json_keys
 from tremorbook.sources.files import Files
 
+logger = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A query that stores each micro-batch under a label of its own.
@@ -57,6 +62,16 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop."""
         self.start(stream, until_caught_up=True).awaitTermination()
 
+    def run_until_stopped(self, stream: DataFrame, retry_seconds: float = 10.0) -> None:
+        """Run until the query is stopped, resuming from the checkpoint after every failure."""
+        while True:
+            try:
+                self.start(stream).awaitTermination()
+                return
+            except StreamingQueryException:
+                logger.exception("The stream failed and resumes in %s seconds", retry_seconds)
+                time.sleep(retry_seconds)
+
     def _checkpoint_id(self) -> str:
         """Batch numbers start over with a new checkpoint, so labels also name the checkpoint."""
         folder = f"{self.checkpoint}/identity"
