@@ -23,7 +23,7 @@ MOMENTS = [None, SKIPPED_HOUR, datetime(1969, 12, 31, 23, 59, 59, 999001), datet
 MAGNITUDES = [None, 0.0, -2.0, -2.5, 10.0, 10.5, math.nan, math.inf, 4.0, 4.0, 5.0, 6.1, 1 / 3]
 
 TIME_SPELLINGS = [
-    *[ABSENT, None, [], {}, True, False, 0, -1, 1709287200000, 1709287200123.5, 1.7092872e12],
+    *[ABSENT, None, [], ["ab-cd-ef"], {}, True, False, 0, -1, 1709287200000, 1709287200123.5, 1.7092872e12],
     *[253402300799999, 253402300800000, -62135596800000, -62135596800001, 10**30, 1e300],
     *["2024-03-10T02:30:00Z", "2024-03-10 02:30", "2024-03-01T10:00Z", "2024-03-01", "0001-01-01"],
     *["2024-03-01T12:00:00+02:00", "2024-03-01T12:00-0530", "2024-03-01 12:00:00.5+02"],
@@ -35,7 +35,7 @@ TIME_SPELLINGS = [
 ]
 NUMBER_SPELLINGS = [ABSENT, None, 5, -0.0, 1e-7, "4.5", "+5.", ".5e1", "1e999", " 4", "4,5", "NaN"]
 NUMBER_SPELLINGS += ["4f", "", "big", True, [1], {"a": 1}, 10**25]
-TEXT_SPELLINGS = [ABSENT, None, "", " x ", 7, -(10**22), True, [], {"a": 1}, 'q"\\\n\u0000é']
+TEXT_SPELLINGS = [ABSENT, None, "", " x ", 7, -(10**22), True, [], {"a": 1}, "true", "[x", 'q"\\\n\u0000é']
 GEOMETRIES = [ABSENT, None, {}, "point", [1, 2, 3], {"Coordinates": [1, 2, 3]}]
 GEOMETRIES += [
     {"coordinates": point}
@@ -120,7 +120,11 @@ def earthquakes(rng: random.Random) -> Rows:
 
 def frame_text(unid="A", action="update", geometry=None, **properties) -> str:
     """A sound frame, but for the given members."""
-    sound = {"unid": unid, "mag": 5.5, "auth": "NET", "time": "2024-03-10T02:00:00Z"}
+    sound = {
+        **dict.fromkeys(["source_id", "source_catalog", "flynn_region", "evtype", "magtype"], "x"),
+        **dict.fromkeys(["time", "lastupdate"], "2024-03-10T02:00:00Z"),
+        **{"unid": unid, "mag": 5.5, "auth": "NET"},
+    }
     data = {
         "geometry": {"coordinates": [179.9, -17.0, -10.5]} if geometry is None else geometry[0],
         "properties": _present({**sound, **properties}),
@@ -135,7 +139,9 @@ def feed_frames(rng: random.Random) -> Rows:
     flaws += [{"geometry": (value,)} for value in GEOMETRIES]
     flaws += [{"geometry": ({"coordinates": [value, 1, 2]},)} for value in NUMBER_SPELLINGS[1:]]
     flaws += [{"time": "1709287200000", **flaw} for flaw in flaws[len(TIME_SPELLINGS) :: 7]]
-    texts = list(RAW_FRAMES)
+    texts = [*RAW_FRAMES, f"[{frame_text()}]", frame_text().replace('"NET"', "'NET'")]
+    texts += [frame_text() + tail for tail in (" ", " x", "]}", ",null", ',"a":1', frame_text())]
+    texts += [frame_text().replace('"mag": 5.5', f'"mag": {a}, "mag": {b}') for a, b in ((1, 2), (1, '"x"'))]
     for action in ("create", "delete"):
         texts += [frame_text(**{"unid": rng.choice(KEYS), "action": action, **flaw}) for flaw in flaws]
     for _ in range(250):
@@ -175,7 +181,7 @@ def _record_value(rng: random.Random, unid: str, lsn: int) -> bytes:
     if rng.random() < 0.2:
         misfits = ["7", "NaN", 1.5, True, [1], {"a": 1}, None, ABSENT]
         after[rng.choice(["time", "lat", "Mag", "extra", "received_at"])] = rng.choice([*misfits, 2**70])
-        after[rng.choice(["auth", "unid"])] = rng.choice([7, True, [1], None, ABSENT])
+        after[rng.choice(["auth", "unid"])] = rng.choice([7, True, [1], "false", None, ABSENT])
         envelope["after"] = _present(after)
     if rng.random() < 0.15:
         envelope[rng.choice(list(envelope))] = rng.choice([ABSENT, None, "C", 10**17, [], -1])
@@ -190,6 +196,7 @@ def _record_value(rng: random.Random, unid: str, lsn: int) -> bytes:
 def topic_records(rng: random.Random) -> Rows:
     sound = b'{"op": "c", "after": {"unid": "A", "mag": 1, "mag": 2}}'
     broken = [None, None, b"", b"null", b"[]", b"{}", b'{"payload": {}}', b"\x00\xff\xfe", sound[:-1]]
+    broken += [sound + tail for tail in (b"]}", b",null", b',"a":1')] + [sound.replace(b"2", b'"x"')]
     broken += [sound, sound + b" x", sound.replace(b'"A"', b'"\xff"'), b"[" + sound + b"]"]
     rows, sent = [], []
     for number in range(700):

@@ -41,6 +41,7 @@ def explain(spark, awkward_dir, capsys):
 def test_json_is_parsed_once_and_inside_the_jvm(explain, plan):
     text = explain(plan)
     assert text.count("parseJson") == 1
+    assert text.count("from_json(") <= 1
     assert "Python" not in text
 
 

@@ -1,13 +1,15 @@
 """Reading untrusted JSON without ever failing the job.
 
-Documents are parsed to VARIANT rather than with ``from_json``, because the rules depend on what
-``from_json`` hides: whether a member is absent or an explicit null, and which JSON type it has.
-An absent member is SQL NULL; an explicit null is a variant whose kind is ``NULL``.
-"""
+The rules depend on what ``from_json`` hides: whether a member is absent or an explicit null, and
+which JSON type it has. Parsing to VARIANT keeps both. An absent member is then SQL NULL, and an
+explicit null a variant whose kind is ``NULL``.
 
-from collections.abc import Iterable
+Taking a variant apart costs about three times as much as ``from_json``, though, and most documents
+leave no room for doubt. The decoders therefore try ``parse_plain`` first, and ``parse_document``
+only where that fails or may have hidden something.
+"""
 
-from tremorbook.functions.rows import literal, quoted
+from tremorbook.functions.rows import literal
 
 # A value's kind is the start of the type name that schema_of_variant gives it.
 STRING = "STR"
@@ -18,11 +20,35 @@ ARRAY = "ARR"
 OBJECT = "OBJ"
 NUMBERS = (INTEGER, "DEC", "DOU")
 
+# INTEGER is a whole number within 64 bits that was written without point or exponent.
+KINDS_OF_TYPE = {"string": (STRING,), "boolean": (BOOLEAN,), "bigint": (INTEGER,), "double": NUMBERS}
+
 NUMBER_TEXT = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 _END_MARK = "end of document"
 
 
+def parse_plain(text: str, data_type: str) -> str:
+    """Parse text as a struct of the given type, for use with ``plain_value``."""
+    options = (
+        "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+        "'columnNameOfCorruptRecord', 'misfit')"
+    )
+    shape = literal(f"struct<values: array<{data_type}>, misfit: string>")
+    return f"""from_json(concat('{{"values":[', {text}, ',null]}}'), {shape}, {options})"""
+
+
+def plain_value(parsed: str) -> str:
+    """The parsed struct, or null if anything did not fit its type or trailed the object."""
+    is_whole = f"{parsed}.misfit IS NULL AND size({parsed}.values) = 2"
+    return f"IF({is_whole} AND get({parsed}.values, 1) IS NULL, get({parsed}.values, 0), NULL)"
+
+
+def is_plain_text(text: str) -> str:
+    """Whether a text field cannot have been a boolean, array or object turned into text."""
+    return f"(ascii({text}) NOT IN (ascii('['), ascii('{{')) AND {text} NOT IN ('true', 'false'))"
+
+
 def parse_document(text: str) -> str:
     """Parse text for use with ``is_object_document`` and ``member``.
 
@@ -44,12 +70,6 @@ def member(document: str, path: str, data_type: str = "variant") -> str:
     return f"try_variant_get({document}, '$[0]{steps}', {literal(data_type)})"
 
 
-def members_type(names: Iterable[str], **nested: str) -> str:
-    """The type that takes the named members from an object in one pass, each as it is."""
-    fields = {**dict.fromkeys(names, "variant"), **nested}
-    return f"struct<{', '.join(f'{quoted(name)}: {kind}' for name, kind in fields.items())}>"
-
-
 def cast_value(value: str, data_type: str) -> str:
     """A value converted by Spark's own rules, or null if they refuse."""
     return f"try_variant_get({value}, '$', '{data_type}')"
@@ -82,16 +102,13 @@ def is_number_text(value: str) -> str:
     return f"({is_kind(value, STRING)} AND {cast_value(value, 'string')} RLIKE r'{NUMBER_TEXT}')"
 
 
-def as_text(value: str) -> str:
-    """A string or a number as text; null for anything else."""
-    return f"IF({is_kind(value, STRING, *NUMBERS)}, {cast_value(value, 'string')}, NULL)"
-
+def as_type(value: str, data_type: str, non_finite_text: bool = False) -> str:
+    """A value as a string, boolean, bigint or double; null if it is of another kind.
 
-def as_double(value: str) -> str:
-    """A number as a double; null for anything else."""
-    return f"IF({is_kind(value, *NUMBERS)}, {cast_value(value, 'double')}, NULL)"
-
-
-def as_long(value: str) -> str:
-    """A whole number within 64 bits, written without point or exponent; null for anything else."""
-    return f"IF({is_kind(value, INTEGER)}, {cast_value(value, 'bigint')}, NULL)"
+    Numbers also count as text. JSON has no literal for NaN and the infinities, so producers write
+    them as strings, which ``non_finite_text`` lets count as doubles.
+    """
+    fits = is_kind(value, *KINDS_OF_TYPE[data_type], *(NUMBERS if data_type == "string" else ()))
+    if non_finite_text and data_type == "double":
+        fits += f" OR {cast_value(value, 'string')} IN ('NaN', 'Infinity', '-Infinity')"
+    return f"IF({fits}, {cast_value(value, data_type)}, NULL)"

@@ -1,6 +1,6 @@
 """Naming, building and comparing whole rows."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 
 def quoted(name: str) -> str:
@@ -18,6 +18,16 @@ def row_of(columns: Iterable[str]) -> str:
     return f"struct({', '.join(map(quoted, columns))})"
 
 
+def named_struct(fields: Mapping[str, str]) -> str:
+    """Expressions as one struct, under the given names."""
+    return f"named_struct({', '.join(f'{literal(name)}, {sql}' for name, sql in fields.items())})"
+
+
+def struct_type(fields: Mapping[str, str]) -> str:
+    """The name of the struct type with the given fields and types."""
+    return f"struct<{', '.join(f'{quoted(name)}: {kind}' for name, kind in fields.items())}>"
+
+
 def unpacked(row: str, columns: Iterable[str]) -> list[str]:
     """The named fields of a struct as columns of their own."""
     return [f"{row}.{quoted(name)} AS {quoted(name)}" for name in columns]
@@ -37,11 +47,21 @@ def differing_columns(old: str, new: str, columns: Iterable[str]) -> str:
     return f"array_compact(array({', '.join(names)}))"
 
 
-def computed_once(**expressions: str) -> str:
-    """Columns that later filters cannot be pushed beneath.
+def let(values: Mapping[str, str], body: str) -> str:
+    """Evaluate ``body`` with names for values, each worked out once and known to the later ones.
+
+    Spark generates no code for the body. That suits a long expression that few rows reach: inlined,
+    it would make the stage's method too large for the JVM to compile, and so slow down every row.
+    """
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
+def computed_once(row: str) -> str:
+    """The fields of a struct, as columns that later filters cannot be pushed beneath.
 
     Catalyst moves a filter below a projection by copying the projected expressions into it, which
     would parse a JSON document once more for every mention. It moves none below a generator.
     """
-    fields = ", ".join(f"{literal(name)}, {sql}" for name, sql in expressions.items())
-    return f"inline(array(named_struct({fields})))"
+    return f"inline(array({row}))"

@@ -5,14 +5,15 @@ or inside ``payload``, depending on how the producer is set up. Both are read. A
 not fit its column becomes null by itself, and no value can fail the job.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tremorbook.functions import json_values as js
 from tremorbook.functions import times
-from tremorbook.functions.rows import computed_once, kept_if, literal, quoted
+from tremorbook.functions.rows import computed_once, let, literal, named_struct, quoted, struct_type
+from tremorbook.operators.staging import in_stages
 from tremorbook.schemas import EARTHQUAKE, EARTHQUAKE_TOPIC, KEY
 from tremorbook.session import allow_repeated_json_keys
 
@@ -20,8 +21,8 @@ RECORD_ID = ("partition_no", "log_offset")
 LOG_ORDER = ("log_offset", "partition_no")
 IS_BROKEN = "kind IN ('unreadable', 'incomplete')"
 
-# JSON has no literal for these doubles, so producers write them as strings.
-_NON_FINITE = ("NaN", "Infinity", "-Infinity")
+# The members of an envelope by name, each with its type or with members of its own.
+type Layout = Mapping[str, Layout | str]
 
 
 def of_topic(records: DataFrame, topic: str = EARTHQUAKE_TOPIC) -> DataFrame:
@@ -29,77 +30,18 @@ def of_topic(records: DataFrame, topic: str = EARTHQUAKE_TOPIC) -> DataFrame:
     return records.where(f"topic = {literal(topic)}")
 
 
-def open_envelopes(
-    records: DataFrame,
-    schema: T.StructType = EARTHQUAKE,
-    key: str = KEY,
-    *,
-    list_members: bool = False,
-) -> DataFrame:
-    """Add ``envelope``, a struct of still untyped members, and ``wrapped``.
-
-    ``envelope`` is null unless the value is one JSON object in valid UTF-8. With
-    ``list_members``, ``after_members`` names all members of ``after``, declared or not.
-    """
-    allow_repeated_json_keys(records.sparkSession)
-    shape = js.members_type(
-        ["op", "ts_ms"],
-        before=js.members_type([key]),
-        after=js.members_type(schema.names),
-        source=js.members_type(["lsn", "ts_ms"]),
-    )
-    wrapped = f"{js.member('document', 'payload', 'struct<>')} IS NOT NULL"
-
-    def inside(path: str, data_type: str) -> str:
-        in_payload = js.member("document", f"payload.{path}".rstrip("."), data_type)
-        return f"IF({wrapped}, {in_payload}, {js.member('document', path, data_type)})"
-
-    parts = {
-        "envelope": f"IF({js.is_object_document('document')}, {inside('', shape)}, NULL)",
-        "wrapped": wrapped,
-    }
-    if list_members:
-        parts["after_members"] = f"map_keys({inside('after', 'map<string,struct<>>')})"
-    document = js.parse_document("try_validate_utf8(string(value))")
-    return records.selectExpr("*", f"{document} AS document").selectExpr(
-        *records.columns, computed_once(**parts)
-    )
-
-
-def after_member(name: str) -> str:
-    """The untyped member of an opened envelope's after image, as SQL."""
-    return f"envelope.after.{quoted(name)}"
-
-
-def wire_kinds(data_type: T.DataType) -> tuple[str, ...]:
-    """The JSON kinds in which a column of this type travels."""
+def wire_type(data_type: T.DataType) -> str:
+    """The type in which a column of the table travels on a topic."""
     match data_type:
-        case T.StringType():
-            return (js.STRING,)
-        case T.BooleanType():
-            return (js.BOOLEAN,)
+        case T.StringType() | T.BooleanType():
+            return data_type.simpleString()
         case T.FractionalType():
-            return js.NUMBERS
+            return "double"
         case T.IntegralType() | T.DateType() | T.TimestampType() | T.TimestampNTZType():
-            return (js.INTEGER,)
+            return "bigint"
     raise TypeError(f"Columns of type {data_type.simpleString()} cannot be read from a topic")
 
 
-def _wire_value(value: str, data_type: T.DataType, non_finite_text: bool = False) -> str:
-    match wire_kinds(data_type):
-        case (js.STRING,):
-            return js.as_text(value)
-        case (js.INTEGER,):
-            return js.as_long(value)
-        case (js.BOOLEAN,):
-            return f"IF({js.is_kind(value, js.BOOLEAN)}, {js.cast_value(value, 'boolean')}, NULL)"
-    if not non_finite_text:
-        return js.as_double(value)
-    text = js.cast_value(value, "string")
-    spelled = f"IF({text} IN ({', '.join(map(literal, _NON_FINITE))}), double({text}), NULL)"
-    return f"coalesce({js.as_double(value)}, {spelled})"
-
-
 def _table_value(wire: str, data_type: T.DataType) -> str:
     match data_type:
         case T.TimestampNTZType():
@@ -111,23 +53,91 @@ def _table_value(wire: str, data_type: T.DataType) -> str:
     return f"try_cast({wire} AS {data_type.simpleString()})"
 
 
-def flat_columns(
+def _layout(schema: T.StructType, key: str) -> Layout:
+    row = {field.name: wire_type(field.dataType) for field in schema}
+    return {
+        "op": "string",
+        "ts_ms": "bigint",
+        "before": {key: row[key]},
+        "after": row,
+        "source": {"lsn": "bigint", "ts_ms": "bigint"},
+    }
+
+
+def _type_name(layout: Layout | str, leaves: str | None = None) -> str:
+    if isinstance(layout, str):
+        return leaves or layout
+    return struct_type({name: _type_name(inner, leaves) for name, inner in layout.items()})
+
+
+def _text_fields(layout: Layout | str, path: str) -> list[str]:
+    if isinstance(layout, str):
+        return [path] if layout == "string" else []
+    return [f for name, inner in layout.items() for f in _text_fields(inner, f"{path}.{quoted(name)}")]
+
+
+def _typed(layout: Layout | str, path: str, non_finite_text: bool) -> str:
+    """A struct of variants in the layout's types, each misfit becoming null."""
+    if isinstance(layout, str):
+        return js.as_type(path, layout, non_finite_text)
+    return named_struct(
+        {n: _typed(inner, f"{path}.{quoted(n)}", non_finite_text) for n, inner in layout.items()}
+    )
+
+
+def _open_as_variants(layout: Layout, non_finite_text: bool, as_sent: bool) -> str:
+    """The columns that ``open_envelopes`` adds, for any ``text`` however odd."""
+
+    def inside(path: str, data_type: str) -> str:
+        in_payload = js.member("document", f"payload.{path}".rstrip("."), data_type)
+        return f"IF(is_wrapped, {in_payload}, {js.member('document', path, data_type)})"
+
+    variants = {
+        "document": js.parse_document("text"),
+        "is_wrapped": f"{js.member('document', 'payload', 'struct<>')} IS NOT NULL",
+        "members": inside("", _type_name(layout, leaves="variant")),
+    }
+    typed = _typed(layout, "members", non_finite_text)
+    parts = {
+        "envelope": f"IF({js.is_object_document('document')}, {typed}, NULL)",
+        "wrapped": "is_wrapped",
+    }
+    if as_sent:
+        parts["after_as_sent"] = inside("after", "map<string,variant>")
+    return let(variants, named_struct(parts))
+
+
+def open_envelopes(
+    records: DataFrame,
     schema: T.StructType = EARTHQUAKE,
     key: str = KEY,
     *,
-    recover_key: bool = False,
     non_finite_text: bool = False,
-) -> list[str]:
-    """The columns of ``flatten``, as SQL over opened envelopes."""
-    values = {f.name: _wire_value(after_member(f.name), f.dataType, non_finite_text) for f in schema}
-    if recover_key:
-        former = _wire_value(f"envelope.before.{quoted(key)}", schema[key].dataType)
-        values[key] = f"coalesce({values[key]}, {former})"
-    return [
-        f"{js.as_text('envelope.op')} AS operation",
-        f"{js.as_long('envelope.ts_ms')} AS cdc_timestamp",
-        *(f"{value} AS {quoted(name)}" for name, value in values.items()),
-    ]
+    as_sent: bool = False,
+) -> DataFrame:
+    """Add ``envelope``, a struct in topic types, and ``wrapped``: whether it was in ``payload``.
+
+    ``envelope`` is null unless the value is one JSON object in valid UTF-8. Text in a number column
+    is null, except that ``non_finite_text`` reads NaN and the infinities as ``capture.encode``
+    writes them. ``as_sent`` also adds ``after_as_sent``, all members of ``after`` as variants.
+    """
+    allow_repeated_json_keys(records.sparkSession)
+    layout = _layout(schema, key)
+    decoded = in_stages(records, {"text": "try_validate_utf8(string(value))"})
+    doubtful = _open_as_variants(layout, non_finite_text, as_sent)
+    if as_sent:
+        return decoded.selectExpr(*records.columns, computed_once(doubtful))
+    bare = named_struct({name: f"root.{name}" for name in layout})
+    texts = (f"{js.is_plain_text(field)} IS NOT FALSE" for field in _text_fields(layout, "plain"))
+    parsed = in_stages(
+        decoded,
+        {"parsed": js.parse_plain("text", _type_name({"payload": layout, **layout}))},
+        {"root": js.plain_value("parsed")},
+        {"plain": f"coalesce(root.payload, {bare})"},
+        {"is_plain": " AND ".join(["root IS NOT NULL", *texts])},
+    )
+    plain = named_struct({"envelope": "plain", "wrapped": "root.payload IS NOT NULL"})
+    return parsed.selectExpr(*records.columns, computed_once(f"IF(is_plain, {plain}, {doubtful})"))
 
 
 def flatten(
@@ -142,36 +152,36 @@ def flatten(
     """One row per record: ``operation``, ``cdc_timestamp`` and the after image in topic types.
 
     Tombstones and unreadable values give rows of nulls. A delete has no after image, so it loses
-    even its key unless ``recover_key`` is set. Text in a number column is null, except that
-    ``non_finite_text`` reads NaN and the infinities as ``capture.encode`` writes them.
+    even its key unless ``recover_key`` is set. ``keep`` names columns of the records to carry along.
     """
-    columns = flat_columns(schema, key, recover_key=recover_key, non_finite_text=non_finite_text)
-    return open_envelopes(records, schema, key).selectExpr(*keep, *columns)
+    values = {name: f"envelope.after.{quoted(name)}" for name in schema.names}
+    if recover_key:
+        values[key] = f"coalesce({values[key]}, envelope.before.{quoted(key)})"
+    return open_envelopes(records, schema, key, non_finite_text=non_finite_text).selectExpr(
+        *keep,
+        "envelope.op AS operation",
+        "envelope.ts_ms AS cdc_timestamp",
+        *(f"{value} AS {quoted(name)}" for name, value in values.items()),
+    )
 
 
-def classify(opened: DataFrame, schema: T.StructType = EARTHQUAKE, key: str = KEY) -> DataFrame:
+def classify(opened: DataFrame, key: str = KEY) -> DataFrame:
     """Add ``kind`` to opened envelopes: change, tombstone, unreadable or incomplete.
 
-    A change also gets its ``op`` and its key, which a delete takes from the before image.
+    A change also gets its ``op`` and its ``changed_key``, which a delete has in its before image.
     """
-    op = js.as_text("envelope.op")
-    new, old = (
-        _wire_value(f"envelope.{image}.{quoted(key)}", schema[key].dataType)
-        for image in ("after", "before")
-    )
-    changed_key = f"CASE WHEN {op} IN ('c', 'u', 'r') THEN {new} WHEN {op} = 'd' THEN {old} END"
+    changed_key = f"""CASE
+        WHEN envelope.op IN ('c', 'u', 'r') THEN envelope.after.{quoted(key)}
+        WHEN envelope.op = 'd' THEN envelope.before.{quoted(key)}
+    END"""
     kind = """CASE
         WHEN value IS NULL THEN 'tombstone'
         WHEN envelope IS NULL THEN 'unreadable'
         WHEN changed_key IS NULL THEN 'incomplete'
         ELSE 'change'
     END"""
-    return opened.selectExpr("*", computed_once(changed_key=changed_key)).selectExpr(
-        *opened.columns,
-        f"{kind} AS kind",
-        f"IF(changed_key IS NULL, NULL, {op}) AS op",
-        f"{_table_value('changed_key', schema[key].dataType)} AS {quoted(key)}",
-    )
+    op = "IF(changed_key IS NULL, NULL, envelope.op)"
+    return in_stages(opened, {"changed_key": changed_key}, {"kind": kind, "op": op})
 
 
 def decode(records: DataFrame, schema: T.StructType = EARTHQUAKE, key: str = KEY) -> DataFrame:
@@ -180,36 +190,23 @@ def decode(records: DataFrame, schema: T.StructType = EARTHQUAKE, key: str = KEY
     Only rows whose ``kind`` is 'change' fill ``op``, ``changed_at``, ``source_lsn`` and the table's
     columns. Broken records keep their bytes in ``raw_key`` and ``raw_value``.
     """
-    fields = [field for field in schema if field.name != key]
+    values = {
+        f.name: f"IF(op != 'd', {_table_value(f'envelope.after.{quoted(f.name)}', f.dataType)}, NULL)"
+        for f in schema
+    }
+    values[key] = _table_value("changed_key", schema[key].dataType)
+    changed_at = f"coalesce({times.from_epoch_millis('envelope.ts_ms')}, logged_at)"
     landed = records.select(*RECORD_ID, "logged_at", "key", "value")
-    wired = classify(open_envelopes(landed, schema, key), schema, key).selectExpr(
+    return classify(open_envelopes(landed, schema, key), key).selectExpr(
         *RECORD_ID,
         "kind",
         "op",
-        "logged_at",
-        f"{js.as_long('envelope.ts_ms')} AS captured_ms",
-        f"{js.as_long('envelope.source.lsn')} AS source_lsn",
-        quoted(key),
-        *(f"{_wire_value(after_member(f.name), f.dataType)} AS {quoted(f.name)}" for f in fields),
+        f"IF(op IS NULL, NULL, {changed_at}) AS changed_at",
+        "IF(op IS NULL, NULL, envelope.source.lsn) AS source_lsn",
+        *(f"{value} AS {quoted(name)}" for name, value in values.items()),
         f"IF({IS_BROKEN}, key, NULL) AS raw_key",
         f"IF({IS_BROKEN}, value, NULL) AS raw_value",
     )
-    changed_at = f"coalesce({times.from_epoch_millis('captured_ms')}, logged_at)"
-    return wired.selectExpr(
-        *RECORD_ID,
-        "kind",
-        "op",
-        f"IF(op IS NULL, NULL, {changed_at}) AS changed_at",
-        *kept_if("op IS NOT NULL", ["source_lsn"]),
-        *(
-            quoted(key)
-            if f.name == key
-            else f"IF(op != 'd', {_table_value(quoted(f.name), f.dataType)}, NULL) AS {quoted(f.name)}"
-            for f in schema
-        ),
-        "raw_key",
-        "raw_value",
-    )
 
 
 def changes_of(decoded: DataFrame) -> DataFrame:

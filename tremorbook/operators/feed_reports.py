@@ -16,14 +16,16 @@ from tremorbook.operators.ordering import (
     first_seen,
     running_sum,
 )
+from tremorbook.session import allow_repeated_json_keys
 from tremorbook.sources.workspace import materialise
 
 
 def field_profile(frames: DataFrame) -> DataFrame:
     """How often each property arrives in each JSON type, and how often a known one is absent."""
     properties = js.member("document", "data.properties", "map<string,variant>")
-    sent = feed.parse_frames(frames).selectExpr(
-        "seq", computed_once(sent=f"IF({js.is_object_document('document')}, {properties}, NULL)")
+    allow_repeated_json_keys(frames.sparkSession)
+    sent = frames.selectExpr("seq", f"{js.parse_document('frame')} AS document").selectExpr(
+        "seq", computed_once(f"struct(IF({js.is_object_document('document')}, {properties}, NULL) AS sent)")
     )
     known = f"array({', '.join(map(literal, feed.PROPERTIES))})"
     return (

@@ -57,24 +57,24 @@ def health(records: DataFrame) -> DataFrame:
 
 def schema_drift(records: DataFrame, schema: StructType = EARTHQUAKE, key: str = KEY) -> DataFrame:
     """The members of one topic's after images that the schema drops, misses or turns to null."""
-
-    def finding(field: str, problem: str) -> str:
-        return f"named_struct('field', {field}, 'problem', {problem})"
-
-    declared = []
-    for field in schema:
-        value = envelopes.after_member(field.name)
-        fits = js.is_kind(value, js.NULL, *envelopes.wire_kinds(field.dataType))
-        problem = f"CASE WHEN {value} IS NULL THEN 'absent' WHEN NOT {fits} THEN 'mistyped' END"
-        declared.append(finding(literal(field.name), problem))
-    strangers = f"array_except(after_members, array({', '.join(map(literal, schema.names))}))"
-    unknown = f"transform({strangers}, name -> {finding('name', literal('unknown'))})"
-
-    opened = envelopes.open_envelopes(records, schema, key, list_members=True)
+    cases = " ".join(
+        f"WHEN {literal(field.name)} THEN "
+        + js.is_kind("sent", js.NULL, *js.KINDS_OF_TYPE[envelopes.wire_type(field.dataType)])
+        for field in schema
+    )
+    declared = f"array({', '.join(map(literal, schema.names))})"
+    problem = f"""CASE
+        WHEN sent IS NULL THEN 'absent'
+        WHEN NOT array_contains({declared}, field) THEN 'unknown'
+        WHEN NOT CASE field {cases} END THEN 'mistyped'
+    END"""
+    opened = envelopes.open_envelopes(records, schema, key, as_sent=True)
     findings = (
-        envelopes.classify(opened, schema, key)
+        envelopes.classify(opened, key)
         .where("op != 'd'")
-        .selectExpr(*RECORD_ID, "logged_at", f"inline(concat(array({', '.join(declared)}), {unknown}))")
+        .selectExpr("*", f"explode(array_union(map_keys(after_as_sent), {declared})) AS field")
+        .selectExpr(*RECORD_ID, "logged_at", "field", "try_element_at(after_as_sent, field) AS sent")
+        .selectExpr(*RECORD_ID, "logged_at", "field", f"{problem} AS problem")
         .where("problem IS NOT NULL")
     )
     # Repeats are dropped only now, so that sound records are never shuffled.
@@ -91,7 +91,7 @@ def schema_drift(records: DataFrame, schema: StructType = EARTHQUAKE, key: str =
 
 def capture_lag(records: DataFrame) -> DataFrame:
     """Approximate daily percentiles, on one topic, of the time from commit to capture."""
-    lag = f"try_subtract({js.as_long('envelope.ts_ms')}, {js.as_long('envelope.source.ts_ms')})"
+    lag = "try_subtract(envelope.ts_ms, envelope.source.ts_ms)"
     lags = (
         envelopes.classify(envelopes.open_envelopes(records))
         .where("op != 'r'")

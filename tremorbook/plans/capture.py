@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorbook.functions import json_values as js
+from tremorbook.functions.rows import unpacked
 from tremorbook.operators import capture, envelopes
 from tremorbook.schemas import EARTHQUAKE_TOPIC, KEY, ROW_COLUMNS, TOPIC_PREFIX, VALUE_COLUMNS
 from tremorbook.sources.commits import new_label
@@ -23,13 +24,6 @@ def _earthquake_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture.entries_of_table(read_table(spark, data_dir, "row_changes"))
 
 
-def _decoded(records: DataFrame) -> DataFrame:
-    """Published records with their opened envelope and their flat columns."""
-    return envelopes.open_envelopes(records).selectExpr(
-        "*", *envelopes.flat_columns(non_finite_text=True)
-    )
-
-
 def capture_to_topic(
     spark: SparkSession,
     data_dir: str,
@@ -43,15 +37,14 @@ def capture_to_topic(
     job = ChangeCapture(spark, home, topics, snapshots, snapshot_at)
     for log in backfill(read_table(spark, data_dir, "row_changes"), "lsn"):
         job.catch_up(log)
-    return _decoded(topics.read()).selectExpr(
+    return envelopes.open_envelopes(topics.read(), non_finite_text=True).selectExpr(
         "position AS lsn",
         "step",
         "topic",
         f"from_json(string(key), '{KEY} STRING').{KEY} AS {KEY}",
-        "operation AS op",
-        "cdc_timestamp AS ts_ms",
-        f"{js.as_text(f'envelope.before.{KEY}')} AS before_{KEY}",
-        *VALUE_COLUMNS,
+        *unpacked("envelope", ["op", "ts_ms"]),
+        f"envelope.before.{KEY} AS before_{KEY}",
+        *unpacked("envelope.after", VALUE_COLUMNS),
     )
 
 
@@ -65,14 +58,13 @@ def wrapped_snapshot(
     topics = TopicFolder(spark, f"{output_dir or scratch_folder(spark, 'snapshot')}/topics")
     rows = capture.snapshot_changes(read_for_parsing(spark, data_dir, "earthquakes"), snapshot_at)
     topics.publish(capture.encode(rows, EARTHQUAKE_TOPIC, wrapped=True), new_label())
-    nulls = (f"int({js.is_kind(envelopes.after_member(name), js.NULL)})" for name in ROW_COLUMNS)
-    return _decoded(topics.read()).selectExpr(
+    nulls = f"filter(map_values(after_as_sent), member -> {js.is_kind('member', js.NULL)})"
+    return envelopes.open_envelopes(topics.read(), non_finite_text=True, as_sent=True).selectExpr(
         "string(key) AS record_key",
         "string(value) AS record_value",
-        "operation AS op",
-        "cdc_timestamp AS ts_ms",
-        f"{' + '.join(nulls)} AS null_members",
-        *ROW_COLUMNS,
+        *unpacked("envelope", ["op", "ts_ms"]),
+        f"size({nulls}) AS null_members",
+        *unpacked("envelope.after", ROW_COLUMNS),
     )
 
 
