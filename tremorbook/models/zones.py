@@ -1,4 +1,9 @@
-"""Clustering earthquakes into zones by position."""
+"""Clustering earthquakes into zones by position.
+
+Positions are points in space and are compared by the angle between them, so longitude 180 and the
+poles are no barrier. The quakes are first reduced to one weighted point per grid cell. K-means
+iterates over those, of which there are few however many quakes there are.
+"""
 
 import math
 
@@ -14,39 +19,37 @@ from tremorbook.sources.workspace import materialise
 _CELL_SIDE_KM = 50
 
 
-def find_centres(points: DataFrame, zones: int, seed: int) -> list[tuple[float, float]]:
-    """The latitude and longitude of at most ``zones`` centres, by k-means on points in space.
-
-    The quakes are read once, into one weighted point per grid cell. K-means then iterates over
-    those, however many quakes there are.
-    """
-    cell = [F.expr(geo.grid_index(axis, _CELL_SIDE_KM)) for axis in AXES] if zones > 1 else []
-    means = points.groupBy(*cell).agg(
-        F.expr("array(avg(x), avg(y), avg(z)) AS point"), F.expr("count(*) AS weight")
-    )
-    cells = materialise(means.where("weight > 0").select("point", "weight"), "zone-cells")
-    centres = [row.point for row in cells.take(zones + 1)]
-    if len(centres) > zones:
-        kmeans = KMeans(k=zones, weightCol="weight", seed=seed, maxIter=15, tol=10.0)
-        centres = kmeans.fit(cells.withColumn("features", array_to_vector("point"))).clusterCenters()
-    return sorted(
-        (math.degrees(math.atan2(z, math.hypot(x, y))), math.degrees(math.atan2(y, x)))
-        for x, y, z in centres
-    )
+def _with_features(points: DataFrame) -> DataFrame:
+    return points.withColumn("features", array_to_vector(F.array(*AXES)))
 
 
 def seismic_zones(quakes: DataFrame, zones: int = 50, seed: int = 1) -> DataFrame:
-    """Each located quake with the zone whose centre is nearest along a great circle."""
+    """Each located quake with the zone, of at most ``zones``, whose centre is nearest to it."""
     points = quakes.where(geo.is_located()).selectExpr("unid", *geo.point_columns())
-    centres = find_centres(points, zones, seed) or [(0.0, 0.0)]
-    listed = ", ".join(
-        f"struct({zone_id} AS zone_id, {number(lat)} AS centre_lat, {number(lon)} AS centre_lon, "
-        f"{', '.join(geo.point_columns(number(lat), number(lon)))})"
-        for zone_id, (lat, lon) in enumerate(centres)
-    )
-    # On a sphere, the nearest centre is the one with the greatest dot product.
-    closeness = "centre.x * x + centre.y * y + centre.z * z"
-    nearest = f"array_max(transform(array({listed}), centre -> struct({closeness}, centre)))"
-    return points.selectExpr("unid", f"{nearest}.centre AS zone").select(
-        "unid", "zone.zone_id", "zone.centre_lat", "zone.centre_lon"
+    means = [F.avg(axis).alias(axis) for axis in AXES]
+    cell = [F.expr(geo.grid_index(axis, _CELL_SIDE_KM)) for axis in AXES]
+    weighted = points.groupBy(*cell).agg(*means, F.expr("count(*) AS weight"))
+    cells = materialise(weighted.select(*AXES, "weight"), "zone-cells")
+
+    if zones > 1 and not cells.isEmpty():
+        model = KMeans(
+            k=zones,
+            distanceMeasure="cosine",
+            weightCol="weight",
+            predictionCol="zone_id",
+            maxIter=15,
+            seed=seed,
+        ).fit(_with_features(cells))
+        centres, placed = model.clusterCenters(), model.transform(_with_features(points))
+    else:
+        sums = cells.selectExpr(*(f"coalesce(sum({axis} * weight), 0)" for axis in AXES))
+        centres, placed = [sums.first()], points.withColumn("zone_id", F.lit(0))
+
+    lats = (math.degrees(math.atan2(z, math.hypot(x, y))) for x, y, z in centres)
+    lons = (math.degrees(math.atan2(y, x)) for x, y, _ in centres)
+    return placed.selectExpr(
+        "unid",
+        "zone_id",
+        f"array({', '.join(map(number, lats))})[zone_id] AS centre_lat",
+        f"array({', '.join(map(number, lons))})[zone_id] AS centre_lon",
     )

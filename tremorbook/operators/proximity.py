@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tremorbook.functions import geo
 from tremorbook.functions.geo import AXES, number
 from tremorbook.functions.seismic import valid_magnitude
+from tremorbook.operators.ordering import earliest_per_key
 
 _CELL = [f"cell_{axis}" for axis in AXES]
 _DISTANCE = geo.distance_km("lat", "lon", "port_lat", "port_lon")
@@ -98,7 +99,8 @@ def nearest_port(quakes: DataFrame, ports: DataFrame) -> DataFrame:
     placed = points.selectExpr("unid", "lat", "lon", *_cell_columns(_NEAREST_SIDES_KM[-1]))
     occupied = placed.select(*_CELL).dropna().distinct()
 
-    listed, outer = _port_points(ports, "port_name"), _NEAREST_SIDES_KM[0]
+    one_per_position = earliest_per_key(ports, ["lat", "lon"], ["port_no"])
+    listed, outer = _port_points(one_per_position, "port_name"), _NEAREST_SIDES_KM[0]
     everywhere = geo.grid_range("0", "0", geo.EARTH_RADIUS_KM, outer)
     for axis in AXES:
         listed = listed.selectExpr("*", f"explode({everywhere}) AS cell_{axis}")

@@ -57,29 +57,32 @@ def health(records: DataFrame) -> DataFrame:
 
 def schema_drift(records: DataFrame, schema: StructType = EARTHQUAKE, key: str = KEY) -> DataFrame:
     """The members of one topic's after images that the schema drops, misses or turns to null."""
-    cases = " ".join(
-        f"WHEN {literal(field.name)} THEN "
+
+    def findings(fields: str, problem: str) -> str:
+        return f"transform({fields}, field -> struct(field, '{problem}' AS problem))"
+
+    declared = f"array({', '.join(map(literal, schema.names))})"
+    tests = " ".join(
+        f"WHEN {literal(field.name)} THEN NOT "
         + js.is_kind("sent", js.NULL, *js.KINDS_OF_TYPE[envelopes.wire_type(field.dataType)])
         for field in schema
     )
-    declared = f"array({', '.join(map(literal, schema.names))})"
-    problem = f"""CASE
-        WHEN sent IS NULL THEN 'absent'
-        WHEN NOT array_contains({declared}, field) THEN 'unknown'
-        WHEN NOT CASE field {cases} END THEN 'mistyped'
-    END"""
-    opened = envelopes.open_envelopes(records, schema, key, as_sent=True)
-    findings = (
+    misfits = f"map_filter(after_as_sent, (name, sent) -> CASE name {tests} ELSE false END)"
+    problems = (
+        findings(f"array_except(map_keys(after_as_sent), {declared})", "unknown"),
+        findings(f"array_except({declared}, map_keys(after_as_sent))", "absent"),
+        findings(f"map_keys({misfits})", "mistyped"),
+    )
+    # Telling changes from other records takes only the key, so no other column is converted.
+    opened = envelopes.open_envelopes(records, StructType([schema[key]]), key, as_sent=True)
+    found = (
         envelopes.classify(opened, key)
         .where("op != 'd'")
-        .selectExpr("*", f"explode(array_union(map_keys(after_as_sent), {declared})) AS field")
-        .selectExpr(*RECORD_ID, "logged_at", "field", "try_element_at(after_as_sent, field) AS sent")
-        .selectExpr(*RECORD_ID, "logged_at", "field", f"{problem} AS problem")
-        .where("problem IS NOT NULL")
+        .selectExpr(*RECORD_ID, "logged_at", f"inline(concat({', '.join(problems)}))")
     )
     # Repeats are dropped only now, so that sound records are never shuffled.
     return (
-        findings.dropDuplicates([*RECORD_ID, "field"])
+        found.dropDuplicates([*RECORD_ID, "field"])
         .groupBy("field", "problem")
         .agg(
             F.expr("count(*) AS records"),

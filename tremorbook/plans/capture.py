@@ -5,7 +5,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorbook.functions import json_values as js
 from tremorbook.functions.rows import unpacked
 from tremorbook.operators import capture, envelopes
 from tremorbook.schemas import EARTHQUAKE_TOPIC, KEY, ROW_COLUMNS, TOPIC_PREFIX, VALUE_COLUMNS
@@ -58,8 +57,9 @@ def wrapped_snapshot(
     topics = TopicFolder(spark, f"{output_dir or scratch_folder(spark, 'snapshot')}/topics")
     rows = capture.snapshot_changes(read_for_parsing(spark, data_dir, "earthquakes"), snapshot_at)
     topics.publish(capture.encode(rows, EARTHQUAKE_TOPIC, wrapped=True), new_label())
-    nulls = f"filter(map_values(after_as_sent), member -> {js.is_kind('member', js.NULL)})"
-    return envelopes.open_envelopes(topics.read(), non_finite_text=True, as_sent=True).selectExpr(
+    members = "from_json(string(value), 'payload STRUCT<after: MAP<STRING, STRING>>').payload.after"
+    nulls = f"filter(map_values({members}), member -> member IS NULL)"
+    return envelopes.open_envelopes(topics.read(), non_finite_text=True).selectExpr(
         "string(key) AS record_key",
         "string(value) AS record_value",
         *unpacked("envelope", ["op", "ts_ms"]),
