@@ -15,7 +15,9 @@ def run_statements(start: list[dict], statements: list[dict]) -> tuple[list, lis
         unid, verb = edit["unid"], edit["verb"]
         is_live = unid in table
         if verb in ("insert", "upsert") and (unid is None or (is_live and verb == "insert")):
-            rejected.append({"edit_id": edit["edit_id"], "reason": "duplicate_key" if is_live else "null_key"})
+            rejected.append(
+                {"edit_id": edit["edit_id"], "reason": "duplicate_key" if is_live else "null_key"}
+            )
             continue
         if verb in ("insert", "upsert"):
             table[unid] = pick({**edit, "received_at": edit["issued_at"]}, ROW_COLUMNS)
@@ -40,7 +42,11 @@ def statement_changes(tables: dict) -> list[dict]:
 
 
 def entries(tables: dict) -> list[dict]:
-    own = (e for e in tables["row_changes"] if (e["schema_name"], e["table_name"]) == ("public", "earthquakes"))
+    own = (
+        e
+        for e in tables["row_changes"]
+        if (e["schema_name"], e["table_name"]) == ("public", "earthquakes")
+    )
     return sorted(own, key=lambda entry: entry["lsn"])
 
 
@@ -57,7 +63,13 @@ def changes_of(entry: dict) -> list[tuple[str, str]]:
 
 
 def captured_records(tables: dict) -> list[dict]:
-    blank = {"topic": "cdc.public.earthquakes", "op": None, "ts_ms": None, "before_unid": None, **NO_VALUES}
+    blank = {
+        "topic": "cdc.public.earthquakes",
+        "op": None,
+        "ts_ms": None,
+        "before_unid": None,
+        **NO_VALUES,
+    }
     rows = [
         {**blank, **on_the_wire(row), "lsn": 0, "step": 0, "op": "r", "ts_ms": SNAPSHOT_MS}
         for row in tables["earthquakes"]
@@ -70,7 +82,9 @@ def captured_records(tables: dict) -> list[dict]:
                 records += [{**head, "before_unid": unid}, {"unid": unid}]
             else:
                 records.append({**head, **on_the_wire(entry["new_row"])})
-        rows += [{**blank, **r, "lsn": entry["lsn"], "step": step} for step, r in enumerate(records, 1)]
+        rows += [
+            {**blank, **r, "lsn": entry["lsn"], "step": step} for step, r in enumerate(records, 1)
+        ]
     return rows
 
 
@@ -78,7 +92,8 @@ def net_changes(tables: dict) -> list[dict]:
     changes = [{**e, "op": op, "unid": unid} for e in entries(tables) for op, unid in changes_of(e)]
     ops = {(True, True): "u", (False, True): "c", (True, False): "d"}
     rows = []
-    for (day, unid), group in grouped(changes, lambda c: (c["committed_at"].date(), c["unid"])).items():
+    days = grouped(changes, lambda change: (change["committed_at"].date(), change["unid"]))
+    for (day, unid), group in days.items():
         if op := ops.get((group[0]["op"] != "c", group[-1]["op"] != "d")):
             values = NO_VALUES if op == "d" else pick(group[-1]["new_row"], VALUE_COLUMNS)
             head = {"commit_date": day, "unid": unid, "op": op}
@@ -94,7 +109,9 @@ def region_totals(tables: dict) -> list[dict]:
             if op != "d":
                 table[unid] = entry["new_row"]
     rows = []
-    regions = grouped(table.values(), lambda r: "N/A" if r["flynn_region"] is None else r["flynn_region"])
+    regions = grouped(
+        table.values(), lambda r: "N/A" if r["flynn_region"] is None else r["flynn_region"]
+    )
     for region, quakes in regions.items():
         mags = [quake["mag"] for quake in quakes if is_valid(quake["mag"])]
         figures = {"mean_mag": fmean(mags) if mags else None, "max_mag": max(mags, default=None)}

@@ -120,7 +120,8 @@ def described(tables: dict) -> list[tuple[int, dict]]:
     found = []
     for frame in in_order(tables):
         data = (parse_object(frame["frame"]) or {}).get("data")
-        if isinstance(data, dict) and isinstance(data.get("properties"), dict) and data["properties"]:
+        sent = data.get("properties") if isinstance(data, dict) else None
+        if sent and isinstance(sent, dict):
             found.append((frame["seq"], data))
     return found
 
@@ -214,9 +215,13 @@ def dead_letter_replay(tables: dict) -> list[dict]:
     for frame in in_order(tables):
         if judge(frame)[0] == "time":
             event = judge(frame, relaxed=True)[1]
-            superseded = event and event["unid"] is not None and last_seq[event["unid"]] > event["seq"]
+            superseded = (
+                event and event["unid"] is not None and last_seq[event["unid"]] > event["seq"]
+            )
             read = pick(event or NO_ROW, ["unid", "action", "time", "lastupdate"])
-            rows.append({"seq": frame["seq"], "recovered": bool(event), "superseded": superseded, **read})
+            rows.append(
+                {"seq": frame["seq"], "recovered": bool(event), "superseded": superseded, **read}
+            )
     return rows
 
 
@@ -225,7 +230,9 @@ def field_profile(tables: dict) -> list[dict]:
     seen = []
     for seq, data in described(tables):
         types = {field: names.get(type(v), "number") for field, v in data["properties"].items()}
-        seen += [{"seq": seq, "of": pair} for pair in (dict.fromkeys(KNOWN, "absent") | types).items()]
+        seen += [
+            {"seq": seq, "of": pair} for pair in (dict.fromkeys(KNOWN, "absent") | types).items()
+        ]
     return [
         {
             "field": field,
@@ -244,7 +251,9 @@ def stale_rows(tables: dict) -> list[dict]:
     for unid, life in events_by_key(tables).items():
         since = max((n for n, event in zip(count(1), life) if event["is_delete"]), default=0)
         dated = [event for event in life[since:] if event["lastupdate"]]
-        stored, newest = life[-1], max(dated, key=lambda e: (e["lastupdate"], e["seq"]), default=None)
+        stored, newest = life[-1], max(
+            dated, key=lambda e: (e["lastupdate"], e["seq"]), default=None
+        )
         if stored["lastupdate"] and stored["lastupdate"] < newest["lastupdate"]:
             fields = ("seq", "lastupdate", "mag")
             rows.append(
@@ -279,7 +288,8 @@ def reporting_delay(tables: dict) -> list[dict]:
     creates = grouped((e for e in events(tables) if e["action"] == "create"), lambda e: e["unid"])
     firsts = [reports[0] for reports in creates.values() if reports[0]["time"]]
     rows = []
-    for auth, reports in grouped(firsts, lambda e: "N/A" if e["auth"] is None else e["auth"]).items():
+    agencies = grouped(firsts, lambda event: "N/A" if event["auth"] is None else event["auth"])
+    for auth, reports in agencies.items():
         delays = sorted(micros(e["received_at"]) - micros(e["time"]) for e in reports)
         shares = {f"p{p}_us": delays[math.ceil(len(delays) * p / 100) - 1] for p in (50, 90, 99)}
         early = sum(delay < 0 for delay in delays)
@@ -295,7 +305,9 @@ def hourly_outcomes(tables: dict) -> list[dict]:
         return "ignored" if reason == "no_properties" else "failed"
 
     rows = []
-    hours = grouped(in_order(tables), lambda f: f["received_at"].replace(minute=0, second=0, microsecond=0))
+    hours = grouped(
+        in_order(tables), lambda f: f["received_at"].replace(minute=0, second=0, microsecond=0)
+    )
     for hour, frames in hours.items():
         counts = pick(Counter(map(kind, frames)), ["upserts", "deletes", "ignored", "failed"])
         share = counts["failed"] / len(frames)

@@ -21,7 +21,9 @@ def checked_downloads(tables: dict) -> list[dict]:
     """The downloads in order of their runs, each with its status, names and rows."""
     lines = grouped(tables["port_lines"], lambda line: line["download_id"])
     checked = []
-    for run in sorted(tables["port_downloads"], key=lambda run: (run["run_at"], run["download_id"])):
+    for run in sorted(
+        tables["port_downloads"], key=lambda run: (run["run_at"], run["download_id"])
+    ):
         rows = [split(line["line"]) for line in lines[run["download_id"]] if line["line"]]
         names = split((run["header"] or "").removeprefix("﻿"))
         if run["http_status"] is None or 400 <= run["http_status"] <= 599:
@@ -33,7 +35,9 @@ def checked_downloads(tables: dict) -> list[dict]:
         else:
             status = "saved"
         month = run["run_at"].date().replace(day=1)
-        checked.append({**run, "status": status, "names": names, "rows": rows, "snapshot_month": month})
+        checked.append(
+            {**run, "status": status, "names": names, "rows": rows, "snapshot_month": month}
+        )
     return checked
 
 
@@ -60,7 +64,9 @@ def column_profile(tables: dict) -> list[dict]:
         for place, name in enumerate(run["names"]):
             values = [row[place] for row in run["rows"] if place < len(row) and row[place]]
             patterns = {"empty": "", "bigint": "[+-]?[0-9]{1,18}", "double": NUMBER_TEXT}
-            fitting = (kind for kind, p in patterns.items() if all(re.fullmatch(p, v) for v in values))
+            fitting = (
+                kind for kind, p in patterns.items() if all(re.fullmatch(p, v) for v in values)
+            )
             rows.append(
                 {
                     "download_id": run["download_id"],
@@ -79,7 +85,9 @@ def column_profile(tables: dict) -> list[dict]:
 def typed(name: str, text: str) -> object:
     bits = {"port_no": 63, "berths": 31}
     if name in bits:
-        fits = re.fullmatch("[+-]?[0-9]+", text) and -(2 ** bits[name]) <= int(text) < 2 ** bits[name]
+        fits = (
+            re.fullmatch("[+-]?[0-9]+", text) and -(2 ** bits[name]) <= int(text) < 2 ** bits[name]
+        )
         return int(text) if fits else None
     if name in ("lat", "lon"):
         return float(text) if re.fullmatch(NUMBER_TEXT, text) else None
@@ -112,7 +120,9 @@ def monthly_indexes(tables: dict) -> list[tuple]:
     months = {}
     for row in sorted(tables["port_snapshots"], key=lambda row: row["row_id"]):
         months.setdefault(row["snapshot_month"], {})[row["port_no"]] = row
-    return [(m, {no: row for no, row in months[m].items() if no is not None}) for m in sorted(months)]
+    return [
+        (m, {no: row for no, row in months[m].items() if no is not None}) for m in sorted(months)
+    ]
 
 
 def snapshot_diff(tables: dict) -> list[dict]:
@@ -136,7 +146,12 @@ def port_versions(tables: dict) -> list[dict]:
                 running.pop(port_no)["valid_to"] = month
         for port_no, row in index.items():
             if port_no not in running:
-                running[port_no] = {"valid_from": month, "valid_to": None, "months": 0, **pick(row, PORT_HEADERS)}
+                running[port_no] = {
+                    "valid_from": month,
+                    "valid_to": None,
+                    "months": 0,
+                    **pick(row, PORT_HEADERS),
+                }
                 versions.append(running[port_no])
             running[port_no]["months"] += 1
     return versions

@@ -9,7 +9,11 @@ from tests.brute_force.common import distance_km, grouped, is_located, is_valid,
 def near_pairs(tables: dict, radius_km: float = 100) -> list[dict]:
     ports = list(filter(is_located, tables["ports"]))
     return [
-        {**pick(quake, ["unid", "time", "mag"]), "port_no": port["port_no"], "distance_km": distance}
+        {
+            **pick(quake, ["unid", "time", "mag"]),
+            "port_no": port["port_no"],
+            "distance_km": distance,
+        }
         for quake in filter(is_located, tables["earthquakes"])
         for port in ports
         if (distance := distance_km(quake, port)) <= radius_km
@@ -22,7 +26,9 @@ def nearest_port(tables: dict) -> list[dict]:
     for quake in tables["earthquakes"]:
         row = {"unid": quake["unid"], "port_no": None, "port_name": None, "distance_km": None}
         if ports and is_located(quake):
-            port = min(ports, key=lambda port: (round(distance_km(quake, port), 7), port["port_no"]))
+            port = min(
+                ports, key=lambda port: (round(distance_km(quake, port), 7), port["port_no"])
+            )
             row |= {**pick(port, ["port_no", "port_name"]), "distance_km": distance_km(quake, port)}
         rows.append(row)
     return rows
@@ -33,7 +39,9 @@ def exposure(tables: dict) -> list[dict]:
     rows = []
     for port in tables["ports"]:
         quakes = by_port[port["port_no"]]
-        rated = sorted((q for q in quakes if is_valid(q["mag"])), key=lambda q: (-q["mag"], q["unid"]))
+        rated = sorted(
+            (q for q in quakes if is_valid(q["mag"])), key=lambda q: (-q["mag"], q["unid"])
+        )
         rows.append(
             {
                 "port_no": port["port_no"],
@@ -41,7 +49,9 @@ def exposure(tables: dict) -> list[dict]:
                 "strong_quakes": sum(quake["mag"] >= 5 for quake in rated),
                 "max_mag": rated[0]["mag"] if rated else None,
                 "strongest_unid": rated[0]["unid"] if rated else None,
-                "last_time": max((quake["time"] for quake in quakes if quake["time"]), default=None),
+                "last_time": max(
+                    (quake["time"] for quake in quakes if quake["time"]), default=None
+                ),
             }
         )
     return rows
@@ -53,18 +63,33 @@ def duplicate_groups(tables: dict, seconds: float = 16, km: float = 100) -> list
     while waiting:
         group = [waiting.pop()]
         for member in group:
-            linked = [abs(q["time"] - member["time"]) <= limit and distance_km(q, member) <= km for q in waiting]
+            linked = [
+                abs(q["time"] - member["time"]) <= limit and distance_km(q, member) <= km
+                for q in waiting
+            ]
             group += [quake for quake, is_linked in zip(waiting, linked, strict=True) if is_linked]
-            waiting = [quake for quake, is_linked in zip(waiting, linked, strict=True) if not is_linked]
-        best = min(group, key=lambda q: (not q["lastupdate"], -(micros(q["lastupdate"]) or 0), q["unid"]))
+            waiting = [
+                quake for quake, is_linked in zip(waiting, linked, strict=True) if not is_linked
+            ]
+        best = min(
+            group, key=lambda q: (not q["lastupdate"], -(micros(q["lastupdate"]) or 0), q["unid"])
+        )
         figures = {"group_id": min(quake["unid"] for quake in group), "group_size": len(group)}
-        rows += [{"unid": q["unid"], **figures, "is_preferred": q is best} for q in group if len(group) > 1]
+        rows += [
+            {"unid": q["unid"], **figures, "is_preferred": q is best}
+            for q in group
+            if len(group) > 1
+        ]
     return rows
 
 
 def aftershock_sequences(tables: dict) -> list[dict]:
-    quakes = [q for q in tables["earthquakes"] if is_located(q) and q["time"] and is_valid(q["mag"])]
-    strong = sorted((q for q in quakes if q["mag"] >= 4), key=lambda q: (-micros(q["time"]), q["unid"]))
+    quakes = [
+        q for q in tables["earthquakes"] if is_located(q) and q["time"] and is_valid(q["mag"])
+    ]
+    strong = sorted(
+        (q for q in quakes if q["mag"] >= 4), key=lambda q: (-micros(q["time"]), q["unid"])
+    )
     traced = {}
     for quake in sorted(quakes, key=lambda quake: quake["time"]):
         candidates = (
@@ -76,7 +101,11 @@ def aftershock_sequences(tables: dict) -> list[dict]:
         )
         parent = next(candidates, None)
         above = traced.get(parent, {"main_unid": quake["unid"], "generation": -1})
-        line = {"parent_unid": parent, "main_unid": above["main_unid"], "generation": above["generation"] + 1}
+        line = {
+            "parent_unid": parent,
+            "main_unid": above["main_unid"],
+            "generation": above["generation"] + 1,
+        }
         traced[quake["unid"]] = {"unid": quake["unid"], **line}
     sizes = Counter(row["main_unid"] for row in traced.values())
     return [{**row, "sequence_size": sizes[row["main_unid"]]} for row in traced.values()]

@@ -52,7 +52,10 @@ def wire_row(image: dict) -> dict:
 
 def flat_row(record: dict) -> dict:
     envelope = envelope_of(record)[0] or {}
-    head = {"operation": as_text(envelope.get("op")), "cdc_timestamp": as_long(envelope.get("ts_ms"))}
+    head = {
+        "operation": as_text(envelope.get("op")),
+        "cdc_timestamp": as_long(envelope.get("ts_ms")),
+    }
     return {**head, **wire_row(part(envelope, "after"))}
 
 
@@ -96,7 +99,9 @@ def decode(record: dict) -> dict:
 
 def distinct_records(tables: dict, topic: str = TOPIC) -> list[dict]:
     by_place = {
-        (r["log_offset"], r["partition_no"]): r for r in tables["topic_records"] if r["topic"] == topic
+        (
+            r["log_offset"], r["partition_no"]
+        ): r for r in tables["topic_records"] if r["topic"] == topic
     }
     return [by_place[place] for place in sorted(by_place)]
 
@@ -120,7 +125,10 @@ def first_sends(tables: dict) -> list[dict]:
 
 
 def emitted_changes(tables: dict) -> list[dict]:
-    return [pick(c, [*PLACE, "unid", "op", "source_lsn", "changed_at", "mag"]) for c in first_sends(tables)]
+    return [
+        pick(c, [*PLACE, "unid", "op", "source_lsn", "changed_at", "mag"])
+        for c in first_sends(tables)
+    ]
 
 
 def lives(sent: list[dict]) -> list[list[dict]]:
@@ -129,7 +137,11 @@ def lives(sent: list[dict]) -> list[list[dict]]:
 
 def deciding_changes(tables: dict, until: datetime = datetime.max) -> list[dict]:
     known = [change for change in changes(tables) if change["changed_at"] <= until]
-    return [pick(life[-1], [*ROW_COLUMNS, *PLACE, "op"]) for life in lives(known) if life[-1]["op"] != "d"]
+    return [
+        pick(life[-1], [*ROW_COLUMNS, *PLACE, "op"])
+        for life in lives(known)
+        if life[-1]["op"] != "d"
+    ]
 
 
 def replica(tables: dict) -> list[dict]:
@@ -202,7 +214,13 @@ def sequence_anomalies(tables: dict) -> list[dict]:
         if (change["partition_no"], change["log_offset"]) not in firsts:
             problem = "resent"
         if problem:
-            rows.append({**pick(change, [*PLACE, "unid", "op"]), "previous_op": previous, "problem": problem})
+            rows.append(
+                {
+                    **pick(change, [*PLACE, "unid", "op"]),
+                    "previous_op": previous,
+                    "problem": problem,
+                }
+            )
     return rows
 
 
@@ -220,7 +238,9 @@ def daily_live_count(tables: dict) -> list[dict]:
         {
             "change_date": day,
             **counts,
-            "live_rows": sum(c["added"] - c["removed"] for other, c in days.items() if other <= day),
+            "live_rows": sum(
+                c["added"] - c["removed"] for other, c in days.items() if other <= day
+            ),
         }
         for day, counts in days.items()
     ]
@@ -234,12 +254,16 @@ def reconcile(tables: dict) -> list[dict]:
     for unid in copy.keys() & source.keys():
         if columns := differing(copy[unid], source[unid], VALUE_COLUMNS):
             found.append((unid, "different", columns, "u"))
-    return [dict(zip(("unid", "status", "differing_columns", "repair_op"), f, strict=True)) for f in found]
+    return [
+        dict(zip(("unid", "status", "differing_columns", "repair_op"), f, strict=True))
+        for f in found
+    ]
 
 
 def health(tables: dict) -> list[dict]:
     rows = []
-    for (topic, number), landed in grouped(tables["topic_records"], lambda r: (r["topic"], r["partition_no"])).items():
+    partitions = grouped(tables["topic_records"], lambda r: (r["topic"], r["partition_no"]))
+    for (topic, number), landed in partitions.items():
         records = {record["log_offset"]: record for record in landed}
         kinds = Counter((decode(r)["kind"], envelope_of(r)[1]) for r in records.values())
         totals = Counter(kind for kind, _ in kinds.elements())
@@ -297,7 +321,12 @@ def capture_lags(tables: dict) -> dict:
     for record in distinct_records(tables):
         if decode(record)["op"] in ("c", "u", "d"):
             envelope = envelope_of(record)[0]
-            captured, committed = as_long(envelope.get("ts_ms")), as_long(part(envelope, "source").get("ts_ms"))
+            captured, committed = as_long(envelope.get("ts_ms")), as_long(
+                part(envelope, "source").get("ts_ms")
+            )
             if None not in (captured, committed):
                 lags.append({"day": record["logged_at"].date(), "lag": captured - committed})
-    return {day: sorted(r["lag"] for r in rows) for day, rows in grouped(lags, lambda r: r["day"]).items()}
+    return {
+        day: sorted(r["lag"] for r in rows)
+        for day, rows in grouped(lags, lambda r: r["day"]).items()
+    }

@@ -11,7 +11,9 @@ from tremorbook.plans import topic
 
 
 def keyed_records(data_dir: str) -> list[dict]:
-    return [record for record in read_tables(data_dir)["topic_records"] if record["key"] is not None]
+    return [
+        record for record in read_tables(data_dir)["topic_records"] if record["key"] is not None
+    ]
 
 
 def test_lag_percentiles_are_lags_near_their_rank(spark, data_dir):
@@ -61,7 +63,9 @@ def test_hot_keys_of_each_topic(spark, data_dir):
 
 
 def test_hot_keys_among_far_more_keys_than_the_sketch_holds(spark):
-    key = "CASE WHEN id < 800 THEN -1 WHEN id % 500 = 0 THEN -2 WHEN id % 1001 = 0 THEN -3 ELSE id END"
-    records = spark.range(400_000, numPartitions=5).selectExpr("'t' AS topic", f"binary(string({key})) AS key")
+    key = "IF(id < 800, -1, IF(id % 500 = 0, -2, IF(id % 1001 = 0, -3, id)))"
+    records = spark.range(400_000, numPartitions=5).selectExpr(
+        "'t' AS topic", f"binary(string({key})) AS key"
+    )
     counts = Counter(row["key"] for row in rows_of(records))
     assert_hot_keys(rows_of(topic_reports.hot_keys(records)), counts)

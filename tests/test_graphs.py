@@ -8,7 +8,13 @@ from tremorbook.schemas import LONG, struct_of
 def test_a_long_chain_is_followed_to_its_end(spark):
     chain = spark.range(3000).selectExpr("id", "nullif(id + 1, 3000) AS next", "id * 2 AS label")
     expected = [
-        {"id": n, "next": n + 1 if n < 2999 else None, "label": 5998, "root": 2999, "hops": 2999 - n}
+        {
+            "id": n,
+            "next": n + 1 if n < 2999 else None,
+            "label": 5998,
+            "root": 2999,
+            "hops": 2999 - n,
+        }
         for n in range(3000)
     ]
     assert_same_rows(follow_links(chain, "id", "next", inherit=["label"]), expected)

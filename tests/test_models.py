@@ -16,63 +16,94 @@ from tremorbook.plans import predictions
 
 
 def later_reports(data_dir: str) -> list[dict]:
-    return [r for r in first_reports(read_tables(data_dir)) if r["at"] >= predictions.REPORTS_CUTOFF]
+    return [
+        r for r in first_reports(read_tables(data_dir)) if r["at"] >= predictions.REPORTS_CUTOFF
+    ]
 
 
 def test_every_later_report_gets_a_probability(spark, data_dir):
     rows = rows_of(predictions.retraction_risk(spark, data_dir))
     known = ["unid", "retracted"]
-    assert_same_rows([pick(r, known) for r in rows], [pick(r, known) for r in later_reports(data_dir)])
+    assert_same_rows(
+        [pick(r, known) for r in rows], [pick(r, known) for r in later_reports(data_dir)]
+    )
     assert all(0 <= row["risk"] <= 1 for row in rows)
 
 
 def test_retraction_risk_ranks_well_and_is_calibrated(spark):
     rows = rows_of(predictions.retraction_risk(spark, sample_dir("sf0.1")))
     kept = sorted(row["risk"] for row in rows if not row["retracted"])
-    beaten = [bisect_left(kept, r["risk"]) + bisect_right(kept, r["risk"]) for r in rows if r["retracted"]]
+    beaten = [
+        bisect_left(kept, r["risk"]) + bisect_right(kept, r["risk"]) for r in rows if r["retracted"]
+    ]
     assert fmean(beaten) / 2 / len(kept) >= 0.68
-    assert fmean(r["risk"] for r in rows) == pytest.approx(fmean(r["retracted"] for r in rows), abs=0.04)
+    assert fmean(r["risk"] for r in rows) == pytest.approx(
+        fmean(r["retracted"] for r in rows), abs=0.04
+    )
 
 
 def test_every_later_revised_report_gets_a_magnitude(spark, data_dir):
     rows = rows_of(predictions.final_magnitude(spark, data_dir))
     known = ["unid", "first_mag", "final_mag"]
-    usable = [r for r in later_reports(data_dir) if is_valid(r["first_mag"]) and is_valid(r["final_mag"])]
+    usable = [
+        r for r in later_reports(data_dir) if is_valid(r["first_mag"]) and is_valid(r["final_mag"])
+    ]
     assert_same_rows([pick(row, known) for row in rows], [pick(report, known) for report in usable])
     assert all(math.isfinite(row["predicted_mag"]) for row in rows)
 
 
 def test_predicted_magnitudes_beat_the_first_report(spark):
     rows = rows_of(predictions.final_magnitude(spark, sample_dir("sf0.1")))
-    error = {name: fmean(abs(r[name] - r["final_mag"]) for r in rows) for name in ("predicted_mag", "first_mag")}
+    error = {
+        name: fmean(abs(r[name] - r["final_mag"]) for r in rows)
+        for name in ("predicted_mag", "first_mag")
+    }
     assert error["predicted_mag"] <= 0.7 * error["first_mag"]
 
 
 @pytest.mark.parametrize("earlier_reports", [0, 1])
 def test_report_models_cope_with_next_to_no_history(spark, tmp_path, earlier_reports):
     entries = []
-    for unid, at in [("old", datetime(2024, 8, 1))] * earlier_reports + [("new", datetime(2024, 9, 1))]:
+    history = [("old", datetime(2024, 8, 1))] * earlier_reports
+    for unid, at in [*history, ("new", datetime(2024, 9, 1))]:
         for verb, mag in (("insert", 3.0), ("update", 3.5)):
-            entry = {"lsn": len(entries), "committed_at": at, "verb": verb, "new_row": {"unid": unid, "mag": mag}}
+            entry = {
+                "lsn": len(entries),
+                "committed_at": at,
+                "verb": verb,
+                "new_row": {"unid": unid, "mag": mag},
+            }
             entries.append({**entry, "schema_name": "public", "table_name": "earthquakes"})
     data_dir = write_tables(tmp_path, row_changes=entries)
     assert 0 <= predictions.retraction_risk(spark, data_dir).first().risk <= 1
-    assert predictions.final_magnitude(spark, data_dir).first().predicted_mag == 3 + earlier_reports / 2
+    predicted = predictions.final_magnitude(spark, data_dir).first().predicted_mag
+    assert predicted == 3 + earlier_reports / 2
 
 
 def test_regions_are_predicted_from_position_and_training_names_alone(spark, data_dir):
     located = {q["unid"]: q for q in read_tables(data_dir)["earthquakes"] if is_located(q)}
-    named = {unid for unid, quake in located.items() if quake["flynn_region"] not in (None, "", "N/A")}
-    training = {u for u in named if (located[u]["time"] or datetime.min) < predictions.REGIONS_CUTOFF}
+    named = {
+        unid for unid, quake in located.items() if quake["flynn_region"] not in (None, "", "N/A")
+    }
+    training = {
+        u for u in named if (located[u]["time"] or datetime.min) < predictions.REGIONS_CUTOFF
+    }
     rows = rows_of(predictions.region_fill(spark, data_dir))
     expected = [
-        {"unid": unid, "role": "check" if unid in named else "fill", "flynn_region": quake["flynn_region"]}
+        {
+            "unid": unid,
+            "role": "check" if unid in named else "fill",
+            "flynn_region": quake["flynn_region"],
+        }
         for unid, quake in located.items()
         if unid not in training
     ]
     assert_same_rows([pick(row, ["unid", "role", "flynn_region"]) for row in rows], expected)
-    assert {row["predicted_region"] for row in rows} <= {located[u]["flynn_region"] for u in training}
-    for same_place in grouped(rows, lambda r: (located[r["unid"]]["lat"], located[r["unid"]]["lon"])).values():
+    assert {row["predicted_region"] for row in rows} <= {
+        located[u]["flynn_region"] for u in training
+    }
+    places = grouped(rows, lambda row: (located[row["unid"]]["lat"], located[row["unid"]]["lon"]))
+    for same_place in places.values():
         assert len({row["predicted_region"] for row in same_place}) == 1
 
 
@@ -89,7 +120,9 @@ def test_each_quake_is_in_the_zone_of_its_nearest_centre(spark, data_dir, max_zo
     assert sorted(row["unid"] for row in rows) == sorted(located)
     assert set(centres) <= set(range(max_zones))
     for row in rows:
-        distances = {zone: distance_km(located[row["unid"]], centre) for zone, centre in centres.items()}
+        distances = {
+            zone: distance_km(located[row["unid"]], centre) for zone, centre in centres.items()
+        }
         assert distances[row["zone_id"]] <= min(distances.values()) + 0.001
 
 
@@ -106,6 +139,8 @@ def test_zones_explain_nearly_all_of_the_spread(spark, scale):
     assert ((own - centres) ** 2).sum() <= 0.04 * ((own - own.mean(axis=0)) ** 2).sum()
 
 
-@pytest.mark.parametrize("plan", ["retraction_risk", "final_magnitude", "region_fill", "seismic_zones"])
+@pytest.mark.parametrize(
+    "plan", ["retraction_risk", "final_magnitude", "region_fill", "seismic_zones"]
+)
 def test_models_return_no_rows_for_empty_tables(spark, tmp_path, plan):
     assert getattr(predictions, plan)(spark, write_tables(tmp_path)).collect() == []

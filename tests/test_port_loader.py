@@ -12,7 +12,7 @@ from tests.support.tables import assert_same_rows, read_tables
 from tremorbook.jobs.port_loader import RejectedDownload, load_file
 from tremorbook.plans import ports
 from tremorbook.sources.files import Files
-from tremorbook.sources.snapshot_store import SnapshotStore
+from tremorbook.sources.snapshot_store import SnapshotStore, scan_csv, text_schema
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
@@ -50,14 +50,25 @@ def test_a_run_replaces_its_own_month_and_keeps_the_others(store, load):
     saved = load("Port Number\n1\n2\n", date(2024, 1, 31))
     load("Port Number\n3\n4\n", date(2024, 2, 1))
     load("Remarks,Port Number\nx,5", date(2024, 2, 29))
-    assert (saved.month, saved.rows, Path(saved.location).name) == (JANUARY, 2, "ports_2024-01-01.csv")
+    assert (saved.month, saved.rows, Path(saved.location).name) == (
+        JANUARY, 2, "ports_2024-01-01.csv"
+    )
     assert numbers(store) == [(JANUARY, 1), (JANUARY, 2), (FEBRUARY, 5)]
 
 
 @pytest.mark.parametrize("multiline", [True, False])
 @pytest.mark.parametrize(
     "text",
-    ["", "\n\n", "a,b", "a,b\n\n", "a,b\n1,2,3\n", "a,b\n1,2,\n", 'a,b\n1,2\n3,"cut', 'a,b\n5" x,"cut\nof""f\n'],
+    [
+        "",
+        "\n\n",
+        "a,b",
+        "a,b\n\n",
+        "a,b\n1,2,3\n",
+        "a,b\n1,2,\n",
+        'a,b\n1,2\n3,"cut',
+        'a,b\n5" x,"cut\nof""f\n',
+    ],
 )
 def test_a_bad_download_leaves_the_old_copy(store, load, text, multiline):
     load("Port Number\n1\n")
@@ -73,7 +84,18 @@ def test_every_value_and_column_name_is_stored_unchanged(load, line_break):
     lines = [csv_line(header), *map(csv_line, rows), "", '5" pipe,short']
     saved = load("﻿" + line_break.join(lines) + line_break)
     assert saved.rows == len(rows) + 1
-    assert stored_records(saved.location) == (header, sorted([*rows, ['5" pipe', "short", "", "", ""]]))
+    assert stored_records(saved.location) == (
+        header, sorted([*rows, ['5" pipe', "short", "", "", ""]])
+    )
+
+
+def test_a_month_reads_back_with_all_columns_and_inferred_or_declared_types(spark, store, load):
+    saved = load('Chart Code,Tide (m),Berths,Country\n007,1.5,,NA\n012,2,3,"a\nb"\n')
+    inferred = store.read_month(FEBRUARY)
+    assert [kind for _, kind in inferred.dtypes] == ["int", "double", "int", "string"]
+    assert sorted(inferred.collect()) == [(7, 1.5, None, "NA"), (12, 2.0, 3, "a\nb")]
+    declared = scan_csv(spark, saved.location, text_schema(inferred.columns), null_words=["NA"])
+    assert sorted(declared.collect()) == [("007", "1.5", None, None), ("012", "2", "3", "a\nb")]
 
 
 def test_a_run_that_stops_while_staging_leaves_the_old_copy(store, load, monkeypatch):
@@ -85,7 +107,9 @@ def test_a_run_that_stops_while_staging_leaves_the_old_copy(store, load, monkeyp
 
 
 @pytest.mark.parametrize("renames_done", [1, 2])
-def test_a_run_that_stops_while_swapping_leaves_the_new_copy_whole(store, load, monkeypatch, renames_done):
+def test_a_run_that_stops_while_swapping_leaves_the_new_copy_whole(
+    store, load, monkeypatch, renames_done
+):
     load("Port Number\n1\n")
     rename, allowed = Files.rename, iter(range(renames_done))
     with monkeypatch.context() as patch, pytest.raises(StopIteration):

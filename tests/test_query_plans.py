@@ -45,7 +45,9 @@ def test_json_is_parsed_once_and_inside_the_jvm(explain, plan):
     assert "Python" not in text
 
 
-@pytest.mark.parametrize("plan", [quakes.quakes_near_ports, quakes.nearest_port, quakes.port_exposure])
+@pytest.mark.parametrize(
+    "plan", [quakes.quakes_near_ports, quakes.nearest_port, quakes.port_exposure]
+)
 def test_searches_use_equi_joins_only(explain, plan):
     assert not re.search("Cartesian|NestedLoop", explain(plan))
 

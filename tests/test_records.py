@@ -4,13 +4,14 @@ import json
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
-from pyspark.sql.types import BooleanType, DecimalType, TimestampType
+from pyspark.sql.types import DecimalType, TimestampType
 
 from tests.brute_force.common import on_the_wire
 from tests.support.tables import assert_same_rows, frame_of, read_tables, rows_of
 from tremorbook.operators import capture, envelopes, feed, mutations, topic_reports
 from tremorbook.plans import capture as capture_plans
 from tremorbook.schemas import (
+    BOOLEAN,
     BYTES,
     DATE,
     EARTHQUAKE,
@@ -26,14 +27,18 @@ from tremorbook.schemas import (
 from tremorbook.sources.topics import PUBLISHED_RECORD, as_landed, in_send_order
 
 NOON = datetime(2024, 3, 1, 12)
-LANDING = ["position * 4 + step AS log_offset", "0 AS partition_no", "localtimestamp() AS logged_at"]
+LANDING = [
+    "position * 4 + step AS log_offset", "0 AS partition_no", "localtimestamp() AS logged_at"
+]
 
 
 def test_a_wrapped_snapshot_decodes_to_the_table(spark, data_dir):
     quakes = read_tables(data_dir)["earthquakes"]
     records = capture_plans.wrapped_snapshot(spark, data_dir)
     head = {"op": "r", "ts_ms": 1719792000000}
-    expected = [{**head, "null_members": list(q.values()).count(None), **on_the_wire(q)} for q in quakes]
+    expected = [
+        {**head, "null_members": list(q.values()).count(None), **on_the_wire(q)} for q in quakes
+    ]
     assert_same_rows(records.drop("record_key", "record_value"), expected)
     for record in rows_of(records):
         payload = json.loads(record["record_value"])["payload"]
@@ -44,23 +49,34 @@ def test_a_wrapped_snapshot_decodes_to_the_table(spark, data_dir):
 
 def test_a_table_of_other_types_survives_the_topic(spark):
     schema = struct_of(
-        no=LONG, day=DATE, depth=DecimalType(4, 1), berths=INT, open=BooleanType(), at=TimestampType()
+        no=LONG, day=DATE, depth=DecimalType(4, 1), berths=INT, open=BOOLEAN, at=TimestampType()
     )
     row = {"no": 7, "day": date(1969, 1, 2), "depth": Decimal("12.3"), "berths": 3, "open": False}
     table = frame_of(spark, [{**row, "at": NOON.replace(tzinfo=UTC)}, {"no": 8}], schema)
     records = capture.encode(capture.snapshot_changes(table, NOON, "no"), "ports", "no")
     decoded = envelopes.decode(records.selectExpr("*", *LANDING), schema, "no")
     assert_same_rows(decoded.select(*schema.names), rows_of(table))
-    assert capture.wire_types(table).where("no = 7").first() == (7, -364, 12.3, 3, False, 1709294400000000)
+    assert capture.wire_types(table).where("no = 7").first() == (
+        7, -364, 12.3, 3, False, 1709294400000000
+    )
 
 
 def test_before_images_are_published_on_request(spark):
     table = frame_of(spark, [{"unid": "A", "mag": 1.0, "time": NOON}], EARTHQUAKE)
-    texts = ['{"action": "%s", "data": {"properties": {"unid": "A", "mag": 2}}}' % a for a in ("x", "delete", "x")]
-    frames = frame_of(spark, [{"seq": n, "received_at": NOON, "frame": t} for n, t in enumerate(texts)], FRAME)
+    texts = [
+        '{"action": "%s", "data": {"properties": {"unid": "A", "mag": 2}}}' % a
+        for a in ("x", "delete", "x")
+    ]
+    frames = frame_of(
+        spark, [{"seq": n, "received_at": NOON, "frame": t} for n, t in enumerate(texts)], FRAME
+    )
     changes = mutations.derive_changes(table, feed.normalise(frames), before_images=True)
-    values = [json.loads(r["value"]) for r in rows_of(capture.encode(changes, "t").orderBy("position"))]
-    assert [(v["op"], v["before"] and v["before"]["mag"]) for v in values] == [("u", 1), ("d", 2), ("c", None)]
+    values = [
+        json.loads(r["value"]) for r in rows_of(capture.encode(changes, "t").orderBy("position"))
+    ]
+    assert [(v["op"], v["before"] and v["before"]["mag"]) for v in values] == [
+        ("u", 1), ("d", 2), ("c", None)
+    ]
     assert values[0]["before"]["time"] == 1709294400000000
 
 
@@ -73,13 +89,21 @@ def test_an_empty_include_list_keeps_nothing_and_patterns_are_whole_names(spark)
 
 
 def test_compacting_twice_changes_nothing(spark, awkward_dir):
-    once = topic_reports.compact(frame_of(spark, read_tables(awkward_dir)["topic_records"], TOPIC_RECORD))
+    once = topic_reports.compact(
+        frame_of(spark, read_tables(awkward_dir)["topic_records"], TOPIC_RECORD)
+    )
     assert_same_rows(topic_reports.compact(once), rows_of(once))
 
 
 def test_each_key_is_sent_to_the_broker_by_one_task_in_order(spark):
     rows = [
-        {"topic": "t", "key": bytes([n % 3]), "value": bytes([n]), "position": n // 2, "step": n % 2}
+        {
+            "topic": "t",
+            "key": bytes([n % 3]),
+            "value": bytes([n]),
+            "position": n // 2,
+            "step": n % 2,
+        }
         for n in reversed(range(60))
     ]
     sent = in_send_order(frame_of(spark, rows, PUBLISHED_RECORD).repartition(5))
@@ -91,7 +115,9 @@ def test_each_key_is_sent_to_the_broker_by_one_task_in_order(spark):
 
 
 def test_broker_rows_take_the_columns_of_landed_records(spark):
-    schema = struct_of(key=BYTES, value=BYTES, topic=TEXT, partition=INT, offset=LONG, timestamp=TimestampType())
+    schema = struct_of(
+        key=BYTES, value=BYTES, topic=TEXT, partition=INT, offset=LONG, timestamp=TimestampType()
+    )
     row = {"key": b"k", "value": None, "topic": "t"}
     sent = [{**row, "partition": 2, "offset": 9, "timestamp": NOON.replace(tzinfo=UTC)}]
     landed = as_landed(frame_of(spark, sent, schema))

@@ -52,14 +52,23 @@ def test_merges_add_up_across_automatic_upkeep(spark, tmp_path, base_rows, upkee
     table.create(frame_of(spark, ({"key": k, "value": v} for k, v in expected.items()), ROW))
     first_view, first_size = table.read(), len(expected)
     for batch in range(7):
-        changes = [{"key": str(n), "value": batch, "gone": rng.randrange(2)} for n in rng.sample(range(8), 4)]
-        table.merge(frame_of(spark, changes, CHANGE).coalesce(1), f"batch{batch}", deleted="gone = 1")
+        changes = [
+            {"key": str(n), "value": batch, "gone": rng.randrange(2)}
+            for n in rng.sample(range(8), 4)
+        ]
+        table.merge(
+            frame_of(spark, changes, CHANGE).coalesce(1), f"batch{batch}", deleted="gone = 1"
+        )
         for change in changes:
             expected[change["key"]] = change["value"]
             if change["gone"]:
                 del expected[change["key"]]
-    assert_same_rows(table.read(), [{"key": key, "value": value} for key, value in expected.items()])
-    assert any(name.endswith(upkeep) for name in Files(spark, str(tmp_path)).names(str(tmp_path))[1:])
+    assert_same_rows(
+        table.read(), [{"key": key, "value": value} for key, value in expected.items()]
+    )
+    assert any(
+        name.endswith(upkeep) for name in Files(spark, str(tmp_path)).names(str(tmp_path))[1:]
+    )
     assert first_view.count() == first_size
 
 
@@ -67,7 +76,9 @@ def test_a_ranked_table_keeps_the_greatest_row_even_after_compaction(spark, tmp_
     table = KeyedTable(spark, str(tmp_path), ROW, ["key"], rank_by=["value"])
     table.merge(frame_of(spark, [{"key": "a", "value": 5}, {"key": "b", "value": 5}], ROW), "first")
     table.compact()
-    table.merge(frame_of(spark, [{"key": "a", "value": 4}, {"key": "b", "value": 6}], ROW), "second")
+    table.merge(
+        frame_of(spark, [{"key": "a", "value": 4}, {"key": "b", "value": 6}], ROW), "second"
+    )
     assert_same_rows(table.read(), [{"key": "a", "value": 5}, {"key": "b", "value": 6}])
 
 

@@ -101,7 +101,9 @@ def test_the_ingest_and_its_topic_survive_crashes(spark, tables, home, land, run
     assert_same_rows(job.key_report(), feed_rules.key_report(tables))
     assert_same_rows(job.audit.read().select(*outcomes[0]), outcomes)
     frames = {frame["seq"]: frame for frame in tables["feed_frames"]}
-    failed = [{**frames[o["seq"]], "reason": o["reason"]} for o in outcomes if o["outcome"] == "failed"]
+    failed = [
+        {**frames[o["seq"]], "reason": o["reason"]} for o in outcomes if o["outcome"] == "failed"
+    ]
     assert_same_rows(job.dead_letters.read(), failed)
     flat = envelopes.flatten(topics.read(), keep=["position AS seq", "step"], non_finite_text=True)
     assert_same_rows(flat, feed_rules.flat_changes(tables))
@@ -128,7 +130,9 @@ def test_a_second_backlog_run_finishes_the_first_and_adds_nothing(spark, tables,
 
 def test_a_new_checkpoint_does_not_mistake_new_batches_for_old(spark, home, land):
     job = FeedIngest(spark, home)
-    batches = [[{"seq": n, "received_at": SKIPPED_HOUR, "frame": frame_text(f"K{n}")}] for n in range(2)]
+    batches = [
+        [{"seq": n, "received_at": SKIPPED_HOUR, "frame": frame_text(f"K{n}")}] for n in range(2)
+    ]
     for number, stream in enumerate(land(batches, FRAME)):
         job.checkpoint = f"{home}/checkpoint-{number}"
         job.catch_up(stream)
@@ -158,7 +162,9 @@ def test_a_running_job_resumes_by_itself_after_a_failure(spark, home, land):
     assert job.table.read().count() == 1
 
 
-def test_capture_takes_one_snapshot_and_repeats_no_record(spark, tables, home, land, run_with_crashes):
+def test_capture_takes_one_snapshot_and_repeats_no_record(
+    spark, tables, home, land, run_with_crashes
+):
     topics = TopicFolder(spark, f"{home}/topics")
     snapshots = {"public.earthquakes": frame_of(spark, tables["earthquakes"], EARTHQUAKE)}
     job = ChangeCapture(spark, home, topics, snapshots)
@@ -166,10 +172,14 @@ def test_capture_takes_one_snapshot_and_repeats_no_record(spark, tables, home, l
     records = topics.read().selectExpr(
         "position AS lsn", "step", "topic", "from_json(string(key), 'unid STRING').unid AS unid"
     )
-    assert_same_rows(records, [pick(r, records.columns) for r in log_rules.captured_records(tables)])
+    assert_same_rows(
+        records, [pick(r, records.columns) for r in log_rules.captured_records(tables)]
+    )
 
 
-def test_flat_rows_are_printed_in_full_and_stored_once(spark, tables, home, land, run_with_crashes, capsys):
+def test_flat_rows_are_printed_in_full_and_stored_once(
+    spark, tables, home, land, run_with_crashes, capsys
+):
     job = consumers.FlatChanges(spark, home, show_rows=200)
     run_with_crashes(job, land(in_any_order(tables["topic_records"]), TOPIC_RECORD))
     assert_same_rows(job.read(), topic_rules.flat_rows(tables))
@@ -194,12 +204,18 @@ def test_resends_are_dropped_across_batches(spark, tables, home, land, run_with_
     job = consumers.DropResends(spark, home)
     batches = in_order(tables["topic_records"], "log_offset", "partition_no", batches=3)
     run_with_crashes(job, land([*batches, batches[0]], TOPIC_RECORD))
-    expected = [pick(change, consumers.TYPED_CHANGE.names) for change in topic_rules.first_sends(tables)]
+    expected = [
+        pick(change, consumers.TYPED_CHANGE.names) for change in topic_rules.first_sends(tables)
+    ]
     assert_same_rows(job.changes.read(), expected)
 
 
-def test_the_archive_holds_each_record_once_with_its_bytes(spark, tables, home, land, run_with_crashes):
-    first_days = [r for r in tables["topic_records"] if r["log_offset"] < 200 and r["topic"] != "007"]
+def test_the_archive_holds_each_record_once_with_its_bytes(
+    spark, tables, home, land, run_with_crashes
+):
+    first_days = [
+        r for r in tables["topic_records"] if r["log_offset"] < 200 and r["topic"] != "007"
+    ]
     job = consumers.TopicArchive(spark, home)
     run_with_crashes(job, land([*in_any_order(first_days), first_days[:20]], TOPIC_RECORD))
     distinct = {(r["topic"], r["partition_no"], r["log_offset"]): r for r in first_days}
@@ -210,7 +226,7 @@ def test_the_archive_holds_each_record_once_with_its_bytes(spark, tables, home,
 def test_hourly_counts_take_frames_in_any_order(spark, tables, home, land, run_with_crashes):
     job = monitors.FeedMonitor(spark, home)
     run_with_crashes(job, land(in_any_order(tables["feed_frames"]), FRAME))
-    assert_same_rows(job.hours.read(), feed_rules.hourly_outcomes(tables))
+    assert_same_rows(job.read(), feed_rules.hourly_outcomes(tables))
 
 
 def test_no_alert_is_sent_twice(spark, tables, home, land, run_with_crashes):

@@ -16,7 +16,9 @@ from tremorbook.sources.keyed_table import KeyedTable
 from tremorbook.sources.topics import TopicFolder
 
 NOON = datetime(2024, 3, 1, 12)
-START = [{"unid": "A", "lat": 1.0, "lon": 2.0}, {"unid": "B", "lat": 3.0, "lon": 4.0}, {"unid": "C"}]
+START = [
+    {"unid": "A", "lat": 1.0, "lon": 2.0}, {"unid": "B", "lat": 3.0, "lon": 4.0}, {"unid": "C"}
+]
 
 
 @pytest.fixture
@@ -37,15 +39,25 @@ def published(topics: TopicFolder) -> list[tuple]:
 def test_an_insert_an_update_and_a_delete_reach_the_topic(spark, tmp_path, topics):
     editor = editor_of(spark, tmp_path, [], topics)
     row = {"unid": "T-1", "flynn_region": "Test Region", "mag": 5.5, "action": "CREATE"}
-    editor.insert(frame_of(spark, [{**row, "edit_id": 1, "issued_at": NOON, "verb": "insert"}], STATEMENT))
+    editor.insert(
+        frame_of(spark, [{**row, "edit_id": 1, "issued_at": NOON, "verb": "insert"}], STATEMENT)
+    )
     editor.update_where(F.col("flynn_region") == "Test Region", {"mag": F.lit(6.1)})
     editor.delete_where(F.col("flynn_region") == "Test Region")
 
     keys, (created, updated, deleted, tombstone) = zip(*published(topics), strict=True)
     after = {**dict.fromkeys(EARTHQUAKE.names), **row, "received_at": 1709294400000000}
     assert set(keys) == {"T-1"}
-    assert created == {"before": None, "after": after, "source": {"lsn": 1}, "op": "c", "ts_ms": 1709294400000}
-    assert (updated["op"], updated["before"], updated["after"]) == ("u", None, {**after, "mag": 6.1})
+    assert created == {
+        "before": None,
+        "after": after,
+        "source": {"lsn": 1},
+        "op": "c",
+        "ts_ms": 1709294400000,
+    }
+    assert (updated["op"], updated["before"], updated["after"]) == (
+        "u", None, {**after, "mag": 6.1}
+    )
     assert (deleted["op"], deleted["after"]) == ("d", None)
     assert deleted["before"] == {**dict.fromkeys(EARTHQUAKE.names), "unid": "T-1"}
     assert tombstone is None
@@ -56,13 +68,17 @@ def test_assignments_see_the_old_row_and_unknown_conditions_change_nothing(spark
     editor = editor_of(spark, tmp_path, START)
     editor.update_where(F.expr("lat < 2"), {"lat": F.col("lon"), "lon": F.col("lat")})
     editor.delete_where(F.expr("lat > 2"))
-    assert sorted(editor.table.read().select("unid", "lat", "lon").collect()) == [("A", 2, 1), ("C", None, None)]
+    assert sorted(editor.table.read().select("unid", "lat", "lon").collect()) == [
+        ("A", 2, 1), ("C", None, None)
+    ]
 
 
 def test_updating_the_key_deletes_and_creates(spark, tmp_path, topics):
     editor = editor_of(spark, tmp_path, START, topics)
     editor.update_where(F.expr("lat > 0"), {"unid": F.expr("IF(unid = 'A', 'B', 'D')")})
-    assert sorted(editor.table.read().select("unid", "lat").collect()) == [("B", 1), ("C", None), ("D", 3)]
+    assert sorted(editor.table.read().select("unid", "lat").collect()) == [
+        ("B", 1), ("C", None), ("D", 3)
+    ]
     ops = [(key, value and value["op"]) for key, value in published(topics)]
     assert ops == [("A", "d"), ("B", "d"), ("A", None), ("B", None), ("B", "c"), ("D", "c")]
 
@@ -85,11 +101,15 @@ def test_statements_in_portions_give_the_same_table_and_rejects(spark, tmp_path)
     assert_same_rows(editor.table.read(), rows)
     set_aside = spark.read.parquet(str(tmp_path / "rejected"), recursiveFileLookup=True)
     assert_same_rows(set_aside.select("edit_id", "reason"), rejected)
-    replayed = mutations.apply_changes(frame_of(spark, tables["earthquakes"], EARTHQUAKE), editor.journal.read())
+    replayed = mutations.apply_changes(
+        frame_of(spark, tables["earthquakes"], EARTHQUAKE), editor.journal.read()
+    )
     assert_same_rows(replayed, rows)
 
 
-def test_an_edit_that_stopped_before_its_merge_is_finished_first(spark, tmp_path, topics, monkeypatch):
+def test_an_edit_that_stopped_before_its_merge_is_finished_first(
+    spark, tmp_path, topics, monkeypatch
+):
     editor = editor_of(spark, tmp_path, START, topics)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(KeyedTable, "merge", lambda *args, **kwargs: 1 / 0)
@@ -99,9 +119,15 @@ def test_an_edit_that_stopped_before_its_merge_is_finished_first(spark, tmp_path
 
 
 def test_any_table_with_any_key_can_be_edited(spark):
-    table = frame_of(spark, [{"no": 1, "the name": "old"}], struct_of(no=LONG, **{"the name": TEXT}))
+    table = frame_of(
+        spark, [{"no": 1, "the name": "old"}], struct_of(no=LONG, **{"the name": TEXT})
+    )
     schema = struct_of(edit_id=LONG, issued_at=TIMESTAMP, verb=TEXT, no=LONG, **{"the name": TEXT})
     edits = [("insert", 2, "new"), ("update", 1, "renamed"), ("insert", 1, "refused")]
     rows = [dict(zip(schema.names, (n, NOON, *edit), strict=True)) for n, edit in enumerate(edits)]
-    changes = mutations.run_statements(table, frame_of(spark, rows, schema), "no", updatable=["the name"])
-    assert sorted(mutations.apply_changes(table, changes, "no").collect()) == [(1, "renamed"), (2, "new")]
+    changes = mutations.run_statements(
+        table, frame_of(spark, rows, schema), "no", updatable=["the name"]
+    )
+    assert sorted(mutations.apply_changes(table, changes, "no").collect()) == [
+        (1, "renamed"), (2, "new")
+    ]

@@ -21,7 +21,12 @@ OBJECT = "OBJ"
 NUMBERS = (INTEGER, "DEC", "DOU")
 
 # INTEGER is a whole number within 64 bits that was written without point or exponent.
-KINDS_OF_TYPE = {"string": (STRING,), "boolean": (BOOLEAN,), "bigint": (INTEGER,), "double": NUMBERS}
+KINDS_OF_TYPE = {
+    "string": (STRING,),
+    "boolean": (BOOLEAN,),
+    "bigint": (INTEGER,),
+    "double": NUMBERS,
+}
 
 NUMBER_TEXT = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 

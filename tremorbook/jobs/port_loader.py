@@ -6,6 +6,7 @@ they were sent as, so leading zeros, padding and words such as NA survive.
 
 import logging
 from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -45,26 +46,32 @@ def _saved(store: SnapshotStore, month: date, rows: int) -> SavedSnapshot:
     return saved
 
 
-def load_downloads(store: SnapshotStore, downloads: DataFrame, lines: DataFrame) -> list[SavedSnapshot]:
+def _snapshot_rows(lines: DataFrame, months: Mapping[int, date], width: int) -> DataFrame:
+    """The rows of the given downloads: the month of each, then its fields."""
+    cases = " ".join(f"WHEN {run} THEN {date_literal(month)}" for run, month in months.items())
+    values = [f"nullif(get(fields, {place}), '')" for place in range(width)]
+    if width == 1:
+        # An only column keeps its empty text, as a null would be written as a blank line.
+        values = ["fields[0]"]
+    records = landed.records_of(lines.where(F.col("download_id").isin(list(months))))
+    return records.selectExpr(f"CASE download_id {cases} END", *values)
+
+
+def load_downloads(
+    store: SnapshotStore, downloads: DataFrame, lines: DataFrame
+) -> list[SavedSnapshot]:
     """Load a backlog of landed downloads. Failed, empty and malformed ones change nothing.
 
     Only each month's last good download is written, since it would replace the others. Months
     that share a header are staged in one job, and nothing is replaced before all are staged.
     """
     current = landed.check_downloads(downloads, lines).where("is_current").collect()
-    by_header = defaultdict(list)
+    by_header = defaultdict(dict)
     for run in current:
-        by_header[tuple(run.names)].append(run)
+        by_header[tuple(run.names)][run.download_id] = run.snapshot_month
     staged = {}
-    for header, runs in by_header.items():
-        cases = " ".join(f"WHEN {r.download_id} THEN {date_literal(r.snapshot_month)}" for r in runs)
-        records = landed.records_of(lines.where(F.col("download_id").isin([r.download_id for r in runs])))
-        # An only column keeps its empty text, as a null would be written as a blank line.
-        values = [f"nullif(get(fields, {place}), '')" for place in range(len(header))]
-        rows = records.selectExpr(
-            f"CASE download_id {cases} END", *(values if len(header) > 1 else ["fields[0]"])
-        )
-        staged.update(store.stage(rows, header))
+    for header, months in by_header.items():
+        staged |= store.stage(_snapshot_rows(lines, months, len(header)), header)
     store.publish(staged)
     in_order = sorted(current, key=lambda run: run.snapshot_month)
     return [_saved(store, run.snapshot_month, run.row_count) for run in in_order]
@@ -77,11 +84,12 @@ def _ends_inside_quotes(spark: SparkSession, source: str) -> bool:
     The file's last state is thus a parity, counted from the last line of the first sort.
     """
     line = csv_text.without_byte_order_mark("value")
+    begun_in_quotes = """concat('"', value)"""
     lines = spark.read.text(source).selectExpr(
         "_metadata.file_path AS file",
-        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS row) AS place",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
         f"{csv_text.has_open_quote(line)} AS opens",
-        f"""{csv_text.has_open_quote("concat('\"', value)")} AS stays_open""",
+        f"{csv_text.has_open_quote(begun_in_quotes)} AS stays_open",
     )
     settled = lines.groupBy("file").agg(F.expr("max(IF(opens = stays_open, place, NULL)) AS since"))
     unbalanced = (
@@ -114,7 +122,9 @@ def load_file(
         **CSV_OPTIONS, multiLine=multiline, columnNameOfCorruptRecord="_misfit", columnPruning=False
     )
     # Unless it is told the line break, Spark rewrites those inside quoted fields.
-    rows = reader.csv(source, lineSep=line_break if multiline else None).toDF(*field_names(header), "misfit")
+    rows = reader.csv(source, lineSep=line_break if multiline else None)
+    rows = rows.toDF(*field_names(header), "misfit")
+    # Spark refuses a query that reads nothing but the misfit column, hence the last count.
     count, width, _ = rows.selectExpr(
         "count(*)", f"max(size({csv_text.split_record('misfit')}))", "count(field_0)"
     ).first()

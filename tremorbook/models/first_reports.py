@@ -40,7 +40,9 @@ _MAX_CORRECTION = 2.5
 
 def first_reports(log: DataFrame) -> DataFrame:
     """Each key's first insert with its ``traits``, and what the table's log did to it later."""
-    traits = ", ".join(f"concat('{n}=', coalesce(string({sql}), '?'))" for n, sql in _TRAITS.items())
+    traits = ", ".join(
+        f"concat('{n}=', coalesce(string({sql}), '?'))" for n, sql in _TRAITS.items()
+    )
     report = f"struct(lsn, committed_at, new_row.mag, array({traits}) AS traits)"
     keys = (
         log.groupBy(F.expr(f"{entry_key()} AS unid"))

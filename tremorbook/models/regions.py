@@ -40,7 +40,7 @@ def _with_cubes(cells: DataFrame) -> DataFrame:
 
 
 def learn_names(named: DataFrame) -> DataFrame:
-    """The model: for every cube that holds named quakes, its leading name and that name's weight."""
+    """The model: the leading name of every cube that holds named quakes, and its weight."""
     finest = _with_cell(named).groupBy(*_CELL, "flynn_region").count()
     votes = _with_cubes(finest).groupBy("level", "cube", "flynn_region").agg(
         F.expr("sum(count) AS votes")
@@ -52,7 +52,7 @@ def learn_names(named: DataFrame) -> DataFrame:
 
 
 def predict_names(model: DataFrame, quakes: DataFrame) -> DataFrame:
-    """Located quakes with their ``predicted_region``, which is worked out once per smallest cube."""
+    """Located quakes with their ``predicted_region``, worked out once per smallest cube."""
     placed = _with_cell(quakes)
     names = (
         _with_cubes(placed.select(*_CELL).distinct())

@@ -74,7 +74,9 @@ def _parents(quakes: DataFrame, parent_from: float, limits: _Limits) -> DataFram
         "*", "explode(array(origin[3], origin[3] + 1)) AS period"
     )
     for axis in AXES:
-        cells = geo.grid_range(f"bundle.{axis}_low", f"bundle.{axis}_high", limits.km + 1e-3, limits.side)
+        cells = geo.grid_range(
+            f"bundle.{axis}_low", f"bundle.{axis}_high", limits.km + 1e-3, limits.side
+        )
         listed = listed.selectExpr("*", f"explode({cells}) AS cell_{axis}")
     opened = quakes.join(listed, _HOME).drop(*_HOME).where(limits.may_hold_candidate())
 
@@ -85,7 +87,9 @@ def _parents(quakes: DataFrame, parent_from: float, limits: _Limits) -> DataFram
             .where("to_beat IS NULL OR bundle.best_rank <= to_beat")
             .selectExpr("unid", "mag", "t", *AXES, "origin", "bundle_no AS outer_no")
         )
-        inner = _bundles(ranked, level).selectExpr("*", f"shiftright(bundle_no, {_BUNDLE_BITS}) AS outer_no")
+        inner = _bundles(ranked, level).selectExpr(
+            "*", f"shiftright(bundle_no, {_BUNDLE_BITS}) AS outer_no"
+        )
         opened = promising.join(inner, ["origin", "outer_no"]).where(limits.may_hold_candidate())
     # The smallest bundles are single quakes, for which the test above is exact.
     return opened.groupBy("unid").agg(F.expr("min(bundle.best_rank).unid AS parent_unid"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tremorbook.functions import times
-from tremorbook.functions.rows import literal, quoted, row_of, unpacked
+from tremorbook.functions.rows import literal, named_struct, quoted, row_of, unpacked
 from tremorbook.operators.graphs import follow_links
 from tremorbook.operators.mutations import CHANGE_FIELDS, as_changes
 from tremorbook.operators.ordering import LogOrder, last_seen
@@ -17,7 +17,9 @@ from tremorbook.schemas import KEY, SCHEMA_NAME, TABLE_NAME
 _EXPLICIT_NULLS = "map('ignoreNullFields', 'false')"
 
 
-def entries_of_table(log: DataFrame, schema: str = SCHEMA_NAME, table: str = TABLE_NAME) -> DataFrame:
+def entries_of_table(
+    log: DataFrame, schema: str = SCHEMA_NAME, table: str = TABLE_NAME
+) -> DataFrame:
     """The entries of the database's log that belong to one table."""
     return log.where(f"schema_name = {literal(schema)} AND table_name = {literal(table)}")
 
@@ -51,10 +53,11 @@ def logged_changes(log: DataFrame, key: str = KEY, keep: Sequence[str] = ()) ->
         return f"named_struct('step', {step}, 'op', '{op}', 'changed_key', {changed_key})"
 
     # Step 2 is left for the tombstone that follows the delete.
+    removal, recreation = change(1, "d", old), change(3, "c", new)
     steps = f"""CASE
-        WHEN verb = 'delete' THEN array({change(1, "d", old)})
+        WHEN verb = 'delete' THEN array({removal})
         WHEN verb = 'insert' THEN array({change(1, "c", new)})
-        WHEN verb = 'update' AND {old} != {new} THEN array({change(1, "d", old)}, {change(3, "c", new)})
+        WHEN verb = 'update' AND {old} != {new} THEN array({removal}, {recreation})
         WHEN verb = 'update' THEN array({change(1, "u", new)})
     END"""
     expanded = log.selectExpr("*", f"inline({steps})").where("changed_key IS NOT NULL")
@@ -119,22 +122,20 @@ def encode(
     fields = [field for field in changes.schema if field.name not in others]
 
     def image(prefix: str) -> str:
-        members = (
-            f"{literal(f.name)}, {_wire_value(prefix + quoted(f.name), f.dataType)}" for f in fields
+        return named_struct(
+            {f.name: _wire_value(prefix + quoted(f.name), f.dataType) for f in fields}
         )
-        return f"named_struct({', '.join(members)})"
 
     if "before" in changes.columns:
         before = f"IF(before IS NULL, NULL, {image('before.')})"
     else:
         before = f"IF(op = 'd', {image('')}, NULL)"
-    source = "'source', named_struct('lsn', position), " if with_source else ""
-    envelope = (
-        f"named_struct('before', {before}, 'after', IF(op = 'd', NULL, {image('')}), "
-        f"{source}'op', op, 'ts_ms', ts_ms)"
-    )
+    members = {"before": before, "after": f"IF(op = 'd', NULL, {image('')})"}
+    if with_source:
+        members["source"] = named_struct({"lsn": "position"})
+    envelope = named_struct({**members, "op": "op", "ts_ms": "ts_ms"})
     if wrapped:
-        envelope = f"named_struct('payload', {envelope})"
+        envelope = named_struct({"payload": envelope})
     return changes.selectExpr(
         "topic" if topic is None else f"{literal(topic)} AS topic",
         f"binary(to_json({row_of([key])}, {_EXPLICIT_NULLS})) AS key",

@@ -22,8 +22,6 @@ from tremorbook.operators.ordering import (
 )
 from tremorbook.schemas import KEY, ROW_COLUMNS, VALUE_COLUMNS
 
-_IMAGE = f"IF(op = 'd', NULL, {row_of(VALUE_COLUMNS)})"
-
 # A change is known by its place in the database's log, or failing that by its place on the topic.
 SEND_IDENTITY = (
     f"named_struct('key', {KEY}, 'op', op, 'lsn', source_lsn, "
@@ -78,10 +76,15 @@ def history(changes: DataFrame, order: LogOrder) -> DataFrame:
     )
 
 
+def _after_images(changes: DataFrame) -> DataFrame:
+    """Each database change once, with the row that it left as the struct ``new``."""
+    new = f"IF(op = 'd', NULL, {row_of(VALUE_COLUMNS)}) AS new"
+    return first_sends(changes).selectExpr(*RECORD_ID, KEY, "op", "changed_at", new)
+
+
 def changed_columns(changes: DataFrame, order: LogOrder) -> DataFrame:
     """The columns that each update altered, found against the key's previous after image."""
-    images = first_sends(changes).selectExpr(*RECORD_ID, KEY, "op", "changed_at", f"{_IMAGE} AS new")
-    paired = order.scan(images, [KEY], previous={"old": "new"})
+    paired = order.scan(_after_images(changes), [KEY], previous={"old": "new"})
     return paired.where("op = 'u' AND old IS NOT NULL").selectExpr(
         *RECORD_ID,
         KEY,
@@ -94,10 +97,9 @@ def changed_columns(changes: DataFrame, order: LogOrder) -> DataFrame:
 
 def deleted_rows(changes: DataFrame, order: LogOrder) -> DataFrame:
     """What each deleted row held, and whether its key came back afterwards."""
-    images = first_sends(changes).selectExpr(*RECORD_ID, KEY, "op", "changed_at", f"{_IMAGE} AS new")
     # Read backwards, the row that follows is the earlier one and the rows seen are the later ones.
     scanned = order.scan(
-        images,
+        _after_images(changes),
         [KEY],
         following={"old": "new"},
         running={"later_write": last_seen("nullif(op, 'd')")},
@@ -131,7 +133,9 @@ def sequence_anomalies(changes: DataFrame, order: LogOrder) -> DataFrame:
 
 def daily_live_count(changes: DataFrame, order: LogOrder) -> DataFrame:
     """The rows added, revised and removed each day, and the number on record at its end."""
-    sends = landed_once(changes.selectExpr(*RECORD_ID, KEY, "op", "date(changed_at) AS change_date"))
+    sends = landed_once(
+        changes.selectExpr(*RECORD_ID, KEY, "op", "date(changed_at) AS change_date")
+    )
     days = (
         order.scan(sends, [KEY], previous={"was_live": "op != 'd'"})
         .groupBy("change_date")
@@ -142,7 +146,9 @@ def daily_live_count(changes: DataFrame, order: LogOrder) -> DataFrame:
         )
     )
     # There is one row per day by now, few enough for a window over all of them.
-    return days.withColumn("live_rows", F.expr("sum(added - removed)").over(Window.orderBy("change_date")))
+    return days.withColumn(
+        "live_rows", F.expr("sum(added - removed)").over(Window.orderBy("change_date"))
+    )
 
 
 def reconcile(copy: DataFrame, source: DataFrame, key: str = KEY) -> DataFrame:

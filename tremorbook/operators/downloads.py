@@ -44,7 +44,8 @@ def check_downloads(downloads: DataFrame, lines: DataFrame) -> DataFrame:
     status = f"""CASE
         WHEN http_status IS NULL OR http_status BETWEEN 400 AND 599 THEN 'http_error'
         WHEN header IS NULL OR header = '' OR rows IS NULL THEN 'empty'
-        WHEN is_cut_off OR width > size(names) OR {csv_text.has_open_quote(_HEADER)} THEN 'malformed'
+        WHEN is_cut_off OR {csv_text.has_open_quote(_HEADER)} THEN 'malformed'
+        WHEN width > size(names) THEN 'malformed'
         ELSE 'saved'
     END"""
     checked = (

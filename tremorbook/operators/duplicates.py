@@ -44,7 +44,8 @@ class _Limits:
         """A row's cell, after ``level`` halvings of every side."""
         period = self.micros + 1
         indexes = [geo.grid_index(axis, self.side / 2**level) for axis in AXES]
-        indexes += [times.floor_div("t", period), f"floor(pmod(t, {period}) / {period} * {2**level})"]
+        indexes.append(times.floor_div("t", period))
+        indexes.append(f"floor(pmod(t, {period}) / {period} * {2**level})")
         return f"array({', '.join(indexes)})"
 
     def within(self, gap: dict[str, str]) -> str:
@@ -90,7 +91,9 @@ def _nearby_cells(cells: DataFrame, limits: _Limits) -> DataFrame:
 def _judge(pairs: DataFrame, limits: _Limits) -> DataFrame:
     """The pairs of cells that are linked or may still prove to be."""
     box_gap = {
-        name: geo.interval_gap(*(f"shape_{c}.{name}_{end}" for c in "ab" for end in ("low", "high")))
+        name: geo.interval_gap(
+            *(f"shape_{c}.{name}_{end}" for c in "ab" for end in ("low", "high"))
+        )
         for name in _DIMENSIONS
     }
     near = limits.within({name: f"abs(p.{name} - q.{name})" for name in _DIMENSIONS})
@@ -136,7 +139,9 @@ def duplicate_groups(quakes: DataFrame, max_seconds: float = 16, max_km: float =
     limits = _Limits(geo.chord_km(max_km), int(max_seconds * times.MICROS_PER_SECOND))
     points = (
         quakes.where(f"{geo.is_located()} AND time IS NOT NULL")
-        .selectExpr("unid", "lastupdate", f"{times.epoch_micros('time')} AS t", *geo.point_columns())
+        .selectExpr(
+            "unid", "lastupdate", f"{times.epoch_micros('time')} AS t", *geo.point_columns()
+        )
         .selectExpr("*", f"{limits.cell(0)} AS cell")
     )
     staleness = f"coalesce(-{times.epoch_micros('lastupdate')}, {2**63 - 1})"

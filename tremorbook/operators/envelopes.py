@@ -73,7 +73,9 @@ def _type_name(layout: Layout | str, leaves: str | None = None) -> str:
 def _text_fields(layout: Layout | str, path: str) -> list[str]:
     if isinstance(layout, str):
         return [path] if layout == "string" else []
-    return [f for name, inner in layout.items() for f in _text_fields(inner, f"{path}.{quoted(name)}")]
+    return [
+        f for name, inner in layout.items() for f in _text_fields(inner, f"{path}.{quoted(name)}")
+    ]
 
 
 def _typed(layout: Layout | str, path: str, non_finite_text: bool) -> str:
@@ -152,7 +154,7 @@ def flatten(
     """One row per record: ``operation``, ``cdc_timestamp`` and the after image in topic types.
 
     Tombstones and unreadable values give rows of nulls. A delete has no after image, so it loses
-    even its key unless ``recover_key`` is set. ``keep`` names columns of the records to carry along.
+    even its key unless ``recover_key`` is set. ``keep`` names record columns to carry along.
     """
     values = {name: f"envelope.after.{quoted(name)}" for name in schema.names}
     if recover_key:
@@ -190,10 +192,8 @@ def decode(records: DataFrame, schema: T.StructType = EARTHQUAKE, key: str = KEY
     Only rows whose ``kind`` is 'change' fill ``op``, ``changed_at``, ``source_lsn`` and the table's
     columns. Broken records keep their bytes in ``raw_key`` and ``raw_value``.
     """
-    values = {
-        f.name: f"IF(op != 'd', {_table_value(f'envelope.after.{quoted(f.name)}', f.dataType)}, NULL)"
-        for f in schema
-    }
+    after = {f.name: _table_value(f"envelope.after.{quoted(f.name)}", f.dataType) for f in schema}
+    values = {name: f"IF(op != 'd', {value}, NULL)" for name, value in after.items()}
     values[key] = _table_value("changed_key", schema[key].dataType)
     changed_at = f"coalesce({times.from_epoch_millis('envelope.ts_ms')}, logged_at)"
     landed = records.select(*RECORD_ID, "logged_at", "key", "value")

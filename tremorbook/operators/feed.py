@@ -1,164 +1,43 @@
 """From raw feed frames to typed events.
 
-A frame is JSON of the form ``{"action", "data": {"geometry": {"coordinates"}, "properties"}}``.
-Each is judged on its own as processed, ignored or failed, so a bad frame never stops the rest.
-Everything here works row by row, on batches and streams alike.
+Each frame is judged on its own as processed, ignored or failed, so a bad frame never stops the
+rest. Everything here works row by row, on batches and streams alike.
 """
 
 from pyspark.sql import DataFrame
 
-from tremorbook.functions import json_values as js
-from tremorbook.functions import times
-from tremorbook.functions.rows import computed_once, kept_if, let, named_struct, struct_type
-from tremorbook.functions.seismic import UNKNOWN_TEXT
-from tremorbook.operators.staging import in_stages
-from tremorbook.schemas import ROW_COLUMNS
-from tremorbook.session import allow_repeated_json_keys
-
-TEXT_PROPERTIES = (
-    "unid",
-    "source_id",
-    "source_catalog",
-    "flynn_region",
-    "evtype",
-    "auth",
-    "magtype",
+from tremorbook.functions.rows import computed_once, kept_if
+from tremorbook.operators.frame_parts import (
+    PROPERTIES,
+    TIME_PROPERTIES,
+    frame_parts,
+    is_epoch_text,
 )
-TIME_PROPERTIES = ("time", "lastupdate")
-PROPERTIES = (*TEXT_PROPERTIES, *TIME_PROPERTIES, "mag")
-UNKNOWN_ACTION = "unknown"
+from tremorbook.schemas import ROW_COLUMNS
 
 EVENT_COLUMNS = ("seq", "is_delete", *ROW_COLUMNS)
 IS_PROCESSED = "outcome = 'processed'"
 
 _KEPT_BY_DELETES = ("unid", "action", "received_at")
-_COORDINATES = ("lon", "lat", "z")
-_PLAIN_SENT = "plain.data.properties"
-_PLAIN_POINT = "plain.data.geometry.coordinates"
-
-
-def _plain_frames(frames: DataFrame) -> DataFrame:
-    """Add ``plain``, the typed frame, and ``is_plain``: whether it is complete and of usual types."""
-    properties = struct_type({**dict.fromkeys(PROPERTIES, "string"), "mag": "double"})
-    data = struct_type({"geometry": "struct<coordinates: array<double>>", "properties": properties})
-    parsed = js.parse_plain("frame", struct_type({"action": "string", "data": data}))
-    texts = ["plain.action", *(f"{_PLAIN_SENT}.{n}" for n in (*TEXT_PROPERTIES, *TIME_PROPERTIES))]
-    numbers = [f"{_PLAIN_SENT}.mag", *(f"get({_PLAIN_POINT}, {index})" for index in range(3))]
-    tests = [
-        *map(js.is_plain_text, texts),
-        *(f"{number} IS NOT NULL" for number in numbers),
-        # A number would have become text too, but none has a date's two dashes.
-        *(f"substr({_PLAIN_SENT}.{n}, {at}, 1) = '-'" for n in TIME_PROPERTIES for at in (5, 8)),
-    ]
-    return in_stages(
-        frames,
-        {"parsed": parsed},
-        {"plain": js.plain_value("parsed")},
-        {"is_plain": f"({' AND '.join(tests)}) IS TRUE"},
-    )
-
-
-def _plain_parts() -> dict[str, str]:
-    """What a plain frame holds. The parts that only ``_doubtful_parts`` names are null."""
-    return {
-        "position_status": "'ok'",
-        "action": "plain.action",
-        **{name: f"{_PLAIN_SENT}.{name}" for name in (*TEXT_PROPERTIES, "mag")},
-        **{name: f"get({_PLAIN_POINT}, {index})" for index, name in enumerate(_COORDINATES)},
-        **{f"{name}_text": f"{_PLAIN_SENT}.{name}" for name in TIME_PROPERTIES},
-    }
-
-
-def _doubtful_parts() -> dict[str, str]:
-    """What any frame holds, and what is wrong with it. ``flaw`` says why it holds no event.
-
-    The SQL is over the variants that ``_frame_parts`` names: document, verb, sent and point.
-    """
-
-    def is_misshapen(path: str, shape: str = "struct<>") -> str:
-        is_present = f"{js.member('document', path)} IS NOT NULL"
-        return f"({js.member('document', path, shape)} IS NULL AND {is_present})"
-
-    def is_unfit_text(value: str) -> str:
-        return js.is_kind(value, js.BOOLEAN, js.ARRAY, js.OBJECT)
-
-    def is_unfit_number(value: str) -> str:
-        return f"NOT ({js.is_kind(value, js.NULL, *js.NUMBERS)} OR {js.is_number_text(value)})"
-
-    def unless_absent(value: str, data_type: str, default: str) -> str:
-        """Only an absent member takes the default; an explicit null stays null."""
-        return f"IF({value} IS NULL, {default}, {js.cast_value(value, data_type)})"
-
-    point = {name: f"get(point, {index})" for index, name in enumerate(_COORDINATES)}
-    texts = {name: f"sent.{name}" for name in TEXT_PROPERTIES}
-    parts = {
-        "flaw": f"""CASE
-            WHEN NOT {js.is_object_document("document")} THEN 'json'
-            WHEN sent.unid IS NOT NULL THEN NULL
-            WHEN {is_misshapen("data")} THEN 'shape'
-            WHEN {js.is_blank(js.member("document", "data.properties"))} THEN 'no_properties'
-            WHEN sent IS NULL THEN 'shape'
-        END""",
-        "position_status": f"""CASE
-            WHEN {is_misshapen("data.geometry")} THEN 'bad_shape'
-            WHEN {is_misshapen("data.geometry.coordinates", "array<variant>")} THEN 'bad_shape'
-            WHEN NOT {js.is_kind(point["z"], *js.NUMBERS)} THEN 'bad_shape'
-            WHEN {is_unfit_number(point["lon"])} OR {is_unfit_number(point["lat"])} THEN 'bad_value'
-            ELSE 'ok'
-        END""",
-        "has_unfit_key": is_unfit_text("sent.unid"),
-        "has_unfit_value": " OR ".join(
-            [is_unfit_number("sent.mag"), *map(is_unfit_text, ["verb", *texts.values()])]
-        ),
-        "action": unless_absent("verb", "string", f"'{UNKNOWN_ACTION}'"),
-        **{name: unless_absent(sql, "string", f"'{UNKNOWN_TEXT}'") for name, sql in texts.items()},
-        **{n: unless_absent(sql, "double", "0D") for n, sql in {"mag": "sent.mag", **point}.items()},
-    }
-    for name in TIME_PROPERTIES:
-        value = f"sent.{name}"
-        text = js.cast_value(value, "string")
-        parts[f"{name}_text"] = f"IF({js.is_kind(value, js.STRING)}, {text}, NULL)"
-        parts[f"{name}_is_number"] = js.is_kind(value, js.BOOLEAN, *js.NUMBERS)
-        parts[f"{name}_millis"] = js.cast_value(value, "decimal(18,3)")
-    return parts
-
-
-def _frame_parts(frames: DataFrame) -> DataFrame:
-    allow_repeated_json_keys(frames.sparkSession)
-    parts = _doubtful_parts()
-    plain = named_struct({**dict.fromkeys(parts, "NULL"), **_plain_parts()})
-    properties = struct_type(dict.fromkeys(PROPERTIES, "variant"))
-    variants = {
-        "document": js.parse_document("frame"),
-        "verb": js.member("document", "action"),
-        "sent": js.member("document", "data.properties", properties),
-        "point": js.member("document", "data.geometry.coordinates", "array<variant>"),
-    }
-    doubtful = let(variants, named_struct(parts))
-    either = computed_once(f"IF(is_plain, {plain}, {doubtful})")
-    return _plain_frames(frames).selectExpr(*frames.columns, either)
-
-
-def _with_times(parts: DataFrame, epoch_text: bool) -> DataFrame:
-    """Add both times in UTC, each with the form it was sent in: epoch, iso, none or invalid."""
-    spellings, counts, moments = {}, {}, {}
-    for name in TIME_PROPERTIES:
-        text, claim, local, micros = (f"{name}_{part}" for part in ("text", "claim", "local", "us"))
-        is_epoch = f"{name}_is_number" + (f" OR {_is_epoch_text(name)}" if epoch_text else "")
-        spellings[claim] = f"CASE WHEN {is_epoch} THEN 'epoch' WHEN {text} IS NOT NULL THEN 'iso' END"
-        spellings[local] = times.iso_local_part(text)
-        from_number = f"bigint({name}_millis * 1000)"
-        counts[micros] = f"IF({claim} = 'epoch', {from_number}, {times.iso_micros(text, local)})"
-        moments[name] = times.from_epoch_micros(micros)
-        moments[f"{name}_form"] = (
-            f"CASE WHEN {claim} IS NULL THEN 'none' WHEN {moments[name]} IS NULL THEN 'invalid' "
-            f"ELSE {claim} END"
-        )
-    return in_stages(parts, spellings, counts, moments)
-
-
-def _is_epoch_text(time: str) -> str:
-    return rf"{time}_text RLIKE r'\A[0-9]{{13}}\z'"
+_IS_DELETE = "action <=> 'delete'"
+
+# The first rule that applies gives the reason. A delete needs only its key, but its geometry and
+# times must still be readable.
+_REASON = f"""CASE
+    WHEN flaw IS NOT NULL THEN flaw
+    WHEN position_status = 'bad_shape' THEN 'position'
+    WHEN 'invalid' IN (time_form, lastupdate_form) THEN 'time'
+    WHEN has_unfit_key THEN 'key'
+    WHEN {_IS_DELETE} THEN NULL
+    WHEN unid IS NULL THEN 'key'
+    WHEN has_unfit_value OR position_status = 'bad_value' THEN 'value'
+END"""
+
+_OUTCOME = """CASE
+    WHEN reason IS NULL THEN 'processed'
+    WHEN reason = 'no_properties' THEN 'ignored'
+    ELSE 'failed'
+END"""
 
 
 def inspect_frames(frames: DataFrame, *, epoch_text: bool = False) -> DataFrame:
@@ -174,29 +53,17 @@ def inspect_frames(frames: DataFrame, *, epoch_text: bool = False) -> DataFrame:
     ``sent_epoch_text`` marks frames with a time sent as text of 13 digits. That is invalid unless
     ``epoch_text`` is set, which reads it as epoch milliseconds.
     """
-    # A delete needs only its key, but its geometry and times must still be readable.
-    is_delete = "action <=> 'delete'"
-    reason = f"""CASE
-        WHEN flaw IS NOT NULL THEN flaw
-        WHEN position_status = 'bad_shape' THEN 'position'
-        WHEN 'invalid' IN (time_form, lastupdate_form) THEN 'time'
-        WHEN has_unfit_key THEN 'key'
-        WHEN {is_delete} THEN NULL
-        WHEN unid IS NULL THEN 'key'
-        WHEN has_unfit_value OR position_status = 'bad_value' THEN 'value'
-    END"""
-    judged = _with_times(_frame_parts(frames), epoch_text).selectExpr("*", computed_once(f"struct({reason} AS reason)"))
+    parts = frame_parts(frames, epoch_text)
     position = {"lat": "lat", "lon": "lon", "depth": "abs(z)"}
-    return judged.selectExpr(
+    return parts.selectExpr("*", computed_once(f"struct({_REASON} AS reason)")).selectExpr(
         *frames.columns,
-        "CASE WHEN reason IS NULL THEN 'processed' WHEN reason = 'no_properties' THEN 'ignored' "
-        "ELSE 'failed' END AS outcome",
+        f"{_OUTCOME} AS outcome",
         "reason",
         "flaw IS NULL AS has_properties",
         "position_status",
         *(f"{name}_form" for name in TIME_PROPERTIES),
-        f"({' OR '.join(map(_is_epoch_text, TIME_PROPERTIES))}) IS TRUE AS sent_epoch_text",
-        f"{is_delete} AS is_delete",
+        f"({' OR '.join(map(is_epoch_text, TIME_PROPERTIES))}) IS TRUE AS sent_epoch_text",
+        f"{_IS_DELETE} AS is_delete",
         "action",
         *PROPERTIES,
         *(f"IF(position_status = 'ok', {sql}, NULL) AS {name}" for name, sql in position.items()),

@@ -8,6 +8,7 @@ from tremorbook.functions import times
 from tremorbook.functions.rows import computed_once, kept_if, literal
 from tremorbook.functions.seismic import or_unknown
 from tremorbook.operators import feed
+from tremorbook.operators.frame_parts import PROPERTIES
 from tremorbook.operators.ordering import (
     SPAN,
     LogOrder,
@@ -19,17 +20,25 @@ from tremorbook.operators.ordering import (
 from tremorbook.session import allow_repeated_json_keys
 from tremorbook.sources.workspace import materialise
 
+OUTCOME_COUNTS = {
+    "frames": "true",
+    "upserts": f"{feed.IS_PROCESSED} AND NOT is_delete",
+    "deletes": f"{feed.IS_PROCESSED} AND is_delete",
+    "ignored": "outcome = 'ignored'",
+    "failed": "outcome = 'failed'",
+}
+
 
 def field_profile(frames: DataFrame) -> DataFrame:
     """How often each property arrives in each JSON type, and how often a known one is absent."""
-    properties = js.member("document", "data.properties", "map<string,variant>")
     allow_repeated_json_keys(frames.sparkSession)
-    sent = frames.selectExpr("seq", f"{js.parse_document('frame')} AS document").selectExpr(
-        "seq", computed_once(f"struct(IF({js.is_object_document('document')}, {properties}, NULL) AS sent)")
-    )
-    known = f"array({', '.join(map(literal, feed.PROPERTIES))})"
+    properties = js.member("document", "data.properties", "map<string,variant>")
+    checked = f"struct(IF({js.is_object_document('document')}, {properties}, NULL) AS sent)"
+    parsed = frames.selectExpr("seq", f"{js.parse_document('frame')} AS document")
+    known = f"array({', '.join(map(literal, PROPERTIES))})"
     return (
-        sent.where("cardinality(sent) > 0")
+        parsed.selectExpr("seq", computed_once(checked))
+        .where("cardinality(sent) > 0")
         .selectExpr("seq", "sent", f"explode(array_union(map_keys(sent), {known})) AS field")
         .selectExpr("seq", "field", "try_element_at(sent, field) AS value")
         .groupBy("field", F.expr(js.type_name("value")).alias("json_type"))
@@ -158,7 +167,7 @@ def revision_summary(events: DataFrame) -> DataFrame:
 
 
 def reporting_delay(events: DataFrame) -> DataFrame:
-    """Exact percentiles, per agency, of the time from a quake to the arrival of its first report."""
+    """Exact percentiles, per agency, of the time from a quake until its first report."""
     reports = events.where("action = 'create'").selectExpr(
         "unid",
         "seq",
@@ -174,18 +183,15 @@ def reporting_delay(events: DataFrame) -> DataFrame:
     return counts.join(exact_percentiles(delays, ["auth"], "delay", percents), "auth")
 
 
-def hourly_outcomes(frames: DataFrame) -> DataFrame:
-    """The upserts, deletes, ignored and failed frames of each clock hour; also on a stream."""
-    measures = (
-        "count(*) AS frames",
-        f"count_if({feed.IS_PROCESSED} AND NOT is_delete) AS upserts",
-        f"count_if({feed.IS_PROCESSED} AND is_delete) AS deletes",
-        "count_if(outcome = 'ignored') AS ignored",
-        "count_if(outcome = 'failed') AS failed",
-    )
-    return (
-        feed.inspect_frames(frames)
-        .groupBy(F.expr(times.hour_start("received_at")).alias("hour_start"))
-        .agg(*map(F.expr, measures))
-        .selectExpr("*", "failed / frames AS failed_share")
+def outcome_counts(frames: DataFrame) -> DataFrame:
+    """Each frame's clock hour, with a 1 or a 0 for each of ``OUTCOME_COUNTS``."""
+    return feed.inspect_frames(frames).selectExpr(
+        f"{times.hour_start('received_at')} AS hour_start",
+        *(f"bigint({test}) AS {name}" for name, test in OUTCOME_COUNTS.items()),
     )
+
+
+def hourly_totals(counts: DataFrame) -> DataFrame:
+    """Outcome counts, of single frames or of whole hours, added up by hour."""
+    totals = counts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in OUTCOME_COUNTS))
+    return totals.selectExpr("*", "failed / frames AS failed_share")

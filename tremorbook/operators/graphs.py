@@ -34,21 +34,16 @@ def follow_links(
         "links",
     )
     taken = ["root", "_arrived", *inherit]
-    jumped = [
-        "hops + _ahead.hops AS hops"
-        if name == "hops"
-        else f"_ahead.{quoted(name)}"
-        if name in taken
-        else quoted(name)
-        for name in state.columns
-    ]
+    after_jump = {name: quoted(name) for name in state.columns}
+    after_jump |= {name: f"_ahead.{quoted(name)}" for name in taken}
+    after_jump["hops"] = "hops + _ahead.hops AS hops"
     arrived, moving = state.where("_arrived"), state.where("NOT _arrived")
     while not moving.isEmpty():
         ahead = arrived.union(moving).selectExpr(
             f"{quoted(node)} AS root", f"{row_of([*taken, 'hops'])} AS _ahead"
         )
         for _ in range(_JUMPS_PER_PASS):
-            moving = moving.join(ahead, "root").selectExpr(*jumped)
+            moving = moving.join(ahead, "root").selectExpr(*after_jump.values())
         state = materialise(moving, "links")
         arrived, moving = arrived.union(state.where("_arrived")), state.where("NOT _arrived")
     return arrived.drop("_arrived")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorbook.functions import times
-from tremorbook.functions.rows import kept_if, quoted, row_of, unpacked
+from tremorbook.functions.rows import quoted, row_of, unpacked
 from tremorbook.operators.ordering import LogOrder, earliest_per_key, last_seen, latest_per_key
 from tremorbook.schemas import INT, KEY, LONG, TEXT, fields_of, struct_of
 
@@ -51,13 +51,16 @@ def as_changes(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Bring rows into the form of changes. The keyword arguments are SQL over ``rows``."""
-    values = {name: kept_if(f"({op}) != 'd'", [name])[0] for name in columns}
+    values = (
+        quoted(name) if name == key else f"IF({op} = 'd', NULL, {quoted(name)}) AS {quoted(name)}"
+        for name in columns
+    )
     return rows.selectExpr(
         f"bigint({position}) AS position",
         f"int({step}) AS step",
         f"{op} AS op",
         f"bigint({ts_ms}) AS ts_ms",
-        *{**values, key: quoted(key)}.values(),
+        *values,
         *keep,
     )
 
@@ -71,10 +74,9 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str = KEY) -> DataF
 
 def _keyed(statements: DataFrame, table: DataFrame, key: str, stamp: str) -> DataFrame:
     """Statements that name a key, with the columns of the table."""
-    sources = {stamp: "issued_at"}
     values = []
     for field in table.schema:
-        source = sources.get(field.name, field.name)
+        source = "issued_at" if field.name == stamp else field.name
         value = quoted(source) if source in statements.columns else "NULL"
         values.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}")
     return statements.where(f"{quoted(key)} IS NOT NULL").selectExpr(
@@ -165,24 +167,26 @@ def derive_changes(
 
     Whether an upsert is a 'c' or a 'u' depends only on whether its key was live just before. A
     delete of a key that is not live makes no change. With ``before_images``, the column ``before``
-    holds the row that each change replaced. ``events`` is read more than once.
+    holds the row that each change replaced; without, ``table`` needs only its key. ``events`` is
+    read more than once.
     """
+    columns = [name for name in events.columns if name not in ("seq", "is_delete")]
     writes = events.where(f"{quoted(key)} IS NOT NULL").selectExpr(
         "seq AS position",
         f"{times.epoch_millis(STAMP)} AS ts_ms",
         "IF(is_delete, 'delete', 'upsert') AS verb",
-        *map(quoted, table.columns),
+        *map(quoted, columns),
     )
     previous = {"was_live": "verb != 'delete'"}
     if before_images:
-        previous["before"] = f"IF(verb = 'delete', NULL, {row_of(table.columns)})"
+        previous["before"] = f"IF(verb = 'delete', NULL, {row_of(columns)})"
     stored = _seeds(table if before_images else table.select(key), writes, key)
     log = writes.unionByName(stored, allowMissingColumns=True)
     return as_changes(
         LogOrder.of(writes, "position")
         .scan(log, [key], previous=previous)
         .where("verb = 'upsert' OR (verb = 'delete' AND was_live)"),
-        table.columns,
+        columns,
         key,
         op="CASE WHEN verb = 'delete' THEN 'd' WHEN was_live THEN 'u' ELSE 'c' END",
         keep=["before"] if before_images else [],
@@ -223,7 +227,11 @@ def run_statements(
     ).where("IF(verb = 'update', written.verb != 'delete', verb != 'stored')")
     op = "CASE WHEN verb = 'delete' THEN 'd' WHEN verb = 'update' OR was_live THEN 'u' ELSE 'c' END"
     images = filled.selectExpr(
-        "position", "ts_ms", f"{op} AS op", *map(quoted, [key, *updatable]), *unpacked("written", rest)
+        "position",
+        "ts_ms",
+        f"{op} AS op",
+        *map(quoted, [key, *updatable]),
+        *unpacked("written", rest),
     )
     return as_changes(images, table.columns, key, op="op")
 

@@ -168,7 +168,7 @@ def exact_percentiles(
 
     Spark's own exact percentile holds all of a key's values in one task. Here a histogram over
     spans of the value finds the span that holds each position, and only those spans are sorted.
-    ``rows`` is read three times, so it should be stored.
+    Keys and values must not be null. ``rows`` is read three times, so it should be stored.
     """
     spanned = LogOrder.of(rows, value).with_span(rows.select(*keys, value))
     by_key = Window.partitionBy(*keys)

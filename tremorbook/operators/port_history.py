@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorbook.functions.geo import is_located
-from tremorbook.functions.rows import differing_columns, row_of, unpacked
+from tremorbook.functions.rows import differing_columns, named_struct, row_of, unpacked
 from tremorbook.functions.times import date_literal
 from tremorbook.operators.ordering import latest_per_key
 from tremorbook.schemas import PORT
@@ -71,9 +71,7 @@ def snapshot_diff(snapshots: DataFrame) -> DataFrame:
     """The ports added, removed and altered from each stored month to the next."""
 
     def change(month: str, previous: str, op: str, columns: str) -> str:
-        return (
-            f"named_struct('month', {month}, 'previous', {previous}, 'op', {op}, 'changed', {columns})"
-        )
+        return named_struct({"month": month, "previous": previous, "op": op, "changed": columns})
 
     arrival = change(
         "snapshot_month",
@@ -127,7 +125,9 @@ def index_as_of(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
     )
     as_of = f"CASE {cases}END" if served else _date_array([])
     in_force = snapshots.where(F.col("snapshot_month").isin(list(served)))
-    return listings(in_force).selectExpr(f"explode({as_of}) AS as_of", "snapshot_month", *PORT.names)
+    return listings(in_force).selectExpr(
+        f"explode({as_of}) AS as_of", "snapshot_month", *PORT.names
+    )
 
 
 def snapshot_quality(snapshots: DataFrame) -> DataFrame:
@@ -142,7 +142,9 @@ def snapshot_quality(snapshots: DataFrame) -> DataFrame:
         "repeated_ports": "count_if(port_no IS NOT NULL AND rows > 1)",
         "unlocated_rows": "sum(unlocated)",
     }
-    months = ports.groupBy("month").agg(*(F.expr(sql).alias(name) for name, sql in measures.items()))
+    months = ports.groupBy("month").agg(
+        *(F.expr(sql).alias(name) for name, sql in measures.items())
+    )
     calendar = months.agg(
         F.expr("min(month) AS first_month"),
         F.expr("max(month) AS last_month"),

@@ -57,14 +57,18 @@ def _hazard(quakes: DataFrame, ports: DataFrame, radius_km: float) -> DataFrame:
 
 def _stake(snapshots: DataFrame) -> DataFrame:
     """More with a harbour's size and berths, and if a shallow channel could silt up and close."""
-    sizes = " ".join(f"WHEN {literal(size)} THEN {weight}D" for size, weight in SIZE_WEIGHTS.items())
+    sizes = " ".join(
+        f"WHEN {literal(size)} THEN {weight}D" for size, weight in SIZE_WEIGHTS.items()
+    )
     size = f"CASE lower(trim(harbor_size)) {sizes} ELSE 1D END"
     berths = "(1 + log10(1D + greatest(berths, 0)))"
     channel = f"IF(channel_depth_m < {_SHALLOW_CHANNEL_M}, 1.25D, 1D)"
     features = snapshots.select(
         "row_id", "snapshot_month", "port_no", "harbor_size", "berths", "channel_depth_m"
     )
-    return latest_listings(features).selectExpr("port_no", f"{size} * {berths} * {channel} AS stake")
+    return latest_listings(features).selectExpr(
+        "port_no", f"{size} * {berths} * {channel} AS stake"
+    )
 
 
 def risk_ranking(

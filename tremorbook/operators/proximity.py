@@ -34,7 +34,7 @@ def _cell_columns(side: float) -> list[str]:
 
 
 def pairs_within(places: DataFrame, ports: DataFrame, radius_km: float) -> DataFrame:
-    """Each located row of ``places`` with the ``port_no`` and ``distance_km`` of every port near it."""
+    """Each located place with the ``port_no`` and ``distance_km`` of every port near it."""
     reach = geo.chord_km(radius_km) + _SLACK_KM
     side = 2 * reach
     listed = _port_points(ports)
@@ -51,7 +51,9 @@ def pairs_within(places: DataFrame, ports: DataFrame, radius_km: float) -> DataF
     )
 
 
-def exposure(quakes: DataFrame, ports: DataFrame, radius_km: float, strong_from: float) -> DataFrame:
+def exposure(
+    quakes: DataFrame, ports: DataFrame, radius_km: float, strong_from: float
+) -> DataFrame:
     """For every port, how many quakes were near it, how strong they were and when the last was."""
     rated = quakes.selectExpr("unid", "time", "lat", "lon", f"{valid_magnitude()} AS mag")
     near = (
@@ -65,7 +67,8 @@ def exposure(quakes: DataFrame, ports: DataFrame, radius_km: float, strong_from:
             F.expr("max(time) AS last_time"),
         )
     )
-    return ports.select("port_no").join(near, "port_no", "left").fillna(0, ["quakes", "strong_quakes"])
+    every_port = ports.select("port_no").join(near, "port_no", "left")
+    return every_port.fillna(0, ["quakes", "strong_quakes"])
 
 
 def _possibly_nearest(listed: DataFrame, side: float) -> DataFrame:
@@ -119,7 +122,9 @@ def nearest_port(quakes: DataFrame, ports: DataFrame) -> DataFrame:
     rank = "struct(bigint(distance_km * 1e7 + 0.5), port_no)"
     return (
         placed.join(listed.drop(*AXES), _CELL, "left")
-        .selectExpr("unid", "port_no", "port_name", f"IF(port_no IS NULL, NULL, {_DISTANCE}) AS distance_km")
+        .selectExpr(
+            "unid", "port_no", "port_name", f"IF(port_no IS NULL, NULL, {_DISTANCE}) AS distance_km"
+        )
         .groupBy("unid")
         .agg(F.expr(f"min_by(struct(port_no, port_name, distance_km), {rank}) AS nearest"))
         .select("unid", "nearest.*")

@@ -72,7 +72,8 @@ def rate_spikes(
         .groupBy("region", "quake_date")
         .agg(F.expr("count(*) AS quakes"))
     )
-    before = Window.partitionBy("region").orderBy(F.unix_date("quake_date")).rangeBetween(-prior_days, -1)
-    return days.withColumn("prior_quakes", F.coalesce(F.sum("quakes").over(before), F.lit(0))).where(
+    by_day = Window.partitionBy("region").orderBy(F.unix_date("quake_date"))
+    prior = F.sum("quakes").over(by_day.rangeBetween(-prior_days, -1))
+    return days.withColumn("prior_quakes", F.coalesce(prior, F.lit(0))).where(
         f"quakes >= {at_least} AND quakes * {prior_days} > {number(times_usual)} * prior_quakes"
     )

@@ -38,7 +38,8 @@ def extend_sessions(stored: DataFrame, changes: DataFrame, gap_seconds: int) ->
         F.expr("max(lsn) AS last_lsn"),
     )
     reach = changes.groupBy(KEY).agg(
-        F.expr(f"min(committed_at) - {gap} AS earliest"), F.expr(f"max(committed_at) + {gap} AS latest")
+        F.expr(f"min(committed_at) - {gap} AS earliest"),
+        F.expr(f"max(committed_at) + {gap} AS latest"),
     )
     touched = stored.join(reach, KEY).where("session_end >= earliest AND session_start <= latest")
     both = pieces.selectExpr(*SESSION.names, "false AS was_stored").union(
@@ -53,7 +54,9 @@ def extend_sessions(stored: DataFrame, changes: DataFrame, gap_seconds: int) ->
     )
     former = "IF(was_stored AND session_start != joint_start, session_start, NULL)"
     return (
-        placed.selectExpr("*", f"stack(2, joint_start, false, {former}, true) AS (start, is_absorbed)")
+        placed.selectExpr(
+            "*", f"stack(2, joint_start, false, {former}, true) AS (start, is_absorbed)"
+        )
         .where("start IS NOT NULL")
         .groupBy(KEY, F.col("start").alias("session_start"), "is_absorbed")
         .agg(

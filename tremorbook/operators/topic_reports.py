@@ -147,9 +147,13 @@ def hot_keys(records: DataFrame, share: float = 0.002) -> DataFrame:
     tracked = math.ceil(_ITEMS_PER_SHARE / share)
     sketches = (
         records.where("key IS NOT NULL")
-        .selectExpr("topic", "hex(key) AS key", f"spark_partition_id() % {_SKETCH_MERGERS} AS merger")
+        .selectExpr(
+            "topic", "hex(key) AS key", f"spark_partition_id() % {_SKETCH_MERGERS} AS merger"
+        )
         .groupBy("topic", "merger")
-        .agg(F.expr("count(*) AS rows"), F.expr(f"approx_top_k_accumulate(key, {tracked}) AS sketch"))
+        .agg(
+            F.expr("count(*) AS rows"), F.expr(f"approx_top_k_accumulate(key, {tracked}) AS sketch")
+        )
         .groupBy("topic")
         .agg(
             F.expr("sum(rows) AS topic_rows"),

@@ -54,7 +54,7 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The properties that the feed sends and their JSON types, to show drift and silent defaults."""
+    """The properties the feed sends and their JSON types, to show drift and silent defaults."""
     return feed_reports.field_profile(_frames(spark, data_dir))
 
 

@@ -12,13 +12,17 @@ REPORTS_CUTOFF = datetime(2024, 9, 1)
 REGIONS_CUTOFF = datetime(2024, 5, 1)
 
 
-def retraction_risk(spark: SparkSession, data_dir: str, cutoff: datetime = REPORTS_CUTOFF) -> DataFrame:
+def retraction_risk(
+    spark: SparkSession, data_dir: str, cutoff: datetime = REPORTS_CUTOFF
+) -> DataFrame:
     """How likely each newly reported earthquake is to be deleted."""
     log = entries_of_table(read_table(spark, data_dir, "row_changes"))
     return first_reports.retraction_risk(log, cutoff)
 
 
-def final_magnitude(spark: SparkSession, data_dir: str, cutoff: datetime = REPORTS_CUTOFF) -> DataFrame:
+def final_magnitude(
+    spark: SparkSession, data_dir: str, cutoff: datetime = REPORTS_CUTOFF
+) -> DataFrame:
     """The magnitude that revisions will settle on, predicted from each first report."""
     log = entries_of_table(read_table(spark, data_dir, "row_changes"))
     return first_reports.final_magnitude(log, cutoff)

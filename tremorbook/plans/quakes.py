@@ -29,7 +29,9 @@ def port_exposure(
     spark: SparkSession, data_dir: str, radius_km: float = 100.0, strong_from: float = 5.0
 ) -> DataFrame:
     """For every watched port, a summary of the earthquakes within the radius."""
-    return proximity.exposure(_quakes(spark, data_dir), _ports(spark, data_dir), radius_km, strong_from)
+    return proximity.exposure(
+        _quakes(spark, data_dir), _ports(spark, data_dir), radius_km, strong_from
+    )
 
 
 def port_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

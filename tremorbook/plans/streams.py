@@ -41,8 +41,10 @@ def ingest_feed(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return job.table.read()
 
 
-def feed_to_flat_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The whole chain: frames into the saved table, its changes onto a topic, and that to flat rows."""
+def feed_to_flat_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The whole chain: frames to the saved table, its changes to a topic, and that to flat rows."""
     home = output_dir or scratch_folder(spark, "chain")
     topics = TopicFolder(spark, f"{home}/topics")
     producer = FeedIngest(spark, f"{home}/ingest", publisher=topics)
@@ -89,7 +91,7 @@ def monitor_feed(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Count the feed's upserts, deletes, ignored and failed frames for each hour."""
     job = FeedMonitor(spark, output_dir or scratch_folder(spark, "monitor"))
     _run_on_frames(job, data_dir)
-    return job.hours.read()
+    return job.read()
 
 
 def port_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,7 +110,9 @@ def region_totals(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return job.read()
 
 
-def revision_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def revision_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Group each earthquake's changes into bursts, to see when its record settles."""
     job = RevisionSessions(spark, output_dir or scratch_folder(spark, "sessions"))
     _run_on_log(job, data_dir)

@@ -22,7 +22,8 @@ def _editor(
     spark: SparkSession, data_dir: str, output_dir: str | None, *, publish: bool = False
 ) -> TableEditor:
     home = output_dir or scratch_folder(spark, "table")
-    table = KeyedTable(spark, f"{home}/earthquakes").create(read_table(spark, data_dir, "earthquakes"))
+    table = KeyedTable(spark, f"{home}/earthquakes")
+    table.create(read_table(spark, data_dir, "earthquakes"))
     return TableEditor(table, home, TopicFolder(spark, f"{home}/topics") if publish else None)
 
 
@@ -33,7 +34,8 @@ def _statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def _rows_with(editor: TableEditor, changes: DataFrame, column: str) -> DataFrame:
     """The table after an edit, with a column worked out from each row's change, if it had one."""
     touched = changes.where("op != 'd'").select(KEY, "position", "op")
-    return editor.table.read().join(touched, KEY, "left").selectExpr(*editor.table.schema.names, column)
+    rows = editor.table.read()
+    return rows.join(touched, KEY, "left").selectExpr(*rows.columns, column)
 
 
 def create_and_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,7 +80,10 @@ def update_where(
 
 
 def delete_where(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, condition: str = WITHOUT_REGION
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    condition: str = WITHOUT_REGION,
 ) -> DataFrame:
     """Remove the rows that match a condition, publish the deletes, and return the rest."""
     editor = _editor(spark, data_dir, output_dir, publish=True)
@@ -86,14 +91,18 @@ def delete_where(
     return editor.table.read()
 
 
-def apply_statements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def apply_statements(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run all statements in order, and return the table that results."""
     editor = _editor(spark, data_dir, output_dir)
     editor.run(_statements(spark, data_dir))
     return editor.table.read()
 
 
-def statement_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def statement_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run all statements in order, and return the change made by each that took effect."""
     changes = _editor(spark, data_dir, output_dir).run(_statements(spark, data_dir))
     return changes.withColumnRenamed("position", "edit_id").drop("step")

@@ -36,7 +36,7 @@ def decode_records(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def flat_records_with_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat row of every landed record of the earthquake topic, with deletes naming their key."""
+    """The flat row of every landed record of the earthquake topic. Deletes keep their key."""
     records = _earthquake_records(spark, data_dir)
     return envelopes.flatten(records, keep=envelopes.RECORD_ID, recover_key=True)
 

@@ -5,6 +5,7 @@ All timestamps are UTC and carry no zone, so no result depends on the session's
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -18,6 +19,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BOOLEAN = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()

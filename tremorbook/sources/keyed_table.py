@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from tremorbook.operators.ordering import latest_per_key
-from tremorbook.schemas import EARTHQUAKE, KEY, LONG, fields_of, struct_of
+from tremorbook.schemas import BOOLEAN, EARTHQUAKE, KEY, LONG, fields_of, struct_of
 from tremorbook.sources.commits import Commit, CommitLog, empty_frame, new_label
 
 # A base holds every row, a delta one batch's changes, and a fold all changes since the last base.
@@ -43,7 +43,7 @@ class KeyedTable:
         self.keys = list(keys)
         self._rank_by = list(rank_by)
         self._max_deltas = max_deltas
-        stored = struct_of(**fields_of(schema), _deleted=BooleanType(), _commit=LONG)
+        stored = struct_of(**fields_of(schema), _deleted=BOOLEAN, _commit=LONG)
         self._log = CommitLog(spark, path, stored)
 
     def exists(self) -> bool:
@@ -72,19 +72,21 @@ class KeyedTable:
             else:
                 self._log.append(self._winners(self._log.read(pending)), new_label(), _FOLD)
 
-    def read(self) -> DataFrame:
-        """The current rows. The result stays valid while later merges go on."""
+    def read(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The current rows, or some of their columns. The result stays valid across merges."""
+        columns = columns or self.schema.names
+        needed = dict.fromkeys([*self.keys, *self._rank_by, *columns, "_deleted", "_commit"])
         base, pending = self._current_commits()
-        rows = self._log.read(base)
+        rows = self._log.read(base).select(*needed)
         if pending:
-            changes = self._log.read(pending)
+            changes = self._log.read(pending).select(*needed)
             untouched = rows.join(changes, self.keys, "left_anti")
             if self._rank_by:
                 changes = changes.unionByName(rows.join(changes, self.keys, "left_semi"))
             if self._rank_by or len(pending) > 1:
                 changes = self._winners(changes)
             rows = untouched.unionByName(changes.where("NOT _deleted"))
-        return rows.select(*self.schema.names)
+        return rows.select(*columns)
 
     def compact(self) -> None:
         """Save the current rows as the new base, so that reading needs no join."""

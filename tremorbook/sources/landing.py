@@ -35,7 +35,8 @@ def backfill(log: DataFrame, order_column: str, slices: int = 3) -> Iterator[Dat
     files = Files(spark, folder)
     waiting, landed = f"{folder}/waiting", f"{folder}/landed"
     order = LogOrder.of(log, order_column, spans=slices)
-    order.with_span(log).withColumnRenamed(SPAN, "slice").write.partitionBy("slice").parquet(waiting)
+    sliced = order.with_span(log).withColumnRenamed(SPAN, "slice")
+    sliced.write.partitionBy("slice").parquet(waiting)
     files.make_folder(landed)
     stream = landed_stream(spark, landed, log.schema)
     numbers = sorted(int(name.removeprefix("slice=")) for name in files.names(waiting))

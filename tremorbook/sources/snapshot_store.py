@@ -47,6 +47,25 @@ def read_header(files: Files, path: str) -> tuple[list[str], str]:
     return names, line_break or "\n"
 
 
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    *,
+    null_words: Sequence[str] = (),
+    multiline: bool = True,
+) -> DataFrame:
+    """A CSV file, or folder of files, with all its columns under the names of its header.
+
+    Types are inferred unless a ``schema`` is given, which saves a pass and keeps 007 from becoming
+    7. Only empty fields are null, and in text columns the ``null_words``.
+    """
+    _, line_break = read_header(Files(spark, path), path)
+    options = {**CSV_OPTIONS, "multiLine": multiline, "lineSep": line_break if multiline else None}
+    rows = spark.read.csv(path, schema, inferSchema=schema is None, **options)
+    return rows.replace(list(null_words), None) if null_words else rows
+
+
 def text_schema(header: Sequence[str]) -> StructType:
     """Text columns for a header, under its own names if Spark can tell them apart."""
     distinct = all(header) and len({name.lower() for name in header}) == len(header)
@@ -106,33 +125,43 @@ class SnapshotStore:
 
     def save(self, snapshots: DataFrame, headers: Mapping[str, str] = PORT_HEADERS) -> None:
         """Store typed rows, replacing the months that they belong to."""
-        texts = (
-            f"nullif({quoted(name)}, '')" if snapshots.schema[name].dataType == TEXT else quoted(name)
-            for name in headers
-        )
-        self.publish(self.stage(snapshots.selectExpr(MONTH, *texts), list(headers.values())))
-
-    def read(self, schema: StructType = PORT, headers: Mapping[str, str] = PORT_HEADERS) -> DataFrame:
-        """All months as typed rows. Columns are found by name, and are null where a month lacks them."""
+        rows = snapshots.select(MONTH, *headers).replace("", None)
+        self.publish(self.stage(rows, list(headers.values())))
+
+    def read(
+        self, schema: StructType = PORT, headers: Mapping[str, str] = PORT_HEADERS
+    ) -> DataFrame:
+        """All months as typed rows. Columns are found by name, and null in months without them."""
         by_header = defaultdict(list)
         for folder in self.months().values():
             names, _ = read_header(self._files, folder)
             by_header[tuple(names)].append(folder)
         parts = [
-            self._read_typed(folders, header, schema, headers) for header, folders in by_header.items()
+            self._read_typed(folders, header, schema, headers)
+            for header, folders in by_header.items()
         ]
         nothing = empty_frame(self.spark, struct_of(snapshot_month=DATE, **fields_of(schema)))
         return reduce(DataFrame.union, parts) if parts else nothing
 
+    def read_month(self, month: date, schema: StructType | None = None) -> DataFrame:
+        """One month with every column that its download had."""
+        return scan_csv(self.spark, self.months()[month], schema)
+
     def _read_typed(
-        self, folders: list[str], header: Sequence[str], schema: StructType, headers: Mapping[str, str]
+        self,
+        folders: list[str],
+        header: Sequence[str],
+        schema: StructType,
+        headers: Mapping[str, str],
     ) -> DataFrame:
         stored = text_schema(header)
         reader = self.spark.read.schema(stored).options(**CSV_OPTIONS, multiLine=True, lineSep="\n")
         columns = []
         for field in schema:
             wanted = headers[field.name]
-            text = quoted(stored.names[header.index(wanted)]) if wanted in header else "string(NULL)"
+            text = (
+                quoted(stored.names[header.index(wanted)]) if wanted in header else "string(NULL)"
+            )
             columns.append(f"{typed_field(text, field.dataType)} AS {quoted(field.name)}")
         month = rf"date(regexp_extract(_metadata.file_path, r'{_STORED_NAME}/[^/]*\z', 1))"
         return reader.csv(folders).selectExpr(f"{month} AS {MONTH}", *columns)

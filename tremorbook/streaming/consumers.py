@@ -151,7 +151,7 @@ class TopicArchive(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         identity = ["topic", *RECORD_ID]
         days = {f"log_date={row.log_date}" for row in batch.select("log_date").distinct().collect()}
-        overlapping = [folder for folder in self._folders(self.path) if folder[1] in days]
+        overlapping = {(topic, day) for topic, day in self._folders(self.path) if day in days}
         fresh = batch.dropDuplicates(identity).join(self._read(overlapping), identity, "left_anti")
         staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
         # Ranges give each day few files, and still split a day that is too large for one task.
@@ -172,7 +172,7 @@ class TopicArchive(StreamJob):
         names = self._files.names
         return [(topic, day) for topic in names(root) for day in names(f"{root}/{topic}")]
 
-    def _read(self, folders: list[tuple[str, str]]) -> DataFrame:
+    def _read(self, folders: set[tuple[str, str]]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, ARCHIVED_RECORD)
         paths = [f"{self.path}/{topic}/{day}" for topic, day in folders]

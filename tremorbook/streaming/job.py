@@ -21,13 +21,12 @@ class StreamJob(ABC):
     Spark records a batch as done only after it has been stored, so after a failure it hands over
     the same batch again. The label is the same then too, which lets ``store`` skip what it has
     already written. No job sets a watermark: any key can be revised at any time, so nothing may
-    be dropped as late.
+    be dropped as late. Without one Spark's state store would grow for ever, so what a job must
+    remember is kept in its output tables instead.
 
     ``home`` is the folder for the job's checkpoint and output.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, home: str):
         self.spark = spark
         self.home = home.rstrip("/")
@@ -35,7 +34,6 @@ class StreamJob(ABC):
 
     def prepare(self) -> None:
         """Create what is missing. This runs at every start and must leave existing data alone."""
-        return None
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that is expressed on the stream itself."""
@@ -52,7 +50,7 @@ class StreamJob(ABC):
         run = self._checkpoint_id()
         writer = (
             self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("append")
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(lambda batch, number: self.store(batch, f"{run}-{number}"))
         )

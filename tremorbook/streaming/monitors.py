@@ -10,13 +10,10 @@ from tremorbook.operators.ordering import earliest_per_key, latest_per_key
 from tremorbook.schemas import DOUBLE, KEY, LONG, TEXT, TIMESTAMP, struct_of
 from tremorbook.sources.commits import CommitLog
 from tremorbook.sources.keyed_table import KeyedTable
-from tremorbook.sources.workspace import cached
 from tremorbook.streaming.job import StreamJob
 
 HOURLY_COUNTS = struct_of(
-    hour_start=TIMESTAMP,
-    **dict.fromkeys(("frames", "upserts", "deletes", "ignored", "failed"), LONG),
-    failed_share=DOUBLE,
+    hour_start=TIMESTAMP, **dict.fromkeys(feed_reports.OUTCOME_COUNTS, LONG), failed_share=DOUBLE
 )
 ALERT = struct_of(
     unid=TEXT, port_no=LONG, seq=LONG, alerted_at=TIMESTAMP, mag=DOUBLE, distance_km=DOUBLE
@@ -27,23 +24,21 @@ REGION_TOTAL = struct_of(region=TEXT, quakes=LONG, mean_mag=DOUBLE, max_mag=DOUB
 
 
 class FeedMonitor(StreamJob):
-    """Keeps the hourly counts of the feed's outcomes. Spark's state holds one row per hour."""
-
-    output_mode = "update"
+    """Keeps the hourly counts of the feed's outcomes, adding each batch to the last stored copy."""
 
     def __init__(self, spark: SparkSession, home: str):
         super().__init__(spark, home)
-        self.hours = KeyedTable(spark, f"{self.home}/hours", HOURLY_COUNTS, ["hour_start"])
+        self._hours = CommitLog(spark, f"{self.home}/hours", HOURLY_COUNTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return feed_reports.hourly_outcomes(stream)
+        return feed_reports.outcome_counts(stream)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        if self.hours.has_merged(label):
-            # Spark saves the aggregation's state only while the batch is being read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.hours.merge(batch, label)
+        counts = batch.union(self.read().select(*batch.columns))
+        self._hours.append(feed_reports.hourly_totals(counts), label)
+
+    def read(self) -> DataFrame:
+        return self._hours.read_latest()
 
 
 class PortAlerts(StreamJob):
@@ -102,11 +97,11 @@ class RegionTotals(StreamJob):
         return self._contributions(changes, "position", "op")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        with cached(latest_per_key(batch, [KEY], ["position"])) as last:
-            replaced = self._rows.read().join(last, KEY, "left_semi")
-            added = last.where("op != 'd'")
-            self._add(self._counted(added, 1).union(self._counted(replaced, -1)), label)
-            self._rows.merge(last, label, deleted="op = 'd'")
+        last = latest_per_key(batch, [KEY], ["position"])
+        added = last.where("op != 'd'")
+        replaced = self._rows.read().join(batch.select(KEY).distinct(), KEY, "left_semi")
+        self._add(self._counted(added, 1).union(self._counted(replaced, -1)), label)
+        self._rows.merge(last, label, deleted="op = 'd'")
 
     def read(self) -> DataFrame:
         return self._totals.read_latest()
