@@ -25,7 +25,7 @@ def checked_downloads(tables: dict) -> list[dict]:
         tables["port_downloads"], key=lambda run: (run["run_at"], run["download_id"])
     ):
         rows = [split(line["line"]) for line in lines[run["download_id"]] if line["line"]]
-        names = split((run["header"] or "").removeprefix("﻿"))
+        names = split((run["header"] or "").removeprefix("\ufeff"))
         if run["http_status"] is None or 400 <= run["http_status"] <= 599:
             status = "http_error"
         elif not run["header"] or not rows:

@@ -14,7 +14,7 @@ from decimal import Decimal
 from tests.support.tables import Rows
 
 ABSENT = object()
-KEYS = ["A", "A", "A", "A ", "a", "", "N/A", "é", "é", "B", "C", "D", "\U0001f30b", "￮"]
+KEYS = ["A", "A", "A", "A ", "a", "", "N/A", "é", "e\u0301", "B", "C", "D", "\U0001f30b", "\uffee"]
 TEXTS = [None, "", " padded ", "N/A", 'say "hi", then\nleave', "back\\slash", "Ø\r\nx", "x" * 3000]
 
 # 02:30 on this day does not exist in the time zone that the tests run in.
@@ -351,7 +351,7 @@ def csv_line(fields: list[str]) -> str:
 CSV_TEXTS = [
     "", " ", "NA", "None", "007", "#1", "a,b", '"', '""x', "\\", '\\"', "a\nb", "a\r\nb", "a\rb"
 ]
-CSV_TEXTS += ["\n", "﻿mark", "nul\x00", "São", "null", '"' + "y" * 9000]
+CSV_TEXTS += ["\n", "\ufeffmark", "nul\x00", "São", "null", '"' + "y" * 9000]
 
 
 def port_downloads(rng: random.Random) -> tuple[Rows, Rows]:
@@ -382,9 +382,9 @@ def port_downloads(rng: random.Random) -> tuple[Rows, Rows]:
         (datetime(2024, 2, 12), None, None, []),
         (datetime(2024, 3, 1), 200, csv_line(usual), ["", ""]),
         (datetime(2024, 3, 2), 200, "", ["1"]),
-        (datetime(2024, 5, 9), 200, '﻿"Port Name"', ['""', "x", " "]),
+        (datetime(2024, 5, 9), 200, '\ufeff"Port Name"', ['""', "x", " "]),
         (datetime(2024, 4, 5), 200, csv_line(usual), body(usual)),
-        (datetime(2024, 4, 5), 600, "﻿" + csv_line(moved), body(moved)),
+        (datetime(2024, 4, 5), 600, "\ufeff" + csv_line(moved), body(moved)),
     ]
     downloads, lines = [], [{"line_id": -1, "download_id": 999, "line": "of no download"}]
     for number, (run_at, status, header, texts) in enumerate(runs):

@@ -82,7 +82,7 @@ def test_every_value_and_column_name_is_stored_unchanged(load, line_break):
     header = ["Port Name", " a, `b`.c ", "", "port name", "Port Name"]
     rows = [[text, "007", text, "", "NA"] for text in CSV_TEXTS]
     lines = [csv_line(header), *map(csv_line, rows), "", '5" pipe,short']
-    saved = load("﻿" + line_break.join(lines) + line_break)
+    saved = load("\ufeff" + line_break.join(lines) + line_break)
     assert saved.rows == len(rows) + 1
     assert stored_records(saved.location) == (
         header, sorted([*rows, ['5" pipe', "short", "", "", ""]])

@@ -35,6 +35,12 @@ def test_a_failed_write_shows_nothing_and_can_be_repeated(spark, tmp_path):
     assert log.read().count() == 100
 
 
+def test_a_folder_of_other_files_is_not_taken_for_a_table(spark, tmp_path):
+    (tmp_path / "part-0.parquet").touch()
+    with pytest.raises(ValueError, match="no commit"):
+        KeyedTable(spark, str(tmp_path)).create()
+
+
 def test_a_new_table_is_empty_and_typed_and_an_existing_one_is_kept(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path)).create()
     assert table.read().dtypes == [(f.name, f.dataType.simpleString()) for f in EARTHQUAKE]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tests.brute_force import database as log_rules
 from tests.brute_force import feed as feed_rules
 from tests.brute_force import topic as topic_rules
-from tests.brute_force.common import pick
+from tests.brute_force.common import on_the_wire, pick
 from tests.support.awkward import SKIPPED_HOUR, frame_text
 from tests.support.tables import arrow_table, assert_same_rows, frame_of, read_tables, run_sql
 from tremorbook.operators import envelopes, topic_reports
@@ -110,13 +110,21 @@ def test_the_ingest_and_its_topic_survive_crashes(spark, tables, home, land, run
 
 
 def test_the_greatest_seq_wins_when_frames_land_out_of_order_and_twice(spark, tables, home, land):
-    job = FeedIngest(spark, home)
+    topics = TopicFolder(spark, f"{home}/topics")
+    job = FeedIngest(spark, home, publisher=topics)
     batches = in_any_order(tables["feed_frames"], 3)
     for stream in land([batches[0], batches[1] + batches[0][:50], [], batches[2]], FRAME):
         job.catch_up(stream)
     assert_same_rows(job.table.read(), feed_rules.table_from_feed_alone(tables))
     assert job.audit.read().count() == len(tables["feed_frames"])
 
+    # The topic tells the same story: every key's last record is its row, or a tombstone.
+    last = topic_reports.compact(
+        topics.read().selectExpr("*", "position * 4 + step AS log_offset", "0 AS partition_no")
+    )
+    rows = envelopes.flatten(last, non_finite_text=True).drop("operation", "cdc_timestamp")
+    assert_same_rows(rows, [on_the_wire(row) for row in feed_rules.table_from_feed_alone(tables)])
+
 
 def test_a_second_backlog_run_finishes_the_first_and_adds_nothing(spark, tables, home, monkeypatch):
     job, frames = FeedIngest(spark, home), frame_of(spark, tables["feed_frames"], FRAME)

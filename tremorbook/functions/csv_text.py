@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, DoubleType, StringType
 
 from tremorbook.functions.json_values import NUMBER_TEXT
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # A quote opens a field only as its first character. The possessive quantifiers keep matching
 # linear, and off the stack, however long a field is.

@@ -15,6 +15,7 @@ from tremorbook.functions import geo
 from tremorbook.functions.geo import AXES
 from tremorbook.functions.seismic import is_named
 from tremorbook.functions.times import timestamp_literal
+from tremorbook.sources.workspace import materialise
 
 _FINEST_SIDE_KM = 25
 _LEVELS = 10
@@ -60,7 +61,8 @@ def predict_names(model: DataFrame, quakes: DataFrame) -> DataFrame:
         .groupBy(*_CELL)
         .agg(F.expr("max_by(name, struct(weight, -level)) AS predicted_region"))
     )
-    return placed.join(names, _CELL, "left").select(*quakes.columns, "predicted_region")
+    predicted = placed.join(materialise(names, "region-names"), _CELL, "left")
+    return predicted.select(*quakes.columns, "predicted_region")
 
 
 def fill_regions(quakes: DataFrame, cutoff: datetime) -> DataFrame:

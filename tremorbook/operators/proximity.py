@@ -12,6 +12,7 @@ from tremorbook.functions import geo
 from tremorbook.functions.geo import AXES, number
 from tremorbook.functions.seismic import valid_magnitude
 from tremorbook.operators.ordering import earliest_per_key
+from tremorbook.sources.workspace import materialise
 
 _CELL = [f"cell_{axis}" for axis in AXES]
 _DISTANCE = geo.distance_km("lat", "lon", "port_lat", "port_lon")
@@ -121,7 +122,7 @@ def nearest_port(quakes: DataFrame, ports: DataFrame) -> DataFrame:
     # Distances are ranked in tenths of a millimetre, so that rounding cannot break a true tie.
     rank = "struct(bigint(distance_km * 1e7 + 0.5), port_no)"
     return (
-        placed.join(listed.drop(*AXES), _CELL, "left")
+        placed.join(materialise(listed.drop(*AXES), "nearest-ports"), _CELL, "left")
         .selectExpr(
             "unid", "port_no", "port_name", f"IF(port_no IS NULL, NULL, {_DISTANCE}) AS distance_km"
         )

@@ -1,7 +1,7 @@
 """Backfills: each streaming job run over a stored log, returning what it has built by the end.
 
 The log is fed to the job in several slices, and the job is stopped and restarted on its checkpoint
-between them, as a scheduled job would be.
+between them, as a scheduled job would be. A backfill starts from nothing, so give it a new folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession

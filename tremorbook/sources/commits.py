@@ -1,5 +1,6 @@
 """A Parquet table that grows by whole, labelled batches."""
 
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -36,8 +37,10 @@ class Commit:
 
     @classmethod
     def of_folder(cls, name: str) -> "Commit":
-        number, label, note = name.split("~")
-        return cls(int(number), label, note)
+        parts = re.fullmatch(r"([0-9]+)~(.*)~(.*)", name)
+        if parts is None:
+            raise ValueError(f"{name!r} is no commit: a table's folder must hold nothing else")
+        return cls(int(parts[1]), parts[2], parts[3])
 
 
 class CommitLog:

@@ -29,7 +29,8 @@ class Publisher(Protocol):
 class TopicFolder:
     """Topics as Parquet files: one folder per batch, and in it one per topic.
 
-    A batch appears whole and exactly once.
+    A batch appears whole and exactly once. Its records have no broker offsets, so they can be
+    flattened but not fed to the consumers that go by offset.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -95,6 +96,12 @@ def as_landed(kafka_rows: DataFrame) -> DataFrame:
     )
 
 
+def require_offsets(records: DataFrame) -> DataFrame:
+    """Fail on records without an offset, which would otherwise be taken for copies of one."""
+    missing = F.raise_error(F.lit("This job needs records with a broker's log_offset"))
+    return records.withColumn("log_offset", F.coalesce("log_offset", missing))
+
+
 def kafka_stream(
     spark: SparkSession, servers: str, topics: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:

@@ -38,8 +38,9 @@ def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut lineage with a written table.
 
-    Later plans read only the columns they need from it, and know its true size when they choose
-    between broadcasting it and splitting a skewed join.
+    Later plans read only the columns they need from it, and broadcast it only if its true size
+    allows. Otherwise adaptive execution can split a hot key in a join with it, which it cannot do
+    in a join with an aggregation's direct output.
     """
     return save(rows, scratch_folder(rows.sparkSession, purpose))
 
