@@ -42,7 +42,7 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows of each key, numbered in ``place``.
 
-    Spark trims each task's rows to ``n`` per key before the shuffle.
+    For ``n`` up to 1000, Spark trims each task's rows to ``n`` per key before the shuffle.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(f"place <= {int(n)}")

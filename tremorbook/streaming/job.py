@@ -5,7 +5,6 @@ import time
 import uuid
 from abc import ABC, abstractmethod
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,12 +62,18 @@ class StreamJob(ABC):
     def run_until_stopped(self, stream: DataFrame, retry_seconds: float = 10.0) -> None:
         """Run until the query is stopped, resuming from the checkpoint after every failure."""
         while True:
+            query = self.start(stream)
             try:
-                self.start(stream).awaitTermination()
+                # Waiting in Python rather than in the JVM lets Ctrl-C through.
+                while query.isActive:
+                    time.sleep(0.5)
+            finally:
+                query.stop()
+            failure = query.exception()
+            if failure is None:
                 return
-            except StreamingQueryException:
-                logger.exception("The stream failed and resumes in %s seconds", retry_seconds)
-                time.sleep(retry_seconds)
+            logger.error("The stream failed and resumes in %s seconds: %s", retry_seconds, failure)
+            time.sleep(retry_seconds)
 
     def _checkpoint_id(self) -> str:
         """Batch numbers start over with a new checkpoint, so labels also name the checkpoint."""
