@@ -117,10 +117,11 @@ def _variant_parts() -> dict[str, str]:
     }
     for name in TIME_PROPERTIES:
         value = f"sent.{name}"
-        text = js.cast_value(value, "string")
+        text, millis = js.cast_value(value, "string"), js.cast_value(value, "decimal(18,3)")
+        is_number = js.is_kind(value, js.BOOLEAN, *js.NUMBERS)
         parts[f"{name}_text"] = f"IF({js.is_kind(value, js.STRING)}, {text}, NULL)"
-        parts[f"{name}_is_number"] = js.is_kind(value, js.BOOLEAN, *js.NUMBERS)
-        parts[f"{name}_millis"] = js.cast_value(value, "decimal(18,3)")
+        parts[f"{name}_is_number"] = is_number
+        parts[f"{name}_millis"] = f"IF({is_number}, {millis}, NULL)"
     return parts
 
 
@@ -136,7 +137,7 @@ def _with_times(parts: DataFrame, epoch_text: bool) -> DataFrame:
         is_epoch = f"{name}_is_number" + (f" OR {is_epoch_text(name)}" if epoch_text else "")
         spellings[claim] = f"IF({is_epoch}, 'epoch', IF({text} IS NULL, 'none', 'iso'))"
         spellings[local] = times.iso_local_part(text)
-        from_number = f"bigint({name}_millis * 1000)"
+        from_number = f"coalesce(bigint({name}_millis * 1000), try_cast({text} AS BIGINT) * 1000)"
         counts[micros] = f"IF({claim} = 'epoch', {from_number}, {times.iso_micros(text, local)})"
         moment = moments[name] = times.from_epoch_micros(micros)
         moments[f"{name}_form"] = f"IF({claim} != 'none' AND {moment} IS NULL, 'invalid', {claim})"
