@@ -25,8 +25,8 @@ from tremorbook.sources.workspace import materialise
 
 THRESHOLD = 0.5
 
-# Training words are at most this long, and their stems are their first 3 to 8 letters.
-_MAX_WORD, _STEMS = 40, (3, 8)
+# Training words are at most this long, and their stems are their first 3 to 9 letters.
+_MAX_WORD, _STEMS = 40, (3, 9)
 # A witness's evidence is a log-likelihood ratio: at least this, and this share of its text's best.
 _MIN_EVIDENCE, _SHARE_OF_BEST = 5.0, 0.2
 _MINING_PASSES = 2
@@ -50,8 +50,9 @@ class ToxicityModel:
 
 
 def _letters(words: pa.Array) -> pa.Array:
-    plain = pc.utf8_lower(pc.utf8_normalize(words, "NFKC"))
-    return pc.replace_substring_regex(plain, r"[^\pL]+", "")
+    """Accents stay, as characters of their own: they tell words apart, yet hide no insult."""
+    plain = pc.utf8_lower(pc.utf8_normalize(words, "NFKD"))
+    return pc.replace_substring_regex(plain, r"[^\pL\pM]+", "")
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -149,17 +150,23 @@ def _disguised(words: Sequence[str], variants: int) -> list[str]:
     return [word[:at] + draw.choice(string.ascii_lowercase) + word[at:] for word, at in places]
 
 
+def _halves(words: Sequence[str]) -> list[str]:
+    """Half an insult is none, even if no clean text happens to show it."""
+    return [half for word in words for half in (word[: -(len(word) // 2)], word[len(word) // 2 :])]
+
+
 def _fit_words(bags: DataFrame, landmarks: int, examples: int) -> tuple[list[str], list[float]]:
     vocabulary = _weighed_vocabulary(bags)
     witnesses = _witnesses(bags, vocabulary, examples)
     if not witnesses:
         return [], []
     insults = [row.word for row in witnesses]
-    positives = dict.fromkeys(_disguised(insults[: examples // 32], 8), 0.5)
+    commonest = insults[: examples // 32]
+    positives = dict.fromkeys(_disguised(commonest, 8), 0.5)
     positives |= {row.word: 1 + np.log(row.texts) for row in witnesses}
     harmless = vocabulary.where("evidence IS NULL AND clean > 0").select("word", "clean")
     harmless = materialise(harmless, "clean-words")
-    negatives: dict[str, float] = {}
+    negatives = {half: 0.5 for half in _halves(commonest) if half not in positives}
     hardness = F.col("clean")
     for _ in range(_MINING_PASSES + 1):
         hardest = harmless.orderBy(hardness.desc(), "word").limit(examples).collect()
