@@ -87,7 +87,8 @@ def built_in_catalogue(spark: SparkSession) -> DataFrame:
 def catalogue_of_files(spark: SparkSession, folder: str) -> DataFrame:
     """A catalogue from files ``<licence>.txt``, such as those of the SPDX licence list."""
     files = spark.read.text(folder, wholetext=True)
-    name = F.regexp_replace(F.url_decode("_metadata.file_name"), r"\.txt$", "")
+    escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    name = F.regexp_replace(F.url_decode(escaped), r"\.txt$", "")
     return files.select(name.alias("licence"), F.col("value").alias("text"))
 
 

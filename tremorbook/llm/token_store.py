@@ -26,6 +26,8 @@ _IDS = pa.list_(pa.int32())
 _WORDS_PER_CALL = 256
 _MARKER = "~"
 _PORTION_BYTES = 4 << 20
+# Every so many documents have an index entry and a Bloom filter. ORC allows no fewer.
+_INDEX_ROWS = 1000
 
 
 class Encoder:
@@ -88,13 +90,13 @@ def write_tokens(
     end_id: int,
     part_bytes: int = 128 << 20,
     stripe_bytes: int = 16 << 20,
-    index_rows: int = 1000,
+    stripe_rows: int = 100_000,
 ) -> None:
     """Encode every text, append ``end_id``, and write a new store. An existing one is an error.
 
-    A file holds the ids of about ``part_bytes`` of text, with an index entry and a Bloom filter
-    for every ``index_rows`` documents. A null or empty text is the end id alone. Null ids come
-    first, and documents that share an id are ordered by their text's hash.
+    A file holds the ids of about ``part_bytes`` of text, and a stripe ends at about ``stripe_bytes``
+    or ``stripe_rows`` documents. A null or empty text is the end id alone. Null ids come first, and
+    documents that share an id are ordered by their text's hash.
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", F.make_valid_utf8(text()).alias("text"))
@@ -124,9 +126,9 @@ def write_tokens(
     schema = f"doc_id {id_type}, part int, offset long, n_tokens long, ids array<int>"
     layout = {
         "orc.stripe.size": stripe_bytes,
-        "orc.stripe.row.count": 100 * index_rows,
-        "orc.rows.between.memory.checks": index_rows,
-        "orc.row.index.stride": index_rows,
+        "orc.stripe.row.count": stripe_rows,
+        "orc.rows.between.memory.checks": _INDEX_ROWS,
+        "orc.row.index.stride": _INDEX_ROWS,
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
