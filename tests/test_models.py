@@ -11,8 +11,10 @@ import pytest
 from tests.brute_force.common import distance_km, grouped, is_located, is_valid, pick
 from tests.brute_force.database import first_reports
 from tests.support.sessions import sample_dir
-from tests.support.tables import assert_same_rows, read_tables, rows_of, write_tables
+from tests.support.tables import assert_same_rows, frame_of, read_tables, rows_of, write_tables
+from tremorbook.models.first_reports import retraction_risk
 from tremorbook.plans import predictions
+from tremorbook.schemas import LOGGED_CHANGE
 
 
 def later_reports(data_dir: str) -> list[dict]:
@@ -144,3 +146,16 @@ def test_zones_explain_nearly_all_of_the_spread(spark, scale):
 )
 def test_models_return_no_rows_for_empty_tables(spark, tmp_path, plan):
     assert getattr(predictions, plan)(spark, write_tables(tmp_path)).collect() == []
+
+
+def test_the_rarest_of_many_agencies_still_moves_its_risk(spark):
+    def entry(verb: str, unid: str, agency: str, year: int) -> dict:
+        row = {"new_row": {"unid": unid, "auth": agency}} if verb == "insert" else {"old_unid": unid}
+        return {"verb": verb, "committed_at": datetime(year, 1, 1), **row}
+
+    log = [entry("insert", f"old{n}", f"agency{n % 600}", 2020) for n in range(2400)]
+    log += [entry(verb, f"bad{n}", "rare", 2020) for n in range(3) for verb in ("insert", "delete")]
+    log += [entry("insert", agency, agency, 2022) for agency in ("rare", "unseen")]
+    entries = frame_of(spark, ({**row, "lsn": n} for n, row in enumerate(log)), LOGGED_CHANGE)
+    risk = dict(retraction_risk(entries, datetime(2021, 1, 1)).select("unid", "risk").collect())
+    assert risk["rare"] > 1.2 * risk["unseen"]

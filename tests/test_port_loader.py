@@ -128,3 +128,9 @@ def test_loading_and_exporting_again_change_nothing(spark, awkward_dir, tmp_path
         exported = ports.export_csv(spark, awkward_dir, str(tmp_path / "exported"))
     assert_same_rows(loaded, store_after_downloads(tables))
     assert exported.count() == len(tables["port_snapshots"])
+
+
+def test_a_header_of_any_length_is_read_whole(store, load):
+    names = [f"Column {number} " + "x" * 1000 for number in range(200)]
+    load(",".join([*names, "Port Number"]) + "\n" + "," * len(names) + "42\n")
+    assert numbers(store) == [(FEBRUARY, 42)]

@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -31,8 +31,8 @@ _TRAITS = {
     "fixed_depth": "new_row.depth = 10",
 }
 
-# Only the most frequent traits get a weight, which bounds the model whatever the data holds.
-_MAX_TRAITS = 512
+# Traits are hashed to this many weights, which bounds the model and leaves none of them out.
+_WEIGHTS = 1 << 16
 
 # Larger corrections are slips of the pen, and would pull a least-squares fit away from the rest.
 _MAX_CORRECTION = 2.5
@@ -72,7 +72,7 @@ def _predict_later_reports(
     earlier, later = stored.where(is_earlier), stored.where(f"NOT {is_earlier}")
     if earlier.isEmpty():
         return later.withColumn("estimate", F.lit(fallback))
-    features = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
+    features = HashingTF(inputCol="traits", outputCol="features", numFeatures=_WEIGHTS)
     fitted = Pipeline(stages=[features, model]).fit(earlier)
     return fitted.transform(later).withColumn("estimate", prediction)
 
@@ -95,7 +95,7 @@ def final_magnitude(log: DataFrame, cutoff: datetime) -> DataFrame:
         .where(f"{is_valid_magnitude('first_mag')} AND {is_valid_magnitude('final_mag')}")
         .selectExpr("*", f"{correction} AS label")
     )
-    model = LinearRegression(regParam=0.0005, standardization=False, solver="normal")
+    model = LinearRegression(regParam=0.0005, standardization=False, solver="l-bfgs", maxIter=30)
     predicted = _predict_later_reports(reports, cutoff, model, F.col("prediction"), fallback=0.0)
     return predicted.selectExpr(
         "unid", "first_mag", "final_mag", "first_mag + estimate AS predicted_mag"

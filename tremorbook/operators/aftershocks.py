@@ -1,9 +1,10 @@
 """Tracing earthquakes back through stronger, earlier, nearby ones to a main shock.
 
 A quake's parent is the latest of its candidates. In a busy sequence it may have millions, so they
-are not all paired with it. The possible parents of each grid cell and period are ranked from the
-latest back and bundled, sixteen to a bundle and sixteen bundles to a larger one. A quake opens only
-those bundles that could hold a candidate later than the best it has seen.
+are not all paired with it. The possible parents of each patch of ground and period are ranked from
+the latest back and bundled, sixteen to a bundle and sixteen bundles to a larger one. A quake opens
+only those bundles that could hold a candidate later than the best it has seen. Patches are small
+beside the distance limit, so a bundle's box claims little ground that its quakes do not stand on.
 """
 
 from dataclasses import dataclass
@@ -19,7 +20,9 @@ from tremorbook.operators.ordering import LogOrder, running_sum
 from tremorbook.sources.workspace import materialise
 
 _BUNDLE_BITS = 4
+_PATCHES_PER_LIMIT = 4
 _HOME = [*(f"cell_{axis}" for axis in AXES), "period"]
+_PATCH = [*(f"patch_{axis}" for axis in AXES), "period"]
 
 
 @dataclass(frozen=True)
@@ -56,21 +59,36 @@ def _bundles(ranked: DataFrame, level: int) -> DataFrame:
     bundle = ", ".join(f"{sql} AS {name}" for name, sql in parts.items())
     bundle_no = F.expr(f"shiftright(place - 1, {_BUNDLE_BITS * level}) AS bundle_no")
     return (
-        ranked.groupBy(*_HOME, bundle_no)
+        ranked.groupBy(*_PATCH, bundle_no)
         .agg(F.expr(f"struct({bundle}) AS bundle"))
-        .selectExpr(f"array({', '.join(_HOME)}) AS origin", "bundle_no", "bundle")
+        .selectExpr(f"array({', '.join(_PATCH)}) AS origin", "bundle_no", "bundle")
     )
 
 
-def _parents(quakes: DataFrame, parent_from: float, limits: _Limits) -> DataFrame:
-    """The ``parent_unid`` of every quake that has one."""
-    strong = quakes.where(f"mag >= {number(parent_from)}").selectExpr("*", "-t AS age")
+def _usable(quakes: DataFrame, limits: _Limits) -> DataFrame:
+    return (
+        quakes.where(f"{geo.is_located()} AND time IS NOT NULL AND {is_valid_magnitude()}")
+        .selectExpr("unid", "mag", f"{times.epoch_micros('time')} AS t", *geo.point_columns())
+        .selectExpr(
+            "*",
+            *(f"{geo.grid_index(axis, limits.side)} AS cell_{axis}" for axis in AXES),
+            f"{times.floor_div('t', limits.micros)} AS period",
+        )
+    )
+
+
+def _ranked_parents(quakes: DataFrame, parent_from: float, limits: _Limits) -> DataFrame:
+    """The possible parents, each with its ``place`` in its patch, from the latest back."""
+    patch_km = max(limits.km / _PATCHES_PER_LIMIT, 1e-3)
+    patches = (f"{geo.grid_index(axis, patch_km)} AS patch_{axis}" for axis in AXES)
+    strong = quakes.where(f"mag >= {number(parent_from)}").selectExpr("*", "-t AS age", *patches)
     order = LogOrder.of(strong, "age", "unid")
-    ranked = materialise(order.scan(strong, _HOME, running={"place": running_sum("1")}), "parents")
-    most = ranked.agg(F.max("place")).first()[0] or 1
-    top_level = max((most - 1).bit_length() - 1, 0) // _BUNDLE_BITS
+    return materialise(order.scan(strong, _PATCH, running={"place": running_sum("1")}), "parents")
 
-    listed = _bundles(ranked, top_level).selectExpr(
+
+def _first_bundles(quakes: DataFrame, ranked: DataFrame, level: int, limits: _Limits) -> DataFrame:
+    """Each quake with the bundles of one size that may hold a candidate of it."""
+    listed = _bundles(ranked, level).selectExpr(
         "*", "explode(array(origin[3], origin[3] + 1)) AS period"
     )
     for axis in AXES:
@@ -78,8 +96,15 @@ def _parents(quakes: DataFrame, parent_from: float, limits: _Limits) -> DataFram
             f"bundle.{axis}_low", f"bundle.{axis}_high", limits.km + 1e-3, limits.side
         )
         listed = listed.selectExpr("*", f"explode({cells}) AS cell_{axis}")
-    opened = quakes.join(listed, _HOME).drop(*_HOME).where(limits.may_hold_candidate())
+    return quakes.join(listed, _HOME).drop(*_HOME).where(limits.may_hold_candidate())
+
 
+def _parents(quakes: DataFrame, parent_from: float, limits: _Limits) -> DataFrame:
+    """The ``parent_unid`` of every quake that has one."""
+    ranked = _ranked_parents(quakes, parent_from, limits)
+    most = ranked.agg(F.max("place")).first()[0] or 1
+    top_level = max((most - 1).bit_length() - 1, 0) // _BUNDLE_BITS
+    opened = _first_bundles(quakes, ranked, top_level, limits)
     seen = f"min(IF({limits.strongest_is_candidate()}, bundle.strongest.rank, NULL))"
     for level in reversed(range(top_level)):
         promising = (
@@ -104,15 +129,7 @@ def aftershock_sequences(
     the limits. Quakes without a usable position, time or magnitude are left out.
     """
     limits = _Limits(geo.chord_km(max_km), max(int(max_hours * times.MICROS_PER_HOUR), 1))
-    usable = (
-        quakes.where(f"{geo.is_located()} AND time IS NOT NULL AND {is_valid_magnitude()}")
-        .selectExpr("unid", "mag", f"{times.epoch_micros('time')} AS t", *geo.point_columns())
-        .selectExpr(
-            "*",
-            *(f"{geo.grid_index(axis, limits.side)} AS cell_{axis}" for axis in AXES),
-            f"{times.floor_div('t', limits.micros)} AS period",
-        )
-    )
+    usable = _usable(quakes, limits)
     links = usable.select("unid").join(_parents(usable, parent_from, limits), "unid", "left")
     traced = follow_links(links, "unid", "parent_unid")
     followers = materialise(traced.where("hops > 0").groupBy("root").count(), "sequences")

@@ -6,10 +6,12 @@ of links connect. Comparing rows in pairs would never finish on a swarm, so cell
 1. Space and time are cut into cells so small that all rows of a cell are linked to each other.
 2. Each cell is reduced to its bounding box and the few rows that touch the box's sides.
 3. Two nearby cells are linked if any of those rows are, and are not if their boxes lie too far
-   apart. The rare pair that neither test settles is cut into smaller cells and tried again.
+   apart. The rare pair that neither test settles is cut into smaller cells and tried again,
+   and in the end its few remaining positions are compared.
 4. The groups are the connected components of the cells.
 """
 
+import itertools
 import math
 from dataclasses import dataclass
 from functools import reduce
@@ -27,8 +29,8 @@ _DIMENSIONS = (*AXES, "t")
 # Cells look for partners in blocks this many times the limits wide, which bounds a block's cells.
 _BLOCK_WIDTH = 4
 
-# After this many halvings a cell spans about a millimetre, and what is still open is a tie.
-_FINEST_LEVEL = 26
+# After this many halvings a cell spans about a millimetre, and holds few distinct positions.
+_HALVINGS = 26
 
 
 @dataclass(frozen=True)
@@ -111,15 +113,26 @@ def _judge(pairs: DataFrame, limits: _Limits) -> DataFrame:
     )
 
 
+def _compare_positions(pairs: DataFrame, points: DataFrame, limits: _Limits) -> DataFrame:
+    """The pairs of cells in which any two positions are linked."""
+    sites = points.selectExpr("cell", f"struct({', '.join(_DIMENSIONS)})").distinct()
+    near = limits.within({name: f"abs(p.{name} - q.{name})" for name in _DIMENSIONS})
+    compared = pairs.join(sites.toDF("cell_a", "p"), "cell_a").join(sites.toDF("cell_b", "q"), "cell_b")
+    return materialise(compared.where(near).select("a", "b").distinct(), "close-calls")
+
+
 def _links(points: DataFrame, cells: DataFrame, limits: _Limits) -> DataFrame:
     """The linked pairs of cells, each cell named by its least key."""
     pairs, found = _nearby_cells(cells, limits), []
-    for level in range(1, _FINEST_LEVEL + 2):
+    for level in itertools.count(1):
         judged = materialise(_judge(pairs, limits), "cell-pairs")
         found.append(judged.where("is_linked").select("a", "b"))
         still_open = judged.where("NOT is_linked").join(found[-1], ["a", "b"], "left_anti")
         if still_open.isEmpty():
             break
+        if level > _HALVINGS:
+            found.append(_compare_positions(still_open, points, limits))
+            break
         parents = still_open.selectExpr("explode(array(cell_a, cell_b)) AS parent").distinct()
         inside = points.selectExpr(*_DIMENSIONS, "cell AS parent", f"{limits.cell(level)} AS cell")
         points = materialise(inside.join(parents, "parent", "left_semi"), "open-cells")

@@ -4,12 +4,15 @@ Risk is hazard times what is at stake. It ranks ports against each other over th
 and is no engineering estimate.
 """
 
+import itertools
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorbook.functions.geo import is_located
 from tremorbook.functions.rows import literal
-from tremorbook.functions.seismic import is_valid_magnitude
+from tremorbook.functions.seismic import POSSIBLE_MAGNITUDES, is_valid_magnitude
 from tremorbook.operators.ordering import LogOrder, running_sum
 from tremorbook.operators.port_history import latest_listings
 from tremorbook.operators.proximity import pairs_within
@@ -22,11 +25,25 @@ SIZE_WEIGHTS = {"very small": 0.5, "small": 1.0, "medium": 2.0, "large": 4.0}
 FELT_INTENSITY = 4
 DAMAGING_INTENSITY = 6
 
+# Shebalin's macroseismic equation, with its world-average coefficients.
+_PER_MAGNITUDE, _PER_DECADE_KM, _AT_SOURCE = 1.5, 3.5, 3
+_BANDS = (POSSIBLE_MAGNITUDES[0], 4, 5, 6, 7, 8, POSSIBLE_MAGNITUDES[1])
+
 _USUAL_DEPTH_KM = 10
 _SHALLOW_CHANNEL_M = 8
 
 
-def _hazard(quakes: DataFrame, ports: DataFrame, radius_km: float) -> DataFrame:
+def _within_reach(quakes: DataFrame, ports: DataFrame) -> DataFrame:
+    """Each quake with every port that could feel it. Each band of magnitudes has its own grid."""
+
+    def band(low: float, high: float) -> DataFrame:
+        reach_km = 10 ** ((_PER_MAGNITUDE * high + _AT_SOURCE - FELT_INTENSITY) / _PER_DECADE_KM)
+        return pairs_within(quakes.where(f"mag > {low} AND mag <= {high}"), ports, reach_km)
+
+    return reduce(DataFrame.union, itertools.starmap(band, itertools.pairwise(_BANDS)))
+
+
+def _hazard(quakes: DataFrame, ports: DataFrame) -> DataFrame:
     """The shaking felt at each port, doubling in weight with each degree of intensity.
 
     Only a day's strongest shaking counts, so one quake that several agencies reported, or a swarm
@@ -39,10 +56,10 @@ def _hazard(quakes: DataFrame, ports: DataFrame, radius_km: float) -> DataFrame:
         "date(time) AS day",
         f"IF(depth BETWEEN 1 AND 800, depth, {_USUAL_DEPTH_KM}) AS depth",
     )
-    # Shebalin's macroseismic equation, with its world-average coefficients.
-    intensity = "least(1.5D * mag - 3.5D * log10(hypot(distance_km, depth)) + 3, 12)"
+    fading = f"{_PER_DECADE_KM}D * log10(hypot(distance_km, depth))"
+    intensity = f"least({_PER_MAGNITUDE}D * mag - {fading} + {_AT_SOURCE}, 12)"
     days = (
-        pairs_within(rated, ports, radius_km)
+        _within_reach(rated, ports)
         .selectExpr("port_no", "day", f"{intensity} AS intensity")
         .where(f"intensity >= {FELT_INTENSITY}")
         .groupBy("port_no", "day")
@@ -71,16 +88,14 @@ def _stake(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def risk_ranking(
-    quakes: DataFrame, ports: DataFrame, snapshots: DataFrame, radius_km: float = 300.0
-) -> DataFrame:
+def risk_ranking(quakes: DataFrame, ports: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Every watched port with its hazard, stake, score and rank, 1 being the most at risk.
 
     A port without a usable position has an unknown risk, not a low one: its figures are null.
     """
     known = is_located()
     scored = materialise(
-        ports.join(_hazard(quakes, ports, radius_km), "port_no", "left")
+        ports.join(_hazard(quakes, ports), "port_no", "left")
         .join(_stake(snapshots), "port_no", "left")
         .selectExpr(
             "port_no",

@@ -119,14 +119,17 @@ def nearest_port(quakes: DataFrame, ports: DataFrame) -> DataFrame:
         renamed = handed_down.withColumnsRenamed({f"child_{a}": f"cell_{a}" for a in AXES})
         listed, outer = _possibly_nearest(renamed, side), side
 
+    by_cell = listed.groupBy(*_CELL).agg(
+        F.expr("collect_list(struct(port_no, port_name, port_lat, port_lon)) AS candidates")
+    )
+    distance = geo.distance_km("lat", "lon", "port.port_lat", "port.port_lon")
     # Distances are ranked in tenths of a millimetre, so that rounding cannot break a true tie.
-    rank = "struct(bigint(distance_km * 1e7 + 0.5), port_no)"
+    ranked = (
+        f"struct(bigint({distance} * 1e7 + 0.5) AS rank, port.port_no AS port_no, "
+        f"port.port_name AS port_name, {distance} AS distance_km)"
+    )
     return (
-        placed.join(materialise(listed.drop(*AXES), "nearest-ports"), _CELL, "left")
-        .selectExpr(
-            "unid", "port_no", "port_name", f"IF(port_no IS NULL, NULL, {_DISTANCE}) AS distance_km"
-        )
-        .groupBy("unid")
-        .agg(F.expr(f"min_by(struct(port_no, port_name, distance_km), {rank}) AS nearest"))
-        .select("unid", "nearest.*")
+        placed.join(materialise(by_cell, "nearest-ports"), _CELL, "left")
+        .selectExpr("unid", f"array_min(transform(candidates, port -> {ranked})) AS nearest")
+        .select("unid", "nearest.port_no", "nearest.port_name", "nearest.distance_km")
     )

@@ -29,7 +29,8 @@ CSV_OPTIONS = {
 }
 
 _STORED_NAME = r"ports_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv"
-_HEADER_BYTES = 128 * 1024
+_FIRST_READ_BYTES = 16 * 1024
+_SPARK_MAX_COLUMNS = 20_480
 
 
 def read_header(files: Files, path: str) -> tuple[list[str], str]:
@@ -40,9 +41,17 @@ def read_header(files: Files, path: str) -> tuple[list[str], str]:
     if files.is_folder(path):
         parts = files.names(path)
         return read_header(files, f"{path}/{parts[0]}") if parts else ([], "\n")
-    text = files.head(path, _HEADER_BYTES).decode("utf-8-sig", errors="replace")
-    lines = io.StringIO(text, newline="")
-    names = next((record for record in csv.reader(lines) if record), [])
+    limit = _FIRST_READ_BYTES
+    while True:
+        start = files.head(path, limit)
+        text = start.decode("utf-8-sig", errors="replace")
+        csv.field_size_limit(max(csv.field_size_limit(), len(text)))
+        lines = io.StringIO(text, newline="")
+        names = next((record for record in csv.reader(lines) if record), [])
+        # The header is whole once something follows it, or the file has ended.
+        if lines.tell() < len(text) or len(start) < limit:
+            break
+        limit *= 4
     line_break = re.search(r"\r?\n?\Z", text[: lines.tell()])[0]
     return names, line_break or "\n"
 
@@ -60,8 +69,9 @@ def scan_csv(
     Types are inferred unless a ``schema`` is given, which saves a pass and keeps 007 from becoming
     7. Only empty fields are null, and in text columns the ``null_words``.
     """
-    _, line_break = read_header(Files(spark, path), path)
+    names, line_break = read_header(Files(spark, path), path)
     options = {**CSV_OPTIONS, "multiLine": multiline, "lineSep": line_break if multiline else None}
+    options["maxColumns"] = len(names) + _SPARK_MAX_COLUMNS
     rows = spark.read.csv(path, schema, inferSchema=schema is None, **options)
     return rows.replace(list(null_words), None) if null_words else rows
 
