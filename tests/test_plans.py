@@ -4,11 +4,12 @@ import pytest
 
 from tests.brute_force import database as log_rules
 from tests.brute_force import feed as feed_rules
+from tests.brute_force import live_table as live_rules
 from tests.brute_force import ports as port_rules
 from tests.brute_force import quakes as quake_rules
 from tests.brute_force import topic as topic_rules
 from tests.support.tables import assert_same_rows, read_tables, run_sql, write_tables
-from tremorbook.plans import capture, feed, ports, quakes, sql, streams, tables, topic
+from tremorbook.plans import capture, feed, live_table, ports, quakes, sql, streams, tables, topic
 
 AGAINST_SQL = {
     feed.resent_frames: "resent_frames",
@@ -80,6 +81,8 @@ AGAINST_BRUTE_FORCE = {
     streams.monitor_feed: feed_rules.hourly_outcomes,
     streams.port_alerts: feed_rules.port_alerts,
     streams.region_totals: log_rules.region_totals,
+    live_table.ingest_with_edits: live_rules.table_with_writers,
+    live_table.snapshot_live_table: live_rules.late_capture,
 }
 
 # Means and distances depend on the order of operations. All other doubles must match exactly.

@@ -1,6 +1,7 @@
 """The commit log, the keyed table and the scratch space."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -72,12 +73,85 @@ def test_merges_add_up_across_automatic_upkeep(spark, tmp_path, base_rows, upkee
     assert_same_rows(
         table.read(), [{"key": key, "value": value} for key, value in expected.items()]
     )
-    assert any(
-        name.endswith(upkeep) for name in Files(spark, str(tmp_path)).names(str(tmp_path))[1:]
-    )
+    assert upkeep in [c.note["kind"] for c in table.log.newest_while(lambda c: c.number > 1)]
     assert first_view.count() == first_size
 
 
+@pytest.mark.parametrize("base_rows", [5, 60_000])
+def test_a_merge_that_lands_during_upkeep_survives(spark, tmp_path, monkeypatch, base_rows):
+    def rows(key: str, value: int):
+        return frame_of(spark, [{"key": key, "value": value}], ROW)
+
+    table = KeyedTable(spark, str(tmp_path), ROW, ["key"], max_deltas=1)
+    table.create(spark.range(base_rows).selectExpr("string(id) AS key", "xxhash64(id) AS value"))
+    table.merge(rows("1", 1), "first")
+    stage = table._stage_sorted
+
+    def stage_and_be_overtaken(current):
+        staged = stage(current)
+        KeyedTable(spark, str(tmp_path), ROW, ["key"]).merge(rows("2", 22), "meanwhile")
+        return staged
+
+    monkeypatch.setattr(table, "_stage_sorted", stage_and_be_overtaken)
+    table.merge(rows("2", 2), "second")
+    assert table.log.latest().note["kind"] != "delta"
+    assert sorted(table.read().where("key IN ('1', '2')").collect()) == [("1", 1), ("2", 22)]
+
+
+def test_writers_that_race_for_a_number_all_commit(spark, tmp_path):
+    def write(writer: int) -> None:
+        log = CommitLog(spark, str(tmp_path), ROW)
+        for batch in range(3):
+            log.append(frame_of(spark, [{"key": str(writer), "value": batch}], ROW), f"{writer}-{batch}")
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(write, range(4)))
+    expected = [{"key": str(writer), "value": batch} for writer in range(4) for batch in range(3)]
+    assert_same_rows(CommitLog(spark, str(tmp_path), ROW).read(), expected)
+
+
+def test_a_claim_that_is_lost_at_the_last_moment_keeps_its_files(spark, tmp_path, monkeypatch):
+    for name in ("_mine", "taken"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "file").write_text(name)
+    files, rename = Files(spark, str(tmp_path)), Files.rename
+
+    def rename_into(self, source, target):
+        rename(self, source, f"{target}/_mine" if target.endswith("taken") else target)
+
+    monkeypatch.setattr(Files, "rename", rename_into)
+    assert not files.claim(f"{tmp_path}/_mine", f"{tmp_path}/taken")
+    assert [(tmp_path / name / "file").read_text() for name in ("_mine", "taken")] == ["_mine", "taken"]
+
+
+def test_a_commit_takes_few_file_operations_however_many_there_are(spark, tmp_path, monkeypatch):
+    for number in range(1, 5001):
+        (tmp_path / f"{number:010d}").mkdir()
+    (tmp_path / f"{5000:010d}" / "_commit").write_text('{"label": "old", "note": {}}')
+    asked, exists = [], Files.exists
+    monkeypatch.setattr(Files, "exists", lambda self, path: asked.append(path) or exists(self, path))
+    commit = CommitLog(spark, str(tmp_path), ROW).append(frame_of(spark, [], ROW), "new")
+    assert commit.number == 5001
+    assert len(asked) < 50 and str(tmp_path) not in asked
+
+
+def rows_scanned(rows) -> int:
+    """Run a plan, and return what its Parquet scans produced."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    rows.collect()
+    leaves = plan.collectLeaves()
+    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+
+
+def test_a_lookup_reads_few_rows_however_large_the_table(spark, tmp_path):
+    for size in (20_000, 2_000_000):
+        table = KeyedTable(spark, str(tmp_path / str(size)), ROW, ["key"])
+        rows = spark.range(size).selectExpr("hex(xxhash64(id)) AS key", "id AS value")
+        found = table.create(rows).lookup(rows.where("value < 10"))
+        assert sorted(row.value for row in found.collect()) == list(range(10))
+        assert rows_scanned(found) <= 25_000
+
+
 def test_a_ranked_table_keeps_the_greatest_row_even_after_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ROW, ["key"], rank_by=["value"])
     table.merge(frame_of(spark, [{"key": "a", "value": 5}, {"key": "b", "value": 5}], ROW), "first")

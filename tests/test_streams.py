@@ -13,20 +13,38 @@ from pyspark.sql import DataFrame
 
 from tests.brute_force import database as log_rules
 from tests.brute_force import feed as feed_rules
+from tests.brute_force import live_table as live_rules
 from tests.brute_force import topic as topic_rules
 from tests.brute_force.common import on_the_wire, pick
 from tests.support.awkward import SKIPPED_HOUR, frame_text
-from tests.support.tables import arrow_table, assert_same_rows, frame_of, read_tables, run_sql
+from tests.support.tables import (
+    arrow_table,
+    assert_same_rows,
+    frame_of,
+    read_tables,
+    rows_of,
+    run_sql,
+)
+from tremorbook.jobs.table_capture import TableCapture
 from tremorbook.operators import envelopes, topic_reports
 from tremorbook.plans import sql
-from tremorbook.schemas import EARTHQUAKE, FRAME, LOGGED_CHANGE, TOPIC_RECORD, WATCHED_PORT
+from tremorbook.schemas import (
+    EARTHQUAKE,
+    FRAME,
+    LOGGED_CHANGE,
+    STATEMENT,
+    TOPIC_RECORD,
+    WATCHED_PORT,
+)
 from tremorbook.sources.files import Files
-from tremorbook.sources.landing import landed_stream
+from tremorbook.sources.keyed_table import KeyedTable
+from tremorbook.sources.landing import landed_stream, replay
 from tremorbook.sources.topics import TopicFolder
 from tremorbook.streaming import consumers, monitors
 from tremorbook.streaming.capture import ChangeCapture
 from tremorbook.streaming.ingest import FeedIngest
 from tremorbook.streaming.job import StreamJob
+from tremorbook.streaming.mixed_ingest import MixedIngest, mixed_log, write_order
 
 
 @pytest.fixture
@@ -93,8 +111,8 @@ def in_any_order(rows: list[dict], batches: int = 2) -> list[list[dict]]:
 
 def test_the_ingest_and_its_topic_survive_crashes(spark, tables, home, land, run_with_crashes):
     topics = TopicFolder(spark, f"{home}/topics")
-    job = FeedIngest(spark, home, publisher=topics)
-    job.table.create(frame_of(spark, tables["earthquakes"], EARTHQUAKE))
+    table = KeyedTable(spark, f"{home}/table").create(frame_of(spark, tables["earthquakes"], EARTHQUAKE))
+    job = FeedIngest(spark, home, table, TableCapture(table, topics, snapshot=False))
     run_with_crashes(job, land(in_order(tables["feed_frames"], "seq"), FRAME))
 
     outcomes = feed_rules.outcomes(tables)
@@ -111,7 +129,8 @@ def test_the_ingest_and_its_topic_survive_crashes(spark, tables, home, land, run
 
 def test_the_greatest_seq_wins_when_frames_land_out_of_order_and_twice(spark, tables, home, land):
     topics = TopicFolder(spark, f"{home}/topics")
-    job = FeedIngest(spark, home, publisher=topics)
+    table = KeyedTable(spark, f"{home}/table")
+    job = FeedIngest(spark, home, table, TableCapture(table, topics))
     batches = in_any_order(tables["feed_frames"], 3)
     for stream in land([batches[0], batches[1] + batches[0][:50], [], batches[2]], FRAME):
         job.catch_up(stream)
@@ -119,9 +138,7 @@ def test_the_greatest_seq_wins_when_frames_land_out_of_order_and_twice(spark, ta
     assert job.audit.read().count() == len(tables["feed_frames"])
 
     # The topic tells the same story: every key's last record is its row, or a tombstone.
-    last = topic_reports.compact(
-        topics.read().selectExpr("*", "position * 4 + step AS log_offset", "0 AS partition_no")
-    )
+    last = topic_reports.compact(topics.read())
     rows = envelopes.flatten(last, non_finite_text=True).drop("operation", "cdc_timestamp")
     assert_same_rows(rows, [on_the_wire(row) for row in feed_rules.table_from_feed_alone(tables)])
 
@@ -253,3 +270,31 @@ def test_late_changes_join_sessions_up(spark, tables, awkward_dir, home, land, r
     job = monitors.RevisionSessions(spark, home)
     run_with_crashes(job, land(in_any_order(tables["row_changes"], 4), LOGGED_CHANGE))
     assert_same_rows(job.read(), run_sql(awkward_dir, sql.statement("revision_sessions")))
+
+
+def test_frames_and_statements_reach_table_and_topic_across_crashes(
+    spark, tables, home, land, run_with_crashes
+):
+    topics = TopicFolder(spark, f"{home}/topics")
+    table = KeyedTable(spark, f"{home}/table").create(frame_of(spark, tables["earthquakes"], EARTHQUAKE))
+    logs = frame_of(spark, tables["feed_frames"], FRAME), frame_of(spark, tables["quake_edits"], STATEMENT)
+    log = mixed_log(*logs, write_order(*logs))
+    job = MixedIngest(spark, home, table, TableCapture(table, topics))
+    run_with_crashes(job, land(in_order(rows_of(log), "position"), log.schema))
+
+    rows, changes = live_rules.run_both(tables)
+    assert_same_rows(table.read(), list(rows.values()))
+    assert topics.read().where("value IS NOT NULL").count() == len(tables["earthquakes"]) + len(changes)
+
+
+def test_stored_files_are_streamed_in_place_in_several_batches(spark, tables, tmp_path, home):
+    folder = tmp_path / "records"
+    folder.mkdir()
+    for number, rows in enumerate(in_any_order(tables["topic_records"], 5)):
+        pq.write_table(arrow_table(rows, TOPIC_RECORD), folder / f"part-{number}.parquet")
+    job, starts = consumers.Replica(spark, home), 0
+    for stream in replay(spark, str(folder), TOPIC_RECORD):
+        job.catch_up(stream)
+        starts += 1
+    assert (starts, job.broken.latest().number) == (2, 3)
+    assert_same_rows(job.read(), topic_rules.deciding_changes(tables))

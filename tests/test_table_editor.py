@@ -2,13 +2,16 @@
 
 import json
 from datetime import datetime
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.brute_force.database import run_statements
 from tests.support.awkward import awkward_tables
 from tests.support.tables import assert_same_rows, frame_of, rows_of
+from tremorbook.jobs.table_capture import TableCapture
 from tremorbook.jobs.table_editor import TableEditor
 from tremorbook.operators import mutations
 from tremorbook.schemas import EARTHQUAKE, LONG, STATEMENT, TEXT, TIMESTAMP, struct_of
@@ -28,11 +31,11 @@ def topics(spark, tmp_path):
 
 def editor_of(spark, tmp_path, rows, topics=None) -> TableEditor:
     table = KeyedTable(spark, str(tmp_path / "table")).create(frame_of(spark, rows, EARTHQUAKE))
-    return TableEditor(table, str(tmp_path), topics)
+    return TableEditor(table, str(tmp_path), topics and TableCapture(table, topics, snapshot=False))
 
 
 def published(topics: TopicFolder) -> list[tuple]:
-    records = rows_of(topics.read().orderBy("position", "step", "key"))
+    records = rows_of(topics.read().orderBy("log_offset"))
     return [(json.loads(r["key"])["unid"], r["value"] and json.loads(r["value"])) for r in records]
 
 
@@ -51,7 +54,7 @@ def test_an_insert_an_update_and_a_delete_reach_the_topic(spark, tmp_path, topic
     assert created == {
         "before": None,
         "after": after,
-        "source": {"lsn": 1},
+        "source": {"ts_ms": 1709294400000, "lsn": 1},
         "op": "c",
         "ts_ms": 1709294400000,
     }
@@ -88,7 +91,7 @@ def test_an_update_may_not_break_the_key(spark, tmp_path, new_key):
     editor = editor_of(spark, tmp_path, START)
     with pytest.raises(mutations.KeyViolation):
         editor.update_where(F.expr("lat > 0"), {"unid": F.expr(new_key)})
-    assert editor.journal.commits() == []
+    assert editor.table.log.latest().number == 1
 
 
 def test_statements_in_portions_give_the_same_table_and_rejects(spark, tmp_path):
@@ -96,23 +99,21 @@ def test_statements_in_portions_give_the_same_table_and_rejects(spark, tmp_path)
     rows, _, rejected = run_statements(tables["earthquakes"], tables["quake_edits"])
     editor = editor_of(spark, tmp_path, tables["earthquakes"])
     statements = frame_of(spark, tables["quake_edits"], STATEMENT)
-    for portion in ("edit_id < 0", "edit_id BETWEEN 0 AND 700", "edit_id > 700"):
-        editor.run(statements.where(portion))
+    portions = ("edit_id < 0", "edit_id BETWEEN 0 AND 700", "edit_id > 700")
+    changes = reduce(DataFrame.union, [editor.run(statements.where(part)) for part in portions])
     assert_same_rows(editor.table.read(), rows)
     set_aside = spark.read.parquet(str(tmp_path / "rejected"), recursiveFileLookup=True)
     assert_same_rows(set_aside.select("edit_id", "reason"), rejected)
-    replayed = mutations.apply_changes(
-        frame_of(spark, tables["earthquakes"], EARTHQUAKE), editor.journal.read()
-    )
+    replayed = mutations.apply_changes(frame_of(spark, tables["earthquakes"], EARTHQUAKE), changes)
     assert_same_rows(replayed, rows)
 
 
-def test_an_edit_that_stopped_before_its_merge_is_finished_first(
+def test_an_edit_that_stopped_before_it_was_published_is_published_first(
     spark, tmp_path, topics, monkeypatch
 ):
     editor = editor_of(spark, tmp_path, START, topics)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(KeyedTable, "merge", lambda *args, **kwargs: 1 / 0)
+        patch.setattr(TopicFolder, "publish", lambda *args, **kwargs: 1 / 0)
         editor.update_where(F.expr("unid = 'A'"), {"lat": F.expr("lat + 10")})
     editor.update_where(F.expr("unid = 'A'"), {"lat": F.expr("lat + 100")})
     assert [value["after"]["lat"] for _, value in published(topics)] == [11, 111]
@@ -131,3 +132,28 @@ def test_any_table_with_any_key_can_be_edited(spark):
     assert sorted(mutations.apply_changes(table, changes, "no").collect()) == [
         (1, "renamed"), (2, "new")
     ]
+
+
+def test_an_edit_that_loses_a_race_for_its_key_is_worked_out_again(spark, tmp_path, monkeypatch):
+    editor, rival = editor_of(spark, tmp_path, START), editor_of(spark, tmp_path, START)
+    stage, rival_edits = editor.table.log.stage, ["unid = 'B'", "unid = 'A'"]
+
+    def stage_and_be_overtaken(*args, **options):
+        staged = stage(*args, **options)
+        if rival_edits:
+            rival.update_where(F.expr(rival_edits.pop()), {"lat": F.expr("lat + 10")})
+        return staged
+
+    monkeypatch.setattr(editor.table.log, "stage", stage_and_be_overtaken)
+    editor.update_where(F.expr("unid = 'A'"), {"lat": F.expr("lat + 100")})
+    assert dict(editor.table.read().select("unid", "lat").collect()) == {"A": 111, "B": 13, "C": None}
+
+
+def test_a_row_inserted_by_hand_keeps_a_given_stamp_and_needs_a_new_key(spark, tmp_path):
+    editor = editor_of(spark, tmp_path, START)
+    editor.insert_row({"unid": F.lit("now")})
+    editor.insert_row({"unid": F.lit("then"), "received_at": F.lit("2024-03-01 12:00:00")})
+    stamps = {row["unid"]: row["received_at"] for row in rows_of(editor.table.read())}
+    assert stamps["now"] > stamps["then"] == NOON
+    with pytest.raises(mutations.KeyViolation):
+        editor.insert_row({"unid": F.lit("A")})

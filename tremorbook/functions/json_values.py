@@ -49,6 +49,11 @@ def plain_value(parsed: str) -> str:
     return f"IF({is_whole} AND get({parsed}.values, 1) IS NULL, get({parsed}.values, 0), NULL)"
 
 
+def partial_value(parsed: str) -> str:
+    """The parsed struct, with nulls for the members that did not fit their type."""
+    return f"get({parsed}.values, 0)"
+
+
 def is_plain_text(text: str) -> str:
     """Whether a text field cannot have been a boolean, array or object turned into text."""
     return f"(ascii({text}) NOT IN (ascii('['), ascii('{{')) AND {text} NOT IN ('true', 'false'))"

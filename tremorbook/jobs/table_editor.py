@@ -1,100 +1,123 @@
 """Running statements against a stored keyed table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tremorbook.operators import capture, mutations
-from tremorbook.operators.ordering import latest_per_key
-from tremorbook.schemas import EARTHQUAKE_TOPIC
-from tremorbook.sources.commits import Commit, CommitLog, new_label
+from tremorbook.functions.times import timestamp_literal
+from tremorbook.jobs.table_capture import TableCapture
+from tremorbook.operators import mutations
+from tremorbook.schemas import fields_of
+from tremorbook.sources.commits import Commit, CommitLog, WriteConflict, new_label
 from tremorbook.sources.keyed_table import KeyedTable
-from tremorbook.sources.topics import Publisher
+
+_ATTEMPTS = 5
 
 
 class TableEditor:
     """Inserts, upserts, updates and deletes, each returning the changes that it made.
 
-    Changes go to the ``journal`` first, then to the topic if there is a publisher, and last into
-    the table. An edit that stopped in between is finished before the next one begins. Inserts and
-    upserts that the key refuses are set aside in ``<home>/rejected`` and stop nothing.
+    An edit is worked out from one version of the table and committed whole. If another writer has
+    touched one of its keys meanwhile it is worked out again, and after several such rounds it raises
+    ``WriteConflict``. Inserts and upserts that the key refuses are set aside in ``<home>/rejected``
+    and stop nothing. With a ``capture``, the changes are published before the call returns.
     """
 
-    def __init__(
-        self,
-        table: KeyedTable,
-        home: str,
-        publisher: Publisher | None = None,
-        topic: str = EARTHQUAKE_TOPIC,
-    ):
+    def __init__(self, table: KeyedTable, home: str, capture: TableCapture | None = None):
         (self._key,) = table.keys
         self.table = table
         self._home = home.rstrip("/")
-        schema = mutations.change_schema(table.schema)
-        self.journal = CommitLog(table.spark, f"{self._home}/journal", schema)
-        self._publisher = publisher
-        self._topic = topic
+        self._capture = capture
 
     def insert(self, statements: DataFrame) -> DataFrame:
         """Run the statements whose verb is 'insert'."""
         inserts = statements.where("verb = 'insert'")
-        return self._commit(mutations.insert(self._rows(), inserts, self._key), inserts)
+        return self._edit(lambda rows: mutations.insert(rows, inserts, self._key), inserts)
+
+    def insert_row(self, values: Mapping[str, Column]) -> DataFrame:
+        """Insert one row. Its stamp defaults to now, and other columns to null.
+
+        Raises ``KeyViolation`` if its key is null or live.
+        """
+        types = fields_of(self.table.schema)
+        if unknown := set(values) - set(types):
+            raise ValueError(f"The table has no column {', '.join(sorted(unknown))}")
+        now = F.expr(timestamp_literal(datetime.now(UTC)))
+        row = {name: values.get(name, F.lit(None)).cast(kind) for name, kind in types.items()}
+        header = {"edit_id": F.lit(0).cast("long"), "issued_at": now, "verb": F.lit("insert")}
+        statement = self.table.spark.range(0, 1, 1, 1).withColumns({**row, **header})
+        stamp = None if mutations.STAMP in values else mutations.STAMP
+        changes = self._edit(lambda rows: mutations.insert(rows, statement, self._key, stamp), statement)
+        if changes.isEmpty():
+            raise mutations.KeyViolation(f"The row's {self._key} is null or already in the table")
+        return changes
 
     def upsert(self, statements: DataFrame) -> DataFrame:
         """Run the statements whose verb is 'upsert'."""
         upserts = statements.where("verb = 'upsert'")
-        return self._commit(mutations.upsert(self._rows(), upserts, self._key), upserts)
+        return self._edit(lambda rows: mutations.upsert(rows, upserts, self._key), upserts)
 
     def delete_keys(self, statements: DataFrame) -> DataFrame:
         """Run the statements whose verb is 'delete'."""
         deletes = statements.where("verb = 'delete'")
-        return self._commit(mutations.delete_keys(self._rows(), deletes, self._key))
+        return self._edit(lambda rows: mutations.delete_keys(rows, deletes, self._key))
+
+    def run(
+        self, statements: DataFrame, updatable: Sequence[str] = ("mag",), label: str | None = None
+    ) -> DataFrame:
+        """Run a mix of statements in order. Running a ``label`` again has no second effect."""
 
-    def run(self, statements: DataFrame, updatable: Sequence[str] = ("mag",)) -> DataFrame:
-        """Run a mix of statements in order."""
-        changes = mutations.run_statements(self._rows(), statements, self._key, updatable=updatable)
-        return self._commit(changes, statements)
+        def changes_to(rows: DataFrame) -> DataFrame:
+            return mutations.run_statements(rows, statements, self._key, updatable=updatable)
 
-    def update_where(
-        self, condition: Column, assignments: Mapping[str, Column], position: int | None = None
+        return self._edit(changes_to, statements, label, look_up=label is not None)
+
+    def update_where(self, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
+        """Assign to the matching rows."""
+        header = (0, datetime.now(UTC), self._key)
+        return self._edit(lambda rows: mutations.update_where(rows, condition, assignments, *header))
+
+    def delete_where(self, condition: Column) -> DataFrame:
+        """Remove the matching rows."""
+        header = (0, datetime.now(UTC), self._key)
+        return self._edit(lambda rows: mutations.delete_where(rows, condition, *header))
+
+    def _edit(
+        self,
+        changes_to: Callable[[DataFrame], DataFrame],
+        statements: DataFrame | None = None,
+        label: str | None = None,
+        look_up: bool = False,
     ) -> DataFrame:
-        """Assign to the matching rows. ``position`` defaults to the time in epoch microseconds."""
-        header = self._header(position)
-        return self._commit(
-            mutations.update_where(self._rows(), condition, assignments, *header, self._key)
-        )
-
-    def delete_where(self, condition: Column, position: int | None = None) -> DataFrame:
-        """Remove the matching rows. ``position`` defaults to the time in epoch microseconds."""
-        header = self._header(position)
-        return self._commit(mutations.delete_where(self._rows(), condition, *header, self._key))
-
-    @staticmethod
-    def _header(position: int | None) -> tuple[int, datetime]:
-        now = datetime.now(UTC)
-        return (int(now.timestamp() * 1e6) if position is None else position), now
-
-    def _rows(self) -> DataFrame:
-        for commit in self.journal.commits()[-1:]:
-            if not self.table.has_merged(commit.label):
-                self._apply(commit)
-        return self.table.read()
-
-    def _commit(self, changes: DataFrame, statements: DataFrame | None = None) -> DataFrame:
-        commit = self.journal.append(changes, new_label())
-        stored = self.journal.read([commit])
+        def rows_at(version: Commit) -> DataFrame:
+            table = self.table
+            return table.lookup(statements, at=version) if look_up else table.read(at=version)
+
+        self._publish()
+        label = label or new_label()
+        commit = self.table.log.find(label) or self._commit(lambda v: changes_to(rows_at(v)), label)
+        changes = self.table.writes_of(commit).drop("lsn", "is_delete")
         if statements is not None:
-            rejected = mutations.rejected_writes(statements, stored, self._key)
+            rejected = mutations.rejected_writes(statements, changes, self._key)
             log = CommitLog(self.table.spark, f"{self._home}/rejected", rejected.schema)
-            log.append(rejected, commit.label)
-        self._apply(commit)
-        return stored
-
-    def _apply(self, commit: Commit) -> None:
-        changes = self.journal.read([commit])
-        if self._publisher:
-            records = capture.topic_records(changes, self._topic, self._key)
-            self._publisher.publish(records, commit.label)
-        last = latest_per_key(changes, [self._key], ["position", "step"])
-        self.table.merge(last, commit.label, deleted="op = 'd'")
+            log.append(rejected, label)
+        self._publish()
+        return changes
+
+    def _commit(self, changes_at: Callable[[Commit], DataFrame], label: str) -> Commit:
+        def attempt() -> Commit:
+            version = self.table.log.latest()
+            return self.table.merge(changes_at(version), label, "op = 'd'", based_on=version)
+
+        for _ in range(_ATTEMPTS - 1):
+            try:
+                return attempt()
+            except WriteConflict:
+                continue
+        return attempt()
+
+    def _publish(self) -> None:
+        if self._capture:
+            self._capture.catch_up()

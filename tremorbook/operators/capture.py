@@ -114,11 +114,11 @@ def encode(
 
     The value is the envelope ``{"before", "after", "op", "ts_ms"}`` with nulls written out. Unless
     the changes have a ``before`` column, only a delete has a before image, which holds just its
-    key. ``wrapped`` puts the envelope inside ``payload``. ``with_source`` adds the log position as
-    ``source.lsn``, by which consumers recognise a change that was sent twice. Without a ``topic``,
-    the changes must have a column of that name.
+    key. ``wrapped`` puts the envelope inside ``payload``. ``with_source`` adds the commit time as
+    ``source.ts_ms``, and the column ``lsn`` or else the position as ``source.lsn``, by which consumers
+    recognise a change that was sent twice. Without a ``topic``, the changes must have such a column.
     """
-    others = {*CHANGE_FIELDS, "topic", "before"}
+    others = {*CHANGE_FIELDS, "topic", "before", "lsn"}
     fields = [field for field in changes.schema if field.name not in others]
 
     def image(prefix: str) -> str:
@@ -132,7 +132,8 @@ def encode(
         before = f"IF(op = 'd', {image('')}, NULL)"
     members = {"before": before, "after": f"IF(op = 'd', NULL, {image('')})"}
     if with_source:
-        members["source"] = named_struct({"lsn": "position"})
+        lsn = "lsn" if "lsn" in changes.columns else "position"
+        members["source"] = named_struct({"ts_ms": "ts_ms", "lsn": lsn})
     envelope = named_struct({**members, "op": "op", "ts_ms": "ts_ms"})
     if wrapped:
         envelope = named_struct({"payload": envelope})

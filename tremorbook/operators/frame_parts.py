@@ -79,9 +79,14 @@ def _is_unfit_number(value: str) -> str:
     return f"NOT ({js.is_kind(value, js.NULL, *js.NUMBERS)} OR {js.is_number_text(value)})"
 
 
-def _text_or(value: str, default: str) -> str:
-    """Only an absent member takes the default; an explicit null stays null."""
-    return f"IF({value} IS NULL, {literal(default)}, {js.cast_value(value, 'string')})"
+def _text_or(value: str, path: str, default: str) -> str:
+    """Only an absent member takes the default; an explicit null stays null.
+
+    A variant rounds a long number, so a number's text is taken from the plain parse at ``path``.
+    """
+    digits = f"IF({js.is_kind(value, *js.NUMBERS)}, {js.partial_value('parsed')}.{path}, NULL)"
+    text = f"coalesce({digits}, {js.cast_value(value, 'string')})"
+    return f"IF({value} IS NULL, {literal(default)}, {text})"
 
 
 def _number_or_zero(value: str) -> str:
@@ -111,8 +116,11 @@ def _variant_parts() -> dict[str, str]:
         END""",
         "has_unfit_key": _is_unfit_text("sent.unid"),
         "has_unfit_value": " OR ".join(unfit_values),
-        "action": _text_or("verb", UNKNOWN_ACTION),
-        **{name: _text_or(value, UNKNOWN_TEXT) for name, value in texts.items()},
+        "action": _text_or("verb", "action", UNKNOWN_ACTION),
+        **{
+            name: _text_or(value, f"data.properties.{name}", UNKNOWN_TEXT)
+            for name, value in texts.items()
+        },
         **{name: _number_or_zero(value) for name, value in numbers.items()},
     }
     for name in TIME_PROPERTIES:

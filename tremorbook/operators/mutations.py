@@ -72,7 +72,7 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str = KEY) -> DataF
     return untouched.unionByName(last.where("op != 'd'").select(*table.columns))
 
 
-def _keyed(statements: DataFrame, table: DataFrame, key: str, stamp: str) -> DataFrame:
+def _keyed(statements: DataFrame, table: DataFrame, key: str, stamp: str | None) -> DataFrame:
     """Statements that name a key, with the columns of the table."""
     values = []
     for field in table.schema:
@@ -85,7 +85,7 @@ def _keyed(statements: DataFrame, table: DataFrame, key: str, stamp: str) -> Dat
 
 
 def insert(
-    table: DataFrame, statements: DataFrame, key: str = KEY, stamp: str = STAMP
+    table: DataFrame, statements: DataFrame, key: str = KEY, stamp: str | None = STAMP
 ) -> DataFrame:
     """The changes made by inserts: each new key is added by the first statement that names it."""
     first = earliest_per_key(_keyed(statements, table, key, stamp), [key], ["position"])

@@ -9,7 +9,7 @@ from tremorbook.functions.rows import unpacked
 from tremorbook.operators import capture, envelopes
 from tremorbook.schemas import EARTHQUAKE_TOPIC, KEY, ROW_COLUMNS, TOPIC_PREFIX, VALUE_COLUMNS
 from tremorbook.sources.commits import new_label
-from tremorbook.sources.datasets import read_for_parsing, read_table
+from tremorbook.sources.datasets import read_table
 from tremorbook.sources.landing import backfill
 from tremorbook.sources.topics import TopicFolder
 from tremorbook.sources.workspace import save, scratch_folder
@@ -32,9 +32,9 @@ def capture_to_topic(
     """Publish the table's snapshot, then stream its logged changes. Return the records, decoded."""
     home = output_dir or scratch_folder(spark, "capture")
     topics = TopicFolder(spark, f"{home}/topics")
-    snapshots = {"public.earthquakes": read_for_parsing(spark, data_dir, "earthquakes")}
+    snapshots = {"public.earthquakes": read_table(spark, data_dir, "earthquakes")}
     job = ChangeCapture(spark, home, topics, snapshots, snapshot_at)
-    for log in backfill(read_table(spark, data_dir, "row_changes"), "lsn"):
+    for log in backfill(_earthquake_log(spark, data_dir), "lsn"):
         job.catch_up(log)
     return envelopes.open_envelopes(topics.read(), non_finite_text=True).selectExpr(
         "position AS lsn",
@@ -55,7 +55,7 @@ def wrapped_snapshot(
 ) -> DataFrame:
     """Publish the whole table in payload-wrapped records, to start a new consumer from."""
     topics = TopicFolder(spark, f"{output_dir or scratch_folder(spark, 'snapshot')}/topics")
-    rows = capture.snapshot_changes(read_for_parsing(spark, data_dir, "earthquakes"), snapshot_at)
+    rows = capture.snapshot_changes(read_table(spark, data_dir, "earthquakes"), snapshot_at)
     topics.publish(capture.encode(rows, EARTHQUAKE_TOPIC, wrapped=True), new_label())
     members = "from_json(string(value), 'payload STRUCT<after: MAP<STRING, STRING>>').payload.after"
     nulls = f"filter(map_values({members}), member -> member IS NULL)"

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorbook.operators import feed, feed_reports, mutations
 from tremorbook.operators.ordering import LogOrder
-from tremorbook.sources.datasets import read_for_parsing, read_table
+from tremorbook.sources.datasets import read_table
 from tremorbook.sources.workspace import materialise, save, scratch_folder
 from tremorbook.streaming.ingest import FeedIngest
 
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "feed_frames")
+    return read_table(spark, data_dir, "feed_frames")
 
 
 def ingest_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,19 @@
 """Backfills: each streaming job run over a stored log, returning what it has built by the end.
 
-The log is fed to the job in several slices, and the job is stopped and restarted on its checkpoint
-between them, as a scheduled job would be. A backfill starts from nothing, so give it a new folder.
+A job that needs its log in order is fed slices of it. The others stream the stored files where they
+lie. Jobs are stopped and restarted on their checkpoint between batches, as scheduled ones would be.
+A backfill starts from nothing, so give it a new folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorbook.jobs.table_capture import TableCapture
 from tremorbook.operators import topic_reports
-from tremorbook.sources.datasets import read_for_parsing, read_table
-from tremorbook.sources.landing import backfill
+from tremorbook.operators.capture import entries_of_table
+from tremorbook.operators.envelopes import of_topic
+from tremorbook.sources.datasets import SCHEMAS, read_table, table_path
+from tremorbook.sources.keyed_table import KeyedTable
+from tremorbook.sources.landing import backfill, replay
 from tremorbook.sources.topics import TopicFolder
 from tremorbook.sources.workspace import scratch_folder
 from tremorbook.streaming.consumers import DropResends, FlatChanges, Replica, TopicArchive
@@ -17,21 +22,27 @@ from tremorbook.streaming.job import StreamJob
 from tremorbook.streaming.monitors import FeedMonitor, PortAlerts, RegionTotals, RevisionSessions
 
 
-def _run(job: StreamJob, log: DataFrame, order_column: str) -> None:
+def _run_in_order(job: StreamJob, log: DataFrame, order_column: str) -> None:
     for stream in backfill(log, order_column):
         job.catch_up(stream)
 
 
 def _run_on_frames(job: StreamJob, data_dir: str) -> None:
-    _run(job, read_for_parsing(job.spark, data_dir, "feed_frames"), "seq")
+    _run_in_order(job, read_table(job.spark, data_dir, "feed_frames"), "seq")
 
 
-def _run_on_records(job: StreamJob, data_dir: str) -> None:
-    _run(job, read_for_parsing(job.spark, data_dir, "topic_records"), "log_offset")
+def _run_in_place(job: StreamJob, data_dir: str, name: str) -> None:
+    for stream in replay(job.spark, table_path(data_dir, name), SCHEMAS[name]):
+        job.catch_up(stream)
 
 
-def _run_on_log(job: StreamJob, data_dir: str) -> None:
-    _run(job, read_table(job.spark, data_dir, "row_changes"), "lsn")
+def _run_in_several_batches(job: StreamJob, data_dir: str) -> None:
+    """A batch is made of whole files, so records that lie in a single one are dealt out first."""
+    records = read_table(job.spark, data_dir, "topic_records")
+    if len(records.inputFiles()) > 1:
+        _run_in_place(job, data_dir, "topic_records")
+    else:
+        _run_in_order(job, records, "log_offset")
 
 
 def ingest_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,8 +58,8 @@ def feed_to_flat_changes(
     """The whole chain: frames to the saved table, its changes to a topic, and that to flat rows."""
     home = output_dir or scratch_folder(spark, "chain")
     topics = TopicFolder(spark, f"{home}/topics")
-    producer = FeedIngest(spark, f"{home}/ingest", publisher=topics)
-    producer.table.create(read_table(spark, data_dir, "earthquakes"))
+    table = KeyedTable(spark, f"{home}/earthquakes").create(read_table(spark, data_dir, "earthquakes"))
+    producer = FeedIngest(spark, f"{home}/ingest", table, TableCapture(table, topics, snapshot=False))
     _run_on_frames(producer, data_dir)
     consumer = FlatChanges(
         spark, f"{home}/consumer", show_rows=0, keep=["position", "step"], non_finite_text=True
@@ -60,21 +71,21 @@ def feed_to_flat_changes(
 def print_topic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten every record of the earthquake topic, printing the start of each batch."""
     job = FlatChanges(spark, output_dir or scratch_folder(spark, "console"))
-    _run_on_records(job, data_dir)
+    _run_in_place(job, data_dir, "topic_records")
     return job.read()
 
 
 def follow_replica(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a replica of the earthquake table from its topic."""
     job = Replica(spark, output_dir or scratch_folder(spark, "replica"))
-    _run_on_records(job, data_dir)
+    _run_in_several_batches(job, data_dir)
     return job.read()
 
 
 def drop_resends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the at-least-once topic into a table that holds each database change once."""
     job = DropResends(spark, output_dir or scratch_folder(spark, "changes"))
-    _run_on_records(job, data_dir)
+    _run_in_order(job, of_topic(read_table(spark, data_dir, "topic_records")), "log_offset")
     return job.changes.read().select(
         "partition_no", "log_offset", "unid", "op", "source_lsn", "changed_at", "mag"
     )
@@ -83,14 +94,14 @@ def drop_resends(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def archive_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all topics by day, each record once, and return what each folder holds."""
     job = TopicArchive(spark, output_dir or scratch_folder(spark, "archive"))
-    _run_on_records(job, data_dir)
+    _run_in_several_batches(job, data_dir)
     return topic_reports.daily_volume(job.read())
 
 
 def monitor_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the feed's upserts, deletes, ignored and failed frames for each hour."""
     job = FeedMonitor(spark, output_dir or scratch_folder(spark, "monitor"))
-    _run_on_frames(job, data_dir)
+    _run_in_place(job, data_dir, "feed_frames")
     return job.read()
 
 
@@ -106,7 +117,7 @@ def region_totals(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Keep per-region totals from the database's log, taking back what replaced rows had added."""
     saved = read_table(spark, data_dir, "earthquakes")
     job = RegionTotals(spark, output_dir or scratch_folder(spark, "totals"), saved)
-    _run_on_log(job, data_dir)
+    _run_in_order(job, entries_of_table(read_table(spark, data_dir, "row_changes")), "lsn")
     return job.read()
 
 
@@ -115,5 +126,5 @@ def revision_sessions(
 ) -> DataFrame:
     """Group each earthquake's changes into bursts, to see when its record settles."""
     job = RevisionSessions(spark, output_dir or scratch_folder(spark, "sessions"))
-    _run_on_log(job, data_dir)
+    _run_in_place(job, data_dir, "row_changes")
     return job.read()

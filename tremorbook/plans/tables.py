@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorbook.jobs.table_capture import TableCapture
 from tremorbook.jobs.table_editor import TableEditor
 from tremorbook.operators import quake_reports
 from tremorbook.schemas import KEY
@@ -24,7 +25,8 @@ def _editor(
     home = output_dir or scratch_folder(spark, "table")
     table = KeyedTable(spark, f"{home}/earthquakes")
     table.create(read_table(spark, data_dir, "earthquakes"))
-    return TableEditor(table, home, TopicFolder(spark, f"{home}/topics") if publish else None)
+    capture = TableCapture(table, TopicFolder(spark, f"{home}/topics"), snapshot=False)
+    return TableEditor(table, home, capture if publish else None)
 
 
 def _statements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorbook.operators import change_history, envelopes, topic_reports
 from tremorbook.operators.ordering import LogOrder
-from tremorbook.sources.datasets import read_for_parsing, read_table
+from tremorbook.sources.datasets import read_table
 from tremorbook.sources.workspace import save, scratch_folder
 
 PAST_INSTANTS = (datetime(2024, 2, 15), datetime(2024, 4, 1))
 
 
 def _earthquake_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return envelopes.of_topic(read_for_parsing(spark, data_dir, "topic_records"))
+    return envelopes.of_topic(read_table(spark, data_dir, "topic_records"))
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def compact_topics(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each topic partition, how many records are sound, broken or landed twice."""
-    return topic_reports.health(read_for_parsing(spark, data_dir, "topic_records"))
+    return topic_reports.health(read_table(spark, data_dir, "topic_records"))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

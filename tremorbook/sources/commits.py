@@ -1,8 +1,8 @@
 """A Parquet table that grows by whole, labelled batches."""
 
-import re
+import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,16 @@ from pyspark.sql.types import StructType
 from tremorbook.functions.rows import quoted
 from tremorbook.sources.files import Files
 
+# What a writer records beside a batch. It must be fit for JSON.
+type Note = Mapping[str, object]
+
+# The number of the commit that a row was read from.
+COMMIT_OF_ROW = "bigint(substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1))"
+
+
+class WriteConflict(RuntimeError):
+    """Another writer changed what this write was worked out from. Nothing was committed."""
+
 
 def new_label() -> str:
     """A label for a write that is not a repeat of an earlier one."""
@@ -25,29 +35,20 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Commit:
-    """One published batch. ``note`` is a short remark of its writer, kept in the folder's name."""
+    """One published batch."""
 
     number: int
     label: str
-    note: str
-
-    @property
-    def folder(self) -> str:
-        return f"{self.number:010d}~{self.label}~{self.note}"
-
-    @classmethod
-    def of_folder(cls, name: str) -> "Commit":
-        parts = re.fullmatch(r"([0-9]+)~(.*)~(.*)", name)
-        if parts is None:
-            raise ValueError(f"{name!r} is no commit: a table's folder must hold nothing else")
-        return cls(int(parts[1]), parts[2], parts[3])
+    note: Note
 
 
 class CommitLog:
-    """One folder per batch, written out of sight and then renamed into place.
+    """One numbered folder per batch, written out of sight and then renamed into place.
 
-    Readers therefore never see part of a batch. A label is committed at most once, so a batch that
-    is run again after a failure has no second effect. There must be one writer at a time.
+    Readers therefore never see part of a batch. Only one writer can rename to a number, so writers
+    may overlap. A label is committed at most once, so a batch that is run again after a failure has
+    no second effect. Numbers have no gaps and labels are indexed, so neither writing nor finding a
+    commit lists the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -55,52 +56,102 @@ class CommitLog:
         self.path = path.rstrip("/")
         self.schema = schema
         self._files = Files(spark, self.path)
-
-    def commits(self) -> list[Commit]:
-        """All commits, oldest first."""
-        return [Commit.of_folder(name) for name in self._files.names(self.path)]
+        self._last_seen = 0
+
+    def commit(self, number: int) -> Commit:
+        record = json.loads(self._files.read_text(f"{self._location(number)}/_commit"))
+        return Commit(number, record["label"], record["note"])
+
+    def latest(self) -> Commit | None:
+        """The newest commit, found by galloping on from the last one seen."""
+        step = 1
+        while step:
+            if self._files.exists(self._location(self._last_seen + step)):
+                self._last_seen, step = self._last_seen + step, step * 2
+            else:
+                step //= 2
+        if self._last_seen:
+            return self.commit(self._last_seen)
+        if foreign := [name for name in self._files.names(self.path) if not name.isdigit()]:
+            raise ValueError(f"{foreign[0]!r} is no commit: a table's folder must hold nothing else")
+        return None
+
+    def newest_while(self, wanted: Callable[[Commit], bool]) -> list[Commit]:
+        """The commits after the last that is not wanted, oldest first."""
+        found, commit = [], self.latest()
+        while commit and wanted(commit):
+            found.append(commit)
+            commit = self.commit(commit.number - 1) if commit.number > 1 else None
+        return found[::-1]
 
     def find(self, label: str) -> Commit | None:
-        return next((commit for commit in self.commits() if commit.label == label), None)
-
-    def next_number(self) -> int:
-        return max((commit.number for commit in self.commits()), default=0) + 1
+        for number in map(int, self._files.names(f"{self.path}/_labels/{label}")):
+            if self._files.exists(self._location(number)):
+                if (commit := self.commit(number)).label == label:
+                    return commit
+        return None
 
     def append(
-        self, rows: DataFrame, label: str, note: str = "", partition_by: Sequence[str] = ()
+        self, rows: DataFrame, label: str, note: Callable[[Commit | None], Note] = lambda previous: {}
     ) -> Commit:
         """Publish rows under a label, unless that label has been published already."""
-        if "~" in label + note or "/" in label + note:
-            raise ValueError(f"A label or note cannot hold '~' or '/': {label!r}, {note!r}")
-        commit = self.find(label)
-        if commit is None:
-            commit = Commit(self.next_number(), label, note)
-            staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
-            columns = map(quoted, [*self.schema.names, *partition_by])
-            rows.selectExpr(*columns).write.partitionBy(*partition_by).parquet(staged)
-            self._files.rename(staged, self._location(commit))
-        return commit
-
-    def read(self, commits: Iterable[Commit] | None = None) -> DataFrame:
-        """The rows of the given commits, or of all."""
-        paths = [self._location(c) for c in (self.commits() if commits is None else commits)]
+        return self.find(label) or self.publish(self.stage(rows), label, note)
+
+    def new_staging_folder(self) -> str:
+        return f"{self.path}/_staging/_{uuid.uuid4().hex}"
+
+    def stage(self, rows: DataFrame, **options: object) -> str:
+        """Write rows where no reader looks, and return that place."""
+        staged = self.new_staging_folder()
+        rows.selectExpr(*map(quoted, self.schema.names)).write.options(**options).parquet(staged)
+        return staged
+
+    def publish(self, staged: str, label: str, note: Callable[[Commit | None], Note]) -> Commit:
+        """Make staged rows the next commit, trying again if another writer takes its number.
+
+        ``note`` is given the commit that this one is about to follow. It may raise to refuse that.
+        """
+        if "/" in label or not label:
+            raise ValueError(f"A label must be a plain name, not {label!r}")
+        while True:
+            previous = self.latest()
+            if done := self.find(label):
+                return done
+            commit = Commit(previous.number + 1 if previous else 1, label, note(previous))
+            record = json.dumps({"label": label, "note": commit.note})
+            self._files.write_text(f"{staged}/_commit", record)
+            self._files.make_folder(f"{self.path}/_labels/{label}/{commit.number}")
+            if self._files.claim(staged, self._location(commit.number)):
+                return commit
+
+    def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the commits with the given numbers, or of all."""
+        if numbers is None:
+            numbers = range(1, latest.number + 1) if (latest := self.latest()) else ()
+        paths = [self._location(number) for number in numbers]
         if not paths:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def read_latest(self) -> DataFrame:
         """The rows of the last commit, for a table that each batch replaces whole."""
-        return self.read(self.commits()[-1:])
+        return self.read([latest.number] if (latest := self.latest()) else [])
 
     def read_stream(self) -> DataFrame:
         """The rows of all commits, past and future, as a stream."""
         self._files.make_folder(self.path)
-        reader = self.spark.readStream.schema(self.schema)
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         return reader.parquet(self.path, recursiveFileLookup=True)
 
-    def size(self, commits: Iterable[Commit]) -> int:
+    def size(self, numbers: Iterable[int]) -> int:
         """The bytes that the given commits take."""
-        return sum(self._files.size(self._location(commit)) for commit in commits)
+        return sum(self._files.size(self._location(number)) for number in numbers)
+
+    def _location(self, number: int) -> str:
+        return f"{self.path}/{number:010d}"
+
 
-    def _location(self, commit: Commit) -> str:
-        return f"{self.path}/{commit.folder}"
+def highest(previous: Commit | None, name: str, value: int | None) -> int | None:
+    """A high-water mark for a note: the greater of a value and the previous commit's mark."""
+    marks = (value, previous.note[name] if previous else None)
+    return max((mark for mark in marks if mark is not None), default=None)

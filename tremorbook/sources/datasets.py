@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorbook import schemas
-from tremorbook.sources.files import Files
 
 SCHEMAS = {
     "earthquakes": schemas.EARTHQUAKE,
@@ -17,9 +16,6 @@ SCHEMAS = {
     "ports": schemas.WATCHED_PORT,
 }
 
-# Below this size a Parquet table may be a single row group, which only one task can read.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -28,15 +24,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of JSON text, spread over all cores if it is too small to be read in parallel.
-
-    Compressed JSON is small on disk but slow to parse. A large table is never shuffled.
-    """
-    rows = read_table(spark, data_dir, name)
-    path = table_path(data_dir, name)
-    if Files(spark, path).size(path) >= _ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism, SCHEMAS[name].names[0])

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_MAX_ARRAY = 2**31 - 1
+
 
 class Files:
     """Lists and renames paths through Hadoop's file system API. It never deletes anything."""
@@ -47,6 +49,32 @@ class Files:
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def claim(self, source: str, target: str) -> bool:
+        """Move a folder that is not empty to a name, unless another writer has taken it first.
+
+        The loser of a close race finds its folder moved inside the winner's, so its name should
+        start with '_', which hides it from readers until it has been moved back.
+        """
+        try:
+            self.rename(source, target)
+        except FileExistsError:
+            return False
+        nested = f"{target}/{source.rpartition('/')[2]}"
+        if self.exists(nested):
+            self.rename(nested, source)
+            return False
+        return True
+
+    def write_text(self, path: str, text: str) -> None:
+        stream = self._system.create(self._path(path))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, path: str) -> str:
+        return self.head(path, _MAX_ARRAY).decode()
+
     def head(self, path: str, limit: int) -> bytes:
         """Up to ``limit`` bytes from the start of a file."""
         stream = self._system.open(self._path(path))

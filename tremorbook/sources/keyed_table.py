@@ -1,32 +1,51 @@
 """A Parquet table with one row per key that takes upserts and deletes."""
 
 from collections.abc import Sequence
+from contextlib import suppress
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tremorbook.functions.rows import quoted
 from tremorbook.operators.ordering import latest_per_key
-from tremorbook.schemas import BOOLEAN, EARTHQUAKE, KEY, LONG, fields_of, struct_of
-from tremorbook.sources.commits import Commit, CommitLog, empty_frame, new_label
-
-# A base holds every row, a delta one batch's changes, and a fold all changes since the last base.
-_BASE, _DELTA, _FOLD = "base", "delta", "fold"
+from tremorbook.schemas import BOOLEAN, EARTHQUAKE, INT, KEY, LONG, TEXT, fields_of, struct_of
+from tremorbook.sources.commits import (
+    COMMIT_OF_ROW,
+    Commit,
+    CommitLog,
+    Note,
+    WriteConflict,
+    empty_frame,
+    new_label,
+)
+
+# A base holds every row, a delta one batch's writes, and a fold the outcome of several deltas.
+BASE, DELTA, FOLD = "base", "delta", "fold"
+
+# What a write may tell of itself, beside the row. Writes apply in order of position, then step.
+_WRITE_FIELDS = {"position": LONG, "step": INT, "op": TEXT, "ts_ms": LONG}
+_ORDER = ("_commit", "_position", "_step")
 
 # The base is rewritten only once the pending changes have reached this share of its size.
 _REWRITE_SHARE = 0.2
 
+# A lookup asks for so many ranges of keys, and reads whole pages of so many rows.
+_KEY_RANGES = 32
+_PAGES = {"parquet.page.row.count.limit": 2000}
+
 
 class KeyedTable:
-    """A saved copy of the table plus the changes merged since.
+    """A saved copy of the table plus the writes merged since.
 
     Parquet files cannot be updated, and rewriting the table for every batch would cost its whole
     size each time. A merge writes only its own rows, and ``read`` lays them over the base with an
-    anti-join. The base is not shuffled as long as Spark finds the changed keys small enough to
-    broadcast.
+    anti-join. Files are sorted by key, so ``lookup`` reads only the pages that may hold its keys.
 
-    The latest merge wins. With ``rank_by``, the row with the greatest values in those columns wins
-    instead, whenever it was merged.
+    Every commit is a version of the table, and its note names the commits that make it up. Any
+    number of writers may merge and compact at once. The latest write wins. With ``rank_by``, the
+    row with the greatest values in those columns wins instead, whenever it was merged.
     """
 
     def __init__(
@@ -43,70 +62,176 @@ class KeyedTable:
         self.keys = list(keys)
         self._rank_by = list(rank_by)
         self._max_deltas = max_deltas
-        stored = struct_of(**fields_of(schema), _deleted=BOOLEAN, _commit=LONG)
-        self._log = CommitLog(spark, path, stored)
+        marks = {f"_{name}": data_type for name, data_type in _WRITE_FIELDS.items()}
+        stored = struct_of(**fields_of(schema), **marks, _deleted=BOOLEAN, _commit=LONG)
+        self.log = CommitLog(spark, path, stored)
+
+    @cached_property
+    def identity(self) -> str:
+        """A name that no other table has."""
+        return self.log.commit(1).note["identity"]
 
     def exists(self) -> bool:
-        return bool(self._log.commits())
+        return self.log.latest() is not None
 
     def create(self, rows: DataFrame | None = None) -> "KeyedTable":
         """Create the table, empty or with rows of distinct keys. An existing one is left alone."""
         if not self.exists():
-            self._write_base(empty_frame(self.spark, self.schema) if rows is None else rows)
+            rows = empty_frame(self.spark, self.schema) if rows is None else rows
+            note = {"kind": BASE, "identity": new_label(), "base": 1, "pending": [], "lsn": 0}
+            self.log.publish(self._stage_sorted(rows), "creation", lambda previous: note)
         return self
 
     def has_merged(self, label: str) -> bool:
-        return self._log.find(label) is not None
+        return self.log.find(label) is not None
 
-    def merge(self, changes: DataFrame, label: str, deleted: str = "false") -> None:
-        """Store at most one row per key, removing those for which ``deleted`` holds.
+    def merge(
+        self, writes: DataFrame, label: str, deleted: str = "false", based_on: Commit | None = None
+    ) -> Commit:
+        """Store rows, removing the keys for which ``deleted`` holds. All become visible at once.
 
-        All changes become visible at once. Merging a label again does nothing.
+        A key may be written several times if ``writes`` has a ``position``; that, ``step``, ``op``
+        and ``ts_ms`` are kept for ``writes_of``. Merging a label again does nothing. Writes that
+        were worked out from the version ``based_on`` raise ``WriteConflict`` if a later merge has
+        touched one of their keys.
         """
-        marks = {"_deleted": F.expr(deleted), "_commit": F.lit(self._log.next_number()).cast(LONG)}
-        self._log.append(changes.withColumns(marks), label, _DELTA)
-        base, pending = self._current_commits()
-        if len(pending) > self._max_deltas:
-            if self._log.size(pending) >= _REWRITE_SHARE * self._log.size(base):
-                self.compact()
-            else:
-                self._log.append(self._winners(self._log.read(pending)), new_label(), _FOLD)
-
-    def read(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current rows, or some of their columns. The result stays valid across merges."""
-        columns = columns or self.schema.names
-        needed = dict.fromkeys([*self.keys, *self._rank_by, *columns, "_deleted", "_commit"])
-        base, pending = self._current_commits()
-        rows = self._log.read(base).select(*needed)
-        if pending:
-            changes = self._log.read(pending).select(*needed)
-            untouched = rows.join(changes, self.keys, "left_anti")
-            if self._rank_by:
-                changes = changes.unionByName(rows.join(changes, self.keys, "left_semi"))
-            if self._rank_by or len(pending) > 1:
-                changes = self._winners(changes)
-            rows = untouched.unionByName(changes.where("NOT _deleted"))
-        return rows.select(*columns)
+        if done := self.log.find(label):
+            return done
+        self.create()
+        own = {f"_{name}": F.col(name) for name in _WRITE_FIELDS if name in writes.columns}
+        marked = self._marked(writes.withColumns({**own, "_deleted": F.expr(deleted)}))
+        span = Observation()
+        observed = marked.sortWithinPartitions(*self.keys).observe(
+            span, F.min("_position").alias("first"), F.max("_position").alias("last")
+        )
+        staged = self.log.stage(observed, **_PAGES)
+        first, last = span.get.get("first") or 0, span.get.get("last") or 0
+        checked = based_on and based_on.number
+
+        def follow(previous: Commit) -> Note:
+            nonlocal checked
+            if based_on:
+                self._refuse_overlap(staged, range(checked + 1, previous.number + 1))
+                checked = previous.number
+            return {
+                "kind": DELTA,
+                "base": previous.note["base"],
+                "pending": [*previous.note["pending"], previous.number + 1],
+                "lsn": previous.note["lsn"] + 1 + last - first,
+                "last_position": last,
+                "has_ops": "_op" in own,
+            }
+
+        commit = self.log.publish(staged, label, follow)
+        self._keep_up(commit)
+        return commit
+
+    def read(self, columns: Sequence[str] | None = None, at: Commit | None = None) -> DataFrame:
+        """The rows of the current version, or of ``at``. The result stays valid across merges."""
+        return self._rows(F.lit(True), columns, at or self.log.latest())
+
+    def lookup(
+        self,
+        wanted: DataFrame,
+        columns: Sequence[str] | None = None,
+        at: Commit | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
+        """Like ``read``, but without most rows whose first key column is not among ``wanted``.
+
+        Its values are cut into a fixed number of ranges, which Parquet checks against its page
+        index. ``where`` is pushed down too: if it holds for a row, it must for its successors.
+        """
+        key = F.col(quoted(self.keys[0]))
+        distinct = wanted.select(key).where(key.isNotNull()).distinct()
+        ranges = distinct.repartitionByRange(_KEY_RANGES, key).groupBy(F.spark_partition_id())
+        bounds = ranges.agg(F.min(key), F.max(key)).collect()
+        within = _any_of([key.between(low, high) for _, low, high in bounds])
+        return self._rows(within if where is None else within & where, columns, at or self.log.latest())
+
+    def writes_of(self, commit: Commit) -> DataFrame:
+        """The writes of one merge, with ``is_delete`` and an ``lsn`` that rises across all merges."""
+        shift = commit.note["lsn"] - commit.note["last_position"]
+        return self.log.read([commit.number]).selectExpr(
+            *(f"_{name} AS {name}" for name in _WRITE_FIELDS),
+            f"coalesce(_position, 0) + {shift}L AS lsn",
+            "_deleted AS is_delete",
+            *map(quoted, self.schema.names),
+        )
 
     def compact(self) -> None:
         """Save the current rows as the new base, so that reading needs no join."""
-        self._write_base(self.read())
-
-    def _write_base(self, rows: DataFrame) -> None:
-        marks = {"_deleted": F.lit(False), "_commit": F.lit(0).cast(LONG)}
-        self._log.append(rows.withColumns(marks), new_label(), _BASE)
-
-    def _winners(self, changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes, self.keys, [*self._rank_by, "_commit"])
-
-    def _current_commits(self) -> tuple[list[Commit], list[Commit]]:
-        base: list[Commit] = []
-        pending: list[Commit] = []
-        for commit in self._log.commits():
-            if commit.note == _BASE:
-                base, pending = [commit], []
-            elif commit.note == _FOLD:
-                pending = [commit]
-            else:
-                pending.append(commit)
-        return base, pending
+        if version := self.log.latest():
+            self._replace(version, BASE, self.read(at=version))
+
+    def _rows(
+        self, condition: Column, columns: Sequence[str] | None, version: Commit | None
+    ) -> DataFrame:
+        columns = list(map(quoted, columns or self.schema.names))
+        if version is None:
+            return empty_frame(self.spark, self.schema).select(*columns)
+        needed = dict.fromkeys([*map(quoted, [*self.keys, *self._rank_by]), *columns])
+        needed = [*needed, "_deleted", *_ORDER]
+        rows = self.log.read([version.note["base"]]).where(condition).select(*needed)
+        if version.note["pending"]:
+            writes = self._pending(version).where(condition).select(*needed)
+            written = writes.select(*self.keys).distinct()
+            if self._rank_by:
+                writes = writes.unionByName(rows.join(written, self.keys, "left_semi"))
+            untouched = rows.join(written, self.keys, "left_anti")
+            rows = untouched.unionByName(self._winners(writes).where("NOT _deleted"))
+        return rows.select(*columns)
+
+    def _pending(self, version: Commit) -> DataFrame:
+        rows = self.log.read(version.note["pending"])
+        return rows.withColumn("_commit", F.expr(f"coalesce(_commit, {COMMIT_OF_ROW})"))
+
+    def _winners(self, writes: DataFrame) -> DataFrame:
+        return latest_per_key(writes, self.keys, [*self._rank_by, *_ORDER])
+
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        missing = (field for field in self.log.schema if field.name not in rows.columns)
+        marks = {f.name: F.lit(None).cast(f.dataType) for f in missing if f.name.startswith("_")}
+        return rows.withColumns(marks).withColumn("_deleted", F.expr("_deleted IS TRUE"))
+
+    def _stage_sorted(self, rows: DataFrame) -> str:
+        ordered = rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+        return self.log.stage(self._marked(ordered), **_PAGES)
+
+    def _refuse_overlap(self, staged: str, numbers: range) -> None:
+        merges = [n for n in numbers if self.log.commit(n).note["kind"] == DELTA]
+        if merges:
+            own = self.spark.read.schema(self.log.schema).parquet(f"{staged}/*.parquet")
+            if not own.join(self.log.read(merges), self.keys, "left_semi").isEmpty():
+                raise WriteConflict(f"Some of the same keys were written to {self.log.path}")
+
+    def _keep_up(self, version: Commit) -> None:
+        base, pending = version.note["base"], version.note["pending"]
+        if len(pending) > self._max_deltas:
+            # If another writer has done the upkeep meanwhile, there is none left to do.
+            with suppress(WriteConflict):
+                if self.log.size(pending) >= _REWRITE_SHARE * self.log.size([base]):
+                    self._replace(version, BASE, self.read(at=version))
+                else:
+                    self._replace(version, FOLD, self._winners(self._pending(version)))
+
+    def _replace(self, version: Commit, kind: str, rows: DataFrame) -> None:
+        """Put one commit in place of a version's, keeping whatever was merged after that version."""
+        base, replaced = version.note["base"], version.note["pending"]
+
+        def follow(previous: Commit) -> Note:
+            pending, own = previous.note["pending"], previous.number + 1
+            if previous.note["base"] != base or pending[: len(replaced)] != replaced:
+                raise WriteConflict(f"Another writer has compacted {self.log.path}")
+            later = pending[len(replaced) :]
+            parts = (own, later) if kind == BASE else (base, [own, *later])
+            return {"kind": kind, "base": parts[0], "pending": parts[1], "lsn": previous.note["lsn"]}
+
+        self.log.publish(self._stage_sorted(rows), new_label(), follow)
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:])

@@ -1,5 +1,7 @@
-"""Streams of landed Parquet files, and backfilling such a stream from a stored log."""
+"""Streams of landed Parquet files, and feeding a stored log to a streaming job."""
 
+import math
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,7 @@ from tremorbook.sources.workspace import scratch_folder
 
 
 def landed_stream(
-    spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None, **options: str
 ) -> DataFrame:
     """The files in and below a folder as a stream, oldest first.
 
@@ -21,27 +23,61 @@ def landed_stream(
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.options(**options).parquet(folder)
 
 
-def backfill(log: DataFrame, order_column: str, slices: int = 3) -> Iterator[DataFrame]:
-    """Feed a stored log to a streaming job in order, whatever order its rows are stored in.
+def _glob_of(name: str) -> str:
+    return re.sub(r"([\\{}\[\]*?,])", r"\\\1", name)
+
+
+def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> Iterator[DataFrame]:
+    """Stream a stored table where it lies, for a job that takes its rows in any order.
 
-    The log is cut into slices of rising ``order_column`` and written to scratch space without a
-    shuffle. Each step of the iteration lands one more slice and yields the stream to catch up on.
+    Each step yields a stream to catch up on: first one file, which shows a fault early, and then
+    the rest in the remaining batches. A table of one file is one batch.
     """
-    spark = log.sparkSession
-    folder = scratch_folder(spark, "backfill")
-    files = Files(spark, folder)
-    waiting, landed = f"{folder}/waiting", f"{folder}/landed"
-    order = LogOrder.of(log, order_column, spans=slices)
-    sliced = order.with_span(log).withColumnRenamed(SPAN, "slice")
-    sliced.write.partitionBy("slice").parquet(waiting)
-    files.make_folder(landed)
-    stream = landed_stream(spark, landed, log.schema)
-    numbers = sorted(int(name.removeprefix("slice=")) for name in files.names(waiting))
-    for number in numbers:
-        files.rename(f"{waiting}/slice={number}", f"{landed}/{number:06d}")
-        yield stream
-    if not numbers:
-        yield stream
+    files = Files(spark, path)
+    if not files.is_folder(path):
+        # Spark streams a single file only if it is named by a pattern.
+        folder, _, name = path.rpartition("/")
+        yield landed_stream(spark, f"{folder}/{{{_glob_of(name)}}}", schema)
+        return
+    names = files.names(path)
+    if len(names) > 1:
+        yield landed_stream(spark, path, schema, pathGlobFilter=_glob_of(names[0]))
+    per_batch = math.ceil((len(names) - 1) / max(batches - 1, 1))
+    yield landed_stream(spark, path, schema, max_files=max(per_batch, 1))
+
+
+class Landing:
+    """A new scratch folder in which slices of stored logs land, one after another."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = scratch_folder(spark, "backfill")
+        self._files = Files(spark, self._folder)
+        self._logs = 0
+
+    def backfill(self, log: DataFrame, order_column: str, slices: int = 3) -> Iterator[DataFrame]:
+        """Feed a log to a streaming job in order, whatever order its rows are stored in.
+
+        The log is cut into slices of rising ``order_column`` and written without a shuffle. Each
+        step of the iteration lands one more slice and yields the stream to catch up on.
+        """
+        self._logs += 1
+        waiting, landed = f"{self._folder}/waiting-{self._logs}", f"{self._folder}/landed"
+        order = LogOrder.of(log, order_column, spans=slices)
+        sliced = order.with_span(log).withColumnRenamed(SPAN, "slice")
+        sliced.write.partitionBy("slice").parquet(waiting)
+        self._files.make_folder(landed)
+        stream = landed_stream(log.sparkSession, landed, log.schema)
+        numbers = sorted(int(name.removeprefix("slice=")) for name in self._files.names(waiting))
+        for number in numbers:
+            self._files.rename(f"{waiting}/slice={number}", f"{landed}/{self._logs}-{number:06d}")
+            yield stream
+        if not numbers:
+            yield stream
+
+
+def backfill(log: DataFrame, order_column: str, slices: int = 3) -> Iterator[DataFrame]:
+    """Feed one stored log to a streaming job in order. See ``Landing.backfill``."""
+    return Landing(log.sparkSession).backfill(log, order_column, slices)

@@ -4,18 +4,22 @@ Kafka needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
 """
 
 from collections.abc import Mapping
+from contextlib import suppress
+from datetime import UTC, datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tremorbook.functions.times import from_epoch_micros
-from tremorbook.schemas import BYTES, INT, LONG, TEXT, struct_of
-from tremorbook.sources.commits import CommitLog
+from tremorbook.functions.times import from_epoch_micros, timestamp_literal
+from tremorbook.schemas import INT, LONG, TOPIC_RECORD, fields_of, struct_of
+from tremorbook.sources.commits import Commit, CommitLog, Note, WriteConflict
 from tremorbook.sources.files import Files
 
-# Each key's records are in order of position, then step.
-PUBLISHED_RECORD = struct_of(topic=TEXT, key=BYTES, value=BYTES, position=LONG, step=INT)
+# Within a batch, each key's records are in order of position, then step.
+PUBLISHED_RECORD = struct_of(**fields_of(TOPIC_RECORD), position=LONG, step=INT)
+
+MAX_RECORDS_PER_BATCH = 1_000_000
 
 
 class Publisher(Protocol):
@@ -27,23 +31,45 @@ class Publisher(Protocol):
 
 
 class TopicFolder:
-    """Topics as Parquet files: one folder per batch, and in it one per topic.
+    """Topics as Parquet files: one folder per batch, sorted by topic.
 
-    A batch appears whole and exactly once. Its records have no broker offsets, so they can be
-    flattened but not fed to the consumers that go by offset.
+    A batch appears whole and exactly once. Its records look like those landed from a broker, so
+    every consumer can read them: a key stays in one partition, and offsets rise, with gaps, in the
+    order of publishing. Files taken by name are in that order too.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partitions: int = 8):
         self._log = CommitLog(spark, path, PUBLISHED_RECORD)
+        self._partitions = partitions
 
     def has_published(self, label: str) -> bool:
         return self._log.find(label) is not None
 
     def publish(self, records: DataFrame, label: str) -> None:
-        ordered = records.withColumn("name", F.col("topic")).sortWithinPartitions(
-            "name", "position", "step"
+        while not self.has_published(label):
+            with suppress(WriteConflict):
+                self._publish_after(self._log.latest(), records, label)
+
+    def _publish_after(self, previous: Commit | None, records: DataFrame, label: str) -> None:
+        first = previous.note["next_offset"] if previous else 0
+        # Ranges keep the order across tasks, and still split a busy key.
+        order = ["topic", "position", "step", "key"]
+        placed = records.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(
+            {
+                "log_offset": F.monotonically_increasing_id() + first,
+                "partition_no": F.pmod(F.hash("key"), F.lit(self._partitions)),
+                "logged_at": F.expr(timestamp_literal(datetime.now(UTC))),
+            }
         )
-        self._log.append(ordered, label, partition_by=["name"])
+        last = Observation()
+        staged = self._log.stage(placed.observe(last, F.max("log_offset").alias("offset")))
+
+        def follow(latest: Commit | None) -> Note:
+            if latest != previous:
+                raise WriteConflict(f"Another writer has taken these offsets in {self._log.path}")
+            return {"next_offset": (last.get.get("offset") or first) + 1}
+
+        self._log.publish(staged, label, follow)
 
     def read(self) -> DataFrame:
         return self._log.read()
@@ -105,11 +131,12 @@ def require_offsets(records: DataFrame) -> DataFrame:
 def kafka_stream(
     spark: SparkSession, servers: str, topics: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Subscribe to comma-separated topics from their earliest offsets."""
+    """Subscribe to comma-separated topics from their earliest offsets, in bounded batches."""
     settings = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topics,
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(MAX_RECORDS_PER_BATCH),
         **(options or {}),
     }
     return as_landed(spark.readStream.format("kafka").options(**settings).load())

@@ -21,7 +21,7 @@ from tremorbook.schemas import (
     fields_of,
     struct_of,
 )
-from tremorbook.sources.commits import CommitLog, empty_frame
+from tremorbook.sources.commits import Commit, CommitLog, Note, empty_frame, highest
 from tremorbook.sources.files import Files
 from tremorbook.sources.keyed_table import KeyedTable
 from tremorbook.sources.topics import PUBLISHED_RECORD
@@ -58,8 +58,7 @@ class FlatChanges(StreamJob):
         self._topic = topic
         self._show_rows = show_rows
         self._options = {"keep": keep, **options}
-        records = struct_of(**{**fields_of(TOPIC_RECORD), **fields_of(PUBLISHED_RECORD)})
-        flat = envelopes.flatten(empty_frame(spark, records), **self._options).schema
+        flat = envelopes.flatten(empty_frame(spark, PUBLISHED_RECORD), **self._options).schema
         self._output = CommitLog(spark, f"{self.home}/flat_changes", flat)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -69,7 +68,7 @@ class FlatChanges(StreamJob):
         commit = self._output.append(batch, label)
         if self._show_rows:
             print(f"Batch {commit.number} of {self._topic}")
-            self._output.read([commit]).show(self._show_rows, truncate=False)
+            self._output.read([commit.number]).show(self._show_rows, truncate=False)
 
     def read(self) -> DataFrame:
         """All rows stored so far."""
@@ -106,8 +105,8 @@ class DropResends(StreamJob):
     """Appends each database change once, although the topic may carry it many times.
 
     The appended table is the job's memory, so a repeat is caught however much later it comes and
-    no state store grows without bound. Log positions rise, so Parquet's statistics let a batch
-    skip all but the part of that table that it overlaps.
+    no state store grows without bound. Log positions rise, so a batch is checked only against the
+    commits whose high-water marks it does not pass.
     """
 
     def __init__(self, spark: SparkSession, home: str, topic: str = EARTHQUAKE_TOPIC):
@@ -121,13 +120,22 @@ class DropResends(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         send = f"{change_history.SEND_IDENTITY} AS send"
         with cached(batch):
-            lsn, offset = batch.agg(F.min("source_lsn"), F.min("log_offset")).first()
-            may_repeat = (F.col("source_lsn") >= F.lit(lsn)) | (
-                F.col("source_lsn").isNull() & (F.col("log_offset") >= F.lit(offset))
-            )
-            emitted = self.changes.read().where(may_repeat).selectExpr(send)
+            unplaced = "IF(source_lsn IS NULL, log_offset, NULL)"
+            marks = {"lsn": F.col("source_lsn"), "offset": F.expr(unplaced)}
+            ranges = batch.agg(*(F.array(F.min(m), F.max(m)).alias(n) for n, m in marks.items()))
+            spans = ranges.first().asDict()
+
+            def may_overlap(commit: Commit) -> bool:
+                pairs = ((commit.note[name], low) for name, (low, _) in spans.items())
+                return any(None not in pair and pair[0] >= pair[1] for pair in pairs)
+
+            def raised(previous: Commit | None) -> Note:
+                return {name: highest(previous, name, high) for name, (_, high) in spans.items()}
+
+            recent = [commit.number for commit in self.changes.newest_while(may_overlap)]
+            emitted = self.changes.read(recent).selectExpr(send)
             firsts = change_history.first_sends(batch).selectExpr("*", send)
-            self.changes.append(firsts.join(emitted, "send", "left_anti"), label)
+            self.changes.append(firsts.join(emitted, "send", "left_anti"), label, raised)
 
 
 class TopicArchive(StreamJob):

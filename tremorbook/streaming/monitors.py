@@ -1,15 +1,24 @@
 """Jobs that keep figures and alerts current from the feed and from the database's log."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorbook.functions.geo import number
 from tremorbook.functions.seismic import POSSIBLE_MAGNITUDES, or_unknown, valid_magnitude
+from tremorbook.functions.times import (
+    MICROS_PER_SECOND,
+    epoch_micros,
+    from_epoch_micros,
+    timestamp_literal,
+)
 from tremorbook.operators import capture, feed, feed_reports, proximity, sessions
 from tremorbook.operators.ordering import earliest_per_key, latest_per_key
 from tremorbook.schemas import DOUBLE, KEY, LONG, TEXT, TIMESTAMP, struct_of
 from tremorbook.sources.commits import CommitLog
 from tremorbook.sources.keyed_table import KeyedTable
+from tremorbook.sources.workspace import cached
 from tremorbook.streaming.job import StreamJob
 
 HOURLY_COUNTS = struct_of(
@@ -56,7 +65,7 @@ class PortAlerts(StreamJob):
         radius_km: float = 100.0,
     ):
         super().__init__(spark, home)
-        self.alerts = CommitLog(spark, f"{self.home}/alerts", ALERT)
+        self.alerts = KeyedTable(spark, f"{self.home}/alerts", ALERT, [KEY, "port_no"])
         self._ports = ports
         self._is_strong = f"mag BETWEEN {number(min_magnitude)} AND {POSSIBLE_MAGNITUDES[1]}"
         self._radius_km = radius_km
@@ -68,8 +77,8 @@ class PortAlerts(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         pair = [KEY, "port_no"]
         near = proximity.pairs_within(batch, self._ports, self._radius_km).select(*ALERT.names)
-        first = earliest_per_key(near, pair, ["seq"])
-        self.alerts.append(first.join(self.alerts.read(), pair, "left_anti"), label)
+        with cached(earliest_per_key(near, pair, ["seq"])) as first:
+            self.alerts.merge(first.join(self.alerts.lookup(first, pair), pair, "left_anti"), label)
 
 
 class RegionTotals(StreamJob):
@@ -88,7 +97,7 @@ class RegionTotals(StreamJob):
         self._totals = CommitLog(spark, f"{self.home}/totals", REGION_TOTAL)
 
     def prepare(self) -> None:
-        if not self._totals.commits():
+        if not self._totals.latest():
             self._rows.create(self._contributions(self._starting_rows))
             self._add(self._counted(self._rows.read(), 1), "start")
 
@@ -99,7 +108,7 @@ class RegionTotals(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         last = latest_per_key(batch, [KEY], ["position"])
         added = last.where("op != 'd'")
-        replaced = self._rows.read().join(batch.select(KEY).distinct(), KEY, "left_semi")
+        replaced = self._rows.lookup(batch).join(batch.select(KEY).distinct(), KEY, "left_semi")
         self._add(self._counted(added, 1).union(self._counted(replaced, -1)), label)
         self._rows.merge(last, label, deleted="op = 'd'")
 
@@ -122,7 +131,7 @@ class RegionTotals(StreamJob):
             .agg(F.expr("sum(quakes) AS quakes"))
             .where("quakes > 0")
         )
-        stored = self._tallies.read([self._tallies.append(tallies, label)])
+        stored = self._tallies.read([self._tallies.append(tallies, label).number])
         totals = stored.groupBy("region").agg(
             F.expr("sum(quakes) AS quakes"),
             F.expr("sum(mag * quakes) / sum(IF(mag IS NULL, NULL, quakes)) AS mean_mag"),
@@ -151,7 +160,14 @@ class RevisionSessions(StreamJob):
         return keyed.where(f"{KEY} IS NOT NULL")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        revised = sessions.extend_sessions(self._table.read(), batch, self._gap_seconds)
+        (earliest,) = batch.agg(F.min(F.expr(epoch_micros("committed_at")))).first()
+        if earliest is None:
+            return
+        since = f"{earliest - self._gap_seconds * MICROS_PER_SECOND}L"
+        reach = f"coalesce({from_epoch_micros(since)}, {timestamp_literal(datetime.min)})"
+        # A session's end only ever moves on, so one that is out of reach has no version within it.
+        open_sessions = self._table.lookup(batch, where=F.expr(f"session_end >= {reach}"))
+        revised = sessions.extend_sessions(open_sessions, batch, self._gap_seconds)
         self._table.merge(revised, label, deleted="is_absorbed")
 
     def read(self) -> DataFrame:
