@@ -8,6 +8,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorbook.functions.rows import quoted
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,7 +34,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is an error."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(quoted, rows.columns))
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
