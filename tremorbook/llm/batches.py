@@ -21,7 +21,7 @@ def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[pa.Array]:
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
     starts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // limit, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(texts)], strict=False):
-        yield texts[start:end]
+        yield texts[start:end].cast(pa.string())
 
 
 def of_texts(

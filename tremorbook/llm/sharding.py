@@ -82,6 +82,7 @@ def _grow_tree(points: DataFrame, dimensions: int, shards: int) -> list[DataFram
             widest.alias("axis"),
             F.expr("double(sum(size)) * (max(leaves) div 2) / max(leaves) AS median"),
         )
+        # There are fewer boxes than shards.
         ordered = splitting.join(F.broadcast(boxes), "shard").selectExpr(
             "shard", "axis", "median", "size", f"{_ORDER} AS place"
         )

@@ -166,12 +166,13 @@ def _fit_words(bags: DataFrame, landmarks: int, examples: int) -> tuple[list[str
     positives |= {row.word: 1 + np.log(row.texts) for row in witnesses}
     harmless = vocabulary.where("evidence IS NULL AND clean > 0").select("word", "clean")
     harmless = materialise(harmless, "clean-words")
-    negatives = {half: 0.5 for half in _halves(commonest) if half not in positives}
+    halves = {half: 1.0 for half in _halves(commonest) if half not in positives}
+    negatives = {}
     hardness = F.col("clean")
     for _ in range(_MINING_PASSES + 1):
         hardest = harmless.orderBy(hardness.desc(), "word").limit(examples).collect()
-        negatives |= {row.word: 1 + np.log(row.clean) for row in hardest}
-        chosen = insults[: landmarks // 2]
+        negatives |= halves | {row.word: 1 + np.log(row.clean) for row in hardest}
+        chosen = [*insults[: landmarks // 2], *list(halves)[: landmarks // 8]]
         chosen += list(negatives)[:: len(negatives) // (landmarks - len(chosen)) + 1]
         coefficients = string_kernel.fit(
             [*positives, *negatives],
