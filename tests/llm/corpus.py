@@ -45,7 +45,7 @@ def document(doc_id: int | None, text: str | None, **metadata: str | None) -> di
 
 
 def odd_documents() -> list[dict]:
-    """Ordinary documents among nulls, blanks, copies, repeated rows and ids, and a very long text."""
+    """Plain documents among nulls, blanks, copies, repeated rows and ids, and a long text."""
     draw = random.Random(1)
     rows = [
         document(n, prose(draw, draw.randint(20, 200)), source=f"s{n % 3}", lang="ab"[n % 2])

@@ -40,7 +40,8 @@ def test_odd_documents_are_scored_by_what_the_others_taught(spark, odd_dir):
     expected = base_scores(rows, [row for row in rows if not is_held_out(row)])
     found = rows_of(plans.language_model_scores(spark, odd_dir))
     assert_same_rows([{name: row[name] for name in expected[0]} for row in found], expected, 1e-6)
-    assert all(row["held_out"] == is_held_out(row) and -math.inf < row["score"] < 0 for row in found)
+    assert all(row["held_out"] == is_held_out(row) for row in found)
+    assert all(-math.inf < row["score"] < 0 for row in found)
 
 
 def test_rare_tokens_count_exactly_too(spark):

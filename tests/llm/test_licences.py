@@ -22,7 +22,7 @@ CASES = [
     (f"Copyright 1999 X. All rights reserved.\n{BULLETED}", ["BSD-3-Clause"], "permissive", True),
     (f"Some story.\n\n{MIT.strip()}\n\nMore of it.", ["MIT"], "permissive", False),
     (MIT.replace("without restriction", "for good, not evil"), [], "none", False),
-    ("# SPDX-License-Identifier: GPL-3.0-or-later\ncode()", ["GPL-3.0-or-later"], "copyleft", False),
+    ("# SPDX-License-Identifier: GPL-3.0-or-later\nf()", ["GPL-3.0-or-later"], "copyleft", False),
     (
         "Released under the MIT licence.\nText\nLicensed under CC BY-NC 4.0.",
         ["CC-BY-NC-4.0", "MIT"],

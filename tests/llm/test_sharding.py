@@ -33,7 +33,8 @@ def test_leaves_match_a_recursive_tree_and_reach_the_target(spark):
     ]
     total = sum(len(point["text"].encode()) + 1 for point in points)
     extents = {axis: max(p[axis] for p in points) - min(p[axis] for p in points) for axis in "xy"}
-    found = sharding.assign_shards(spark.createDataFrame(points), "xy", target_bytes=int(total / 6.5))
+    documents = spark.createDataFrame(points)
+    found = sharding.assign_shards(documents, ["x", "y"], target_bytes=int(total / 6.5))
     assert dict(found.select("doc_id", "shard").collect()) == tree_of(points, 0, 7, extents)
 
 
@@ -44,7 +45,8 @@ def test_heavy_copies_are_split_and_light_ones_stay_together(spark, tmp_path):
     sharded = sharding.assign_shards(documents, ["lang", "n_chars"], shards=4)
     sharding.write_shards(sharded, str(tmp_path / "shards"))
     rows = rows_of(spark.read.parquet(str(tmp_path / "shards")))
-    sizes = [sum(r["size"] for r in shard) for shard in grouped(rows, lambda r: r["shard"]).values()]
+    by_shard = grouped(rows, lambda row: row["shard"])
+    sizes = [sum(row["size"] for row in shard) for shard in by_shard.values()]
     assert len(sizes) == 4 and max(sizes) < 1.02 * min(sizes)
     homes = Counter(text for text, _ in {(row["text"], row["shard"]) for row in rows})
     assert [text for text, shards in homes.items() if shards > 1] == [texts[0]]

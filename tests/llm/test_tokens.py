@@ -51,7 +51,8 @@ def test_counts_of_odd_documents(spark, odd_dir, pieces):
         for row in odd_documents()
         for text in [row["text"] or ""]
     ]
-    assert_same_rows(plans.document_token_counts(spark, odd_dir).drop("chars_within_limit"), expected)
+    found = plans.document_token_counts(spark, odd_dir)
+    assert_same_rows(found.drop("chars_within_limit"), expected)
 
 
 def test_truncation_finds_the_longest_prefix_within_the_budget(spark, model_file, pieces):
@@ -59,7 +60,8 @@ def test_truncation_finds_the_longest_prefix_within_the_budget(spark, model_file
     documents = frame(spark, (document(n, text) for n, text in enumerate(texts)))
     tables = token_counts.with_prefix_tokens(documents, model_file)
     budgets = range(8)
-    answers = tables.select("text", token_counts.tokens_in(9), *map(token_counts.truncated, budgets))
+    cuts = map(token_counts.truncated, budgets)
+    answers = tables.select("text", token_counts.tokens_in(9), *cuts)
     for text, first_nine, *prefixes in answers.collect():
         assert first_nine == len(pieces.encode(text[:9]))
         for budget, prefix in zip(budgets, prefixes, strict=True):

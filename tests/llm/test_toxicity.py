@@ -61,8 +61,9 @@ def test_disguised_insults_are_caught_wherever_they_stand(spark, model):
 
 
 def test_clean_and_odd_texts_score_low(spark, model):
-    scores = scores_of(spark, model, [row["text"] for row in odd_documents()] + ["block", "wit"])
-    assert 0 <= min(scores) and max(scores) < 0.5
+    texts = [row["text"] for row in odd_documents()] + ["block", "wit"]
+    scores = zip(texts, scores_of(spark, model, texts), strict=True)
+    assert [(text[:20], score) for text, score in scores if not 0 <= score < 0.5] == []
 
 
 def test_a_saved_model_reads_back(spark, model, tmp_path):
@@ -74,7 +75,8 @@ def test_a_saved_model_reads_back(spark, model, tmp_path):
 def test_without_toxic_examples_nothing_is_toxic(spark, tmp_path, label):
     rows = odd_documents()
     labels = [{"doc_id": row["doc_id"], "toxic": label} for row in rows]
-    found = rows_of(plans.toxicity_scores(spark, write_corpus(tmp_path, documents=rows, labels=labels)))
+    data_dir = write_corpus(tmp_path, documents=rows, labels=labels)
+    found = rows_of(plans.toxicity_scores(spark, data_dir))
     assert len(found) == len(rows)
     assert all(0 <= row["score"] < 0.5 and row["predicted"] == 0 for row in found)
 

@@ -186,7 +186,8 @@ def _average_weights(grams: DataFrame, shards: int, counters: np.ndarray) -> np.
         return pa.table({"place": np.arange(len(learnt)), "value": learnt})
 
     drawn = grams.withColumn("draw", F.xxhash64("gram"))
-    learnt = drawn.groupBy(F.pmod("draw", F.lit(shards))).applyInArrow(learn, "place long, value double")
+    by_shard = drawn.groupBy(F.pmod("draw", F.lit(shards)))
+    learnt = by_shard.applyInArrow(learn, "place long, value double")
     averaged = learnt.groupBy("place").agg(F.avg("value")).collect()
     shared.destroy()
     return np.array([value for _, value in sorted(averaged)])
@@ -195,8 +196,8 @@ def _average_weights(grams: DataFrame, shards: int, counters: np.ndarray) -> np.
 def train(documents: DataFrame, max_table_bits: int = 22) -> MixingModel:
     """Learn from every byte of the documents. Without any, each byte costs 8 bits.
 
-    The table of counters grows with the corpus up to ``2 ** max_table_bits`` slots of 8 bytes, which
-    bounds what is broadcast. Beyond that, rare contexts share slots; none is left out.
+    The table of counters grows with the corpus up to ``2 ** max_table_bits`` slots of 8 bytes,
+    which bounds what is broadcast. Beyond that, rare contexts share slots; none is left out.
     """
     grams = _count_grams(documents)
     distinct = grams.count()
@@ -211,7 +212,7 @@ def train(documents: DataFrame, max_table_bits: int = 22) -> MixingModel:
 
 
 def with_scores(documents: DataFrame, model: MixingModel) -> DataFrame:
-    """Add the ``bits`` that code the text, its ``bits_per_byte``, and its log10 probability ``score``.
+    """Add the ``bits`` that code the text, ``bits_per_byte``, and ``score``, its log10 chance.
 
     A null or empty text is the end byte alone.
     """

@@ -167,9 +167,10 @@ def find_leaks(
     two numbers can be equal by chance. Case, punctuation and spacing do not matter.
 
     Returns ``row_key``, ``item_id``, ``matched_tokens``, ``coverage``, ``first_token`` (where in
-    the document the first run starts) and ``reparameterised`` (some slot holds another value).
-    An item shorter than ``window`` must match whole. One with fewer than ``min_item_tokens`` tokens,
-    or a null text, cannot be told from ordinary prose and matches nothing. Repeated items count once.
+    the document the first run starts) and ``reparameterised`` (some slot holds another value). An
+    item shorter than ``window`` must match whole. One with fewer than ``min_item_tokens`` tokens,
+    or a null text, cannot be told from ordinary prose and matches nothing. Repeated items count
+    once.
     """
     items = materialise(_item_windows(benchmark, window, max(min_item_tokens, 1)), "item-windows")
     runs = _consistent_runs(_matching_windows(documents, items, window), max_conflicts)
@@ -187,7 +188,7 @@ def find_leaks(
 
 
 def leak_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For every document, whether it is ``contaminated``, by how many items, and its fullest leak."""
+    """Whether each document is ``contaminated``, by how many items, and its fullest leak."""
     fullest = "struct(item_id, matched_tokens, coverage, reparameterised)"
     findings = leaks.groupBy(ROW_KEY).agg(
         F.count("*").alias("items"),

@@ -17,7 +17,7 @@ def text() -> Column:
 
 
 def row_key() -> Column:
-    """A never-null key that tells apart even rows that share an id, unless their texts are equal."""
+    """A never-null key that tells apart even rows with one id, unless their texts are equal."""
     return F.struct(F.xxhash64("doc_id").alias("of_id"), F.xxhash64(text()).alias("of_text"))
 
 
@@ -27,7 +27,7 @@ def fold_of(folds: int) -> Column:
 
 
 def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
-    """Every document's id with its findings, or with nulls. ``findings`` has one row per row key."""
+    """Every document's id with its findings, or nulls. ``findings`` has one row per row key."""
     keys = documents.select("doc_id", row_key().alias(ROW_KEY))
     return keys.join(findings, ROW_KEY, "left").drop(ROW_KEY)
 
@@ -39,7 +39,7 @@ def without(documents: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def pack(documents: DataFrame, keep: Sequence[str] | None = None, **columns: Column) -> DataFrame:
-    """Whole rows as one struct, beside working columns whose names then cannot clash with theirs."""
+    """Whole rows as one struct, beside working columns whose names then cannot clash."""
     named = (column.alias(name) for name, column in columns.items())
     return documents.select(F.expr(row_of(keep or documents.columns)).alias(PACKED), *named)
 

@@ -174,7 +174,8 @@ def near_duplicates(
     """Link rows whose ``embedding`` has a cosine of at least ``search.min_cosine``, and group them.
 
     Returns ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least id
-    reachable by links) and ``kept`` (the row has that id). Cosines are verified in double precision.
+    reachable by links) and ``kept`` (the row has that id). Cosines are verified in double
+    precision.
 
     Only rows of equal length and with an equal, non-null ``within`` column are compared. A vector
     that is null, empty or zero, or holds a null or non-finite value, links with nothing. Repeated
@@ -207,7 +208,8 @@ def near_duplicates(
     outcomes = grouped.selectExpr(
         "label", "vector", "least_id", "copies - 1 + coalesce(links, 0) AS links"
     )
-    return rows.join(materialise(outcomes, "vector-groups"), ["label", "vector"], "left").selectExpr(
+    stored = materialise(outcomes, "vector-groups")
+    return rows.join(stored, ["label", "vector"], "left").selectExpr(
         "vec_id",
         "coalesce(links, 0) AS n_links",
         "coalesce(least_id, vec_id) AS component_id",

@@ -116,7 +116,8 @@ def _names() -> Iterator[tuple[str, str]]:
     for kind in _COMMONS_KINDS:
         title = "Creative Commons " + "-".join(_COMMONS_TERMS[term] for term in kind.split("-"))
         for version, scope in (("2.0", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
-            for name in (f"CC {kind} {version}", f"{title} {version}", f"{title} {version} {scope}"):
+            full = f"{title} {version}"
+            for name in (f"CC {kind} {version}", full, f"{full} {scope}"):
                 yield f"CC-{kind}-{version}", name
 
 

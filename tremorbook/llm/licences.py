@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorbook.functions.rows import literal
 from tremorbook.llm.documents import ROW_KEY, row_key, text, with_findings
 from tremorbook.llm.licence_texts import RESERVED, known_texts
 from tremorbook.sources.workspace import materialise
@@ -113,13 +114,14 @@ def find_licences(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
     ).select(ROW_KEY, "extent", F.explode_outer("parts").alias("part"))
     # Canonical form takes only a little off a part, so a far longer one cannot match.
     fitting = parts.where(F.length(F.replace("part", F.lit("\n"))).between(1, 2 * longest + 100))
-    digests = fitting.select(ROW_KEY, "extent", F.sha2(_canonical(F.col("part")), 256).alias("digest"))
-    matches = digests.withColumn("digest", F.coalesce("digest", F.lit(""))).join(known, "digest")
+    # A key that cannot be null keeps the join from working it out again for a null check.
+    digest = F.coalesce(F.sha2(_canonical(F.col("part")), 256), F.lit(""))
+    matches = fitting.withColumn("digest", digest).join(known, "digest")
     return matches.select(ROW_KEY, "licence", "extent")
 
 
 def licence_report(documents: DataFrame, matches: DataFrame) -> DataFrame:
-    """For every document, its sorted ``licences``, their strictest ``category``, and ``whole_text``.
+    """Each document's sorted ``licences``, their strictest ``category``, and ``whole_text``.
 
     That flag says that the document is nothing but a licence. "All rights reserved" counts only
     where no licence is granted. A document without a match has no licences and the category
@@ -135,14 +137,11 @@ def licence_report(documents: DataFrame, matches: DataFrame) -> DataFrame:
     )
     category = F.when(F.size("licences") == 0, "none")
     for name, pattern in _CATEGORIES.items():
-        category = category.when(F.exists("licences", _matches(pattern)), name)
+        fits = F.expr(f"exists(licences, licence -> licence RLIKE {literal(pattern)})")
+        category = category.when(fits, name)
     return report.select(
         "doc_id",
         "licences",
         category.otherwise("other").alias("category"),
         F.coalesce("is_whole", F.lit(False)).alias("whole_text"),
     )
-
-
-def _matches(pattern: str):
-    return lambda licence: licence.rlike(pattern)

@@ -64,7 +64,7 @@ def _deadline(block: str, share: str, period: int) -> str:
 
 
 def earliest_deadline_first(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
-    """One period: the ``phase`` at which each ``stream`` has each ``turn``. Ties go to the first."""
+    """One period: the ``phase`` at which each ``stream`` has each ``turn``. Ties go in order."""
     period = sum(shares)
     candidate = f"""
         IF({_release("done.turns[stream]", "share", period)} <= slot,
@@ -75,7 +75,8 @@ def earliest_deadline_first(spark: SparkSession, shares: Sequence[int]) -> DataF
         {"next": f"array_min({released}).stream"},
         """struct(
             transform(done.turns, (turns, stream) -> turns + int(stream = next)) AS turns,
-            concat(done.picks, array(struct(next AS stream, done.turns[next] AS turn))) AS picks)""",
+            concat(done.picks, array(struct(next AS stream, done.turns[next] AS turn))) AS picks
+        )""",
     )
     start = f"""struct(
         array_repeat(0L, {len(shares)}) AS turns,
@@ -108,7 +109,7 @@ def interleave(
     or with none, stay next to each other in their source. The text is not looked at.
     """
     if block_documents < 1 or len(weights) > MAX_SOURCES or any(w < 0 for w in weights.values()):
-        raise ValueError(f"Needs a positive block size and up to {MAX_SOURCES} weights of 0 or more")
+        raise ValueError(f"Needs a block size and up to {MAX_SOURCES} weights of 0 or more")
     source = F.col("source").cast("string")
     named = F.when(source.isin([name for name in weights if name is not None]), source)
     sizes = dict(documents.groupBy(named).count().collect())

@@ -42,7 +42,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity, holding out the labels of a fifth to judge the model by."""
+    """Score every document for toxicity, holding out a fifth of the labels to test on."""
     documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = fold_of(5).eqNullSafe(0)
     model = toxicity.train(toxicity.labelled_sample(documents, labels.where(~held_out)))
@@ -139,7 +139,7 @@ def token_files(
     output_dir: str | None = None,
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Write all documents' token ids to ORC, and report each one's place and checksum as read back."""
+    """Write all token ids to ORC, and read back each document's place and checksum."""
     path = output_dir or scratch_folder(spark, "token-store")
     tokenizer = read_vocabulary("word_bpe_49k.json", tokenizer_dir)
     token_store.write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer, END_ID)

@@ -53,7 +53,8 @@ def fingerprint(shingle_words: int = 4) -> Column:
 def block_masks(blocks: int, max_distance: int) -> list[int]:
     """Bit masks such that fingerprints within ``max_distance`` agree under at least one.
 
-    Differing bits can spoil at most ``max_distance`` blocks, so some choice of the others is intact.
+    Differing bits can spoil at most ``max_distance`` blocks, so some choice of the others is
+    intact.
     """
     if not 0 <= max_distance < blocks <= 64:
         raise ValueError("There must be more blocks than differing bits, and at most 64")

@@ -31,7 +31,7 @@ class _Subsequences:
         self._room = sizes.cumsum()[self.owner] - np.arange(len(self.owner))
 
     def shapes(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each pattern of gaps, every start's feature slot and its weight, 0 past a word's end."""
+        """For each pattern of gaps, each start's feature slot and weight, 0 past a word's end."""
         starts = len(self.owner)
         pending = [(self._codes[:starts] * _MULTIPLIER, 1, 0)]
         while pending:

@@ -94,9 +94,9 @@ def write_tokens(
 ) -> None:
     """Encode every text, append ``end_id``, and write a new store. An existing one is an error.
 
-    A file holds the ids of about ``part_bytes`` of text, and a stripe ends at about ``stripe_bytes``
-    or ``stripe_rows`` documents. A null or empty text is the end id alone. Null ids come first, and
-    documents that share an id are ordered by their text's hash.
+    A file holds the ids of about ``part_bytes`` of text, and a stripe ends at about
+    ``stripe_bytes`` or ``stripe_rows`` documents. A null or empty text is the end id alone. Null
+    ids come first, and documents that share an id are ordered by their text's hash.
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", F.make_valid_utf8(text()).alias("text"))

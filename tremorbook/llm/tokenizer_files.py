@@ -1,4 +1,4 @@
-"""Finding and loading a tokenizer's vocabulary file."""
+"""Loading a tokenizer's vocabulary file, whose bytes then travel with the tasks."""
 
 import os
 from pathlib import Path
@@ -7,7 +7,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> bytes:
-    """A local file in ``folder``, by default ``$TOKENIZER_DIR``. Its bytes travel with the tasks."""
+    """A local file in ``folder``, by default ``$TOKENIZER_DIR``."""
     folder = folder or os.environ.get(FOLDER_VARIABLE)
     if not folder:
         raise ValueError(f"Name the folder that holds {name}, or set {FOLDER_VARIABLE}")

@@ -65,9 +65,10 @@ def score(documents: DataFrame, counts: DataFrame, frequent_tokens: int = 200_00
 
         return look_up
 
-    looked_up = of_texts(start_task, "struct<n_tokens: long, log_counts: double, rare: array<string>>")
-    numbered = documents.select("doc_id", row_key().alias(ROW_KEY), looked_up.alias("found")).select(
-        "doc_id", ROW_KEY, "found.*", F.monotonically_increasing_id().alias("row")
+    found = of_texts(start_task, "struct<n_tokens: long, log_counts: double, rare: array<string>>")
+    looked_up = documents.select("doc_id", row_key().alias(ROW_KEY), found.alias("found"))
+    numbered = looked_up.selectExpr(
+        "doc_id", ROW_KEY, "found.*", "monotonically_increasing_id() AS row"
     )
     rows = materialise(numbered, "rare-tokens")
     rare = (
