@@ -1,16 +1,11 @@
 """Frames and statements on one table, one write at a time."""
 
+import math
 from datetime import datetime
 from itertools import accumulate
 
 from tests.brute_force import feed
-from tests.brute_force.common import (
-    NO_VALUES,
-    NUMBER_COLUMNS,
-    grouped,
-    micros,
-    pick,
-)
+from tests.brute_force.common import NO_VALUES, NUMBER_COLUMNS, grouped, micros, pick
 from tremorbook.schemas import ROW_COLUMNS, VALUE_COLUMNS
 
 SAVED_AT = datetime(2024, 7, 1)
@@ -19,7 +14,7 @@ CAPTURE_STARTS_AT = datetime(2024, 8, 15)
 
 def as_decoded(row: dict) -> dict:
     """The values of a row that has been over a topic, which loses NaN and the infinities."""
-    lost = (n for n in NUMBER_COLUMNS if row[n] is not None and row[n] - row[n] != 0)
+    lost = (n for n in NUMBER_COLUMNS if row[n] is not None and not math.isfinite(row[n]))
     return pick(row, VALUE_COLUMNS) | dict.fromkeys(lost)
 
 
@@ -67,7 +62,8 @@ def table_with_writers(tables: dict) -> list[dict]:
 
 
 def numbered_changes(tables: dict) -> list[dict]:
-    snapshot = [{"unid": r["unid"], "op": "r", "at": SAVED_AT, "row": r} for r in tables["earthquakes"]]
+    saved = tables["earthquakes"]
+    snapshot = [{"unid": row["unid"], "op": "r", "at": SAVED_AT, "row": row} for row in saved]
     return [
         {"unid": unid, "change_no": number, "op": change["op"]}
         | {"commit_ms": micros(change["at"]) // 1000, **as_decoded(change["row"])}

@@ -150,7 +150,8 @@ def test_models_return_no_rows_for_empty_tables(spark, tmp_path, plan):
 
 def test_the_rarest_of_many_agencies_still_moves_its_risk(spark):
     def entry(verb: str, unid: str, agency: str, year: int) -> dict:
-        row = {"new_row": {"unid": unid, "auth": agency}} if verb == "insert" else {"old_unid": unid}
+        report = {"new_row": {"unid": unid, "auth": agency}}
+        row = report if verb == "insert" else {"old_unid": unid}
         return {"verb": verb, "committed_at": datetime(year, 1, 1), **row}
 
     log = [entry("insert", f"old{n}", f"agency{n % 600}", 2020) for n in range(2400)]

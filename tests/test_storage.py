@@ -102,7 +102,8 @@ def test_writers_that_race_for_a_number_all_commit(spark, tmp_path):
     def write(writer: int) -> None:
         log = CommitLog(spark, str(tmp_path), ROW)
         for batch in range(3):
-            log.append(frame_of(spark, [{"key": str(writer), "value": batch}], ROW), f"{writer}-{batch}")
+            rows = frame_of(spark, [{"key": str(writer), "value": batch}], ROW)
+            log.append(rows, f"{writer}-{batch}")
 
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(write, range(4)))
@@ -121,7 +122,7 @@ def test_a_claim_that_is_lost_at_the_last_moment_keeps_its_files(spark, tmp_path
 
     monkeypatch.setattr(Files, "rename", rename_into)
     assert not files.claim(f"{tmp_path}/_mine", f"{tmp_path}/taken")
-    assert [(tmp_path / name / "file").read_text() for name in ("_mine", "taken")] == ["_mine", "taken"]
+    assert all((tmp_path / name / "file").read_text() == name for name in ("_mine", "taken"))
 
 
 def test_a_commit_takes_few_file_operations_however_many_there_are(spark, tmp_path, monkeypatch):
@@ -129,7 +130,7 @@ def test_a_commit_takes_few_file_operations_however_many_there_are(spark, tmp_pa
         (tmp_path / f"{number:010d}").mkdir()
     (tmp_path / f"{5000:010d}" / "_commit").write_text('{"label": "old", "note": {}}')
     asked, exists = [], Files.exists
-    monkeypatch.setattr(Files, "exists", lambda self, path: asked.append(path) or exists(self, path))
+    monkeypatch.setattr(Files, "exists", lambda files, at: asked.append(at) or exists(files, at))
     commit = CommitLog(spark, str(tmp_path), ROW).append(frame_of(spark, [], ROW), "new")
     assert commit.number == 5001
     assert len(asked) < 50 and str(tmp_path) not in asked
@@ -140,7 +141,8 @@ def rows_scanned(rows) -> int:
     plan = rows._jdf.queryExecution().executedPlan()
     rows.collect()
     leaves = plan.collectLeaves()
-    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+    scans = map(leaves.apply, range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
 def test_a_lookup_reads_few_rows_however_large_the_table(spark, tmp_path):

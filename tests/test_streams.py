@@ -111,7 +111,8 @@ def in_any_order(rows: list[dict], batches: int = 2) -> list[list[dict]]:
 
 def test_the_ingest_and_its_topic_survive_crashes(spark, tables, home, land, run_with_crashes):
     topics = TopicFolder(spark, f"{home}/topics")
-    table = KeyedTable(spark, f"{home}/table").create(frame_of(spark, tables["earthquakes"], EARTHQUAKE))
+    table = KeyedTable(spark, f"{home}/table")
+    table.create(frame_of(spark, tables["earthquakes"], EARTHQUAKE))
     job = FeedIngest(spark, home, table, TableCapture(table, topics, snapshot=False))
     run_with_crashes(job, land(in_order(tables["feed_frames"], "seq"), FRAME))
 
@@ -276,15 +277,18 @@ def test_frames_and_statements_reach_table_and_topic_across_crashes(
     spark, tables, home, land, run_with_crashes
 ):
     topics = TopicFolder(spark, f"{home}/topics")
-    table = KeyedTable(spark, f"{home}/table").create(frame_of(spark, tables["earthquakes"], EARTHQUAKE))
-    logs = frame_of(spark, tables["feed_frames"], FRAME), frame_of(spark, tables["quake_edits"], STATEMENT)
-    log = mixed_log(*logs, write_order(*logs))
+    table = KeyedTable(spark, f"{home}/table")
+    table.create(frame_of(spark, tables["earthquakes"], EARTHQUAKE))
+    frames = frame_of(spark, tables["feed_frames"], FRAME)
+    statements = frame_of(spark, tables["quake_edits"], STATEMENT)
+    log = mixed_log(frames, statements, write_order(frames, statements))
     job = MixedIngest(spark, home, table, TableCapture(table, topics))
     run_with_crashes(job, land(in_order(rows_of(log), "position"), log.schema))
 
     rows, changes = live_rules.run_both(tables)
     assert_same_rows(table.read(), list(rows.values()))
-    assert topics.read().where("value IS NOT NULL").count() == len(tables["earthquakes"]) + len(changes)
+    published = topics.read().where("value IS NOT NULL")
+    assert published.count() == len(tables["earthquakes"]) + len(changes)
 
 
 def test_stored_files_are_streamed_in_place_in_several_batches(spark, tables, tmp_path, home):

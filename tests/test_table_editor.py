@@ -146,7 +146,8 @@ def test_an_edit_that_loses_a_race_for_its_key_is_worked_out_again(spark, tmp_pa
 
     monkeypatch.setattr(editor.table.log, "stage", stage_and_be_overtaken)
     editor.update_where(F.expr("unid = 'A'"), {"lat": F.expr("lat + 100")})
-    assert dict(editor.table.read().select("unid", "lat").collect()) == {"A": 111, "B": 13, "C": None}
+    rows = editor.table.read()
+    assert dict(rows.select("unid", "lat").collect()) == {"A": 111, "B": 13, "C": None}
 
 
 def test_a_row_inserted_by_hand_keeps_a_given_stamp_and_needs_a_new_key(spark, tmp_path):

@@ -106,7 +106,8 @@ def test_an_update_beside_a_running_ingest_reaches_table_and_topic(spark, tmp_pa
         query.stop()
 
     expected = {"A": 7.5, "K1": 5.5, "K2": 5.5, "K3": 5.5}
-    changes = envelopes.changes_of(envelopes.decode(TopicFolder(spark, f"{tmp_path}/topics").read()))
+    records = TopicFolder(spark, f"{tmp_path}/topics").read()
+    changes = envelopes.changes_of(envelopes.decode(records))
     for rows in (table.read(), change_history.replica(changes)):
         assert dict(rows.select("unid", "mag").collect()) == expected
     assert change_history.first_sends(changes).count() == changes.count() == 6
@@ -114,10 +115,10 @@ def test_an_update_beside_a_running_ingest_reaches_table_and_topic(spark, tmp_pa
 
 def test_kafka_is_read_in_bounded_batches_with_the_given_options():
     spark = MagicMock()
-    words = "console --kafka broker:9092 --home h --max-records 500 --kafka-option kafka.client.id=x"
+    words = "console --kafka host:9092 --home h --max-records 500 --kafka-option kafka.client.id=x"
     cli._records(spark, cli.build_parser().parse_args(words.split()))
     assert spark.readStream.format("kafka").options.call_args.kwargs == {
-        "kafka.bootstrap.servers": "broker:9092",
+        "kafka.bootstrap.servers": "host:9092",
         "subscribe": "cdc.public.earthquakes",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "500",

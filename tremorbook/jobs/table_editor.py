@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ class TableEditor:
     """Inserts, upserts, updates and deletes, each returning the changes that it made.
 
     An edit is worked out from one version of the table and committed whole. If another writer has
-    touched one of its keys meanwhile it is worked out again, and after several such rounds it raises
+    touched one of its keys meanwhile it is worked out again, and after several attempts it raises
     ``WriteConflict``. Inserts and upserts that the key refuses are set aside in ``<home>/rejected``
     and stop nothing. With a ``capture``, the changes are published before the call returns.
     """
@@ -49,7 +50,8 @@ class TableEditor:
         header = {"edit_id": F.lit(0).cast("long"), "issued_at": now, "verb": F.lit("insert")}
         statement = self.table.spark.range(0, 1, 1, 1).withColumns({**row, **header})
         stamp = None if mutations.STAMP in values else mutations.STAMP
-        changes = self._edit(lambda rows: mutations.insert(rows, statement, self._key, stamp), statement)
+        insert = partial(mutations.insert, statements=statement, key=self._key, stamp=stamp)
+        changes = self._edit(insert, statement)
         if changes.isEmpty():
             raise mutations.KeyViolation(f"The row's {self._key} is null or already in the table")
         return changes
@@ -62,7 +64,7 @@ class TableEditor:
     def delete_keys(self, statements: DataFrame) -> DataFrame:
         """Run the statements whose verb is 'delete'."""
         deletes = statements.where("verb = 'delete'")
-        return self._edit(lambda rows: mutations.delete_keys(rows, deletes, self._key))
+        return self._edit(lambda rows: mutations.delete_keys(rows, deletes, self._key), deletes)
 
     def run(
         self, statements: DataFrame, updatable: Sequence[str] = ("mag",), label: str | None = None
@@ -72,32 +74,32 @@ class TableEditor:
         def changes_to(rows: DataFrame) -> DataFrame:
             return mutations.run_statements(rows, statements, self._key, updatable=updatable)
 
-        return self._edit(changes_to, statements, label, look_up=label is not None)
+        return self._edit(changes_to, statements, label)
 
     def update_where(self, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
         """Assign to the matching rows."""
-        header = (0, datetime.now(UTC), self._key)
-        return self._edit(lambda rows: mutations.update_where(rows, condition, assignments, *header))
+        statement = (condition, assignments, 0, datetime.now(UTC), self._key)
+        return self._edit(lambda rows: mutations.update_where(rows, *statement))
 
     def delete_where(self, condition: Column) -> DataFrame:
         """Remove the matching rows."""
-        header = (0, datetime.now(UTC), self._key)
-        return self._edit(lambda rows: mutations.delete_where(rows, condition, *header))
+        statement = (condition, 0, datetime.now(UTC), self._key)
+        return self._edit(lambda rows: mutations.delete_where(rows, *statement))
 
     def _edit(
         self,
         changes_to: Callable[[DataFrame], DataFrame],
         statements: DataFrame | None = None,
         label: str | None = None,
-        look_up: bool = False,
     ) -> DataFrame:
-        def rows_at(version: Commit) -> DataFrame:
-            table = self.table
-            return table.lookup(statements, at=version) if look_up else table.read(at=version)
+        def changes_at(version: Commit) -> DataFrame:
+            if statements is None:
+                return changes_to(self.table.read(at=version))
+            return changes_to(self.table.lookup(statements, at=version))
 
         self._publish()
         label = label or new_label()
-        commit = self.table.log.find(label) or self._commit(lambda v: changes_to(rows_at(v)), label)
+        commit = self.table.log.find(label) or self._commit(changes_at, label)
         changes = self.table.writes_of(commit).drop("lsn", "is_delete")
         if statements is not None:
             rejected = mutations.rejected_writes(statements, changes, self._key)

@@ -115,8 +115,9 @@ def encode(
     The value is the envelope ``{"before", "after", "op", "ts_ms"}`` with nulls written out. Unless
     the changes have a ``before`` column, only a delete has a before image, which holds just its
     key. ``wrapped`` puts the envelope inside ``payload``. ``with_source`` adds the commit time as
-    ``source.ts_ms``, and the column ``lsn`` or else the position as ``source.lsn``, by which consumers
-    recognise a change that was sent twice. Without a ``topic``, the changes must have such a column.
+    ``source.ts_ms``, and the column ``lsn`` or else the position as ``source.lsn``, by which
+    consumers recognise a change that was sent twice. Without a ``topic``, the changes must have
+    such a column.
     """
     others = {*CHANGE_FIELDS, "topic", "before", "lsn"}
     fields = [field for field in changes.schema if field.name not in others]

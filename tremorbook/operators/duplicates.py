@@ -117,7 +117,8 @@ def _compare_positions(pairs: DataFrame, points: DataFrame, limits: _Limits) ->
     """The pairs of cells in which any two positions are linked."""
     sites = points.selectExpr("cell", f"struct({', '.join(_DIMENSIONS)})").distinct()
     near = limits.within({name: f"abs(p.{name} - q.{name})" for name in _DIMENSIONS})
-    compared = pairs.join(sites.toDF("cell_a", "p"), "cell_a").join(sites.toDF("cell_b", "q"), "cell_b")
+    own, other = sites.toDF("cell_a", "p"), sites.toDF("cell_b", "q")
+    compared = pairs.join(own, "cell_a").join(other, "cell_b")
     return materialise(compared.where(near).select("a", "b").distinct(), "close-calls")
 
 

@@ -58,9 +58,10 @@ def feed_to_flat_changes(
     """The whole chain: frames to the saved table, its changes to a topic, and that to flat rows."""
     home = output_dir or scratch_folder(spark, "chain")
     topics = TopicFolder(spark, f"{home}/topics")
-    table = KeyedTable(spark, f"{home}/earthquakes").create(read_table(spark, data_dir, "earthquakes"))
-    producer = FeedIngest(spark, f"{home}/ingest", table, TableCapture(table, topics, snapshot=False))
-    _run_on_frames(producer, data_dir)
+    table = KeyedTable(spark, f"{home}/earthquakes")
+    table.create(read_table(spark, data_dir, "earthquakes"))
+    capture = TableCapture(table, topics, snapshot=False)
+    _run_on_frames(FeedIngest(spark, f"{home}/ingest", table, capture), data_dir)
     consumer = FlatChanges(
         spark, f"{home}/consumer", show_rows=0, keep=["position", "step"], non_finite_text=True
     )

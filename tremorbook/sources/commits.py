@@ -73,7 +73,7 @@ class CommitLog:
         if self._last_seen:
             return self.commit(self._last_seen)
         if foreign := [name for name in self._files.names(self.path) if not name.isdigit()]:
-            raise ValueError(f"{foreign[0]!r} is no commit: a table's folder must hold nothing else")
+            raise ValueError(f"{foreign[0]!r} is no commit, and a table holds nothing else")
         return None
 
     def newest_while(self, wanted: Callable[[Commit], bool]) -> list[Commit]:
@@ -92,7 +92,7 @@ class CommitLog:
         return None
 
     def append(
-        self, rows: DataFrame, label: str, note: Callable[[Commit | None], Note] = lambda previous: {}
+        self, rows: DataFrame, label: str, note: Callable[[Commit | None], Note] = lambda _: {}
     ) -> Commit:
         """Publish rows under a label, unless that label has been published already."""
         return self.find(label) or self.publish(self.stage(rows), label, note)

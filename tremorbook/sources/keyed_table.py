@@ -147,10 +147,11 @@ class KeyedTable:
         ranges = distinct.repartitionByRange(_KEY_RANGES, key).groupBy(F.spark_partition_id())
         bounds = ranges.agg(F.min(key), F.max(key)).collect()
         within = _any_of([key.between(low, high) for _, low, high in bounds])
-        return self._rows(within if where is None else within & where, columns, at or self.log.latest())
+        condition = within if where is None else within & where
+        return self._rows(condition, columns, at or self.log.latest())
 
     def writes_of(self, commit: Commit) -> DataFrame:
-        """The writes of one merge, with ``is_delete`` and an ``lsn`` that rises across all merges."""
+        """One merge's writes, with ``is_delete`` and an ``lsn`` that rises across all merges."""
         shift = commit.note["lsn"] - commit.note["last_position"]
         return self.log.read([commit.number]).selectExpr(
             *(f"_{name} AS {name}" for name in _WRITE_FIELDS),
@@ -216,7 +217,7 @@ class KeyedTable:
                     self._replace(version, FOLD, self._winners(self._pending(version)))
 
     def _replace(self, version: Commit, kind: str, rows: DataFrame) -> None:
-        """Put one commit in place of a version's, keeping whatever was merged after that version."""
+        """Put one commit in place of a version's, keeping whatever was merged since."""
         base, replaced = version.note["base"], version.note["pending"]
 
         def follow(previous: Commit) -> Note:
@@ -224,8 +225,10 @@ class KeyedTable:
             if previous.note["base"] != base or pending[: len(replaced)] != replaced:
                 raise WriteConflict(f"Another writer has compacted {self.log.path}")
             later = pending[len(replaced) :]
-            parts = (own, later) if kind == BASE else (base, [own, *later])
-            return {"kind": kind, "base": parts[0], "pending": parts[1], "lsn": previous.note["lsn"]}
+            note = {"kind": kind, "lsn": previous.note["lsn"]}
+            if kind == BASE:
+                return {**note, "base": own, "pending": later}
+            return {**note, "base": base, "pending": [own, *later]}
 
         self.log.publish(self._stage_sorted(rows), new_label(), follow)
 

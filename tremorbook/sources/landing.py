@@ -13,7 +13,11 @@ from tremorbook.sources.workspace import scratch_folder
 
 
 def landed_stream(
-    spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None, **options: str
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    max_files: int | None = None,
+    **options: str,
 ) -> DataFrame:
     """The files in and below a folder as a stream, oldest first.
 
@@ -30,7 +34,9 @@ def _glob_of(name: str) -> str:
     return re.sub(r"([\\{}\[\]*?,])", r"\\\1", name)
 
 
-def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> Iterator[DataFrame]:
+def replay(
+    spark: SparkSession, path: str, schema: StructType, batches: int = 3
+) -> Iterator[DataFrame]:
     """Stream a stored table where it lies, for a job that takes its rows in any order.
 
     Each step yields a stream to catch up on: first one file, which shows a fault early, and then

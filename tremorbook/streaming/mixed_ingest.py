@@ -8,7 +8,7 @@ from tremorbook.jobs.table_capture import TableCapture
 from tremorbook.jobs.table_editor import TableEditor
 from tremorbook.operators import feed
 from tremorbook.operators.ordering import Fold, LogOrder, running_sum
-from tremorbook.schemas import STATEMENT
+from tremorbook.schemas import FRAME, STATEMENT
 from tremorbook.sources.commits import CommitLog
 from tremorbook.sources.keyed_table import KeyedTable
 from tremorbook.sources.workspace import materialise
@@ -27,7 +27,7 @@ def _turns(log: DataFrame, writer: str, order: str, clock: str) -> DataFrame:
 
 
 def write_order(frames: DataFrame, statements: DataFrame) -> DataFrame:
-    """The ``position`` of each ``writer``'s ``write_id``: by turn, then frames first, then by id."""
+    """The ``position`` of each ``writer``'s ``write_id``: by turn, frames first, then by id."""
     both = _turns(frames, FEED, "seq", "received_at").union(
         _turns(statements, EDIT, "edit_id", "issued_at")
     )
@@ -67,7 +67,7 @@ class MixedIngest(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         frames = batch.where(F.col("writer") == FEED)
-        commit = self.audit.append(feed.audit_frames(frames.select("seq", "received_at", "frame")), label)
+        commit = self.audit.append(feed.audit_frames(frames.select(*FRAME.names)), label)
         audit = self.audit.read([commit.number])
         self.dead_letters.append(feed.dead_letters_of(audit), label)
         events = feed.events_of(audit).join(frames.select("seq", "position"), "seq").withColumns(
