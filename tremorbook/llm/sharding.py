@@ -128,7 +128,8 @@ def assign_shards(
     narrow = materialise(rows.select("coordinates", "digest", "identity", "size"), "metadata")
     total = narrow.agg(F.sum("size")).first()[0] or 0
     shards = shards or max(math.ceil(total / target_bytes), 1)
-    root = {"shard": F.lit(0), "leaves": F.lit(shards)}
+    # With a literal 0 as its key, Catalyst would plan the first join as a nested loop.
+    root = {"shard": F.expr("int(digest & 0)"), "leaves": F.lit(shards)}
     points = materialise(_points(narrow, _HEAVY_SHARE * total / shards), "points")
     rows = rows.withColumns(root)
     for cuts in _grow_tree(points.withColumns(root), len(dimensions), shards):
