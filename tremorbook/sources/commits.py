@@ -106,6 +106,14 @@ class CommitLog:
         rows.selectExpr(*map(quoted, self.schema.names)).write.options(**options).parquet(staged)
         return staged
 
+    def read_staged(self, staged: str) -> DataFrame:
+        """Staged rows, to work out their note from.
+
+        An ``Observation`` of the write would save this read, but in Spark 4.1 it leaves the session
+        unable to apply any fitted ML model.
+        """
+        return self.spark.read.schema(self.schema).parquet(f"{staged}/*.parquet")
+
     def publish(self, staged: str, label: str, note: Callable[[Commit | None], Note]) -> Commit:
         """Make staged rows the next commit, trying again if another writer takes its number.
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from contextlib import suppress
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -100,12 +100,8 @@ class KeyedTable:
         self.create()
         own = {f"_{name}": F.col(name) for name in _WRITE_FIELDS if name in writes.columns}
         marked = self._marked(writes.withColumns({**own, "_deleted": F.expr(deleted)}))
-        span = Observation()
-        observed = marked.sortWithinPartitions(*self.keys).observe(
-            span, F.min("_position").alias("first"), F.max("_position").alias("last")
-        )
-        staged = self.log.stage(observed, **_PAGES)
-        first, last = span.get.get("first") or 0, span.get.get("last") or 0
+        staged = self.log.stage(marked.sortWithinPartitions(*self.keys), **_PAGES)
+        first, last = self._positions(staged) if "_position" in own else (0, 0)
         checked = based_on and based_on.number
 
         def follow(previous: Commit) -> Note:
@@ -199,10 +195,14 @@ class KeyedTable:
         ordered = rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
         return self.log.stage(self._marked(ordered), **_PAGES)
 
+    def _positions(self, staged: str) -> tuple[int, int]:
+        ends = self.log.read_staged(staged).agg(F.min("_position"), F.max("_position")).first()
+        return ends[0] or 0, ends[1] or 0
+
     def _refuse_overlap(self, staged: str, numbers: range) -> None:
         merges = [n for n in numbers if self.log.commit(n).note["kind"] == DELTA]
         if merges:
-            own = self.spark.read.schema(self.log.schema).parquet(f"{staged}/*.parquet")
+            own = self.log.read_staged(staged)
             if not own.join(self.log.read(merges), self.keys, "left_semi").isEmpty():
                 raise WriteConflict(f"Some of the same keys were written to {self.log.path}")
 

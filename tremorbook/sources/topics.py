@@ -8,7 +8,7 @@ from contextlib import suppress
 from datetime import UTC, datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorbook.functions.times import from_epoch_micros, timestamp_literal
@@ -61,13 +61,13 @@ class TopicFolder:
                 "logged_at": F.expr(timestamp_literal(datetime.now(UTC))),
             }
         )
-        last = Observation()
-        staged = self._log.stage(placed.observe(last, F.max("log_offset").alias("offset")))
+        staged = self._log.stage(placed)
+        (last,) = self._log.read_staged(staged).agg(F.max("log_offset")).first()
 
         def follow(latest: Commit | None) -> Note:
             if latest != previous:
                 raise WriteConflict(f"Another writer has taken these offsets in {self._log.path}")
-            return {"next_offset": (last.get.get("offset") or first) + 1}
+            return {"next_offset": (last or first) + 1}
 
         self._log.publish(staged, label, follow)
 

@@ -110,7 +110,7 @@ class RegionTotals(StreamJob):
         added = last.where("op != 'd'")
         replaced = self._rows.lookup(batch).join(batch.select(KEY).distinct(), KEY, "left_semi")
         self._add(self._counted(added, 1).union(self._counted(replaced, -1)), label)
-        self._rows.merge(last, label, deleted="op = 'd'")
+        self._rows.merge(last.drop("position"), label, deleted="op = 'd'")
 
     def read(self) -> DataFrame:
         return self._totals.read_latest()
