@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tremorbook.plans import capture, feed, ports, quakes, topic
+from tremorbook.sources.datasets import PARSE_PARTITIONS
 
 PARSING_PLANS = [
     feed.normalised_events,
@@ -70,3 +71,12 @@ def test_gaps_are_found_without_reading_the_frames_text(explain):
 
 def test_the_strongest_quakes_are_trimmed_before_the_shuffle(explain):
     assert re.search(r"row_number\(\), 3, Partial", explain(quakes.strongest_quakes))
+
+
+def test_frames_are_shuffled_before_parsing_only_on_request(spark, explain):
+    assert "Exchange" not in explain(feed.normalised_events)
+    spark.conf.set(PARSE_PARTITIONS, "3")
+    try:
+        assert re.search(r"hashpartitioning\(seq#\w+, 3\)", explain(feed.normalised_events))
+    finally:
+        spark.conf.unset(PARSE_PARTITIONS)

@@ -11,7 +11,13 @@ from tremorbook.jobs.table_capture import TableCapture
 from tremorbook.operators import topic_reports
 from tremorbook.operators.capture import entries_of_table
 from tremorbook.operators.envelopes import of_topic
-from tremorbook.sources.datasets import SCHEMAS, read_table, table_path
+from tremorbook.sources.datasets import (
+    SCHEMAS,
+    read_for_parsing,
+    read_table,
+    spread_for_parsing,
+    table_path,
+)
 from tremorbook.sources.keyed_table import KeyedTable
 from tremorbook.sources.landing import backfill, replay
 from tremorbook.sources.topics import TopicFolder
@@ -22,23 +28,27 @@ from tremorbook.streaming.job import StreamJob
 from tremorbook.streaming.monitors import FeedMonitor, PortAlerts, RegionTotals, RevisionSessions
 
 
+def _earthquake_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return of_topic(read_for_parsing(spark, data_dir, "topic_records"))
+
+
 def _run_in_order(job: StreamJob, log: DataFrame, order_column: str) -> None:
     for stream in backfill(log, order_column):
         job.catch_up(stream)
 
 
 def _run_on_frames(job: StreamJob, data_dir: str) -> None:
-    _run_in_order(job, read_table(job.spark, data_dir, "feed_frames"), "seq")
+    _run_in_order(job, read_for_parsing(job.spark, data_dir, "feed_frames"), "seq")
 
 
 def _run_in_place(job: StreamJob, data_dir: str, name: str) -> None:
     for stream in replay(job.spark, table_path(data_dir, name), SCHEMAS[name]):
-        job.catch_up(stream)
+        job.catch_up(spread_for_parsing(stream))
 
 
 def _run_in_several_batches(job: StreamJob, data_dir: str) -> None:
     """A batch is made of whole files, so records that lie in a single one are dealt out first."""
-    records = read_table(job.spark, data_dir, "topic_records")
+    records = read_for_parsing(job.spark, data_dir, "topic_records")
     if len(records.inputFiles()) > 1:
         _run_in_place(job, data_dir, "topic_records")
     else:
@@ -86,7 +96,7 @@ def follow_replica(spark: SparkSession, data_dir: str, output_dir: str | None =
 def drop_resends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the at-least-once topic into a table that holds each database change once."""
     job = DropResends(spark, output_dir or scratch_folder(spark, "changes"))
-    _run_in_order(job, of_topic(read_table(spark, data_dir, "topic_records")), "log_offset")
+    _run_in_order(job, _earthquake_records(spark, data_dir), "log_offset")
     return job.changes.read().select(
         "partition_no", "log_offset", "unid", "op", "source_lsn", "changed_at", "mag"
     )

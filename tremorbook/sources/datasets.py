@@ -16,6 +16,8 @@ SCHEMAS = {
     "ports": schemas.WATCHED_PORT,
 }
 
+PARSE_PARTITIONS = "spark.tremorbook.parse.partitions"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -24,3 +26,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Deal rows of JSON text over as many tasks as ``PARSE_PARTITIONS`` asks for, if it is set.
+
+    That is worth a shuffle only for input in fewer row groups than there are cores.
+    """
+    partitions = rows.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return rows.repartition(int(partitions), rows.columns[0]) if partitions else rows
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spread_for_parsing(read_table(spark, data_dir, name))
