@@ -17,7 +17,8 @@ class TableCapture:
     """Follows a table's commits and publishes each merge once, in the order of the commits.
 
     The table is the only thing that writers race for, so the topic cannot disagree with it, and
-    ``source.lsn`` rises across all writers. Any of them may call ``catch_up``, also at once.
+    ``source.lsn`` rises across all writers. Any of them may call ``catch_up``. A topic folder takes
+    such calls at once. Kafka could then get a batch twice and late, so leave it to one process.
 
     Capture starts at the version that the table has when it is first called, and notes that beside
     the table. With ``snapshot``, the rows of that version go first, as 'r' records.

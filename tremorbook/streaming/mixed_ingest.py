@@ -50,7 +50,8 @@ class MixedIngest(StreamJob):
     """Keeps a table current from a ``mixed_log``, in which each write sees all earlier ones.
 
     A frame counts as an upsert or a delete. Failed frames go to ``dead_letters`` and refused
-    statements to ``<home>/rejected``. Other editors may write to the table meanwhile.
+    statements to ``<home>/rejected``, with their own id as ``write_id``. Other editors may write to
+    the table meanwhile.
     """
 
     def __init__(
@@ -70,10 +71,11 @@ class MixedIngest(StreamJob):
         commit = self.audit.append(feed.audit_frames(frames.select(*FRAME.names)), label)
         audit = self.audit.read([commit.number])
         self.dead_letters.append(feed.dead_letters_of(audit), label)
-        events = feed.events_of(audit).join(frames.select("seq", "position"), "seq").withColumns(
+        places = frames.select("seq", "position", "write_id")
+        events = feed.events_of(audit).join(places, "seq").withColumns(
             {"issued_at": F.col("received_at"), "verb": F.expr("IF(is_delete, 'delete', 'upsert')")}
         )
-        columns = ["position AS edit_id", *STATEMENT.names[1:]]
+        columns = ["position AS edit_id", "write_id", *STATEMENT.names[1:]]
         edits = batch.where(F.col("writer") == EDIT).selectExpr(*columns)
         statements = materialise(events.selectExpr(*columns).union(edits), "statements")
         self._editor.run(statements, label=label)
