@@ -43,6 +43,13 @@ def rows_of(frame: DataFrame) -> Rows:
     return frame.toArrow().to_pylist()
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """The plan as it ran. Only there does a shuffle with two readers show up once."""
+    frame.toArrow()
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return plan.partition("== Initial Plan ==")[0]
+
+
 def run_sql(data_dir: str, statement: str) -> Rows:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

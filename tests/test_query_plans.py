@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.support.tables import executed_plan
 from tremorbook.plans import capture, feed, ports, quakes, topic
 from tremorbook.sources.datasets import PARSE_PARTITIONS
 
@@ -26,21 +27,26 @@ PARSING_PLANS = [
 
 
 @pytest.fixture
-def explain(spark, awkward_dir, capsys):
+def full_plans(spark):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    yield
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+
+
+@pytest.fixture
+def explain(spark, awkward_dir, full_plans, capsys):
     def physical_plan(plan) -> str:
         result = plan(spark, awkward_dir)
         capsys.readouterr()
         result.explain("formatted")
         return capsys.readouterr().out
 
-    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
-    yield physical_plan
-    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    return physical_plan
 
 
 @pytest.mark.parametrize("plan", PARSING_PLANS, ids=lambda plan: plan.__name__)
-def test_json_is_parsed_once_and_inside_the_jvm(explain, plan):
-    text = explain(plan)
+def test_json_is_parsed_once_and_inside_the_jvm(spark, awkward_dir, full_plans, plan):
+    text = executed_plan(plan(spark, awkward_dir))
     assert text.count("parseJson") == 1
     assert text.count("from_json(") <= 1
     assert "Python" not in text

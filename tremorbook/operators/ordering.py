@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorbook.functions.rows import quoted, row_of
+from tremorbook.functions.rows import computed_once, quoted, row_of
 
 SPAN = "_span"
 _MIN_SPANS = 32
@@ -126,39 +126,49 @@ class LogOrder:
         ``previous`` and ``following`` map new column names to expressions over the neighbouring
         row, and ``running`` maps them to folds.
 
-        A first window works within each span of a key. Only the rows at the two ends of a span
-        then meet those of the key's other spans, to mend the seams. Folds need a third window,
-        which hands what earlier spans added up to on to all rows of a span. No window sees more
-        than one span's rows, or two rows per span.
+        Whole rows are shuffled once, and a window works within each span of a key. One narrow row
+        per span then meets those of the key's other spans, and what crosses a seam is joined back.
+        No window sees more than one span's rows, or one row per span.
         """
         previous, following, running = previous or {}, following or {}, running or {}
-        order = [F.desc(name) if backwards else F.asc(name) for name in self.columns]
-        in_span = Window.partitionBy(*keys, SPAN).orderBy(*order)
+        direction = F.desc if backwards else F.asc
+        # As a struct, a null key joins like any other.
+        key = {"_key": F.expr(row_of(keys))} if keys else {}
+        group = [*key, SPAN]
+        placed = self.with_span(rows).withColumns({**key, SPAN: F.coalesce(SPAN, F.lit(0))})
+        # Nothing is pruned beneath a generator, so both readers share one shuffle and its input.
+        placed = placed.repartition(*group).selectExpr(*group, computed_once(row_of(rows.columns)))
+
+        in_span = Window.partitionBy(*group).orderBy(*map(direction, self.columns))
         so_far = in_span.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        seam = F.expr(f"IF(_opens OR _closes, -1, {SPAN})")
-        at_seams = Window.partitionBy(*keys, seam).orderBy(*order)
-        earlier_spans = at_seams.rowsBetween(Window.unboundedPreceding, -1)
-
-        opens, closes = F.col("_opens"), F.col("_closes")
-        is_last = F.lead(SPAN).over(in_span).isNull()
-        within = {"_opens": F.lag(SPAN).over(in_span).isNull(), "_closes": is_last}
-        across, carried = {}, {}
-        for values, shift, at_end in ((previous, F.lag, opens), (following, F.lead, closes)):
-            for name, value in values.items():
-                neighbour = shift(F.expr(value))
-                within[name] = neighbour.over(in_span)
-                across[name] = F.when(at_end, neighbour.over(at_seams)).otherwise(F.col(name))
+        opens, closes = (shift(SPAN).over(in_span).isNull() for shift in (F.lag, F.lead))
+        spans = Window.partitionBy(*key).orderBy(direction(SPAN))
+        earlier_spans = spans.rowsBetween(Window.unboundedPreceding, -1)
+        within, at_end, crossing, mended = {"_opens": opens, "_closes": closes}, {}, {}, {}
+        for name, value in previous.items():
+            within[name], at_end[name] = F.lag(F.expr(value)).over(in_span), F.expr(value)
+            crossing[name] = F.lag(name).over(spans)
+            mended[name] = F.expr(f"IF(_opens, _seam.{name}, {name})")
+        for name, value in following.items():
+            within[name] = F.lead(F.expr(value)).over(in_span)
+            at_end[name] = F.first(F.expr(value)).over(so_far)
+            crossing[name] = F.lead(name).over(spans)
+            mended[name] = F.expr(f"IF(_closes, _seam.{name}, {name})")
         for name, fold in running.items():
-            own = fold.aggregate(F.expr(fold.value)).over(so_far)
-            within[name] = F.when(is_last, own)
-            across[name] = F.when(closes, fold.aggregate(F.col(name)).over(earlier_spans))
-            whole_span = in_span.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            carried[name] = fold.combine(F.last(name).over(whole_span), own)
-
-        scanned = self.with_span(rows).withColumns(within).withColumns(across)
-        if carried:
-            scanned = scanned.withColumns(carried)
-        return scanned.drop(SPAN, "_opens", "_closes")
+            within[name] = at_end[name] = fold.aggregate(F.expr(fold.value)).over(so_far)
+            crossing[name] = fold.aggregate(F.col(name)).over(earlier_spans)
+            mended[name] = fold.combine(F.col(f"_seam.{name}"), F.col(name))
+
+        scanned = placed.withColumns(within)
+        if self.cuts:
+            ends = placed.withColumns({**at_end, "_closes": closes}).where("_closes")
+            seams = (
+                ends.withColumns(crossing)
+                .where(" OR ".join(f"{name} IS NOT NULL" for name in crossing))
+                .selectExpr(*group, f"{row_of(crossing)} AS _seam")
+            )
+            scanned = scanned.join(seams, group, "left").withColumns(mended)
+        return scanned.drop(*group, "_opens", "_closes", "_seam")
 
 
 def exact_percentiles(
