@@ -181,10 +181,9 @@ def derive_changes(
     if before_images:
         previous["before"] = f"IF(verb = 'delete', NULL, {row_of(columns)})"
     stored = _seeds(table if before_images else table.select(key), writes, key)
-    log = writes.unionByName(stored, allowMissingColumns=True)
     return as_changes(
         LogOrder.of(writes, "position")
-        .scan(log, [key], previous=previous)
+        .look_back(writes, key, previous, stored)
         .where("verb = 'upsert' OR (verb = 'delete' AND was_live)"),
         columns,
         key,

@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorbook.functions.rows import computed_once, quoted, row_of
+from tremorbook.functions.rows import computed_once, named_struct, quoted, row_of
 
 SPAN = "_span"
 _MIN_SPANS = 32
@@ -170,6 +170,33 @@ class LogOrder:
             scanned = scanned.join(seams, group, "left").withColumns(mended)
         return scanned.drop(*group, "_opens", "_closes", "_seam")
 
+    def look_back(
+        self, rows: DataFrame, key: str, previous: Mapping[str, str], initial: DataFrame
+    ) -> DataFrame:
+        """Like ``scan`` with ``previous``, for rows that are stored and whose key is never null.
+
+        ``initial`` has at most one row per key, which counts as coming before that key's first.
+        The spans' last values are aggregated in a read of their own, which takes only the columns
+        that they need. Whole rows are thus sorted once, and ``initial`` never joins their shuffle.
+        """
+        key, values = quoted(key), named_struct(previous)
+        spanned = self.with_span(rows)
+        order = quoted(self.columns[0]) if len(self.columns) == 1 else row_of(self.columns)
+        ends = spanned.groupBy(key, SPAN).agg(
+            *(F.expr(f"max_by({value}, {order})").alias(name) for name, value in previous.items())
+        )
+        states = ends.selectExpr(key, SPAN, f"{row_of(previous)} AS _seam").unionByName(
+            initial.selectExpr(key, f"-1 AS {SPAN}", f"{values} AS _seam")
+        )
+        crossing = F.lag("_seam").over(Window.partitionBy(key).orderBy(SPAN))
+        seams = states.withColumn("_seam", crossing).where("_seam IS NOT NULL")
+        within = F.lag(F.expr(values)).over(Window.partitionBy(key, SPAN).orderBy(*self.columns))
+        return (
+            spanned.join(seams, seams.columns[:2], "left")
+            .withColumn("_seam", F.coalesce(within, "_seam"))
+            .selectExpr(*map(quoted, rows.columns), "_seam.*")
+        )
+
 
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
