@@ -96,3 +96,41 @@ def test_a_score_is_the_sum_over_the_bytes_of_its_own_text_alone(spark, model):
 def test_without_training_text_every_byte_costs_eight_bits(spark):
     model = context_mixing.train(frame(spark, []))
     assert scores_of(spark, model, ["any text"])[0].bits_per_byte == pytest.approx(8)
+
+
+def test_contexts_that_were_never_seen_borrow_no_evidence(spark):
+    # Made-up noise, for a great many contexts. None of them holds a byte above 127.
+    draw = random.Random(14)
+    texts = ["".join(map(chr, draw.choices(range(33, 127), k=3000))) for _ in range(100)]
+    trained = context_mixing.train(frame(spark, (document(*row) for row in enumerate(texts))))
+    contexts = [bytes(draw.choices(range(128, 256), k=5)) for _ in range(200)]
+    grams = [int.from_bytes(context + b"e", "little") for context in contexts]
+    assert np.ptp(trained.gram_bits(np.array(grams))) < 1e-9
+
+
+def test_counters_are_exact_and_joined_costs_equal_broadcast_ones(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_GRAMS_PER_SHARD", 500)
+    draw = random.Random(15)
+    texts = [prose(draw, 300), prose(draw, 40) + " unseen"]
+    rows = [document(*row) for row in enumerate(texts)]
+    counters = context_mixing.train(frame(spark, rows[:1])).counters
+    mixer, refinement = context_mixing._untrained()
+    even = context_mixing.MixingModel(counters, mixer, refinement)
+
+    def events(text: str):
+        data = b"\n" * 5 + text.encode() + b"\n"
+        for n in range(5, len(data)):
+            for bit in range(8):
+                known = (bit, data[n] >> (8 - bit))
+                yield [(data[n - k : n], known) for k in range(6)], data[n] >> (7 - bit) & 1
+
+    seen = Counter((context, bit) for contexts, bit in events(texts[0]) for context in contexts)
+
+    def cost(contexts: list, bit: int) -> float:
+        odds = math.prod((seen[c, 1 - bit] + 0.2) / (seen[c, bit] + 0.2) for c in contexts)
+        return math.log2(1 + odds ** (1 / 6))
+
+    expected = [sum(cost(*event) for event in events(text)) for text in texts]
+    for frequent in (0, 300):
+        found = sorted(context_mixing.with_scores(frame(spark, rows), even, frequent).collect())
+        assert [row.bits for row in found] == pytest.approx(expected)

@@ -1,13 +1,16 @@
 """A language model that predicts text bit by bit, by logistic context mixing (Mahoney, 2005).
 
-One predictor per context length counts the zeros and ones seen after each hashed context. A mixer
+One predictor per context length counts the zeros and ones seen after each context. A mixer
 adds up their log-odds, with a set of weights that a gate picks by how much the longest contexts
 have seen. An adaptive probability map then refines the result. Mixer and map learn online: predict,
 take a gradient step, go on.
 
-Sequential coding would not scale, so the corpus is first reduced to counts of its byte n-grams.
-Counters are summed over all of them. Online learning runs on shards of the n-grams, whose weights
-are averaged. The model is frozen for scoring, so no score depends on how the corpus is partitioned.
+Sequential coding would not scale, so the corpus is first reduced to a table of its byte n-grams and
+their counts. Every context's counters are exact sums over that table, which stays distributed: it
+is dealt into shards by a context's last three bytes, so a shard holds all that its longer contexts
+have seen. Only the sums for contexts of up to two bytes, which the alphabet bounds, are broadcast.
+Online learning runs on the shards, whose weights are averaged. The model is frozen for scoring, so
+no score depends on how the corpus is partitioned.
 
 The text modelled is a document's words with A-Z lower-cased, single spaces, and an end byte.
 """
@@ -18,14 +21,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorbook.llm.batches import PORTION_BYTES, ArrayFunction, Memo, gathered, of_texts
+from tremorbook.llm.batches import PORTION_BYTES, ArrayFunction, gathered, lists_of, of_texts
+from tremorbook.llm.documents import ROW_KEY, pack, row_key, unpack
 from tremorbook.sources.workspace import materialise
 
 # An n-gram is a long: the byte to predict is its highest, below it are ever older context bytes.
 ORDER = 5
+_SHORT_ORDER = 2
 _END = b"\n"
 
 _PRIOR = 0.2
@@ -34,7 +40,8 @@ _EVIDENCE_STEPS = np.array([1, 3, 12, 100, 2000])
 _GATES = (len(_EVIDENCE_STEPS) + 1) ** 2 * 8
 _MAP_LIMIT, _MAP_KNOTS = 12, 25
 _LEARNING_RATE, _GRAMS_PER_STEP = 0.05, 256
-_GRAMS_PER_SHARD, _GRAMS_AT_ONCE, _BLOCK_BITS = 250_000, 8192, 16
+_GRAMS_PER_SHARD, _GRAMS_AT_ONCE = 250_000, 8192
+_FREQUENT_GRAMS, _LOOK_UP_BYTES = 2_000_000, 1 << 18
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -55,18 +62,45 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield grams[inside], owner[inside]
 
 
-def _bit_events(grams: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the 8 bits of each n-gram's byte: the bit, the bits before it, and each order's slot."""
+def _bit_events(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the 8 bits of each n-gram's byte: the bit, and the bits before it."""
     marked = ((grams >> 8 * ORDER) | 256)[:, None]
-    bits = (marked >> np.arange(7, -1, -1)) & 1
-    known = marked >> np.arange(8, 0, -1)
-    orders = np.arange(ORDER + 1)
-    contexts = (grams[:, None] & ((1 << 8 * ORDER) - 1)) >> 8 * (ORDER - orders)
-    keys = ((contexts << 3 | orders) << 8)[:, None, :] | known[:, :, None]
-    hashes = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    hashes = (hashes ^ (hashes >> 32)) * np.uint64(0xD6E8FEB86659FD93)
-    slots = (hashes >> (64 - table_bits)).view(np.int64)
-    return bits.ravel(), known.ravel(), slots.reshape(-1, ORDER + 1)
+    return ((marked >> np.arange(7, -1, -1)) & 1).ravel(), (marked >> np.arange(8, 0, -1)).ravel()
+
+
+def _keys(grams: np.ndarray, order: int) -> np.ndarray:
+    """Each n-gram's context of ``order`` bytes, followed by the byte to predict."""
+    return (grams & ((1 << 8 * ORDER) - 1)) >> 8 * (ORDER - order) << 8 | grams >> 8 * ORDER
+
+
+# Sorted keys, and the repeats before each: the count of any range of keys is one difference.
+_Tally = tuple[np.ndarray, np.ndarray]
+
+
+def _tally(counted: pa.Table, order: int) -> _Tally:
+    keys, place = np.unique(_keys(counted["gram"].to_numpy(), order), return_inverse=True)
+    return keys, np.append(0, np.bincount(place, counted["repeats"].to_numpy()).cumsum())
+
+
+class _Evidence:
+    """What the contexts of some n-grams have seen, from their shard and the short contexts."""
+
+    def __init__(self, grams: np.ndarray, shard: pa.Table, short: list[_Tally]):
+        longer = [_tally(shard, order) for order in range(_SHORT_ORDER + 1, ORDER + 1)]
+        self._orders = []
+        for order, (keys, before) in enumerate([*short, *longer]):
+            wanted, place = np.unique(_keys(grams, order), return_inverse=True)
+            counts = np.empty((len(wanted), 8, 2), np.float32)
+            for bit in range(8):
+                first = wanted >> (8 - bit) << (8 - bit)
+                edges = first + (np.arange(3)[:, None] << (7 - bit))
+                counts[:, bit] = np.diff(before[np.searchsorted(keys, edges)], axis=0).T
+            self._orders.append((counts, place))
+
+    def counts(self, part: slice) -> np.ndarray:
+        """The (zeros, ones) of each order, for every bit of a part of the n-grams."""
+        found = [counts.take(place[part], axis=0) for counts, place in self._orders]
+        return np.stack(found, axis=2).reshape(-1, ORDER + 1, 2)
 
 
 @dataclass(frozen=True)
@@ -101,16 +135,16 @@ def _untrained() -> tuple[np.ndarray, np.ndarray]:
     return np.full((_GATES, ORDER + 1), 1 / (ORDER + 1)), np.zeros(256 * _MAP_KNOTS)
 
 
-def _learn_online(grams: np.ndarray, repeats: np.ndarray, counters: np.ndarray) -> np.ndarray:
+def _learn_online(grams: np.ndarray, repeats: np.ndarray, evidence: _Evidence) -> np.ndarray:
     """One AdaGrad pass over n-grams. Returns the mixer's weights followed by the map's."""
     parameters = _untrained()
     squares = [np.full_like(values, 1.0) for values in parameters]
     for start in range(0, len(grams), _GRAMS_PER_STEP):
         step = slice(start, start + _GRAMS_PER_STEP)
-        bits, known, slots = _bit_events(grams[step], len(counters).bit_length() - 1)
+        bits, known = _bit_events(grams[step])
         # Each occurrence is predicted from all the others, as unseen text will be.
         own = np.stack([1 - bits, bits], axis=1)[:, None, :]
-        guess = _predict(np.maximum(counters[slots] - own, 0), known, *parameters)
+        guess = _predict(np.maximum(evidence.counts(step) - own, 0), known, *parameters)
         weight = np.repeat(repeats[step], 8)
         mixer_error = weight * (bits - (1 + np.tanh(guess.mixed / 2)) / 2)
         map_error = weight * (bits - (1 + np.tanh(guess.refined / 2)) / 2)
@@ -124,23 +158,53 @@ def _learn_online(grams: np.ndarray, repeats: np.ndarray, counters: np.ndarray)
     return np.concatenate([values.ravel() for values in parameters])
 
 
+@dataclass(frozen=True)
+class Counters:
+    """The stored table of each ``gram`` with its ``repeats``, and the short contexts' tallies."""
+
+    grams: DataFrame
+    distinct: int
+    short: Broadcast
+
+
+def _shard(distinct: int) -> Column:
+    width = 8 * (_SHORT_ORDER + 1)
+    recent = F.shiftright("gram", 8 * ORDER - width).bitwiseAND((1 << width) - 1)
+    return F.pmod(F.xxhash64(recent), F.lit(distinct // _GRAMS_PER_SHARD + 1)).alias("shard")
+
+
 @dataclass(frozen=True)
 class MixingModel:
-    """The predictors' (zeros, ones) per slot, the mixer's weights per gate, and the map's knots."""
+    """The predictors' counters, the mixer's weights per gate, and the map's knots."""
 
-    counters: np.ndarray
+    counters: Counters
     mixer: np.ndarray
     refinement: np.ndarray
 
+    def costs(self, grams: DataFrame, count: int) -> DataFrame:
+        """The ``bits`` that code the byte of each ``gram``. Their ``count`` sizes the shards."""
+        short, mixer, refinement = self.counters.short, self.mixer, self.refinement
+
+        def code(shard: pa.Table) -> pa.Table:
+            asked = shard["gram"].to_numpy()[shard["repeats"].to_numpy() == 0]
+            evidence, costs = _Evidence(asked, shard, short.value), np.empty(len(asked))
+            for start in range(0, len(asked), _GRAMS_AT_ONCE):
+                part = slice(start, start + _GRAMS_AT_ONCE)
+                bits, known = _bit_events(asked[part])
+                odds = _predict(evidence.counts(part), known, mixer, refinement).refined
+                costs[part] = np.logaddexp(0, odds * (1 - 2 * bits)).reshape(-1, 8).sum(axis=1)
+            return pa.table({"gram": asked, "bits": costs / math.log(2)})
+
+        # The n-grams asked for join the counted ones with no repeats, so they add no evidence.
+        both = self.counters.grams.union(grams.selectExpr("gram", "0L AS repeats"))
+        shards = both.select("*", _shard(self.counters.distinct + count)).groupBy("shard")
+        return shards.applyInArrow(code, "gram long, bits double")
+
     def gram_bits(self, grams: np.ndarray) -> np.ndarray:
-        """The bits that it takes to code each n-gram's byte."""
-        costs = [np.empty(0)]
-        for start in range(0, len(grams), _GRAMS_AT_ONCE):
-            table_bits = len(self.counters).bit_length() - 1
-            bits, known, slots = _bit_events(grams[start : start + _GRAMS_AT_ONCE], table_bits)
-            guess = _predict(self.counters.take(slots, axis=0), known, self.mixer, self.refinement)
-            costs.append(np.logaddexp(0, guess.refined * (1 - 2 * bits)).reshape(-1, 8).sum(axis=1))
-        return np.concatenate(costs) / math.log(2)
+        """The costs of a few n-grams that are at hand, in their order."""
+        distinct, place = np.unique(grams, return_inverse=True)
+        asked = self.counters.grams.sparkSession.createDataFrame(pa.table({"gram": distinct}))
+        return self.costs(asked, len(distinct)).toArrow().sort_by("gram")["bits"].to_numpy()[place]
 
 
 def _count_grams(documents: DataFrame) -> DataFrame:
@@ -152,87 +216,128 @@ def _count_grams(documents: DataFrame) -> DataFrame:
     return materialise(partial.groupBy("gram").agg(F.sum("repeats").alias("repeats")), "grams")
 
 
-def _sum_counters(grams: DataFrame, shards: int, table_bits: int) -> np.ndarray:
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits, _, slots = _bit_events(batch["gram"].to_numpy(), table_bits)
-            cells, place = np.unique((2 * slots + bits[:, None]).ravel(), return_inverse=True)
-            repeats = np.repeat(batch["repeats"].to_numpy(), 8 * (ORDER + 1))
-            yield pa.record_batch({"cell": cells, "seen": np.bincount(place, repeats)})
-
-    def as_block(key: tuple, cells: pa.Table) -> pa.Table:
-        block = np.zeros(1 << _BLOCK_BITS, np.float32)
-        block[cells["cell"].to_numpy() % len(block)] = cells["seen"].to_numpy()
-        return pa.table({"block": [key[0].as_py()], "counts": [block.tobytes()]})
+def _counters(grams: DataFrame) -> Counters:
+    forgotten = 8 * (ORDER - _SHORT_ORDER)
+    ending = F.shiftleft(F.shiftright("gram", forgotten), forgotten).alias("gram")
+    endings = grams.groupBy(ending).agg(F.sum("repeats").alias("repeats")).toArrow()
+    short = [_tally(endings, order) for order in range(_SHORT_ORDER + 1)]
+    return Counters(grams, grams.count(), grams.sparkSession.sparkContext.broadcast(short))
 
-    # N-grams with the same recent bytes share most slots, so they are tallied together.
-    recent = F.shiftright("gram", 8 * (ORDER - 3)).bitwiseAND(0xFFFFFF)
-    ordered = grams.repartition(shards, recent).sortWithinPartitions(recent, "gram")
-    cells = ordered.mapInArrow(tally, "cell long, seen double").groupBy("cell")
-    summed = cells.agg(F.sum("seen").alias("seen"))
-    blocks = summed.withColumn("block", F.shiftright("cell", _BLOCK_BITS)).groupBy("block")
-    counters = np.zeros((2 << table_bits >> _BLOCK_BITS, 1 << _BLOCK_BITS), np.float32)
-    for number, counts in blocks.applyInArrow(as_block, "block long, counts binary").collect():
-        counters[number] = np.frombuffer(counts, np.float32)
-    return counters.reshape(-1, 2)
 
-
-def _average_weights(grams: DataFrame, shards: int, counters: np.ndarray) -> np.ndarray:
-    shared = grams.sparkSession.sparkContext.broadcast(counters)
+def _average_weights(counters: Counters) -> np.ndarray:
+    short = counters.short
 
     def learn(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
-        learnt = _learn_online(shard["gram"].to_numpy(), shard["repeats"].to_numpy(), shared.value)
+        grams, repeats = shard["gram"].to_numpy(), shard["repeats"].to_numpy()
+        learnt = _learn_online(grams, repeats, _Evidence(grams, shard, short.value))
         return pa.table({"place": np.arange(len(learnt)), "value": learnt})
 
-    drawn = grams.withColumn("draw", F.xxhash64("gram"))
-    by_shard = drawn.groupBy(F.pmod("draw", F.lit(shards)))
-    learnt = by_shard.applyInArrow(learn, "place long, value double")
+    drawn = counters.grams.select("*", F.xxhash64("gram").alias("draw"), _shard(counters.distinct))
+    learnt = drawn.groupBy("shard").applyInArrow(learn, "place long, value double")
     averaged = learnt.groupBy("place").agg(F.avg("value")).collect()
-    shared.destroy()
     return np.array([value for _, value in sorted(averaged)])
 
 
-def train(documents: DataFrame, max_table_bits: int = 22) -> MixingModel:
-    """Learn from every byte of the documents. Without any, each byte costs 8 bits.
-
-    The table of counters grows with the corpus up to ``2 ** max_table_bits`` slots of 8 bytes,
-    which bounds what is broadcast. Beyond that, rare contexts share slots; none is left out.
-    """
-    grams = _count_grams(documents)
-    distinct = grams.count()
-    table_bits = max(min((distinct * 64).bit_length(), max_table_bits), _BLOCK_BITS)
-    shards = distinct // _GRAMS_PER_SHARD + 1
-    counters = _sum_counters(grams, shards, table_bits)
+def train(documents: DataFrame) -> MixingModel:
+    """Learn from every byte of the documents. Without any, each byte costs 8 bits."""
+    counters = _counters(_count_grams(documents))
     mixer, refinement = _untrained()
-    if distinct:
-        weights, refinement = np.split(_average_weights(grams, shards, counters), [mixer.size])
+    if counters.distinct:
+        weights, refinement = np.split(_average_weights(counters), [mixer.size])
         mixer = weights.reshape(mixer.shape)
     return MixingModel(counters, mixer, refinement)
 
 
-def with_scores(documents: DataFrame, model: MixingModel) -> DataFrame:
-    """Add the ``bits`` that code the text, ``bits_per_byte``, and ``score``, its log10 chance.
-
-    A null or empty text is the end byte alone.
+class _CostTable:
+    """A hash table with linear probing, in two arrays that tasks can use as they receive them."""
+
+    def __init__(self, grams: np.ndarray, costs: np.ndarray):
+        self._size = 3 * len(grams) // 2 + 1
+        homes = self._homes(grams)
+        order, taken = np.argsort(homes), np.arange(len(grams))
+        places = np.maximum.accumulate(homes[order] - taken) + taken
+        self._grams = np.full(places.max(initial=self._size) + 2, -1)
+        self._costs = np.zeros(len(self._grams))
+        self._grams[places], self._costs[places] = grams[order], costs[order]
+
+    def _homes(self, grams: np.ndarray) -> np.ndarray:
+        hashes = grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return ((hashes >> 32) * np.uint64(self._size) >> 32).view(np.int64)
+
+    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's cost, and the indices of those that are missing and so cost 0."""
+        places = self._homes(grams)
+        moved = searching = np.flatnonzero(self._grams.take(places) != grams)
+        while len(searching):
+            held = self._grams.take(places[searching])
+            searching = searching[(held >= 0) & (held != grams[searching])]
+            places[searching] += 1
+        return self._costs.take(places), moved[self._grams.take(places[moved]) < 0]
+
+
+def _frequent_costs(model: MixingModel, limit: int) -> _CostTable:
+    """Up to ``limit`` of the most repeated n-grams, and their costs."""
+    grams, least, taken = model.counters.grams, 0, 0
+    for repeats, count in sorted(grams.groupBy("repeats").count().collect(), reverse=True):
+        if taken + count > limit:
+            least = repeats
+            break
+        taken += count
+    costs = model.costs(grams.where(F.col("repeats") > least), taken).toArrow()
+    return _CostTable(costs["gram"].to_numpy(), costs["bits"].to_numpy())
+
+
+def score(
+    documents: DataFrame, model: MixingModel, frequent_grams: int = _FREQUENT_GRAMS
+) -> DataFrame:
+    """Each ``row_key``, the ``bits`` that code its text, ``bits_per_byte`` and ``score``.
+
+    The score is the text's log10 chance. A null or empty text is the end byte alone. The costs of
+    frequent n-grams go to the tasks and the others are joined, so ``frequent_grams`` only shapes
+    the work.
     """
-    parts = (model.counters, model.mixer, model.refinement)
-    shared = documents.sparkSession.sparkContext.broadcast(parts)
+    shared = documents.sparkSession.sparkContext.broadcast(_frequent_costs(model, frequent_grams))
 
     def start_task() -> ArrayFunction:
-        gram_bits = MixingModel(*shared.value).gram_bits
-        bits_of = Memo(lambda grams: pa.array(gram_bits(grams.to_numpy())))
+        frequent = shared.value
 
-        def code(texts: pa.Array) -> pa.Array:
-            bits, sizes = np.zeros((2, len(texts)))
+        def look_up(texts: pa.Array) -> pa.Array:
+            bits, rare = np.zeros(len(texts)), []
+            sizes, rare_sizes = np.zeros((2, len(texts)), np.int64)
             for grams, owner in _grams(texts):
-                bits += np.bincount(owner, bits_of(pa.array(grams)).to_numpy(), len(texts))
+                costs, missed = frequent.look_up(grams)
+                bits += np.bincount(owner, costs, len(texts))
                 sizes += np.bincount(owner, minlength=len(texts))
-            return pa.record_batch({"bits": bits, "per_byte": bits / sizes}).to_struct_array()
+                rare_sizes += np.bincount(owner[missed], minlength=len(texts))
+                rare.append(grams[missed])
+            lists = lists_of(np.concatenate(rare), rare_sizes)
+            return pa.record_batch({"bits": bits, "size": sizes, "rare": lists}).to_struct_array()
 
-        return code
+        return look_up
 
-    coded = of_texts(start_task, "struct<bits: double, per_byte: double>")
-    return documents.withColumns(
-        {"bits": coded.bits, "bits_per_byte": coded.per_byte, "score": -math.log10(2) * coded.bits}
+    found = of_texts(
+        start_task, "struct<bits: double, size: long, rare: array<long>>", _LOOK_UP_BYTES
+    )
+    looked_up = documents.select(row_key().alias(ROW_KEY), found.alias("found"))
+    numbered = looked_up.selectExpr(ROW_KEY, "found.*", "monotonically_increasing_id() AS row")
+    rows = materialise(numbered, "rare-grams")
+    rare = rows.select("row", F.explode("rare").alias("gram"))
+    asked = materialise(rare.select("gram").distinct(), "distinct-rare-grams")
+    costs = materialise(model.costs(asked, asked.count()), "gram-costs")
+    summed = rare.join(costs, "gram").groupBy("row").agg(F.sum("bits").alias("rare_bits"))
+    coded = rows.drop("rare").join(summed, "row", "left").groupBy(ROW_KEY).agg(
+        F.expr("max(bits + coalesce(rare_bits, 0)) AS bits"), F.max("size").alias("size")
     )
+    bits = F.col("bits")
+    results = {"bits_per_byte": bits / F.col("size"), "score": -math.log10(2) * bits}
+    return coded.withColumns(results).drop("size")
+
+
+def with_scores(
+    documents: DataFrame, model: MixingModel, frequent_grams: int = _FREQUENT_GRAMS
+) -> DataFrame:
+    """The documents with the ``bits``, ``bits_per_byte`` and ``score`` that ``score`` gives."""
+    scores = materialise(score(documents, model, frequent_grams), "scores")
+    keyed = pack(documents, **{ROW_KEY: row_key()})
+    return unpack(keyed.join(scores, ROW_KEY), "bits", "bits_per_byte", "score")

@@ -24,7 +24,7 @@ from tremorbook.llm import (
     toxicity,
     unigram,
 )
-from tremorbook.llm.documents import ROW_KEY, fold_of, row_key, text
+from tremorbook.llm.documents import ROW_KEY, fold_of, text
 from tremorbook.llm.tokenizer_files import read_vocabulary
 from tremorbook.sources.datasets import table_path
 from tremorbook.sources.workspace import scratch_folder
@@ -118,11 +118,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold_of(7).eqNullSafe(2)
     training = documents.where(~held_out)
     baseline = unigram.score(documents, unigram.count_tokens(training))
-    scores = context_mixing.with_scores(documents, context_mixing.train(training))
-    by_row = scores.groupBy(row_key().alias(ROW_KEY)).agg(
-        F.max("score").alias("score"), F.max("bits_per_byte").alias("bits_per_byte")
-    )
-    return baseline.join(by_row, ROW_KEY).select(
+    scores = context_mixing.score(documents, context_mixing.train(training))
+    return baseline.join(scores, ROW_KEY).select(
         "doc_id", held_out.alias("held_out"),
         "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte",
     )
