@@ -35,7 +35,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a mix that trims the largest sources. Null sources are pooled with tiny ones."""
+    """Keep a mix that trims the largest sources. Tiny sources stay whole; null is a source too."""
     return mixing.mixed_documents(docs, mixing.capped_weights(docs))
 
 

@@ -83,3 +83,12 @@ def test_shares_are_exact_where_they_can_be():
 def test_a_negative_weight_is_refused(spark):
     with pytest.raises(ValueError, match="weights of 0 or more"):
         mixing.interleave(frame(spark, []), {"a": -1})
+
+
+def test_a_source_under_a_ten_thousandth_is_kept_and_does_not_end_the_mix(spark):
+    source = "CASE WHEN id < 3 THEN 'rare' WHEN id > 3 THEN string(id % 4) END AS source"
+    documents = spark.range(120_004).selectExpr("id AS doc_id", source)
+    mixed = mixing.mixed_documents(documents, mixing.capped_weights(documents))
+    kept = dict(mixed.groupBy("source").count().collect())
+    assert (kept.pop("rare"), kept.pop(None)) == (3, 1)
+    assert len(kept) == 4 and min(kept.values()) > 29_950

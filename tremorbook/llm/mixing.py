@@ -6,8 +6,15 @@ earliest deadline, so after any t slots a source has had within less than one bl
 
 The schedule repeats with the common denominator of the weights. One period is therefore worked out
 once, and every block finds its slot by a lookup, whatever the size of the corpus.
+
+Sources under 0.2% of the mix, however many, have a second schedule inside the slots of one stream.
+Those of equal weight take turns in a lane, and the lanes are merged in pairs along a Huffman tree.
+A fair schedule of two needs no search and is within half a block. Weights grow up the tree at least
+as the Fibonacci numbers do, so each of these sources stays within 1.7 blocks of its own w * t.
 """
 
+import heapq
+import json
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
@@ -21,45 +28,131 @@ from tremorbook.llm.running import shuffled_rank
 from tremorbook.sources.workspace import materialise
 
 # The weights of named sources. The key None stands for all other sources together, null included.
-Weights = Mapping[str | None, float]
+# A table has one row per ``source``, null for that key, with a whole number as its ``share``.
+Weights = Mapping[str | None, float] | DataFrame
 
 MAX_PERIOD = 10_000
-MAX_SOURCES = 1_000
 _MIN_OWN_SLOTS = 20
+_WEIGHT_PRECISION = 10**12
+
+_LANE = """lane long, stream int, turns long, members long, part long, whole long,
+    path array<struct<part: long, whole: long, first: int>>"""
 
 
-def capped_weights(documents: DataFrame) -> dict[str | None, int]:
+def capped_weights(documents: DataFrame, block_documents: int = 4) -> DataFrame:
     """Weights that follow the sources' sizes, but let none outweigh the average document's source.
 
-    This trims dominant sources and uses nearly all of the others. Sources with under 0.2% of the
-    mix are pooled under None, so at most 500 are named, however many there are.
+    This trims dominant sources. Every source, null included, has a ``share`` of its own: the number
+    of blocks that it is to give. So none is without weight, and none runs out long before the rest.
     """
     counted = documents.groupBy(F.col("source").cast("string").alias("source")).count()
     sizes = materialise(counted, "source-sizes")
     (cap,) = sizes.agg(F.expr("sum(double(count) * count) / sum(count)")).first()
-    if cap is None:
-        return {}
-    capped = sizes.select("source", F.least("count", F.lit(cap)).alias("size"))
-    (total,) = capped.agg(F.sum("size")).first()
-    slots = F.col("size") * MAX_PERIOD / total
-    pooled = capped.groupBy(F.when(slots >= _MIN_OWN_SLOTS, F.col("source")))
-    # Rounding down means that no source runs out long before the others.
-    return dict(pooled.agg(F.floor(F.sum(slots))).collect())
-
-
-def period_shares(weights: Sequence[float]) -> list[int]:
-    """Whole numbers in the ratios of the weights: exactly, or else to 1 in ``MAX_PERIOD``."""
+    size = F.least("count", F.lit(cap))
+    return sizes.select("source", F.ceil(size / block_documents).alias("share"))
+
+
+def period_shares(weights: Sequence[float], precision: int = MAX_PERIOD) -> list[int]:
+    """Whole numbers in the ratios of the weights: exactly, or else to 1 in ``precision``."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), MAX_PERIOD)
+    period = min(math.lcm(*((weight / total).denominator for weight in exact)), precision)
     return [max(round(weight / total * period), 1) for weight in exact]
 
 
-def _release(block: str, share: str, period: int) -> str:
+def _table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
+    """Rows as a table that needs no Python on the executors."""
+    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
+
+
+def _share_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    """Each source's ``share`` under a ``key`` that is never null, and empty for all the others."""
+    if not isinstance(weights, DataFrame):
+        if any(weight < 0 for weight in weights.values()):
+            raise ValueError("Needs weights of 0 or more")
+        positive = {name: weight for name, weight in weights.items() if weight}
+        shares = dict(zip(positive, period_shares([*positive.values()], _WEIGHT_PRECISION)))
+        rows = [{"source": name, "share": shares.get(name, 0)} for name in weights]
+        weights = _table(spark, rows, "source string, share long")
+    elif not weights.where("share < 0 OR share != floor(share)").isEmpty():
+        raise ValueError("Needs whole weights of 0 or more")
+    keyed = weights.groupBy(F.expr("coalesce('=' || string(source), '') AS key"))
+    return materialise(keyed.agg(F.sum("share").cast("long").alias("share")), "shares")
+
+
+def _huffman_paths(weights: Mapping[int, int]) -> dict[int, list[dict]]:
+    """Each lane's way to the root: its side's part of every merge, and whether it goes first."""
+    paths = {lane: [] for lane in weights}
+    heap = sorted((weight, [lane]) for lane, weight in weights.items())
+    while len(heap) > 1:
+        light, heavy = heapq.heappop(heap), heapq.heappop(heap)
+        whole = light[0] + heavy[0]
+        for first, (part, lanes) in enumerate((heavy, light)):
+            step = {"part": part, "whole": whole, "first": first}
+            for lane in lanes:
+                paths[lane].append(step)
+        heapq.heappush(heap, (whole, light[1] + heavy[1]))
+    return paths
+
+
+def _lanes(large: Mapping[int, int], small: Mapping[int, int]) -> tuple[list[int], list[dict]]:
+    """The streams' shares of a period, and each lane's place in a stream.
+
+    ``large`` has the share of each lane of one source. The lanes of ``small`` are named by their
+    sources' share, and it has their number. A source has ``part`` in ``whole`` of its stream.
+    """
+    large, parts = dict(large), {lane: lane for lane in small}
+    pooled = sum(lane * members for lane, members in small.items())
+    streams = [*large.values(), *[pooled] * bool(small)]
+    total = sum(streams)
+    if total <= MAX_PERIOD * math.gcd(*streams):
+        shares = period_shares(streams)
+    else:
+        # Rounding down means that no source runs out long before the others.
+        shares = [share * MAX_PERIOD // total for share in streams]
+        if small:
+            # The least of the large sources joins the small ones and bears their stream's rounding.
+            filler = min(large, key=large.get)
+            turns = (pooled + large.pop(filler)) * MAX_PERIOD // total
+            parts[filler] = turns * total // MAX_PERIOD - pooled
+            shares = [*(share * MAX_PERIOD // total for share in large.values()), turns]
+    weights = {lane: part * small.get(lane, 1) for lane, part in parts.items()}
+    paths, whole = _huffman_paths(weights), sum(weights.values())
+    lanes = [
+        {"lane": lane, "stream": stream, "part": 1, "whole": 1, "path": []}
+        for stream, lane in enumerate(large)
+    ]
+    lanes += [
+        {"lane": lane, "stream": len(large), "part": part, "whole": whole, "path": paths[lane]}
+        for lane, part in parts.items()
+    ]
+    return shares or [1], [
+        {**row, "turns": shares[row["stream"]], "members": small.get(row["lane"], 1)}
+        for row in lanes
+    ]
+
+
+def _placed(sources: DataFrame, seed: int) -> tuple[list[int], DataFrame]:
+    """The streams' shares of a period, and every source with its lane and its ``member`` number."""
+    (total,) = sources.agg(F.coalesce(F.sum("share"), F.lit(0))).first()
+    is_large = F.col("share") >= -(-total * _MIN_OWN_SLOTS // MAX_PERIOD)
+    large = sorted(sources.where(is_large).collect(), key=lambda row: (not row.key, row.key))
+    # Whole shares that add up to n have fewer than sqrt(2 * n) different values.
+    small = dict(sources.where(~is_large).groupBy("share").count().collect())
+    shares, lanes = _lanes({-n: row.share for n, row in enumerate(large, 1)}, small)
+    keys = F.array(*(F.lit(row.key) for row in large)).cast("array<string>")
+    lane = F.when(is_large, -F.array_position(keys, F.col("key"))).otherwise(F.col("share"))
+    members = shuffled_rank(sources.withColumn("lane", lane), "lane", "key", "member", seed)
+    placed = members.join(materialise(_table(sources.sparkSession, lanes, _LANE), "lanes"), "lane")
+    return shares, materialise(placed, "placed-sources")
+
+
+def _release(block: str, share: str, period: int | str) -> str:
     return f"({block}) * {period} div {share}"
 
 
-def _deadline(block: str, share: str, period: int) -> str:
+def _deadline(block: str, share: str, period: int | str) -> str:
     return f"(({block} + 1) * {period} + {share} - 1) div {share}"
 
 
@@ -87,11 +180,15 @@ def earliest_deadline_first(spark: SparkSession, shares: Sequence[int]) -> DataF
 
 
 def _with_slots(blocks: DataFrame, schedule: DataFrame, period: int) -> DataFrame:
-    # The schedule has at most MAX_PERIOD + MAX_SOURCES rows.
-    timed = blocks.withColumn("turn", F.expr("block % share")).join(
+    # In a merge of two, a side's turn n comes when it is owed n and a half.
+    merged = """aggregate(path, block * members + member, (n, step) ->
+        ((2 * n + 1) * CAST(step.whole AS decimal(20)) - step.first) div (2 * step.part))"""
+    in_stream = blocks.withColumn("served", F.expr(merged))
+    # The schedule has at most MAX_PERIOD rows.
+    timed = in_stream.withColumn("turn", F.expr("served % turns")).join(
         F.broadcast(schedule), ["stream", "turn"], "left"
     )
-    return timed.withColumn("slot", F.expr(f"block div share * {period} + phase"))
+    return timed.withColumn("slot", F.expr(f"served div turns * {period} + phase"))
 
 
 def interleave(
@@ -104,39 +201,37 @@ def interleave(
     at the first slot whose source has run out: until then slots have no gaps and every prefix is on
     target, though a source's last block may be short. Later documents have ``in_mix`` false.
 
+    Where exact weights would need a period above ``MAX_PERIOD``, those of 0.2% or more are rounded
+    down to its slots, and the least of them joins the second schedule. Smaller weights are never
+    rounded. ``target_weight`` is the weight that a source is scheduled by. A block of the second
+    schedule can come before its release or after its deadline, by less than 0.7 / w slots.
+
     Documents of a source without weight have null in these columns and are not in the mix. The
     weight of a source without documents is shared among the others. Rows with the same ``doc_id``,
     or with none, stay next to each other in their source. The text is not looked at.
     """
-    if block_documents < 1 or len(weights) > MAX_SOURCES or any(w < 0 for w in weights.values()):
-        raise ValueError(f"Needs a block size and up to {MAX_SOURCES} weights of 0 or more")
-    source = F.col("source").cast("string")
-    named = F.when(source.isin([name for name in weights if name is not None]), source)
-    sizes = dict(documents.groupBy(named).count().collect())
-    names = sorted((name for name in sizes if weights.get(name)), key=lambda n: (n is None, n))
-    shares = period_shares([weights[name] for name in names]) or [1]
+    if block_documents < 1:
+        raise ValueError("Needs a block size of 1 or more")
+    listed = _share_table(documents.sparkSession, weights)
+    name = F.expr("coalesce('=' || string(source), '')")
+    packed = pack(documents, name=name, identity=F.col("doc_id"))
+    keyed = packed.join(listed.select("key"), F.col("name") == F.col("key"), "left")
+    keyed = keyed.drop("name").fillna({"key": ""})
+    sources = keyed.groupBy("key").count().join(listed.where("share > 0"), "key")
+    shares, placed = _placed(materialise(sources, "sources"), seed)
     period = sum(shares)
     schedule = materialise(earliest_deadline_first(documents.sparkSession, shares), "schedule")
 
-    share = F.get(F.array(*map(F.lit, shares)), "stream")
-    filled = F.array(*(F.lit(math.ceil(sizes[name] / block_documents)) for name in names))
-    first_missing = schedule.where("turn = 0").select(
-        "stream", share.alias("share"), F.get(filled.cast("array<long>"), "stream").alias("block")
-    )
+    first_missing = placed.withColumn("block", F.ceil(F.col("count") / block_documents))
     (end,) = _with_slots(first_missing, schedule, period).agg(F.min("slot")).first()
 
-    # Sources without weight form stream -1, which has no share.
-    streams = F.array(*(F.lit(name or "") for name in names if name is not None))
-    pool = len(names) - 1 if None in names else -1
-    place = F.array_position(streams.cast("array<string>"), named)
-    stream = F.coalesce(place - 1, F.lit(pool)).cast("int")
-    packed = pack(documents, stream=stream, identity=F.col("doc_id"))
-    blocks = shuffled_rank(packed, "stream", "identity", "rank", seed).withColumn("share", share)
+    blocks = shuffled_rank(keyed, "key", "identity", "rank", seed).join(placed, "key", "left")
     blocks = blocks.withColumn("block", F.expr(f"IF(share > 0, rank div {block_documents}, NULL)"))
+    weight = "(turns * CAST(part AS decimal(20)))", f"({period} * CAST(whole AS decimal(20)))"
     results = {
-        "target_weight": F.col("share") / period,
-        "release": F.expr(_release("block", "share", period)),
-        "deadline": F.expr(_deadline("block", "share", period)),
+        "target_weight": F.expr("double({}) / double({})".format(*weight)),
+        "release": F.expr(_release("block", *weight)),
+        "deadline": F.expr(_deadline("block", *weight)),
         "position": F.expr(f"slot * {block_documents} + rank % {block_documents}"),
         "in_mix": F.coalesce(F.col("slot") < F.lit(end), F.lit(False)),
     }
