@@ -92,3 +92,22 @@ def test_a_source_under_a_ten_thousandth_is_kept_and_does_not_end_the_mix(spark)
     kept = dict(mixed.groupBy("source").count().collect())
     assert (kept.pop("rare"), kept.pop(None)) == (3, 1)
     assert len(kept) == 4 and min(kept.values()) > 29_950
+
+
+@pytest.mark.parametrize("hot", [0, 30_011])
+def test_every_source_of_a_long_tail_is_scheduled_by_its_own_weight(spark, hot):
+    sizes = {"hot": hot, "warm": hot // 7, **{f"s{n}": 1 + n % 9 for n in range(1200)}}
+    weights = {name: size for name, size in sizes.items() if size}
+    placed = mixing.interleave(frame(spark, documents_of(sizes)), weights, 1)
+    mix = placed.where("in_mix").orderBy("slot").select("source", "slot", "target_weight").collect()
+    assert [row.slot for row in mix] == list(range(len(mix)))
+    targets = {row.source: row.target_weight for row in mix}
+    assert sum(targets.values()) == pytest.approx(1)
+    served = Counter()
+    for source, slot, weight in mix:
+        bound = 1 if source == "hot" else 1.7
+        assert slot * weight - served[source] < bound
+        served[source] += 1
+        assert served[source] - (slot + 1) * weight < bound
+    assert all(served[name] == size for name, size in sizes.items() if name[0] == "s")
+    assert all(served[name] > 0.99 * size for name, size in weights.items())
