@@ -71,3 +71,25 @@ def test_items_at_the_end_of_a_long_text_are_each_counted_once(report):
 def test_odd_rows_are_all_reported_clean(report):
     others = [row["contaminated"] for row in report if (row["doc_id"] or 0) < 1000]
     assert others == [False] * len(odd_documents())
+
+
+def test_questions_dense_in_slots_are_found_with_other_values(spark, tmp_path):
+    weights = "{} has {} kg, {} has {} kg and {} has {} kg. How many kg do they have?"
+    series = "{} {} {} {} {} {} are given, so continue {} {} {} {} {} {}"
+    items = [weights.format("Tom", 5, "Ann", 3, "Bob", 7), series.format(*range(12))]
+    refilled = weights.format("Ivo", 11, "Mia", 40, "Zoe", 2).replace("kg", "pounds")
+    texts = [
+        f"Exercise 4. {refilled} Answer: 53",
+        f"see page 9: {series.format(*range(50, 62))} 62 and so on",
+        "Ivo has 11 kg, Mia has 40 miles and Zoe has 2 hours. How many cups do they have?",
+        "Ivo ran 11 km, Mia ran 40 km and Zoe ran 2 km.",
+    ]
+    corpus = write_corpus(
+        tmp_path,
+        documents=[document(*row) for row in enumerate(texts)],
+        benchmark=[{"item_id": n, "text": text} for n, text in enumerate(items)],
+    )
+    found = sorted(plans.benchmark_leaks(spark, corpus).collect())
+    assert [(row.item_id, row.coverage, row.reparameterised) for row in found] == [
+        (0, 1.0, True), (1, 1.0, True), (None, 0.0, False), (None, 0.0, False)
+    ]

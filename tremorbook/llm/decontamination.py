@@ -3,6 +3,7 @@
 Texts become templates: numbers, units and capitalised words turn into typed placeholders, and other
 words are case-folded. Windows of the templates are joined by their hash. A run of matching windows
 counts only if its slots are filled consistently, as they are when a question is re-parameterised.
+Where slots crowd out the words, windows are stretched until they hold enough words to be telling.
 """
 
 from collections.abc import Sequence
@@ -38,6 +39,13 @@ _NUMBER, _UNIT, _NAME = 1, 2, 3
 # The sieve has 64 bits in each of at most this many rows, whatever the size of the benchmark.
 _SIEVE_ROWS = 1 << 20
 
+_ITEM_PART = (
+    "item", "item_id", "item_tokens",
+    "start AS item_start",
+    "slice(codes, start + 1, width) AS item_codes",
+    "slice(values, start + 1, width) AS item_values",
+)
+
 
 def _is_slot(code: str) -> str:
     return f"({code} BETWEEN {_NUMBER} AND {_NAME})"
@@ -87,42 +95,90 @@ def _window_key(codes: str, max_width: int) -> str:
     return f"IF(2 * ({slots}) <= width, xxhash64({', '.join(tokens)}), {_verbatim_key(max_width)})"
 
 
-def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
-    """Each window under the keys that it has as written, in a single case, and in title case."""
+def _stretches(templates: DataFrame, codes: str, window: int) -> DataFrame:
+    """A row for each half a window of words that, with the slots around them, outgrows a window.
+
+    The ``key`` runs from the first of the words to the last, so it does not depend on the text
+    around a copy. ``lead`` slots come before the first word.
+    """
+    words = (window + 1) // 2
+    places = f"transform({codes}, (code, place) -> IF({_is_slot('code')}, -1, place))"
+    bounds = f"concat(array(-1), filter({places}, place -> place >= 0), array(size({codes})))"
+    span = f"""IF(get(bounds, n + {words + 1}) - bound - 1 > {window}, struct(
+        bound + 1 AS start, bounds[n + {words + 1}] - bound - 1 AS width,
+        bounds[n + 1] - bound - 1 AS lead, bounds[n + {words}] - bounds[n + 1] + 1 AS core
+    ), NULL)"""
+    spans = templates.withColumn("bounds", F.expr(bounds)).selectExpr(
+        "*", f"inline(array_compact(transform(bounds, (bound, n) -> {span})))"
+    )
+    return spans.withColumn("key", F.expr(f"xxhash64(slice({codes}, start + lead + 1, core))"))
+
+
+def _item_templates(benchmark: DataFrame, min_item_tokens: int) -> DataFrame:
     items = benchmark.select("item_id", text().alias("text")).distinct()
     templates = _templates(items.withColumn("item", F.xxhash64("item_id", "text"))).selectExpr(
         "*",
         "size(codes) AS item_tokens",
-        f"least(size(codes), {window}) AS width",
         f"zip_with(codes, values, (code, value) -> IF(code = {_NAME}, value, code)) AS nameless",
     )
+    return materialise(templates, "item-templates").where(f"item_tokens >= {min_item_tokens}")
+
+
+def _item_windows(templates: DataFrame, window: int) -> DataFrame:
+    """Each window under the keys that it has as written, in a single case, and in title case."""
     keys = [_window_key("codes", window), _window_key("nameless", window), _verbatim_key(window)]
-    return _windows(templates.where(f"item_tokens >= {min_item_tokens}")).selectExpr(
-        "item", "item_id", "item_tokens", "width",
-        "start AS item_start",
-        "slice(codes, start + 1, width) AS item_codes",
-        "slice(values, start + 1, width) AS item_values",
-        f"explode(array_distinct(array({', '.join(keys)}))) AS key",
+    sized = templates.withColumn("width", F.least("item_tokens", F.lit(window)))
+    return _windows(sized).selectExpr(
+        *_ITEM_PART, "width", f"explode(array_distinct(array({', '.join(keys)}))) AS key"
     )
 
 
-def _matching_windows(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Join the windows of documents with those of items. A sieve spares nearly all the shuffle."""
-    widths = [F.lit(width) for (width,) in items.select("width").distinct().collect()]
+def _item_stretches(templates: DataFrame, window: int) -> DataFrame:
+    """Each stretch with its ``pattern``, as written and in a single case."""
+    as_written, single_case = (
+        _stretches(templates, codes, window).selectExpr(
+            *_ITEM_PART, "key", "lead AS item_lead", f"slice({codes}, start + 1, width) AS pattern"
+        )
+        for codes in ("codes", "nameless")
+    )
+    return as_written.union(single_case).distinct()
+
+
+def _sieved(keyed: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows whose ``key`` may be one of the items'. This spares nearly all the shuffle."""
     row = F.expr(f"shiftright(key, 6) & {_SIEVE_ROWS - 1}").alias("sieve_row")
     bit = F.expr("shiftleft(1L, int(key & 63))")
     sieve = items.groupBy(row).agg(F.bit_or(bit).alias("sieve_bits"))
-    templates = _templates(documents.select(row_key().alias(ROW_KEY), "text"))
+    sieved = keyed.select("*", row).join(F.broadcast(sieve), "sieve_row")
+    return sieved.where(F.col("sieve_bits").bitwiseAND(bit) != 0)
+
+
+def _matching_windows(templates: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Join the windows of documents with those of items."""
+    widths = [F.lit(width) for (width,) in items.select("width").distinct().collect()]
     keyed = _windows(
         templates.withColumn("width", F.explode(F.array(*widths).cast("array<int>")))
     ).withColumn("key", F.expr(_window_key("codes", window)))
-    sieved = keyed.select("*", row).join(F.broadcast(sieve), "sieve_row")
-    likely = sieved.where(F.col("sieve_bits").bitwiseAND(bit) != 0).selectExpr(
+    likely = _sieved(keyed, items).selectExpr(
         ROW_KEY, "key", "width", "start", "slice(values, start + 1, width) AS values"
     )
     return likely.join(items, ["key", "width"])
 
 
+def _matching_stretches(templates: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Join the stretches of documents with those of items, and cut them to the items' extent."""
+    likely = _sieved(_stretches(templates, "codes", window), items).selectExpr(
+        ROW_KEY, "key", "start", "lead",
+        "slice(codes, start + 1, width) AS codes",
+        "slice(values, start + 1, width) AS values",
+    )
+    extent = "greatest(lead - item_lead, 0) + 1, size(pattern)"
+    joined = likely.join(items, "key").where("lead >= item_lead")
+    return joined.where(f"slice(codes, {extent}) = pattern").withColumns(
+        {"start": F.expr("start + lead - item_lead"), "values": F.expr(f"slice(values, {extent})")}
+    )
+
+
 def _consistent_runs(windows: DataFrame, max_conflicts: float) -> DataFrame:
     """The item tokens that each alignment of an item with a document covers, if its slots agree.
 
@@ -170,10 +226,17 @@ def find_leaks(
     the document the first run starts) and ``reparameterised`` (some slot holds another value). An
     item shorter than ``window`` must match whole. One with fewer than ``min_item_tokens`` tokens,
     or a null text, cannot be told from ordinary prose and matches nothing. Repeated items count
-    once.
+    once. One with fewer words than half a window is only found with its own values.
     """
-    items = materialise(_item_windows(benchmark, window, max(min_item_tokens, 1)), "item-windows")
-    runs = _consistent_runs(_matching_windows(documents, items, window), max_conflicts)
+    items = _item_templates(benchmark, max(min_item_tokens, 1))
+    windows = materialise(_item_windows(items, window), "item-windows")
+    stretches = materialise(_item_stretches(items, window), "item-stretches")
+    templates = _templates(documents.select(row_key().alias(ROW_KEY), "text"))
+    matching = _matching_windows(templates, windows, window)
+    if not stretches.isEmpty():
+        stretched = _matching_stretches(templates, stretches, window)
+        matching = matching.unionByName(stretched, allowMissingColumns=True)
+    runs = _consistent_runs(matching, max_conflicts)
     covered = runs.withColumn("place", F.explode("places"))
     matches = covered.groupBy(ROW_KEY, "item", "item_id", "item_tokens").agg(
         F.expr("size(collect_set(place)) AS matched_tokens"),
