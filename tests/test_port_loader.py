@@ -1,6 +1,7 @@
 """Loading downloaded files into the monthly store. All CSV text here is made up for the tests."""
 
 import csv
+import random
 from datetime import date
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 
 from tests.brute_force.ports import store_after_downloads
 from tests.support.awkward import CSV_TEXTS, csv_line
-from tests.support.tables import assert_same_rows, read_tables
+from tests.support.tables import assert_same_rows, read_tables, rows_of
 from tremorbook.jobs.port_loader import RejectedDownload, load_file
 from tremorbook.plans import ports
 from tremorbook.sources.files import Files
@@ -134,3 +135,49 @@ def test_a_header_of_any_length_is_read_whole(store, load):
     names = [f"Column {number} " + "x" * 1000 for number in range(200)]
     load(",".join([*names, "Port Number"]) + "\n" + "," * len(names) + "42\n")
     assert numbers(store) == [(FEBRUARY, 42)]
+
+
+@pytest.fixture
+def small_blocks(spark):
+    """Sets the number of bytes that one task reads."""
+    yield lambda size: spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize(("line_break", "block"), [("\n", 997), ("\r\n", 2048), ("\r", 1500)])
+def test_a_large_file_with_quoted_line_breaks_is_loaded_by_many_tasks(
+    load, small_blocks, line_break, block
+):
+    rng, header = random.Random(block), ["Port\nName\r", 'say "x"', "Remarks"]
+    texts = [*CSV_TEXTS[:-1], '\n"\n', 'x\n1,"2",3\ny', "\r\n\r\n", '",\r"']
+    rows = [rng.choices(texts, k=3) for _ in range(1200)]
+    rows[600][1] = f"a field of many blocks, {line_break}" * 300
+    lines = [*map(csv_line, rows), *['5" pipe,stray,quote'] * 100, *[""] * 20]
+    rng.shuffle(lines)
+    small_blocks(block)
+    saved = load("\ufeff" + line_break.join(["", csv_line(header), *lines]))
+    expected = sorted([*rows, *[['5" pipe', "stray", "quote"]] * 100])
+    assert stored_records(saved.location) == (header, expected)
+    assert saved.rows == len(expected)
+    assert len([*Path(saved.location).glob("part-*")]) >= 8
+
+
+def test_cut_files_give_the_same_types_and_values_as_whole_ones(spark, tmp_path, small_blocks):
+    for name, count in (("small", 2), ("large", 400), ("larger", 700)):
+        body = (str(n) if n % 2 else f'{n},"{name}\n{n}",{n / 4}' for n in range(count))
+        (tmp_path / f"{name}.csv").write_text("\n".join(["No,,Tide (m)", *body]))
+    whole = scan_csv(spark, str(tmp_path))
+    types, rows = whole.dtypes, rows_of(whole)
+    small_blocks(700)
+    cut = scan_csv(spark, str(tmp_path))
+    assert len(cut.inputFiles()) > 10
+    assert cut.dtypes == types == [("No", "int"), ("_c1", "string"), ("Tide (m)", "double")]
+    assert_same_rows(cut, rows)
+
+
+@pytest.mark.parametrize("ending", ['3,"cut' + "\noff" * 900, "1,2,3"], ids=["cut off", "too wide"])
+def test_a_large_bad_download_is_rejected(store, load, small_blocks, ending):
+    small_blocks(1000)
+    with pytest.raises(RejectedDownload):
+        load("a,b\n" + '1,"x\ny"\n' * 500 + ending)
+    assert not store.months()

@@ -10,19 +10,20 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorbook.functions import csv_text
 from tremorbook.functions.times import date_literal
 from tremorbook.operators import downloads as landed
 from tremorbook.schemas import TEXT
+from tremorbook.sources.csv_parts import UnclosedQuote
 from tremorbook.sources.files import Files
 from tremorbook.sources.snapshot_store import (
-    CSV_OPTIONS,
     SnapshotStore,
     field_names,
     read_header,
+    scan_csv,
     text_schema,
 )
 
@@ -77,52 +78,25 @@ def load_downloads(
     return [_saved(store, run.snapshot_month, run.row_count) for run in in_order]
 
 
-def _ends_inside_quotes(spark: SparkSession, source: str) -> bool:
-    """Whether a file was cut off in a quoted field, which Spark's CSV reader lets pass.
-
-    A line either ends the same way however it began, or it keeps or flips the state it began in.
-    The file's last state is thus a parity, counted from the last line of the first sort.
-    """
-    line = csv_text.without_byte_order_mark("value")
-    begun_in_quotes = """concat('"', value)"""
-    lines = spark.read.text(source).selectExpr(
-        "_metadata.file_path AS file",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
-        f"{csv_text.has_open_quote(line)} AS opens",
-        f"{csv_text.has_open_quote(begun_in_quotes)} AS stays_open",
-    )
-    settled = lines.groupBy("file").agg(F.expr("max(IF(opens = stays_open, place, NULL)) AS since"))
-    unbalanced = (
-        lines.where("opens")
-        .join(settled, "file")
-        .where("since IS NULL OR place >= since")
-        .groupBy("file")
-        .count()
-        .where("count % 2 = 1")
-    )
-    return not unbalanced.isEmpty()
-
-
 def load_file(
     store: SnapshotStore, source: str, run_date: date, *, multiline: bool = True
 ) -> SavedSnapshot:
     """Load one downloaded CSV file, or folder of files with one header, as the run's month.
 
-    Raises ``RejectedDownload``, before anything is written, if it has no rows, a row wider than
-    the header, or an unclosed quote. Spark reads each file in one task unless ``multiline`` is
-    turned off, which is safe when no field holds a line break.
+    Raises ``RejectedDownload``, before anything is stored, if it has no rows, a row wider than the
+    header, or an unclosed quote. A large file is loaded by many tasks; see ``scan_csv``.
     """
     spark = store.spark
-    header, line_break = read_header(Files(spark, source), source)
+    header, _ = read_header(Files(spark, source), source)
     if not header:
         raise RejectedDownload(f"{source} is empty")
     # Spark sets a record's text aside in this column if it has more or fewer fields than declared.
     schema = text_schema(header).add("_misfit", TEXT)
-    reader = spark.read.schema(schema).options(
-        **CSV_OPTIONS, multiLine=multiline, columnNameOfCorruptRecord="_misfit", columnPruning=False
-    )
-    # Unless it is told the line break, Spark rewrites those inside quoted fields.
-    rows = reader.csv(source, lineSep=line_break if multiline else None)
+    misfits = {"columnNameOfCorruptRecord": "_misfit", "columnPruning": False}
+    try:
+        rows = scan_csv(spark, source, schema, multiline=multiline, **misfits)
+    except UnclosedQuote as error:
+        raise RejectedDownload(str(error)) from error
     rows = rows.toDF(*field_names(header), "misfit")
     # Spark refuses a query that reads nothing but the misfit column, hence the last count.
     count, width, _ = rows.selectExpr(
@@ -132,8 +106,6 @@ def load_file(
         raise RejectedDownload(f"{source} has no rows")
     if (width or 0) > len(header):
         raise RejectedDownload(f"{source} has a row of {width} fields under {len(header)} names")
-    if _ends_inside_quotes(spark, source):
-        raise RejectedDownload(f"{source} ends inside a quoted field")
 
     month = run_date.replace(day=1)
     values = field_names(header) if len(header) > 1 else ["coalesce(field_0, '')"]

@@ -16,6 +16,7 @@ from tremorbook.functions.csv_text import typed_field
 from tremorbook.functions.rows import quoted
 from tremorbook.schemas import DATE, PORT, PORT_HEADERS, TEXT, fields_of, struct_of
 from tremorbook.sources.commits import empty_frame
+from tremorbook.sources.csv_parts import cut_into_parts, needs_cutting, require_closed_quotes
 from tremorbook.sources.files import Files
 
 MONTH = "snapshot_month"
@@ -63,16 +64,26 @@ def scan_csv(
     *,
     null_words: Sequence[str] = (),
     multiline: bool = True,
+    **options: object,
 ) -> DataFrame:
     """A CSV file, or folder of files, with all its columns under the names of its header.
 
     Types are inferred unless a ``schema`` is given, which saves a pass and keeps 007 from becoming
-    7. Only empty fields are null, and in text columns the ``null_words``.
+    7. Only empty fields are null, and in text columns the ``null_words``. A file that ends inside
+    a quoted field raises ``UnclosedQuote``. ``options`` go to Spark's reader.
+
+    A file that is too large for one task is first cut between its records. If no field holds a
+    line break, turning ``multiline`` off saves that copy.
     """
     names, line_break = read_header(Files(spark, path), path)
-    options = {**CSV_OPTIONS, "multiLine": multiline, "lineSep": line_break if multiline else None}
+    if multiline and needs_cutting(spark, path):
+        path = cut_into_parts(spark, path, names, line_break)
+    else:
+        require_closed_quotes(spark, path, line_break)
+    # Unless it is told the line break, Spark rewrites those inside quoted fields.
+    options |= {**CSV_OPTIONS, "multiLine": multiline, "lineSep": line_break if multiline else None}
     options["maxColumns"] = len(names) + _SPARK_MAX_COLUMNS
-    rows = spark.read.csv(path, schema, inferSchema=schema is None, **options)
+    rows = spark.read.options(**options).csv(path, schema, inferSchema=schema is None)
     return rows.replace(list(null_words), None) if null_words else rows
 
 
