@@ -1,6 +1,7 @@
 """Frames and statements on one table, one write at a time."""
 
 import math
+from collections import Counter
 from datetime import datetime
 from itertools import accumulate
 
@@ -10,6 +11,7 @@ from tremorbook.schemas import ROW_COLUMNS, VALUE_COLUMNS
 
 SAVED_AT = datetime(2024, 7, 1)
 CAPTURE_STARTS_AT = datetime(2024, 8, 15)
+RETURNS_AT = datetime(2024, 9, 1)
 
 
 def as_decoded(row: dict) -> dict:
@@ -90,3 +92,41 @@ def late_capture(tables: dict, starts_at: datetime = CAPTURE_STARTS_AT) -> list[
         }
         for unid in {*snapshot, *by_key}
     ]
+
+
+def frame_deliveries(tables: dict) -> list[dict]:
+    table, changes = feed.apply(tables["earthquakes"], feed.events(tables))
+    ops = {event["seq"]: op for event, op, _ in changes}
+    return [
+        {
+            **pick(frame, ["seq", "outcome", "unid"]),
+            "op": ops.get(frame["seq"]),
+            "records": {None: 0, "d": 2}.get(ops.get(frame["seq"]), 1),
+            "is_live": frame["unid"] in table,
+            "final_mag": table.get(frame["unid"], NO_VALUES)["mag"],
+            "final_received_at": table.get(frame["unid"], NO_VALUES)["received_at"],
+        }
+        for frame in feed.outcomes(tables)
+    ]
+
+
+def connector_deliveries(tables: dict, second_starts_at: datetime = RETURNS_AT) -> list[dict]:
+    later = (f["seq"] for f in tables["feed_frames"] if f["received_at"] >= second_starts_at)
+    events, rows = feed.events(tables), []
+    for connector, cut in {"first": -math.inf, "second": min(later, default=math.inf)}.items():
+        snapshot, _ = feed.apply(tables["earthquakes"], [e for e in events if e["seq"] < cut])
+        table, changes = feed.apply(list(snapshot.values()), [e for e in events if e["seq"] >= cut])
+        ops = Counter((event["unid"], op) for event, op, _ in changes)
+        rows += [
+            {
+                "connector": connector,
+                "unid": unid,
+                "snapshots": int(unid in snapshot),
+                **{name: ops[unid, name[0]] for name in ("creates", "updates", "deletes")},
+                "tombstones": ops[unid, "d"],
+                "is_live": unid in table,
+                **as_decoded(table.get(unid, NO_VALUES)),
+            }
+            for unid in {*snapshot, *(unid for unid, _ in ops)}
+        ]
+    return rows

@@ -33,6 +33,8 @@ AGAINST_SQL = {
     quakes.rate_spikes: "rate_spikes",
     streams.archive_topics: "archive_volume",
     streams.revision_sessions: "revision_sessions",
+    feed.ingest_backlog: "table_after_feed",
+    live_table.connector_lifecycle: "connector_deliveries",
 }
 
 AGAINST_BRUTE_FORCE = {
@@ -113,6 +115,6 @@ def test_plan_matches_brute_force(spark, data_dir, plan):
     assert_same_rows(plan(spark, data_dir), expected, TOLERANCES.get(plan, 0))
 
 
-@pytest.mark.parametrize("plan", [*AGAINST_SQL, *AGAINST_BRUTE_FORCE], ids=name_of)
+@pytest.mark.parametrize("plan", AGAINST_SQL | AGAINST_BRUTE_FORCE, ids=name_of)
 def test_plan_returns_no_rows_for_empty_tables(spark, tmp_path, plan):
     assert plan(spark, write_tables(tmp_path)).collect() == []

@@ -11,6 +11,7 @@ from tests.support.tables import assert_same_rows, frame_of
 from tremorbook.schemas import EARTHQUAKE, LONG, TEXT, fields_of, struct_of
 from tremorbook.sources.commits import CommitLog
 from tremorbook.sources.files import Files
+from tremorbook.sources.key_filter import key_filter
 from tremorbook.sources.keyed_table import KeyedTable
 from tremorbook.sources.workspace import scratch_folder
 
@@ -154,6 +155,78 @@ def test_a_lookup_reads_few_rows_however_large_the_table(spark, tmp_path):
         assert rows_scanned(found) <= 25_000
 
 
+def test_a_thousand_scattered_keys_cost_a_page_each_however_large_the_table(spark, tmp_path):
+    scanned = []
+    for size in (3_000_000, 30_000_000):
+        rows = spark.range(size).selectExpr("string(100000000 + id) AS key", "id AS value")
+        table = KeyedTable(spark, str(tmp_path / str(size)), ROW, ["key"]).create(rows)
+        wanted = spark.range(7, size, size // 1000).selectExpr("string(100000000 + id) AS key")
+        found = table.lookup(wanted)
+        assert sorted(row.value for row in found.collect()) == [*range(7, size, size // 1000)]
+        scanned.append(rows_scanned(found))
+    assert max(scanned) <= 1000 * 2000 and scanned[1] <= 1.1 * scanned[0]
+
+
+def test_a_dense_run_of_keys_leaves_room_for_scattered_ones(spark, tmp_path):
+    rows = spark.range(2_000_000).selectExpr("string(100000000 + id) AS key", "id AS value")
+    table = KeyedTable(spark, str(tmp_path), ROW, ["key"]).create(rows)
+    wanted = rows.where("value >= 1950000 OR value % 100000 = 5")
+    found = table.lookup(wanted)
+    assert rows_scanned(found) <= 100_000
+    assert wanted.subtract(found).isEmpty()
+
+
+@pytest.mark.parametrize("pages", [0, 40, 10**9])
+@pytest.mark.parametrize(
+    "key",
+    [
+        "id * 1000 - 70000",
+        "xxhash64(id)",
+        "string(unhex(hex(xxhash64(id))))",
+        """concat(repeat("é'$" || '{x}', int(id % 9)), id)""",
+        "date_add('2024-01-01', int(id))",
+    ],
+)
+def test_the_key_filter_lets_every_wanted_key_through(spark, key, pages):
+    rows = spark.range(600).selectExpr(f"IF(id = 0, NULL, {key}) AS `a.key`", "id")
+    found = rows.where(key_filter(rows.where("id % 3 = 0"), "a.key", pages))
+    ids = {row.id for row in found.select("id").collect()}
+    assert ids >= set(range(3, 600, 3))
+    assert len(ids) == 199 or pages < 200 or key.startswith("date")
+
+
+def test_upkeep_writes_as_many_bytes_for_late_batches_as_for_early_ones(spark, tmp_path):
+    def rows(start: int, end: int, tasks: int):
+        ids = spark.range(start, end, 1, tasks)
+        return ids.selectExpr("hex(xxhash64(id)) AS key", f"id + {tasks} AS value")
+
+    table = KeyedTable(spark, str(tmp_path), ROW, ["key"]).create(rows(0, 2_000_000, 8))
+    written = []
+    for batch in range(200):
+        first = table.merge(rows(batch * 500, (batch + 1) * 500, 1), f"batch-{batch}").number
+        written.append(table.log.size(range(first, table.log.latest().number + 1)))
+    quarters = [sum(written[start : start + 50]) for start in range(0, 200, 50)]
+    assert max(quarters) < 1.05 * min(quarters)
+    assert len(table.log.latest().note["pending"]) == 8
+    expected = rows(0, 100_000, 1).union(rows(100_000, 2_000_000, 8))
+    checksum = ["count(*)", "bit_xor(xxhash64(key, value))"]
+    assert table.read().selectExpr(*checksum).first() == expected.selectExpr(*checksum).first()
+
+
+def test_folds_of_folds_keep_the_last_write_and_every_delete(spark, tmp_path):
+    rng, expected = random.Random(3), {str(n): -1 for n in range(6)}
+    table = KeyedTable(spark, str(tmp_path), ROW, ["key"], max_deltas=1)
+    table.create(spark.range(200_000).selectExpr("string(id) AS key", "-1L AS value"))
+    for batch in range(11):
+        changes = [{"key": key, "value": batch, "gone": rng.randrange(2)} for key in "012345"]
+        changes = rng.sample(changes, 2)
+        table.merge(frame_of(spark, changes, CHANGE).coalesce(1), str(batch), "gone = 1")
+        expected |= {change["key"]: None if change["gone"] else batch for change in changes}
+    assert sorted(table.log.latest().note["levels"]) == [0, 1, 3]
+    found = dict(table.read().where("length(key) = 1 AND key < '6'").collect())
+    assert found == {key: value for key, value in expected.items() if value is not None}
+
+
 def test_a_ranked_table_keeps_the_greatest_row_even_after_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ROW, ["key"], rank_by=["value"])
     table.merge(frame_of(spark, [{"key": "a", "value": 5}, {"key": "b", "value": 5}], ROW), "first")

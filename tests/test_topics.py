@@ -5,6 +5,7 @@ from itertools import pairwise
 from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import live_table as live_rules
@@ -21,9 +22,9 @@ from tests.support.tables import (
 from tremorbook import cli
 from tremorbook.jobs.table_capture import TableCapture
 from tremorbook.jobs.table_editor import TableEditor
-from tremorbook.operators import change_history, envelopes, feed
+from tremorbook.operators import change_history, envelopes, feed, mutations
 from tremorbook.plans import live_table
-from tremorbook.schemas import FRAME, VALUE_COLUMNS
+from tremorbook.schemas import FRAME, TEXT, TIMESTAMP, VALUE_COLUMNS, struct_of
 from tremorbook.sources.keyed_table import KeyedTable
 from tremorbook.sources.landing import landed_stream
 from tremorbook.sources.topics import TopicFolder
@@ -79,6 +80,48 @@ def test_files_read_by_name_keep_each_key_in_order(spark, tmp_path):
     assert all(a["log_offset"] < b["log_offset"] for a, b in pairwise(stored))
 
 
+@pytest.mark.parametrize(
+    ("key", "position"),
+    [
+        ("IF(id % 3 = 0, 0, id)", "IF(id = 39999, 1L << 62, id)"),
+        ("id", "0L"),
+        ("id % 20000", "IF(id BETWEEN 10000 AND 29999, 10000, id)"),
+    ],
+    ids=["busy key and an outlier", "one position", "half at one position"],
+)
+def test_cuts_spread_a_batch_evenly_and_keep_each_key_in_order(spark, tmp_path, key, position):
+    records = spark.range(40_000).repartition(4).selectExpr(
+        "'t' AS topic", f"binary(string({key})) AS key", "binary('') AS value",
+        f"{position} AS position", "1 AS step",
+    )
+    TopicFolder(spark, str(tmp_path)).publish(records, "batch")
+    files = sorted(tmp_path.glob("0*/*.parquet"), key=lambda file: file.stat().st_mtime_ns)
+    parts = [pq.read_table(file).to_pylist() for file in files]
+    stored = [row for part in parts for row in part]
+    assert len(stored) == 40_000 and max(map(len, parts)) < 10_000
+    for a, b in pairwise(stored):
+        assert a["log_offset"] < b["log_offset"] and a["position"] <= b["position"]
+
+
+def test_a_publish_derives_each_change_once(spark, tmp_path, monkeypatch):
+    derived, derive = spark.sparkContext.accumulator(0), mutations.derive_changes
+    counted = F.udf(lambda op: derived.add(1) or op).asNondeterministic()
+    monkeypatch.setattr(
+        mutations, "derive_changes", lambda *args: derive(*args).withColumn("op", counted("op"))
+    )
+    table = KeyedTable(spark, f"{tmp_path}/table", struct_of(unid=TEXT, received_at=TIMESTAMP))
+    topics = TopicFolder(spark, f"{tmp_path}/topics")
+    capture = TableCapture(table.create(), topics, snapshot=False)
+    capture.start()
+    writes = spark.range(20_000).selectExpr(
+        "string(id % 5000) AS unid", "localtimestamp() AS received_at", "id AS position"
+    )
+    table.merge(writes, "writes")
+    capture.catch_up()
+    assert len(topics.read().inputFiles()) > 1
+    assert derived.value == topics.read().count() == 20_000
+
+
 def test_an_update_beside_a_running_ingest_reaches_table_and_topic(spark, tmp_path):
     def writer() -> tuple[KeyedTable, TableCapture]:
         table = KeyedTable(spark, f"{tmp_path}/table")

@@ -1,27 +1,43 @@
 """Publishing the changes of a stored keyed table, whoever writes them."""
 
+import re
 from datetime import UTC, datetime
+from functools import cached_property
+from typing import Protocol
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorbook.operators import capture, mutations
 from tremorbook.schemas import EARTHQUAKE_TOPIC
-from tremorbook.sources.commits import Commit
-from tremorbook.sources.files import Files
-from tremorbook.sources.keyed_table import DELTA, KeyedTable
-from tremorbook.sources.topics import Publisher
+from tremorbook.sources.commits import Commit, CommitLog, note_log
+from tremorbook.sources.keyed_table import KeyedTable
+from tremorbook.sources.topics import Cuts, Publisher
+
+DEFAULT_NAME = "default"
+MAX_WRITES_PER_BATCH = 5_000_000
+_MAX_MERGES_PER_BATCH = 256
+
+
+class Capture(Protocol):
+    """What a writer calls to have a table's changes published."""
+
+    def catch_up(self) -> object: ...
 
 
 class TableCapture:
-    """Follows a table's commits and publishes each merge once, in the order of the commits.
+    """Follows a table's commits and publishes each write once, in the order of the commits.
 
     The table is the only thing that writers race for, so the topic cannot disagree with it, and
     ``source.lsn`` rises across all writers. Any of them may call ``catch_up``. A topic folder takes
     such calls at once. Kafka could then get a batch twice and late, so leave it to one process.
 
-    Capture starts at the version that the table has when it is first called, and notes that beside
-    the table. With ``snapshot``, the rows of that version go first, as 'r' records.
+    Capture starts at the version that the table has when it is first called. With ``snapshot``, the
+    rows of that version go first, as 'r' records. Its position is kept with the destination, under
+    the table, the ``name`` and the topic. Another name or another destination, even an emptied one,
+    therefore starts afresh, and a capture that returns goes on where it left off.
+
+    Each batch is noted before it is sent, so it is the same when it is sent again. A backlog goes
+    in batches of many merges and about ``max_writes`` writes, and so is sent faster than it arose.
     """
 
     def __init__(
@@ -31,54 +47,97 @@ class TableCapture:
         topic: str = EARTHQUAKE_TOPIC,
         snapshot: bool = True,
         snapshot_at: datetime | None = None,
+        name: str = DEFAULT_NAME,
+        max_writes: int = MAX_WRITES_PER_BATCH,
     ):
+        if not all(re.fullmatch(r"[\w.-]+", text, re.ASCII) for text in (name, topic)):
+            raise ValueError("A name or topic may hold only letters, digits, '.', '_' and '-'")
         (self._key,) = table.keys
         self._table = table
         self._publisher = publisher
         self._topic = topic
         self._snapshot = snapshot
         self._snapshot_at = snapshot_at
+        self._name = name
+        self._max_writes = max_writes
+        self.destination = publisher.destination
+
+    def start(self) -> None:
+        """Fix the version that capture starts at, unless that has been done before."""
+        if not self._batches.latest():
+            note = {"through": self._table.log.latest().number, "snapshot": self._snapshot}
+            self._batches.record("start", lambda _: {**note, "merges": []})
 
     def catch_up(self) -> None:
-        """Publish whatever has not been published yet."""
-        start, with_snapshot = self._start()
-        if with_snapshot and not self._publisher.has_published(self._label(start)):
-            taken_at = self._snapshot_at or datetime.now(UTC)
-            rows = capture.snapshot_changes(self._table.read(at=start), taken_at, self._key)
-            self._publish(rows.withColumn("lsn", F.lit(start.note["lsn"])), start)
-
-        def is_open(commit: Commit) -> bool:
-            is_later = commit.number > start.number
-            return is_later and not self._publisher.has_published(self._label(commit))
-
-        for commit in self._table.log.newest_while(is_open):
-            if commit.note["kind"] == DELTA:
-                self._publish(self._changes(commit), commit)
-
-    def _start(self) -> tuple[Commit, bool]:
-        log = self._table.log
-        files, home = Files(log.spark, log.path), f"{log.path}/_captures/{self._topic}"
-        if not files.exists(home):
-            staged = log.new_staging_folder()
-            files.make_folder(f"{staged}/{log.latest().number}-{int(self._snapshot)}")
-            files.claim(staged, home)
-        number, with_snapshot = map(int, files.names(home)[0].split("-"))
-        return log.commit(number), bool(with_snapshot)
-
-    def _label(self, commit: Commit) -> str:
-        return f"{self._table.identity}-{self._topic}-{commit.number}"
-
-    def _changes(self, commit: Commit) -> DataFrame:
-        """A merge's changes. Where its writer did not know them, the version before decides."""
-        writes, columns = self._table.writes_of(commit), self._table.schema.names
-        if commit.note["has_ops"]:
-            return writes.drop("is_delete")
-        before = self._table.lookup(writes, [self._key], self._table.log.commit(commit.number - 1))
-        events = writes.select(F.coalesce("position", F.lit(0)).alias("seq"), "is_delete", *columns)
-        shift = commit.note["lsn"] - commit.note["last_position"]
-        changes = mutations.derive_changes(before, events, self._key)
-        return changes.withColumn("lsn", F.col("position") + shift)
-
-    def _publish(self, changes: DataFrame, commit: Commit) -> None:
+        """Publish whatever the table holds by now and has not been published yet."""
+        self.start()
+        batch, end = self._batches.latest(), self._table.log.latest().number
+        while batch:
+            if not self._is_sent(batch):
+                (self._send_snapshot if batch.note["snapshot"] else self._send_changes)(batch)
+            batch = self._next_batch(batch.note["through"], end)
+
+    def position(self) -> int | None:
+        """The version that the destination is up to date with. None before the snapshot is out."""
+        batch = self._batches.latest()
+        if batch and not self._is_sent(batch):
+            batch = self._batches.commit(batch.number - 1) if batch.number > 1 else None
+        return batch and batch.note["through"]
+
+    @cached_property
+    def _identity(self) -> str:
+        return f"{self._table.identity}+{self._name}+{self._topic}"
+
+    @property
+    def _batches(self) -> CommitLog:
+        return note_log(self._table.spark, f"{self._publisher.positions}/{self._identity}")
+
+    def _label(self, batch: Commit) -> str:
+        return f"{self._identity}+{batch.number}"
+
+    def _is_sent(self, batch: Commit) -> bool:
+        is_empty = not (batch.note["snapshot"] or batch.note["merges"])
+        return is_empty or self._publisher.has_published(self._label(batch))
+
+    def _next_batch(self, after: int, end: int) -> Commit | None:
+        """The next merges, as far as they are of one sort and their positions go on rising."""
+        run, writes = [], 0
+        for merge in self._table.merges(after, end):
+            writes += merge.note["writes"]
+            if run and (
+                writes > self._max_writes
+                or len(run) == _MAX_MERGES_PER_BATCH
+                or merge.note["has_ops"] != run[-1].note["has_ops"]
+                or merge.note["first_position"] <= run[-1].note["last_position"]
+            ):
+                break
+            run.append(merge)
+        if not run:
+            return None
+        note = {"through": run[-1].number, "snapshot": False, "merges": [m.number for m in run]}
+        return self._batches.record(f"after-{after}", lambda _: note)
+
+    def _send_snapshot(self, batch: Commit) -> None:
+        version = self._table.log.commit(batch.note["through"])
+        taken_at = self._snapshot_at or datetime.now(UTC)
+        rows = capture.snapshot_changes(self._table.read(at=version), taken_at, self._key)
+        changes = rows.withColumn("lsn", F.lit(version.note["lsn"]))
+        records = capture.topic_records(changes, self._topic, self._key)
+        cuts = Cuts.at(0, version.note["stored"], self._table.spark)
+        self._publisher.publish(records, self._label(batch), cuts)
+
+    def _send_changes(self, batch: Commit) -> None:
+        """Where the merges' writer did not know their ops, the version before them decides."""
+        table = self._table
+        merges = [table.log.commit(number) for number in batch.note["merges"]]
+        writes = table.writes_of(*merges)
+        if merges[0].note["has_ops"]:
+            changes = writes.drop("is_delete")
+        else:
+            before = table.lookup(writes, [self._key], table.log.commit(merges[0].number - 1))
+            events = writes.select(F.col("position").alias("seq"), "is_delete", *table.schema.names)
+            derived = mutations.derive_changes(before, events, self._key)
+            changes = derived.withColumn("lsn", F.expr(table.lsn_of("position", merges)))
         records = capture.topic_records(changes, self._topic, self._key)
-        self._publisher.publish(records, self._label(commit))
+        cuts = Cuts.of(writes, rows=sum(merge.note["writes"] for merge in merges))
+        self._publisher.publish(records, self._label(batch), cuts)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorbook.functions.times import timestamp_literal
-from tremorbook.jobs.table_capture import TableCapture
+from tremorbook.jobs.table_capture import Capture
 from tremorbook.operators import mutations
 from tremorbook.schemas import fields_of
 from tremorbook.sources.commits import Commit, CommitLog, WriteConflict, new_label
@@ -26,7 +26,7 @@ class TableEditor:
     and stop nothing. With a ``capture``, the changes are published before the call returns.
     """
 
-    def __init__(self, table: KeyedTable, home: str, capture: TableCapture | None = None):
+    def __init__(self, table: KeyedTable, home: str, capture: Capture | None = None):
         (self._key,) = table.keys
         self.table = table
         self._home = home.rstrip("/")

@@ -153,10 +153,11 @@ def with_tombstones(records: DataFrame) -> DataFrame:
 
     A broker that compacts the topic drops a key for good only when it ends in such a tombstone.
     """
-    values = "IF(op = 'd', array(value, NULL), array(value))"
-    return records.selectExpr(
-        "topic", "key", "position", "step", f"posexplode({values}) AS (later, value)"
-    ).selectExpr("topic", "key", "value", "position", "step + later AS step")
+    # The value stays out of the generator, so that a read of the positions alone encodes nothing.
+    repeated = records.selectExpr("*", "explode(IF(op = 'd', array(0, 1), array(0))) AS later")
+    return repeated.selectExpr(
+        "topic", "key", "IF(later = 0, value, NULL) AS value", "position", "step + later AS step"
+    )
 
 
 def topic_records(changes: DataFrame, topic: str | None = None, key: str = KEY) -> DataFrame:

@@ -2,7 +2,18 @@
 
 from importlib.resources import files
 
+# Statements that others use like tables, each before those that it uses.
+_SHARED = ("feed_writes", "feed_events")
 
-def statement(name: str) -> str:
-    """The text of ``<name>.sql``."""
+
+def _text(name: str) -> str:
     return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def statement(name: str) -> str:
+    """The text of ``<name>.sql``, led by the shared statements that it needs."""
+    text = _text(name)
+    for shared in _SHARED:
+        if f" {shared}" in text:
+            text = f"WITH {shared} AS (\n{_text(shared)})\nSELECT * FROM (\n{text})\n"
+    return text

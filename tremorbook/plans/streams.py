@@ -75,7 +75,7 @@ def feed_to_flat_changes(
     consumer = FlatChanges(
         spark, f"{home}/consumer", show_rows=0, keep=["position", "step"], non_finite_text=True
     )
-    consumer.catch_up(topics.read_stream())
+    consumer.catch_up(topics.follow())
     return consumer.read().withColumnRenamed("position", "seq")
 
 

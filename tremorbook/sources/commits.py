@@ -97,6 +97,10 @@ class CommitLog:
         """Publish rows under a label, unless that label has been published already."""
         return self.find(label) or self.publish(self.stage(rows), label, note)
 
+    def record(self, label: str, note: Callable[[Commit | None], Note]) -> Commit:
+        """Publish a note without rows, unless its label has been published already."""
+        return self.publish(self.new_staging_folder(), label, note)
+
     def new_staging_folder(self) -> str:
         return f"{self.path}/_staging/_{uuid.uuid4().hex}"
 
@@ -145,11 +149,10 @@ class CommitLog:
         """The rows of the last commit, for a table that each batch replaces whole."""
         return self.read([latest.number] if (latest := self.latest()) else [])
 
-    def read_stream(self) -> DataFrame:
-        """The rows of all commits, past and future, as a stream."""
-        self._files.make_folder(self.path)
-        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
-        return reader.parquet(self.path, recursiveFileLookup=True)
+    def pattern(self, numbers: Iterable[int]) -> str:
+        """A path that matches those of the given commits that exist."""
+        # With a slash in each alternative, Hadoop looks them up instead of listing the table.
+        return f"{self.path}/{{{','.join(f'{number:010d}/' for number in numbers)}}}"
 
     def size(self, numbers: Iterable[int]) -> int:
         """The bytes that the given commits take."""
@@ -159,6 +162,11 @@ class CommitLog:
         return f"{self.path}/{number:010d}"
 
 
+def note_log(spark: SparkSession, path: str) -> CommitLog:
+    """A log of notes alone."""
+    return CommitLog(spark, path, StructType())
+
+
 def highest(previous: Commit | None, name: str, value: int | None) -> int | None:
     """A high-water mark for a note: the greater of a value and the previous commit's mark."""
     marks = (value, previous.note[name] if previous else None)

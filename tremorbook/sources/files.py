@@ -40,6 +40,10 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def set_time(self, path: str, millis: int) -> None:
+        """Set a file's modification time, in epoch milliseconds."""
+        self._system.setTimes(self._path(path), millis, -1)
+
     def rename(self, source: str, target: str) -> None:
         """Move a file or folder to a name that is still free."""
         destination = self._path(target)
@@ -65,10 +69,17 @@ class Files:
             return False
         return True
 
+    def qualified(self, path: str) -> str:
+        """A path in full, with its file system."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         stream = self._system.create(self._path(path))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

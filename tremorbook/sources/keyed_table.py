@@ -1,6 +1,6 @@
 """A Parquet table with one row per key that takes upserts and deletes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from functools import cached_property
 
@@ -20,8 +20,10 @@ from tremorbook.sources.commits import (
     empty_frame,
     new_label,
 )
+from tremorbook.sources.key_filter import key_filter
 
 # A base holds every row, a delta one batch's writes, and a fold the outcome of several deltas.
+# Every note counts the writes ``merged`` so far, and has in ``stored`` a bound on the rows held.
 BASE, DELTA, FOLD = "base", "delta", "fold"
 
 # What a write may tell of itself, beside the row. Writes apply in order of position, then step.
@@ -31,9 +33,9 @@ _ORDER = ("_commit", "_position", "_step")
 # The base is rewritten only once the pending changes have reached this share of its size.
 _REWRITE_SHARE = 0.2
 
-# A lookup asks for so many ranges of keys, and reads whole pages of so many rows.
-_KEY_RANGES = 32
-_PAGES = {"parquet.page.row.count.limit": 2000}
+# A lookup reads whole pages of so many rows.
+_PAGE_ROWS = 2000
+_PAGES = {"parquet.page.row.count.limit": _PAGE_ROWS}
 
 
 class KeyedTable:
@@ -43,6 +45,10 @@ class KeyedTable:
     size each time. A merge writes only its own rows, and ``read`` lays them over the base with an
     anti-join. Files are sorted by key, so ``lookup`` reads only the pages that may hold its keys.
 
+    Upkeep follows the new writes. Once there are more than ``max_deltas`` deltas, they alone are
+    folded into one, and as many folds into one of the next level. A write is thus copied once per
+    level, until the base is rewritten because the writes have grown to a fifth of it.
+
     Every commit is a version of the table, and its note names the commits that make it up. Any
     number of writers may merge and compact at once. The latest write wins. With ``rank_by``, the
     row with the greatest values in those columns wins instead, whenever it was merged.
@@ -61,7 +67,7 @@ class KeyedTable:
         self.schema = schema
         self.keys = list(keys)
         self._rank_by = list(rank_by)
-        self._max_deltas = max_deltas
+        self._max_deltas = max(max_deltas, 1)
         marks = {f"_{name}": data_type for name, data_type in _WRITE_FIELDS.items()}
         stored = struct_of(**fields_of(schema), **marks, _deleted=BOOLEAN, _commit=LONG)
         self.log = CommitLog(spark, path, stored)
@@ -78,8 +84,10 @@ class KeyedTable:
         """Create the table, empty or with rows of distinct keys. An existing one is left alone."""
         if not self.exists():
             rows = empty_frame(self.spark, self.schema) if rows is None else rows
-            note = {"kind": BASE, "identity": new_label(), "base": 1, "pending": [], "lsn": 0}
-            self.log.publish(self._stage_sorted(rows), "creation", lambda previous: note)
+            staged = self._stage_sorted(rows)
+            note = {"kind": BASE, "identity": new_label(), "base": 1, "pending": [], "levels": []}
+            counts = {"lsn": 0, "merged": 0, "stored": self.log.read_staged(staged).count()}
+            self.log.publish(staged, "creation", lambda previous: note | counts)
         return self
 
     def has_merged(self, label: str) -> bool:
@@ -101,7 +109,7 @@ class KeyedTable:
         own = {f"_{name}": F.col(name) for name in _WRITE_FIELDS if name in writes.columns}
         marked = self._marked(writes.withColumns({**own, "_deleted": F.expr(deleted)}))
         staged = self.log.stage(marked.sortWithinPartitions(*self.keys), **_PAGES)
-        first, last = self._positions(staged) if "_position" in own else (0, 0)
+        count, first, last = self._summary(staged)
         checked = based_on and based_on.number
 
         def follow(previous: Commit) -> Note:
@@ -113,7 +121,12 @@ class KeyedTable:
                 "kind": DELTA,
                 "base": previous.note["base"],
                 "pending": [*previous.note["pending"], previous.number + 1],
+                "levels": [*previous.note["levels"], 0],
                 "lsn": previous.note["lsn"] + 1 + last - first,
+                "merged": previous.note["merged"] + count,
+                "stored": previous.note["stored"] + count,
+                "writes": count,
+                "first_position": first,
                 "last_position": last,
                 "has_ops": "_op" in own,
             }
@@ -135,31 +148,46 @@ class KeyedTable:
     ) -> DataFrame:
         """Like ``read``, but without most rows whose first key column is not among ``wanted``.
 
-        Its values are cut into a fixed number of ranges, which Parquet checks against its page
-        index. ``where`` is pushed down too: if it holds for a row, it must for its successors.
+        The keys are checked against Parquet's page index, so a scattered key costs one page however
+        large the table is. ``where`` is pushed down too: if it holds for a row, it must for its
+        successors.
+        """
+        version = at or self.log.latest()
+        pages = version.note["stored"] // _PAGE_ROWS if version else 0
+        within = key_filter(wanted, self.keys[0], pages)
+        return self._rows(within if where is None else within & where, columns, version)
+
+    def merges(self, after: int = 0, through: int | None = None) -> Iterator[Commit]:
+        """The merges that wrote anything, from a version to a later one or to the current."""
+        if through is None:
+            through = latest.number if (latest := self.log.latest()) else 0
+        commits = map(self.log.commit, range(after + 1, through + 1))
+        return (commit for commit in commits if commit.note.get("writes"))
+
+    def writes_of(self, *merges: Commit) -> DataFrame:
+        """The writes of one merge, or of several whose positions go on rising.
+
+        They come with ``is_delete`` and an ``lsn`` that rises across all merges of the table.
         """
-        key = F.col(quoted(self.keys[0]))
-        distinct = wanted.select(key).where(key.isNotNull()).distinct()
-        ranges = distinct.repartitionByRange(_KEY_RANGES, key).groupBy(F.spark_partition_id())
-        bounds = ranges.agg(F.min(key), F.max(key)).collect()
-        within = _any_of([key.between(low, high) for _, low, high in bounds])
-        condition = within if where is None else within & where
-        return self._rows(condition, columns, at or self.log.latest())
-
-    def writes_of(self, commit: Commit) -> DataFrame:
-        """One merge's writes, with ``is_delete`` and an ``lsn`` that rises across all merges."""
-        shift = commit.note["lsn"] - commit.note["last_position"]
-        return self.log.read([commit.number]).selectExpr(
-            *(f"_{name} AS {name}" for name in _WRITE_FIELDS),
-            f"coalesce(_position, 0) + {shift}L AS lsn",
+        return self.log.read(merge.number for merge in merges).selectExpr(
+            "coalesce(_position, 0) AS position",
+            *(f"_{name} AS {name}" for name in _WRITE_FIELDS if name != "position"),
+            f"{self.lsn_of('coalesce(_position, 0)', merges)} AS lsn",
             "_deleted AS is_delete",
             *map(quoted, self.schema.names),
         )
 
+    @staticmethod
+    def lsn_of(position: str, merges: Sequence[Commit]) -> str:
+        """SQL for the ``lsn`` that ``writes_of`` gives to a position."""
+        ends = ((merge.note["last_position"], merge.note["lsn"]) for merge in merges)
+        shifts = " ".join(f"WHEN {position} <= {last}L THEN {lsn - last}L" for last, lsn in ends)
+        return f"{position} + CASE {shifts} END"
+
     def compact(self) -> None:
         """Save the current rows as the new base, so that reading needs no join."""
         if version := self.log.latest():
-            self._replace(version, BASE, self.read(at=version))
+            self._replace(version, BASE, version.note["pending"], self.read(at=version))
 
     def _rows(
         self, condition: Column, columns: Sequence[str] | None, version: Commit | None
@@ -171,7 +199,7 @@ class KeyedTable:
         needed = [*needed, "_deleted", *_ORDER]
         rows = self.log.read([version.note["base"]]).where(condition).select(*needed)
         if version.note["pending"]:
-            writes = self._pending(version).where(condition).select(*needed)
+            writes = self._writes_in(version.note["pending"]).where(condition).select(*needed)
             written = writes.select(*self.keys).distinct()
             if self._rank_by:
                 writes = writes.unionByName(rows.join(written, self.keys, "left_semi"))
@@ -179,8 +207,8 @@ class KeyedTable:
             rows = untouched.unionByName(self._winners(writes).where("NOT _deleted"))
         return rows.select(*columns)
 
-    def _pending(self, version: Commit) -> DataFrame:
-        rows = self.log.read(version.note["pending"])
+    def _writes_in(self, commits: list[int]) -> DataFrame:
+        rows = self.log.read(commits)
         return rows.withColumn("_commit", F.expr(f"coalesce(_commit, {COMMIT_OF_ROW})"))
 
     def _winners(self, writes: DataFrame) -> DataFrame:
@@ -195,9 +223,10 @@ class KeyedTable:
         ordered = rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
         return self.log.stage(self._marked(ordered), **_PAGES)
 
-    def _positions(self, staged: str) -> tuple[int, int]:
-        ends = self.log.read_staged(staged).agg(F.min("_position"), F.max("_position")).first()
-        return ends[0] or 0, ends[1] or 0
+    def _summary(self, staged: str) -> list[int]:
+        """The number of staged writes, and their first and last position."""
+        figures = F.count("*"), F.min("_position"), F.max("_position")
+        return [figure or 0 for figure in self.log.read_staged(staged).agg(*figures).first()]
 
     def _refuse_overlap(self, staged: str, numbers: range) -> None:
         merges = [n for n in numbers if self.log.commit(n).note["kind"] == DELTA]
@@ -207,34 +236,43 @@ class KeyedTable:
                 raise WriteConflict(f"Some of the same keys were written to {self.log.path}")
 
     def _keep_up(self, version: Commit) -> None:
-        base, pending = version.note["base"], version.note["pending"]
-        if len(pending) > self._max_deltas:
-            # If another writer has done the upkeep meanwhile, there is none left to do.
-            with suppress(WriteConflict):
+        # If another writer has done the upkeep meanwhile, there is none left to do.
+        with suppress(WriteConflict):
+            while crowded := self._crowded_level(version):
+                base, pending = version.note["base"], version.note["pending"]
                 if self.log.size(pending) >= _REWRITE_SHARE * self.log.size([base]):
-                    self._replace(version, BASE, self.read(at=version))
+                    version = self._replace(version, BASE, pending, self.read(at=version))
                 else:
-                    self._replace(version, FOLD, self._winners(self._pending(version)))
+                    folded = self._winners(self._writes_in(crowded))
+                    version = self._replace(version, FOLD, crowded, folded)
+
+    def _crowded_level(self, version: Commit) -> list[int]:
+        """The pending commits of the lowest level that has too many."""
+        pending, levels = version.note["pending"], version.note["levels"]
+        crowded = min((n for n in set(levels) if levels.count(n) > self._max_deltas), default=None)
+        return [number for number, level in zip(pending, levels, strict=True) if level == crowded]
 
-    def _replace(self, version: Commit, kind: str, rows: DataFrame) -> None:
-        """Put one commit in place of a version's, keeping whatever was merged since."""
-        base, replaced = version.note["base"], version.note["pending"]
+    def _replace(self, version: Commit, kind: str, replaced: list[int], rows: DataFrame) -> Commit:
+        """Put one commit in place of some of a version's, keeping whatever was merged since."""
+        staged = self._stage_sorted(rows)
+        saved = version.note["stored"] - self.log.read_staged(staged).count() if kind == BASE else 0
 
         def follow(previous: Commit) -> Note:
-            pending, own = previous.note["pending"], previous.number + 1
-            if previous.note["base"] != base or pending[: len(replaced)] != replaced:
+            note, own = previous.note, previous.number + 1
+            levels = dict(zip(note["pending"], note["levels"], strict=True))
+            if note["base"] != version.note["base"] or not levels.keys() >= set(replaced):
                 raise WriteConflict(f"Another writer has compacted {self.log.path}")
-            later = pending[len(replaced) :]
-            note = {"kind": kind, "lsn": previous.note["lsn"]}
-            if kind == BASE:
-                return {**note, "base": own, "pending": later}
-            return {**note, "base": base, "pending": [own, *later]}
-
-        self.log.publish(self._stage_sorted(rows), new_label(), follow)
-
+            left = {number: level for number, level in levels.items() if number not in replaced}
+            if kind == FOLD:
+                left[own] = levels[replaced[0]] + 1
+            return {
+                "kind": kind,
+                "base": own if kind == BASE else note["base"],
+                "pending": list(left),
+                "levels": list(left.values()),
+                "lsn": note["lsn"],
+                "merged": note["merged"],
+                "stored": note["stored"] - saved,
+            }
 
-def _any_of(conditions: Sequence[Column]) -> Column:
-    if len(conditions) < 2:
-        return conditions[0] if conditions else F.lit(False)
-    half = len(conditions) // 2
-    return _any_of(conditions[:half]) | _any_of(conditions[half:])
+        return self.log.publish(staged, new_label(), follow)

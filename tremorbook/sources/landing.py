@@ -11,29 +11,42 @@ from tremorbook.operators.ordering import SPAN, LogOrder
 from tremorbook.sources.files import Files
 from tremorbook.sources.workspace import scratch_folder
 
+MAX_BYTES_PER_BATCH = 1 << 30
+
 
 def landed_stream(
     spark: SparkSession,
     folder: str,
     schema: StructType,
     max_files: int | None = None,
+    max_bytes: int | None = MAX_BYTES_PER_BATCH,
     **options: str,
 ) -> DataFrame:
     """The files in and below a folder as a stream, oldest first.
 
-    A writer must move finished files into place, or give unfinished ones a name starting with '_'.
+    A batch has at most ``max_files``, or else ``max_bytes``, but always one whole file. A writer
+    must move finished files into place, or give unfinished ones a name starting with '_'.
     """
     # By default Spark skips files that are a week older than the newest it has seen.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    elif max_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.options(**options).parquet(folder)
 
 
-def _glob_of(name: str) -> str:
+def glob_of(name: str) -> str:
+    """The pattern that matches just this name."""
     return re.sub(r"([\\{}\[\]*?,])", r"\\\1", name)
 
 
+def write_slices(log: DataFrame, order_column: str, slices: int, folder: str) -> None:
+    """Write a log, without a shuffle, as partitions ``slice=N`` of rising ``order_column``."""
+    order = LogOrder.of(log, order_column, spans=slices)
+    order.with_span(log).withColumnRenamed(SPAN, "slice").write.partitionBy("slice").parquet(folder)
+
+
 def replay(
     spark: SparkSession, path: str, schema: StructType, batches: int = 3
 ) -> Iterator[DataFrame]:
@@ -46,11 +59,11 @@ def replay(
     if not files.is_folder(path):
         # Spark streams a single file only if it is named by a pattern.
         folder, _, name = path.rpartition("/")
-        yield landed_stream(spark, f"{folder}/{{{_glob_of(name)}}}", schema)
+        yield landed_stream(spark, f"{folder}/{{{glob_of(name)}}}", schema)
         return
     names = files.names(path)
     if len(names) > 1:
-        yield landed_stream(spark, path, schema, pathGlobFilter=_glob_of(names[0]))
+        yield landed_stream(spark, path, schema, pathGlobFilter=glob_of(names[0]))
     per_batch = math.ceil((len(names) - 1) / max(batches - 1, 1))
     yield landed_stream(spark, path, schema, max_files=max(per_batch, 1))
 
@@ -71,11 +84,10 @@ class Landing:
         """
         self._logs += 1
         waiting, landed = f"{self._folder}/waiting-{self._logs}", f"{self._folder}/landed"
-        order = LogOrder.of(log, order_column, spans=slices)
-        sliced = order.with_span(log).withColumnRenamed(SPAN, "slice")
-        sliced.write.partitionBy("slice").parquet(waiting)
+        write_slices(log, order_column, slices, waiting)
         self._files.make_folder(landed)
-        stream = landed_stream(log.sparkSession, landed, log.schema)
+        # The files of a slice are in no order, so it must be one batch.
+        stream = landed_stream(log.sparkSession, landed, log.schema, max_bytes=None)
         numbers = sorted(int(name.removeprefix("slice=")) for name in self._files.names(waiting))
         for number in numbers:
             self._files.rename(f"{waiting}/slice={number}", f"{landed}/{self._logs}-{number:06d}")

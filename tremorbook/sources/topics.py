@@ -3,8 +3,12 @@
 Kafka needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
 """
 
+import hashlib
+import time
+from bisect import bisect_right
 from collections.abc import Mapping
 from contextlib import suppress
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Protocol
 
@@ -12,76 +16,142 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorbook.functions.times import from_epoch_micros, timestamp_literal
+from tremorbook.operators.ordering import SPAN, LogOrder
 from tremorbook.schemas import INT, LONG, TOPIC_RECORD, fields_of, struct_of
 from tremorbook.sources.commits import Commit, CommitLog, Note, WriteConflict
 from tremorbook.sources.files import Files
+from tremorbook.sources.followed import FollowedLog
+from tremorbook.sources.landing import MAX_BYTES_PER_BATCH
 
 # Within a batch, each key's records are in order of position, then step.
 PUBLISHED_RECORD = struct_of(**fields_of(TOPIC_RECORD), position=LONG, step=INT)
 
+KAFKA_SCHEME = "kafka://"
 MAX_RECORDS_PER_BATCH = 1_000_000
+_MIN_ROWS_PER_TASK = 4000
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """The positions at which a batch is divided among the tasks that write it.
+
+    Range partitioning would find them by sampling the records, and so work every change out twice.
+    They come from the stored writes instead. Cuts only balance the work: each key's records are in
+    order for any cuts.
+    """
+
+    positions: tuple[float, ...]
+
+    @classmethod
+    def of(cls, stored: DataFrame, column: str = "position", rows: int | None = None) -> "Cuts":
+        """Cut at the quantiles of one column, which is all that this reads."""
+        tasks = cls._tasks(stored.count() if rows is None else rows, stored.sparkSession)
+        shares = [task / tasks for task in range(1, tasks)]
+        return cls(tuple(stored.approxQuantile(column, shares, 0.1 / tasks)) if shares else ())
+
+    @classmethod
+    def at(cls, position: int, rows: int, spark: SparkSession) -> "Cuts":
+        """The cuts for rows that all have one position, like those of a snapshot."""
+        return cls((float(position),) * (cls._tasks(rows, spark) - 1))
+
+    @staticmethod
+    def _tasks(rows: int, spark: SparkSession) -> int:
+        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return min(max(rows // _MIN_ROWS_PER_TASK, 1), most)
+
+    def deal(self, records: DataFrame) -> DataFrame:
+        """Records in tasks of rising position, so that even a busy key is split.
+
+        Those exactly at a cut go by key to any of the tasks that meet there.
+        """
+        distinct = sorted(set(self.positions))
+        last_tasks = F.lit([0, *(bisect_right(self.positions, cut) for cut in distinct)])
+        last, earlier = F.get(last_tasks, SPAN), F.col(SPAN) - 1
+        is_at_cut = F.col("position") == F.get(F.lit(distinct).cast("array<double>"), earlier)
+        first = F.when(is_at_cut, F.get(last_tasks, earlier)).otherwise(last)
+        task = (first + F.pmod(F.xxhash64("key"), last - first + 1)).cast("int")
+        spanned = LogOrder(("position",), tuple(distinct)).with_span(records)
+        return spanned.repartitionById(len(self.positions) + 1, task).drop(SPAN)
 
 
 class Publisher(Protocol):
-    """Takes batches of records, each at most once under its label."""
+    """Takes batches of records, each at most once under its label.
+
+    ``positions`` is the folder in which captures note how far they have come at this destination.
+    """
+
+    destination: str
+    positions: str
 
     def has_published(self, label: str) -> bool: ...
 
-    def publish(self, records: DataFrame, label: str) -> None: ...
+    def publish(self, records: DataFrame, label: str, cuts: Cuts | None = None) -> None: ...
 
 
 class TopicFolder:
-    """Topics as Parquet files: one folder per batch, sorted by topic.
+    """Topics as Parquet files: one folder per batch, each file sorted by topic.
 
     A batch appears whole and exactly once. Its records look like those landed from a broker, so
     every consumer can read them: a key stays in one partition, and offsets rise, with gaps, in the
-    order of publishing. Files taken by name are in that order too.
+    order of publishing. Files taken by name or by age are in that order too.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = 8):
         self._log = CommitLog(spark, path, PUBLISHED_RECORD)
+        self._files = Files(spark, path)
         self._partitions = partitions
+        self.destination = self._files.qualified(path)
+        self.positions = f"{self._log.path}/_captures"
 
     def has_published(self, label: str) -> bool:
         return self._log.find(label) is not None
 
-    def publish(self, records: DataFrame, label: str) -> None:
+    def publish(self, records: DataFrame, label: str, cuts: Cuts | None = None) -> None:
+        """Without ``cuts`` the records' positions are read first, which suits stored rows."""
         while not self.has_published(label):
+            cuts = cuts or Cuts.of(records)
             with suppress(WriteConflict):
-                self._publish_after(self._log.latest(), records, label)
+                self._publish_after(self._log.latest(), cuts.deal(records), label)
 
-    def _publish_after(self, previous: Commit | None, records: DataFrame, label: str) -> None:
-        first = previous.note["next_offset"] if previous else 0
-        # Ranges keep the order across tasks, and still split a busy key.
-        order = ["topic", "position", "step", "key"]
-        placed = records.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(
+    def _publish_after(self, previous: Commit | None, dealt: DataFrame, label: str) -> None:
+        before = previous.note if previous else {"next_offset": 0, "next_file_time": 0}
+        placed = dealt.sortWithinPartitions("topic", "position", "step", "key").withColumns(
             {
-                "log_offset": F.monotonically_increasing_id() + first,
+                "log_offset": F.monotonically_increasing_id() + before["next_offset"],
                 "partition_no": F.pmod(F.hash("key"), F.lit(self._partitions)),
                 "logged_at": F.expr(timestamp_literal(datetime.now(UTC))),
             }
         )
         staged = self._log.stage(placed)
         (last,) = self._log.read_staged(staged).agg(F.max("log_offset")).first()
+        # A file stream takes the oldest files first, but tasks finish in any order.
+        file_time = max(time.time_ns() // 1_000_000, before["next_file_time"])
+        for name in self._files.names(staged):
+            self._files.set_time(f"{staged}/{name}", file_time)
+            file_time += 1
 
         def follow(latest: Commit | None) -> Note:
             if latest != previous:
                 raise WriteConflict(f"Another writer has taken these offsets in {self._log.path}")
-            return {"next_offset": (last or first) + 1}
+            return {"next_offset": (last or before["next_offset"]) + 1, "next_file_time": file_time}
 
         self._log.publish(staged, label, follow)
 
     def read(self) -> DataFrame:
         return self._log.read()
 
-    def read_stream(self) -> DataFrame:
-        return self._log.read_stream()
+    def follow(
+        self, max_files: int | None = None, max_bytes: int = MAX_BYTES_PER_BATCH
+    ) -> FollowedLog:
+        """All records from the earliest on, for a streaming job: in bounded batches, in order."""
+        return FollowedLog(self._log, max_files, max_bytes)
 
 
 class KafkaPublisher:
-    """Sends records to Kafka, noting finished batches in a folder.
+    """Sends records to Kafka, noting finished batches below ``receipts``, apart for each cluster.
 
-    A batch that fails halfway is sent again in full. Consumers drop the repeats by ``source.lsn``.
+    A cluster is known by its set of ``servers``. A batch that fails halfway is sent again in full.
+    Consumers drop the repeats by ``source.lsn``.
     """
 
     def __init__(
@@ -91,19 +161,32 @@ class KafkaPublisher:
         receipts: str,
         options: Mapping[str, str] | None = None,
     ):
+        self.destination = KAFKA_SCHEME + ",".join(sorted(map(str.strip, servers.split(","))))
+        cluster = hashlib.sha256(self.destination.encode()).hexdigest()[:32]
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
-        self._receipts = receipts.rstrip("/")
+        self._receipts = f"{receipts.rstrip('/')}/{cluster}"
         self._files = Files(spark, receipts)
+        self.positions = f"{self._receipts}/_captures"
 
     def has_published(self, label: str) -> bool:
         return self._files.exists(f"{self._receipts}/{label}")
 
-    def publish(self, records: DataFrame, label: str) -> None:
+    def publish(self, records: DataFrame, label: str, cuts: Cuts | None = None) -> None:
+        """Kafka's order is by key, so ``cuts`` are not needed."""
         if not self.has_published(label):
             in_send_order(records).write.format("kafka").options(**self._options).save()
             self._files.make_folder(f"{self._receipts}/{label}")
 
 
+def publisher_for(
+    spark: SparkSession, destination: str, receipts: str, options: Mapping[str, str] | None = None
+) -> Publisher:
+    """The publisher for ``kafka://<servers>`` or for a folder. Only Kafka needs the last two."""
+    if destination.startswith(KAFKA_SCHEME):
+        return KafkaPublisher(spark, destination.removeprefix(KAFKA_SCHEME), receipts, options)
+    return TopicFolder(spark, destination)
+
+
 def in_send_order(records: DataFrame) -> DataFrame:
     """Records arranged so that one producer sends each key's, in order, as Kafka requires."""
     by_key = records.repartition("topic", "key").sortWithinPartitions("position", "step")

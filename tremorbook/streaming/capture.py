@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorbook.operators import capture
 from tremorbook.schemas import SCHEMA_NAME, TABLE_NAME, TOPIC_PREFIX
-from tremorbook.sources.topics import Publisher
+from tremorbook.sources.topics import Cuts, Publisher
 from tremorbook.streaming.job import StreamJob
 
 DEFAULT_INCLUDE = (re.escape(f"{SCHEMA_NAME}.{TABLE_NAME}"),)
@@ -44,11 +44,11 @@ class ChangeCapture(StreamJob):
             if not self._publisher.has_published(label):
                 rows = capture.snapshot_changes(table, self._snapshot_at)
                 records = capture.topic_records(rows, f"{self._prefix}.{name}")
-                self._publisher.publish(records, label)
+                self._publisher.publish(records, label, Cuts.at(0, table.count(), self.spark))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        routed = capture.route_to_topics(stream, self._include, self._prefix)
-        return capture.topic_records(capture.logged_changes(routed, keep=["topic"]))
+        return capture.route_to_topics(stream, self._include, self._prefix)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self._publisher.publish(batch, label)
+        records = capture.topic_records(capture.logged_changes(batch, keep=["topic"]))
+        self._publisher.publish(records, label, Cuts.of(batch, "lsn"))

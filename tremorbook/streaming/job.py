@@ -1,7 +1,5 @@
 """The frame that every streaming job runs in."""
 
-import logging
-import time
 import uuid
 from abc import ABC, abstractmethod
 
@@ -10,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tremorbook.session import allow_repeated_json_keys
 from tremorbook.sources.files import Files
+from tremorbook.sources.followed import Followed, Part
+from tremorbook.streaming.supervisor import POLL_SECONDS, RETRY_SECONDS, Supervisor
 
-logger = logging.getLogger(__name__)
+type Source = DataFrame | Followed
 
 
 class StreamJob(ABC):
@@ -30,6 +30,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.home = home.rstrip("/")
         self.checkpoint = f"{self.home}/checkpoint"
+        self.supervisor = Supervisor(spark)
 
     def prepare(self) -> None:
         """Create what is missing. This runs at every start and must leave existing data alone."""
@@ -44,40 +45,91 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, *, until_caught_up: bool = False) -> StreamingQuery:
         """Start the job. It runs until it is stopped, or else until it has caught up."""
-        allow_repeated_json_keys(self.spark)
         self.prepare()
-        run = self._checkpoint_id()
+        return self._start(stream, self.checkpoint, until_caught_up)
+
+    def catch_up(self, source: Source) -> None:
+        """Process everything that has arrived, then stop. A failure is raised."""
+        if isinstance(source, Followed):
+            self.prepare()
+            self._drain(source, next(source.looks(self._is_read)))
+        else:
+            self.start(source, until_caught_up=True).awaitTermination()
+
+    def run_until_stopped(
+        self,
+        source: Source,
+        retry_seconds: float = RETRY_SECONDS,
+        poll_seconds: float = POLL_SECONDS,
+    ) -> None:
+        """Run until ``stop`` is called, or until the query of a plain stream is stopped.
+
+        After any failure, also one while starting or recovering, the job waits ``retry_seconds``
+        and resumes from its checkpoint. A followed folder is looked at every ``poll_seconds``.
+        """
+        self.supervisor.retry_seconds, self.supervisor.poll_seconds = retry_seconds, poll_seconds
+        self.supervisor.insist(lambda: self._follow(source), type(self).__name__)
+
+    def stop(self) -> None:
+        """End ``run_until_stopped``, from any thread. The next run repeats a batch cut short."""
+        self.supervisor.stop()
+
+    def _follow(self, source: Source) -> None:
+        if not isinstance(source, Followed):
+            self._attend(self.start(source))
+            return
+        self.prepare()
+        for parts in source.looks(self._is_read):
+            self._drain(source, parts)
+            if self.supervisor.is_stopped or not (parts or self.supervisor.pause()):
+                return
+
+    def _drain(self, source: Followed, parts: list[Part]) -> None:
+        """Read each part to its end. A batch that was cut short is repeated before any other."""
+        for part in sorted(parts, key=lambda part: not self._is_mid_batch(part)):
+            while not (self.supervisor.is_stopped or self._is_read(part)):
+                query = self._start(source.stream(part), self.checkpoint + part.name, True)
+                self._attend(query)
+                # A query that was stopped early ends like any other, so only an idle one is proof.
+                if query.lastProgress and "addBatch" not in query.lastProgress.durationMs:
+                    Files(self.spark, self.checkpoint).make_folder(self._receipt(part))
+
+    def _start(self, stream: DataFrame, checkpoint: str, until_caught_up: bool) -> StreamingQuery:
+        allow_repeated_json_keys(self.spark)
+        run = self._identity(checkpoint)
         writer = (
             self.transform(stream)
             .writeStream.outputMode("append")
-            .option("checkpointLocation", self.checkpoint)
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(lambda batch, number: self.store(batch, f"{run}-{number}"))
         )
         return (writer.trigger(availableNow=True) if until_caught_up else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process everything that has arrived, then stop."""
-        self.start(stream, until_caught_up=True).awaitTermination()
-
-    def run_until_stopped(self, stream: DataFrame, retry_seconds: float = 10.0) -> None:
-        """Run until the query is stopped, resuming from the checkpoint after every failure."""
-        while True:
-            query = self.start(stream)
-            try:
-                # Waiting in Python rather than in the JVM lets Ctrl-C through.
-                while query.isActive:
-                    time.sleep(0.5)
-            finally:
-                query.stop()
-            failure = query.exception()
-            if failure is None:
-                return
-            logger.error("The stream failed and resumes in %s seconds: %s", retry_seconds, failure)
-            time.sleep(retry_seconds)
+    def _attend(self, query: StreamingQuery) -> None:
+        """Wait for a query to end, raising its failure. Short waits let Ctrl-C through."""
+        try:
+            while not query.awaitTermination(0.5) and not self.supervisor.is_stopped:
+                pass
+        finally:
+            query.stop()
+
+    def _receipt(self, part: Part) -> str:
+        return f"{self.checkpoint}{part.name}/read/{part.version}"
+
+    def _is_read(self, part: Part) -> bool:
+        return Files(self.spark, self.checkpoint).exists(self._receipt(part))
+
+    def _is_mid_batch(self, part: Part) -> bool:
+        files = Files(self.spark, self.checkpoint)
+        begun, done = (
+            max(map(int, files.names(f"{self.checkpoint}{part.name}/{log}")), default=-1)
+            for log in ("offsets", "commits")
+        )
+        return begun > done
 
-    def _checkpoint_id(self) -> str:
+    def _identity(self, checkpoint: str) -> str:
         """Batch numbers start over with a new checkpoint, so labels also name the checkpoint."""
-        folder = f"{self.checkpoint}/identity"
+        folder = f"{checkpoint}/identity"
         files = Files(self.spark, folder)
         if not files.names(folder):
             files.make_folder(f"{folder}/{uuid.uuid4().hex}")

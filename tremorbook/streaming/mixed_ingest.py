@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorbook.functions import times
-from tremorbook.jobs.table_capture import TableCapture
+from tremorbook.jobs.table_capture import Capture
 from tremorbook.jobs.table_editor import TableEditor
 from tremorbook.operators import feed
 from tremorbook.operators.ordering import Fold, LogOrder, running_sum
@@ -55,7 +55,7 @@ class MixedIngest(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, home: str, table: KeyedTable, capture: TableCapture | None = None
+        self, spark: SparkSession, home: str, table: KeyedTable, capture: Capture | None = None
     ):
         super().__init__(spark, home)
         self.table = table
