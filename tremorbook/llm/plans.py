@@ -4,7 +4,9 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label), each as Parquet.
 """
 
+import hashlib
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorbook.llm import (
+    bpe_codec,
     context_mixing,
     decontamination,
     embedding_dedup,
@@ -143,3 +146,28 @@ def token_files(
     checksum = F.arrow_udf(_crc32_of_ids, "long")("ids")
     stored = token_store.read_tokens(spark, path)
     return stored.select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
+
+
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document by a lexicon of the corpus, decode it, and digest both results."""
+    documents = read_table(spark, data_dir, "documents")
+    tokenizer = read_vocabulary("word_bpe_49k.json", tokenizer_dir)
+    ids = bpe_codec.token_ids(bpe_codec.build_lexicon(documents, tokenizer))
+
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decode = bpe_codec.Decoder(tokenizer)
+        for lists in (portion for batch in batches for portion in bpe_codec.id_portions(batch)):
+            packed = (row.values.to_numpy().astype("<u4") for row in lists)
+            texts = (row.as_buffer() for row in decode(lists))
+            columns = {
+                "n_tokens": lists.value_lengths().cast(pa.int64()),
+                "ids_sha256": [hashlib.sha256(row).hexdigest() for row in packed],
+                "decoded_sha256": [hashlib.sha256(row).hexdigest() for row in texts],
+            }
+            yield pa.record_batch(columns).to_struct_array()
+
+    # Spark runs the two functions in one worker, so the ids never travel.
+    digests = F.arrow_udf(digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")(ids)
+    return documents.select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
