@@ -25,6 +25,9 @@ SCHEMAS = {
     "documents": DOCUMENT,
     "labels": pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()}),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
+    "conversations": pa.schema(
+        {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
+    ),
     "embeddings": pa.schema(
         {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
     ),
