@@ -80,10 +80,13 @@ def scan_csv(
         path = cut_into_parts(spark, path, names, line_break)
     else:
         require_closed_quotes(spark, path, line_break)
+    reader = spark.read.options(
+        **CSV_OPTIONS, **options, multiLine=multiline, maxColumns=len(names) + _SPARK_MAX_COLUMNS
+    )
     # Unless it is told the line break, Spark rewrites those inside quoted fields.
-    options |= {**CSV_OPTIONS, "multiLine": multiline, "lineSep": line_break if multiline else None}
-    options["maxColumns"] = len(names) + _SPARK_MAX_COLUMNS
-    rows = spark.read.options(**options).csv(path, schema, inferSchema=schema is None)
+    rows = reader.csv(
+        path, schema, inferSchema=schema is None, lineSep=line_break if multiline else None
+    )
     return rows.replace(list(null_words), None) if null_words else rows
 
 

@@ -1,8 +1,11 @@
 """Keeping a job alive through outages of whatever it reads and writes."""
 
 import logging
+import signal
 import threading
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
@@ -13,6 +16,19 @@ RETRY_SECONDS = 10.0
 POLL_SECONDS = 1.0
 
 
+@contextmanager
+def handling(number: signal.Signals, handler: Callable) -> Iterator[None]:
+    """Handle a signal differently for a while. Only the main thread ever receives one."""
+    if threading.current_thread() is not threading.main_thread():
+        yield
+        return
+    former = signal.signal(number, handler)
+    try:
+        yield
+    finally:
+        signal.signal(number, former)
+
+
 class Supervisor:
     """Tries work again after every failure, without limit, until it is asked to stop.
 
@@ -29,20 +45,17 @@ class Supervisor:
         self.retry_seconds = retry_seconds
         self.poll_seconds = poll_seconds
         self.failures = 0
+        self.is_stopped = False
         self._context = spark.sparkContext
-        self._stopped = threading.Event()
 
     def stop(self) -> None:
-        """Ask the work to end, from any thread. This cuts a pause short."""
-        self._stopped.set()
-
-    @property
-    def is_stopped(self) -> bool:
-        return self._stopped.is_set()
+        """Ask the work to end, from any thread or a signal handler. This cuts a pause short."""
+        self.is_stopped = True
 
     def pause(self) -> bool:
         """Wait until the next look at the input is due, and tell whether to go on."""
-        return not self._stopped.wait(self.poll_seconds)
+        self._wait(self.poll_seconds)
+        return not self.is_stopped
 
     def insist(self, attempt: Callable[[], object], name: str) -> None:
         """Call ``attempt`` until it returns, or until a stop is asked for.
@@ -52,7 +65,9 @@ class Supervisor:
         """
         while not self.is_stopped:
             try:
-                attempt()
+                # PySpark's own handler can turn Ctrl-C into an error like any other.
+                with handling(signal.SIGINT, signal.default_int_handler):
+                    attempt()
                 return
             except Exception as cause:
                 if not self._has_session():
@@ -62,7 +77,7 @@ class Supervisor:
                     "%s failed, and is tried again in %g seconds: %s",
                     name, self.retry_seconds, cause,
                 )
-                self._stopped.wait(self.retry_seconds)
+                self._wait(self.retry_seconds)
 
     def repeat(self, step: Callable[[], object], name: str) -> None:
         """Insist on ``step`` again and again, pausing in between, until a stop is asked for."""
@@ -70,6 +85,11 @@ class Supervisor:
         while self.pause():
             self.insist(step, name)
 
+    def _wait(self, seconds: float) -> None:
+        end = time.monotonic() + seconds
+        while not self.is_stopped and (left := end - time.monotonic()) > 0:
+            time.sleep(min(left, 0.1))
+
     def _has_session(self) -> bool:
         try:
             return self._context._jsc is not None and not self._context._jsc.sc().isStopped()
