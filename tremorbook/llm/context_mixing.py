@@ -261,6 +261,13 @@ class _CostTable:
         self._costs = np.zeros(len(self._grams))
         self._grams[places], self._costs[places] = grams[order], costs[order]
 
+    @classmethod
+    def restored(cls, state: dict) -> "_CostTable":
+        """A table from its ``vars``. A broadcast of the object itself would need this package."""
+        table = cls.__new__(cls)
+        vars(table).update(state)
+        return table
+
     def _homes(self, grams: np.ndarray) -> np.ndarray:
         hashes = grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         return ((hashes >> 32) * np.uint64(self._size) >> 32).view(np.int64)
@@ -297,10 +304,11 @@ def score(
     frequent n-grams go to the tasks and the others are joined, so ``frequent_grams`` only shapes
     the work.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(_frequent_costs(model, frequent_grams))
+    context = documents.sparkSession.sparkContext
+    shared = context.broadcast(vars(_frequent_costs(model, frequent_grams)))
 
     def start_task() -> ArrayFunction:
-        frequent = shared.value
+        frequent = _CostTable.restored(shared.value)
 
         def look_up(texts: pa.Array) -> pa.Array:
             bits, rare = np.zeros(len(texts)), []

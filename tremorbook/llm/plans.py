@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorbook.llm import (
-    bpe_codec,
     context_mixing,
     decontamination,
     embedding_dedup,
@@ -27,6 +26,7 @@ from tremorbook.llm import (
     toxicity,
     unigram,
 )
+from tremorbook.llm.bpe_codec import Decoder, build_lexicon, id_portions, token_ids
 from tremorbook.llm.documents import ROW_KEY, fold_of, text
 from tremorbook.llm.tokenizer_files import read_vocabulary
 from tremorbook.sources.datasets import table_path
@@ -154,11 +154,11 @@ def token_round_trip(
     """Encode every document by a lexicon of the corpus, decode it, and digest both results."""
     documents = read_table(spark, data_dir, "documents")
     tokenizer = read_vocabulary("word_bpe_49k.json", tokenizer_dir)
-    ids = bpe_codec.token_ids(bpe_codec.build_lexicon(documents, tokenizer))
+    ids = token_ids(build_lexicon(documents, tokenizer))
 
     def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decode = bpe_codec.Decoder(tokenizer)
-        for lists in (portion for batch in batches for portion in bpe_codec.id_portions(batch)):
+        decode = Decoder(tokenizer)
+        for lists in (portion for batch in batches for portion in id_portions(batch)):
             packed = (row.values.to_numpy().astype("<u4") for row in lists)
             texts = (row.as_buffer() for row in decode(lists))
             columns = {
