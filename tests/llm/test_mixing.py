@@ -77,7 +77,7 @@ def test_odd_rows_each_get_a_position_of_their_own(spark, odd_dir):
 
 def test_shares_are_exact_where_they_can_be():
     assert mixing.period_shares([0.5, 0.3, 0.2]) == [5, 3, 2]
-    assert mixing.period_shares([math.pi, 1e-9]) == [mixing.MAX_PERIOD, 1]
+    assert mixing.period_shares([math.pi, 1e-9]) == [mixing.WEIGHT_PRECISION - 318, 318]
 
 
 def test_a_negative_weight_is_refused(spark):
@@ -91,23 +91,29 @@ def test_a_source_under_a_ten_thousandth_is_kept_and_does_not_end_the_mix(spark)
     mixed = mixing.mixed_documents(documents, mixing.capped_weights(documents))
     kept = dict(mixed.groupBy("source").count().collect())
     assert (kept.pop("rare"), kept.pop(None)) == (3, 1)
-    assert len(kept) == 4 and min(kept.values()) > 29_950
+    assert len(kept) == 4 and min(kept.values()) >= 29_996
 
 
 @pytest.mark.parametrize("hot", [0, 30_011])
-def test_every_source_of_a_long_tail_is_scheduled_by_its_own_weight(spark, hot):
+def test_every_source_of_a_long_tail_is_scheduled_by_the_weight_asked_for(spark, hot):
     sizes = {"hot": hot, "warm": hot // 7, **{f"s{n}": 1 + n % 9 for n in range(1200)}}
-    weights = {name: size for name, size in sizes.items() if size}
+    weights, total = {name: size for name, size in sizes.items() if size}, sum(sizes.values())
     placed = mixing.interleave(frame(spark, documents_of(sizes)), weights, 1)
-    mix = placed.where("in_mix").orderBy("slot").select("source", "slot", "target_weight").collect()
-    assert [row.slot for row in mix] == list(range(len(mix)))
-    targets = {row.source: row.target_weight for row in mix}
-    assert sum(targets.values()) == pytest.approx(1)
+    mix = sorted(rows_of(placed.where("in_mix")), key=lambda row: row["slot"])
+    assert [row["slot"] for row in mix] == list(range(total))
     served = Counter()
-    for source, slot, weight in mix:
-        bound = 1 if source == "hot" else 1.7
-        assert slot * weight - served[source] < bound
+    for slot, row in enumerate(mix):
+        source = row["source"]
+        assert row["release"] <= slot < row["deadline"]
+        assert slot * weights[source] - served[source] * total < total
         served[source] += 1
-        assert served[source] - (slot + 1) * weight < bound
-    assert all(served[name] == size for name, size in sizes.items() if name[0] == "s")
-    assert all(served[name] > 0.99 * size for name, size in weights.items())
+        assert served[source] * total - (slot + 1) * weights[source] < total
+
+
+def test_spans_of_spans_give_the_same_slots_as_going_one_by_one(spark):
+    # The period is far longer than the mix, and the rare sources' windows cross many spans.
+    weights = {"a": 700_001, "b": 190_007, "c": 90_011, "d": 9001, "e": 9001, "f": 1103, "g": 601}
+    sizes = {name: weight // 400 + 1 for name, weight in weights.items()}
+    placed = mixing.interleave(frame(spark, documents_of(sizes)), weights, 1, span_slots=64)
+    mix = sorted(rows_of(placed.where("in_mix")), key=lambda row: row["slot"])
+    assert [(row["source"], row["block"]) for row in mix] == slot_by_slot(weights, sizes)

@@ -2,27 +2,23 @@
 
 Each source is shuffled and cut into blocks. With weight w, its block j (from 0) is released at slot
 floor(j / w) and due before slot ceil((j + 1) / w). Every slot goes to the released block with the
-earliest deadline, so after any t slots a source has had within less than one block of w * t.
+earliest deadline, so after any t slots a source has had within less than one block of w * t. That
+holds for any number of sources, by the weights as they are given.
 
-The schedule repeats with the common denominator of the weights. One period is therefore worked out
-once, and every block finds its slot by a lookup, whatever the size of the corpus.
-
-Sources under 0.2% of the mix, however many, have a second schedule inside the slots of one stream.
-Those of equal weight take turns in a lane, and the lanes are merged in pairs along a Huffman tree.
-A fair schedule of two needs no search and is within half a block. Weights grow up the tree at least
-as the Fibonacci numbers do, so each of these sources stays within 1.7 blocks of its own w * t.
+The schedule depends on the weights alone and repeats with their common denominator. One period is
+worked out, on narrow rows, and every block finds its slot there.
 """
 
-import heapq
 import json
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorbook.functions.rows import let
+from tremorbook.llm.deadlines import SPAN_SLOTS, earliest_deadline_first
 from tremorbook.llm.documents import pack, unpack
 from tremorbook.llm.running import shuffled_rank
 from tremorbook.sources.workspace import materialise
@@ -31,12 +27,11 @@ from tremorbook.sources.workspace import materialise
 # A table has one row per ``source``, null for that key, with a whole number as its ``share``.
 Weights = Mapping[str | None, float] | DataFrame
 
-MAX_PERIOD = 10_000
-_MIN_OWN_SLOTS = 20
-_WEIGHT_PRECISION = 10**12
+WEIGHT_PRECISION = 10**12
 
-_LANE = """lane long, stream int, turns long, members long, part long, whole long,
-    path array<struct<part: long, whole: long, first: int>>"""
+# A source's key is never null, and that of all the others sorts last.
+_OTHERS = "~"
+_KEY = f"coalesce('=' || string(source), '{_OTHERS}')"
 
 
 def capped_weights(documents: DataFrame, block_documents: int = 4) -> DataFrame:
@@ -52,7 +47,7 @@ def capped_weights(documents: DataFrame, block_documents: int = 4) -> DataFrame:
     return sizes.select("source", F.ceil(size / block_documents).alias("share"))
 
 
-def period_shares(weights: Sequence[float], precision: int = MAX_PERIOD) -> list[int]:
+def period_shares(weights: Sequence[float], precision: int = WEIGHT_PRECISION) -> list[int]:
     """Whole numbers in the ratios of the weights: exactly, or else to 1 in ``precision``."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
@@ -60,183 +55,122 @@ def period_shares(weights: Sequence[float], precision: int = MAX_PERIOD) -> list
     return [max(round(weight / total * period), 1) for weight in exact]
 
 
-def _table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
-    """Rows as a table that needs no Python on the executors."""
-    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
-    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
-
-
 def _share_table(spark: SparkSession, weights: Weights) -> DataFrame:
-    """Each source's ``share`` under a ``key`` that is never null, and empty for all the others."""
+    """Each source's ``share`` under its ``key``."""
     if not isinstance(weights, DataFrame):
         if any(weight < 0 for weight in weights.values()):
             raise ValueError("Needs weights of 0 or more")
         positive = {name: weight for name, weight in weights.items() if weight}
-        shares = dict(zip(positive, period_shares([*positive.values()], _WEIGHT_PRECISION)))
-        rows = [{"source": name, "share": shares.get(name, 0)} for name in weights]
-        weights = _table(spark, rows, "source string, share long")
+        shares = dict(zip(positive, period_shares([*positive.values()]), strict=True))
+        rows = json.dumps([{"source": name, "share": shares.get(name, 0)} for name in weights])
+        # Read from JSON, the table needs no Python on the executors.
+        parsed = F.from_json(F.lit(rows), "array<struct<source string, share long>>")
+        weights = spark.range(0, 1, 1, 1).select(F.inline(parsed))
     elif not weights.where("share < 0 OR share != floor(share)").isEmpty():
         raise ValueError("Needs whole weights of 0 or more")
-    keyed = weights.groupBy(F.expr("coalesce('=' || string(source), '') AS key"))
+    keyed = weights.groupBy(F.expr(f"{_KEY} AS key"))
     return materialise(keyed.agg(F.sum("share").cast("long").alias("share")), "shares")
 
 
-def _huffman_paths(weights: Mapping[int, int]) -> dict[int, list[dict]]:
-    """Each lane's way to the root: its side's part of every merge, and whether it goes first."""
-    paths = {lane: [] for lane in weights}
-    heap = sorted((weight, [lane]) for lane, weight in weights.items())
-    while len(heap) > 1:
-        light, heavy = heapq.heappop(heap), heapq.heappop(heap)
-        whole = light[0] + heavy[0]
-        for first, (part, lanes) in enumerate((heavy, light)):
-            step = {"part": part, "whole": whole, "first": first}
-            for lane in lanes:
-                paths[lane].append(step)
-        heapq.heappush(heap, (whole, light[1] + heavy[1]))
-    return paths
+def _release(block: str, period: int) -> str:
+    return f"CAST({block} AS decimal(18)) * {period} div share"
+
+
+def _deadline(block: str, period: int) -> str:
+    return f"(CAST({block} + 1 AS decimal(18)) * {period} + share - 1) div share"
 
 
-def _lanes(large: Mapping[int, int], small: Mapping[int, int]) -> tuple[list[int], list[dict]]:
-    """The streams' shares of a period, and each lane's place in a stream.
+@dataclass(frozen=True)
+class _Mix:
+    """Packed ``documents`` with their ``block`` and their source's ``share`` and blocks ``served``.
 
-    ``large`` has the share of each lane of one source. The lanes of ``small`` are named by their
-    sources' share, and it has their number. A source has ``part`` in ``whole`` of its stream.
+    ``slots`` is the schedule of the first ``period``.
     """
-    large, parts = dict(large), {lane: lane for lane in small}
-    pooled = sum(lane * members for lane, members in small.items())
-    streams = [*large.values(), *[pooled] * bool(small)]
-    total = sum(streams)
-    if total <= MAX_PERIOD * math.gcd(*streams):
-        shares = period_shares(streams)
-    else:
-        # Rounding down means that no source runs out long before the others.
-        shares = [share * MAX_PERIOD // total for share in streams]
-        if small:
-            # The least of the large sources joins the small ones and bears their stream's rounding.
-            filler = min(large, key=large.get)
-            turns = (pooled + large.pop(filler)) * MAX_PERIOD // total
-            parts[filler] = turns * total // MAX_PERIOD - pooled
-            shares = [*(share * MAX_PERIOD // total for share in large.values()), turns]
-    weights = {lane: part * small.get(lane, 1) for lane, part in parts.items()}
-    paths, whole = _huffman_paths(weights), sum(weights.values())
-    lanes = [
-        {"lane": lane, "stream": stream, "part": 1, "whole": 1, "path": []}
-        for stream, lane in enumerate(large)
-    ]
-    lanes += [
-        {"lane": lane, "stream": len(large), "part": part, "whole": whole, "path": paths[lane]}
-        for lane, part in parts.items()
-    ]
-    return shares or [1], [
-        {**row, "turns": shares[row["stream"]], "members": small.get(row["lane"], 1)}
-        for row in lanes
-    ]
-
-
-def _placed(sources: DataFrame, seed: int) -> tuple[list[int], DataFrame]:
-    """The streams' shares of a period, and every source with its lane and its ``member`` number."""
-    (total,) = sources.agg(F.coalesce(F.sum("share"), F.lit(0))).first()
-    is_large = F.col("share") >= -(-total * _MIN_OWN_SLOTS // MAX_PERIOD)
-    large = sorted(sources.where(is_large).collect(), key=lambda row: (not row.key, row.key))
-    # Whole shares that add up to n have fewer than sqrt(2 * n) different values.
-    small = dict(sources.where(~is_large).groupBy("share").count().collect())
-    shares, lanes = _lanes({-n: row.share for n, row in enumerate(large, 1)}, small)
-    keys = F.array(*(F.lit(row.key) for row in large)).cast("array<string>")
-    lane = F.when(is_large, -F.array_position(keys, F.col("key"))).otherwise(F.col("share"))
-    members = shuffled_rank(sources.withColumn("lane", lane), "lane", "key", "member", seed)
-    placed = members.join(materialise(_table(sources.sparkSession, lanes, _LANE), "lanes"), "lane")
-    return shares, materialise(placed, "placed-sources")
-
-
-def _release(block: str, share: str, period: int | str) -> str:
-    return f"({block}) * {period} div {share}"
-
-
-def _deadline(block: str, share: str, period: int | str) -> str:
-    return f"(({block} + 1) * {period} + {share} - 1) div {share}"
-
-
-def earliest_deadline_first(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
-    """One period: the ``phase`` at which each ``stream`` has each ``turn``. Ties go in order."""
-    period = sum(shares)
-    candidate = f"""
-        IF({_release("done.turns[stream]", "share", period)} <= slot,
-           struct({_deadline("done.turns[stream]", "share", period)} AS deadline, stream AS stream),
-           NULL)"""
-    released = f"transform(array({', '.join(map(str, shares))}), (share, stream) -> {candidate})"
-    step = let(
-        {"next": f"array_min({released}).stream"},
-        """struct(
-            transform(done.turns, (turns, stream) -> turns + int(stream = next)) AS turns,
-            concat(done.picks, array(struct(next AS stream, done.turns[next] AS turn))) AS picks
-        )""",
+
+    documents: DataFrame
+    slots: DataFrame
+    period: int
+
+
+def _slots(sources: DataFrame, period: int, horizon: int, span_slots: int) -> DataFrame:
+    """The ``phase`` of each ``key``'s every ``turn`` before the horizon, if none ran out."""
+    turns = F.expr(f"(CAST(share AS decimal(18)) * {horizon} + {period - 1}) div {period}")
+    sources = sources.select("key", "share", turns.alias("turns"))
+    count, keys = sources.agg(F.coalesce(F.sum("turns"), F.lit(0)), F.count("*")).first()
+    runs = sources.selectExpr("*", f"explode(sequence(0L, turns - 1, {span_slots})) AS first")
+    tasks = min(count // span_slots + 1, sources.sparkSession.sparkContext.defaultParallelism)
+    jobs = (
+        runs.repartition(tasks, "key", "first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {span_slots}, turns) - 1)) turn")
+        .withColumn("release", F.expr(_release("turn", period)))
+        .withColumn("deadline", F.expr(_deadline("turn", period)))
     )
-    start = f"""struct(
-        array_repeat(0L, {len(shares)}) AS turns,
-        CAST(array() AS array<struct<stream: int, turn: bigint>>) AS picks)"""
-    picks = f"aggregate(sequence(0, {period - 1}), {start}, (done, slot) -> {step}).picks"
-    slots = spark.range(0, 1, 1, 1).selectExpr(f"posexplode({picks}) AS (phase, pick)")
-    return slots.select("pick.stream", "pick.turn", "phase")
-
-
-def _with_slots(blocks: DataFrame, schedule: DataFrame, period: int) -> DataFrame:
-    # In a merge of two, a side's turn n comes when it is owed n and a half.
-    merged = """aggregate(path, block * members + member, (n, step) ->
-        ((2 * n + 1) * CAST(step.whole AS decimal(20)) - step.first) div (2 * step.part))"""
-    in_stream = blocks.withColumn("served", F.expr(merged))
-    # The schedule has at most MAX_PERIOD rows.
-    timed = in_stream.withColumn("turn", F.expr("served % turns")).join(
-        F.broadcast(schedule), ["stream", "turn"], "left"
+    slots = earliest_deadline_first(materialise(jobs, "turns"), count, keys, span_slots)
+    return slots.where(F.col("slot") < horizon).withColumnRenamed("slot", "phase")
+
+
+def _with_slots(blocks: DataFrame, slots: DataFrame, period: int) -> DataFrame:
+    timed = blocks.withColumn("turn", F.expr("block % share")).join(slots, ["key", "turn"], "left")
+    return timed.withColumn("slot", F.expr(f"block div share * {period}L + phase"))
+
+
+def _mix(
+    documents: DataFrame, weights: Weights, block_documents: int, seed: int, span_slots: int
+) -> _Mix:
+    if block_documents < 1:
+        raise ValueError("Needs a block size of 1 or more")
+    listed = _share_table(documents.sparkSession, weights)
+    packed = pack(documents, name=F.expr(_KEY), identity=F.col("doc_id"))
+    keyed = packed.join(listed.select("key"), F.col("name") == F.col("key"), "left")
+    keyed = keyed.drop("name").fillna({"key": _OTHERS})
+    sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / block_documents).alias("blocks"))
+    sources = materialise(sizes.join(listed.where("share > 0"), "key"), "sources")
+    period, blocks = (total or 1 for total in sources.agg(F.sum("share"), F.sum("blocks")).first())
+    slots = _slots(sources, period, min(period, blocks + 1), span_slots)
+
+    first_missing = sources.withColumnRenamed("blocks", "block")
+    (end,) = _with_slots(first_missing, slots, period).agg(F.min("slot")).first()
+    periods, rest = divmod(end or 0, period)
+    last_turns = slots.where(F.col("phase") < rest).groupBy("key").count()
+    served = sources.join(last_turns, "key", "left").selectExpr(
+        "key", "share", f"share * {periods} + coalesce(count, 0) AS served"
     )
-    return timed.withColumn("slot", F.expr(f"served div turns * {period} + phase"))
+    ranked = shuffled_rank(keyed, "key", "identity", "rank", seed)
+    block = F.expr(f"IF(share > 0, rank div {block_documents}, NULL)")
+    placed = ranked.join(materialise(served, "served"), "key", "left").withColumn("block", block)
+    return _Mix(placed, slots, period)
 
 
 def interleave(
-    documents: DataFrame, weights: Weights, block_documents: int = 4, seed: int = 0
+    documents: DataFrame,
+    weights: Weights,
+    block_documents: int = 4,
+    seed: int = 0,
+    span_slots: int = SPAN_SLOTS,
 ) -> DataFrame:
     """Give every document its place in a mix of its ``source`` column to the given weights.
 
     Adds ``target_weight``, ``block`` (within the source), its ``release`` and ``deadline``, the
     ``slot`` that it gets, ``position`` and ``in_mix``. Read the mix in order of position. It ends
     at the first slot whose source has run out: until then slots have no gaps and every prefix is on
-    target, though a source's last block may be short. Later documents have ``in_mix`` false.
+    target, though a source's last block may be short. Later documents have ``in_mix`` false, and no
+    slot either if theirs lies further into a period than all blocks together could reach.
 
-    Where exact weights would need a period above ``MAX_PERIOD``, those of 0.2% or more are rounded
-    down to its slots, and the least of them joins the second schedule. Smaller weights are never
-    rounded. ``target_weight`` is the weight that a source is scheduled by. A block of the second
-    schedule can come before its release or after its deadline, by less than 0.7 / w slots.
-
-    Documents of a source without weight have null in these columns and are not in the mix. The
-    weight of a source without documents is shared among the others. Rows with the same ``doc_id``,
-    or with none, stay next to each other in their source. The text is not looked at.
+    Equal deadlines go by the source's name. Documents of a source without weight have null in these
+    columns and are not in the mix. The weight of a source without documents is shared among the
+    others. Rows with the same ``doc_id``, or with none, stay next to each other in their source.
+    The text is not looked at, and ``span_slots`` only shapes the work.
     """
-    if block_documents < 1:
-        raise ValueError("Needs a block size of 1 or more")
-    listed = _share_table(documents.sparkSession, weights)
-    name = F.expr("coalesce('=' || string(source), '')")
-    packed = pack(documents, name=name, identity=F.col("doc_id"))
-    keyed = packed.join(listed.select("key"), F.col("name") == F.col("key"), "left")
-    keyed = keyed.drop("name").fillna({"key": ""})
-    sources = keyed.groupBy("key").count().join(listed.where("share > 0"), "key")
-    shares, placed = _placed(materialise(sources, "sources"), seed)
-    period = sum(shares)
-    schedule = materialise(earliest_deadline_first(documents.sparkSession, shares), "schedule")
-
-    first_missing = placed.withColumn("block", F.ceil(F.col("count") / block_documents))
-    (end,) = _with_slots(first_missing, schedule, period).agg(F.min("slot")).first()
-
-    blocks = shuffled_rank(keyed, "key", "identity", "rank", seed).join(placed, "key", "left")
-    blocks = blocks.withColumn("block", F.expr(f"IF(share > 0, rank div {block_documents}, NULL)"))
-    weight = "(turns * CAST(part AS decimal(20)))", f"({period} * CAST(whole AS decimal(20)))"
+    mix = _mix(documents, weights, block_documents, seed, span_slots)
     results = {
-        "target_weight": F.expr("double({}) / double({})".format(*weight)),
-        "release": F.expr(_release("block", *weight)),
-        "deadline": F.expr(_deadline("block", *weight)),
+        "target_weight": F.col("share") / mix.period,
+        "release": F.expr(_release("block", mix.period)),
+        "deadline": F.expr(_deadline("block", mix.period)),
         "position": F.expr(f"slot * {block_documents} + rank % {block_documents}"),
-        "in_mix": F.coalesce(F.col("slot") < F.lit(end), F.lit(False)),
+        "in_mix": F.expr("(block < served) IS TRUE"),
     }
     return unpack(
-        _with_slots(blocks, schedule, period).withColumns(results),
+        _with_slots(mix.documents, mix.slots, mix.period).withColumns(results),
         "target_weight", "block", "release", "deadline", "slot", "position", "in_mix",
     )
 
@@ -244,6 +178,6 @@ def interleave(
 def mixed_documents(
     documents: DataFrame, weights: Weights, block_documents: int = 4, seed: int = 0
 ) -> DataFrame:
-    """The documents that are in the mix, with their own columns only."""
-    packed = pack(documents, doc_id=F.col("doc_id"), source=F.col("source"))
-    return unpack(interleave(packed, weights, block_documents, seed).where("in_mix"))
+    """The documents that ``interleave`` has in the mix, with their own columns only."""
+    mix = _mix(documents, weights, block_documents, seed, SPAN_SLOTS)
+    return unpack(mix.documents.where("block < served"))
