@@ -1,12 +1,14 @@
 """Benchmark decontamination. The questions are made up for the test."""
 
 import random
+from itertools import groupby
 
 import pytest
 
-from tests.llm.corpus import document, odd_documents, prose, write_corpus
-from tests.support.tables import rows_of
-from tremorbook.llm import plans
+from tests.llm.corpus import document, frame, odd_documents, prose, write_corpus
+from tests.support.tables import executed_plan, rows_of
+from tremorbook.llm import decontamination, plans
+from tremorbook.llm.documents import with_findings
 
 QUESTION = (
     "{a} carries {n} {unit} of flour to the mill, where {b} weighs it and hands {a} a receipt. "
@@ -17,6 +19,7 @@ ORIGINAL = QUESTION.format(a="Alice", b="Bob", n="12", m="5", unit="kg")
 SHORT = "Which river flows through the old town?"
 SERIES = "2 3 5 7 11 13 17 19 23 29 31 37 41 43"
 ITEMS = [ORIGINAL, SHORT, SERIES, "Die Straße führt über den Fluß bis zu dem großen Tor", "Why?"]
+ITEMS += ["Who wrote Grey Tide?", "What is 17 plus 25?", "小明有三个苹果，他吃了一个，还剩几个？"]
 
 # Each passage, the item that it leaks if any, and whether its slots were filled anew.
 CASES = {
@@ -27,6 +30,12 @@ CASES = {
     "a long part": (" ".join(ORIGINAL.split()[10:26]), 0, False),
     "one word changed": (ORIGINAL.replace("market", "fair"), 0, False),
     "refilled": (QUESTION.format(a="Zoé", b="Omar", n="1,250.5", m="nine", unit="pounds"), 0, True),
+    "refilled in lower case": (QUESTION.format(a="zoe", b="omar", n=3, m=4, unit="g"), 0, True),
+    "four words": ("Q: who wrote grey tide?", 5, False),
+    "four words within a sentence": ("ask the one who wrote Grey Tide.", None, False),
+    "four words with other names": ("Who wrote Blue Dawn?", None, False),
+    "three words refilled": ("What is 31 plus 44?", 6, True),
+    "no spaces": (f"请回答下面的问题{ITEMS[7]}答案是两个", 7, False),
     "short item": (SHORT, 1, False),
     "numbers only": (SERIES, 2, False),
     "shouted sharp s": (ITEMS[3].upper(), 3, False),
@@ -65,7 +74,7 @@ def test_passages(report, name):
 
 def test_items_at_the_end_of_a_long_text_are_each_counted_once(report):
     (row,) = (row for row in report if row["doc_id"] == 1000 + len(CASES))
-    assert (row["leaked_items"], row["coverage"]) == (2, 1.0)
+    assert (row["leaked_items"], row["coverage"], row["item_id"]) == (2, 1.0, 0)
 
 
 def test_odd_rows_are_all_reported_clean(report):
@@ -83,6 +92,7 @@ def test_questions_dense_in_slots_are_found_with_other_values(spark, tmp_path):
         f"see page 9: {series.format(*range(50, 62))} 62 and so on",
         "Ivo has 11 kg, Mia has 40 miles and Zoe has 2 hours. How many cups do they have?",
         "Ivo ran 11 km, Mia ran 40 km and Zoe ran 2 km.",
+        refilled.lower(),
     ]
     corpus = write_corpus(
         tmp_path,
@@ -91,5 +101,73 @@ def test_questions_dense_in_slots_are_found_with_other_values(spark, tmp_path):
     )
     found = sorted(plans.benchmark_leaks(spark, corpus).collect())
     assert [(row.item_id, row.coverage, row.reparameterised) for row in found] == [
-        (0, 1.0, True), (1, 1.0, True), (None, 0.0, False), (None, 0.0, False)
+        (0, 1.0, True), (1, 1.0, True), (None, 0.0, False), (None, 0.0, False), (0, 1.0, True)
     ]
+
+
+def leaks_in(spark, texts: list[str], items: list[str]) -> set[tuple[int, int]]:
+    documents = frame(spark, (document(*row) for row in enumerate(texts))).repartition(2)
+    benchmark = frame(spark, ({"item_id": n, "text": t} for n, t in enumerate(items)), "benchmark")
+    found = with_findings(documents, decontamination.find_leaks(documents, benchmark))
+    assert executed_plan(found).count("regexp_extract_all") == 1
+    return {(row.doc_id, row.item_id) for row in found.collect() if row.coverage}
+
+
+def test_shared_text_proves_nothing_and_hides_nothing(spark):
+    draw = random.Random(2)
+    instruction = prose(draw, 18)
+    items = [f"{instruction} {prose(draw, 3 + n % 20)}" for n in range(60)]
+    items += [f"how far does a cart roll in {n} hours on the level road" for n in range(40)]
+    texts = [items[0], items[19].removeprefix(instruction), items[70]]
+    texts.append(items[70].replace("10", "77"))
+    texts += [f"{prose(draw, 9)} {instruction} zzz {prose(draw, 30)}" for _ in range(50)]
+    found = leaks_in(spark, texts, items)
+    (speaker,) = (item for doc_id, item in found if doc_id == 3)
+    assert found == {(0, 0), (1, 19), (2, 70), (2, speaker), (3, speaker)} and speaker >= 60
+
+
+def has_leaked(item: list[str], text: list[str]) -> bool:
+    """Try every alignment, for texts of plain words, names and numbers."""
+    covered = set()
+    for shift in range(-len(item), len(text)):
+        found = {n: text[n + shift].lower() for n in range(len(item)) if 0 <= n + shift < len(text)}
+        firm = {n for n in found if found[n] == item[n].lower() or (found[n] + item[n]).isdigit()}
+        places = set()
+        for _, run in groupby(found, lambda n: n in firm or item[n].istitle()):
+            if (ends := firm.intersection(run)) and max(ends) - min(ends) + 1 >= 8:
+                places.update(range(min(ends), max(ends) + 1))
+        slots = [(item[n], found[n]) for n in places if not item[n].islower()]
+        fills = set(slots)
+        names = [new for old, new in fills if old.istitle()]
+        if len(fills) - len(dict(fills)) + len(names) - len(set(names)) <= len(slots) / 4:
+            covered |= places
+    return len(covered) >= min(13, 0.6 * len(item))
+
+
+def test_random_copies_are_judged_as_by_trying_every_alignment(spark):
+    draw, items, texts = random.Random(3), [], []
+    for _ in range(12):
+        items.append(prose(draw, draw.randint(24, 60)).split())
+        for place in range(4, len(items[-1]) - 1, 5):
+            items[-1][place] = draw.choice(["Ada", "Ben"] if place % 10 == 9 else ["3", "14"])
+    for _ in range(120):
+        others = {"Ada": "cleo", "Ben": draw.choice(["cleo", "Dan"]), "3": "8", "14": "14"}
+        words = [others.get(word, word) for word in draw.choice(items)]
+        for place in draw.sample(range(len(words)), draw.choice([0, 1, 3])):
+            words[place] = draw.choice(["other", "99"])
+        part = words[draw.randrange(10) :][: draw.choice([9, 12, 13, 15, 60])]
+        texts.append(f"{prose(draw, 3)} {' '.join(part)} {prose(draw, 3)}")
+    expected = {
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if has_leaked(item, text.split())
+    }
+    assert 30 < len(expected) < 90
+    assert leaks_in(spark, texts, [" ".join(item) for item in items]) == expected
+
+
+def test_items_that_cannot_be_searched_are_reported(spark):
+    items = ({"item_id": n, "text": t} for n, t in enumerate([None, "", "Why?", "Why not?"]))
+    unsearched = decontamination.unsearched_items(frame(spark, items, "benchmark"))
+    assert sorted(unsearched.collect()) == [(0,), (1,), (2,)]

@@ -1,209 +1,202 @@
 """Finding benchmark items in documents, even with other numbers, names or units filled in.
 
-Texts become templates: numbers, units and capitalised words turn into typed placeholders, and other
-words are case-folded. Windows of the templates are joined by their hash. A run of matching windows
-counts only if its slots are filled consistently, as they are when a question is re-parameterised.
-Where slots crowd out the words, windows are stretched until they hold enough words to be telling.
-"""
+Windows of the texts' templates are joined by their hash; see ``templates``. From each hit the item
+is compared onwards in both directions. Its numbers and units take any others, and its names take
+any word, so a copy's case does not matter. A run counts only if its slots are filled consistently,
+as they are when a question is re-parameterised.
 
-from collections.abc import Sequence
+Beside a name, and where an item is too short or too full of slots for a window, a narrower one is
+the anchor. Text that many items share, such as an instruction, is joined once and proves nothing.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorbook.functions.rows import literal
-from tremorbook.llm.documents import ROW_KEY, row_key, text, with_findings, without
+from tremorbook.functions.rows import computed_once, named_struct
+from tremorbook.llm.documents import ROW_KEY, row_key, with_findings, without
+from tremorbook.llm.templates import (
+    ends_sentence,
+    is_name,
+    is_slot,
+    kind_of,
+    tokenised,
+    value_of,
+    windows,
+    with_names,
+)
 from tremorbook.sources.workspace import materialise
 
-# Numbers with their separators, words, and signs that stand for a unit.
-_TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,:/]\p{N}++)*+|[\p{Sc}%°]"
-
-# English number words, and common units of length, mass, volume, time and money.
-NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen
-""".split()
-UNITS = """
-    mm cm m km meter meters metre metres centimeter centimeters kilometer kilometers kilometre
-    kilometres inch inches ft foot feet yard yards mile miles mph
-    mg g kg gram grams kilogram kilograms ton tons tonne tonnes oz ounce ounces lb lbs pound pounds
-    ml l liter liters litre litres gallon gallons cup cups
-    second seconds minute minutes hour hours day days week weeks month months year years
-    cent cents dollar dollars euro euros yen percent degree degrees
-""".split()
-
-# A template token is one of these placeholders, or else the hash of its word.
-_NUMBER, _UNIT, _NAME = 1, 2, 3
-
+# A hit is compared this many tokens to either side, and every stretch of an item has an anchor.
+_REACH, _STRETCH = 16, 16
+_NARROWEST = 2
+# A copy with other values must keep this many words.
+_MIN_KEPT_WORDS = 3
 # The sieve has 64 bits in each of at most this many rows, whatever the size of the benchmark.
 _SIEVE_ROWS = 1 << 20
 
-_ITEM_PART = (
-    "item", "item_id", "item_tokens",
-    "start AS item_start",
-    "slice(codes, start + 1, width) AS item_codes",
-    "slice(values, start + 1, width) AS item_values",
-)
-
-
-def _is_slot(code: str) -> str:
-    return f"({code} BETWEEN {_NUMBER} AND {_NAME})"
-
-
-def _is_one_of(words: Sequence[str]) -> str:
-    return f"value IN ({', '.join(f'xxhash64({literal(word.upper())})' for word in words)})"
-
 
-def _templates(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by its tokens' folded ``values`` and their template ``codes``."""
-    code = rf"""CASE
-        WHEN {_is_one_of(NUMBER_WORDS)} THEN {_NUMBER}
-        WHEN {_is_one_of(UNITS)} THEN {_UNIT}
-        WHEN ascii(token) BETWEEN ascii('a') AND ascii('z') THEN value
-        WHEN token RLIKE r'^\p{{Lu}}\p{{Ll}}' THEN {_NAME}
-        WHEN token RLIKE r'^\p{{N}}' THEN {_NUMBER}
-        WHEN token RLIKE r'^[\p{{Sc}}%°]' THEN {_UNIT}
-        ELSE value END"""
-    # Upper case is the safer folding: a shouted copy of "Straße" holds "STRASSE".
-    return (
-        rows.withColumn("tokens", F.regexp_extract_all(text(), F.lit(_TOKEN), 0))
-        .withColumn("values", F.expr("transform(tokens, token -> xxhash64(upper(token)))"))
-        .withColumn("codes", F.expr(f"zip_with(tokens, values, (token, value) -> {code})"))
-        .drop("text", "tokens")
+def _items(benchmark: DataFrame) -> DataFrame:
+    """Each ``item_id`` with its ``tokens``. Ids whose tokens have equal values are one ``item``."""
+    values = f"transform(tokens, token -> {value_of('token')})"
+    return with_names(tokenised(benchmark.select("item_id", "text"))).selectExpr(
+        "item_id", f"xxhash64({values}) AS item", "tokens", "words"
     )
 
 
-def _windows(templates: DataFrame) -> DataFrame:
-    """A row for the ``start`` of each window of ``width`` tokens."""
-    starts = "IF(size(codes) >= width, sequence(0, size(codes) - width), array())"
-    return templates.selectExpr("*", f"explode({starts}) AS start")
-
-
-def _window_tokens(array: str, max_width: int) -> list[str]:
-    return [f"IF({step} < width, {array}[start + {step}], NULL)" for step in range(max_width)]
-
-
-def _verbatim_key(max_width: int) -> str:
-    return f"xxhash64({', '.join(_window_tokens('values', max_width))})"
-
-
-def _window_key(codes: str, max_width: int) -> str:
-    """A window that is mostly slots would match anything, so it goes by its values instead."""
-    tokens = _window_tokens(codes, max_width)
-    slots = " + ".join(f"IF({_is_slot(token)}, 1, 0)" for token in tokens)
-    return f"IF(2 * ({slots}) <= width, xxhash64({', '.join(tokens)}), {_verbatim_key(max_width)})"
+def _item_windows(items: DataFrame, window: int) -> DataFrame:
+    """All full windows, the half ones beside a name, and each stretch's best of any width."""
+    distinct = items.groupBy("item").agg(F.expr("max(struct(tokens, words)) AS form"))
+    half = max(window // 2, _NARROWEST)
+    widths = sorted({window, half, _NARROWEST})
+    beside_name = " OR ".join(is_name(f"get(tokens, start + {step})") for step in (-1, "width"))
+    has_name = f"exists(slice(tokens, start + 1, width), token -> {is_name('token')})"
+    every = windows(distinct.select("item", "form.*"), widths).selectExpr(
+        "item", "key", "verbatim", "width", "start",
+        f"NOT (is_dense OR {has_name}) AS takes_refills",
+        f"{beside_name} AS is_beside_name",
+        "length(array_join(slice(words, start + 1, width), '')) AS letters",
+        f"least(start div {_STRETCH}, greatest(size(tokens) div {_STRETCH} - 1, 0)) AS stretch",
+    )
+    # Long words are rare, so the anchor with the most letters has the fewest idle hits.
+    merit = [*map(F.desc, ("takes_refills", "width", "letters")), "start"]
+    rank = F.row_number().over(Window.partitionBy("item", "stretch").orderBy(*merit))
+    chosen = every.withColumn("rank", rank).where(
+        f"width = {window} OR width = {half} AND takes_refills AND is_beside_name OR rank = 1"
+    )
+    return materialise(chosen.select("item", "key", "verbatim", "width", "start"), "item-windows")
+
+
+def _own_places(items: DataFrame, keyed: DataFrame, window: int, max_sharers: int) -> DataFrame:
+    """Each item's ``tokens``, and which places are its ``own``: unshared, or else least shared."""
+    full = keyed.where(F.col("width") == window)
+    sharers = full.groupBy("verbatim").agg(F.count_distinct("item").alias("sharers"))
+    shared = full.join(sharers.where(F.col("sharers") > max_sharers), "verbatim")
+    spans = shared.groupBy("item").agg(F.expr("collect_list(struct(start, sharers)) AS shared"))
+    covering = f"filter(shared, span -> place - span.start BETWEEN 0 AND {window - 1})"
+    levels = f"transform(tokens, (_, place) -> coalesce(array_max({covering}.sharers), 0))"
+    least = "transform(levels, (level, place) -> IF(level = least_level, place, NULL))"
+    forms = items.groupBy("item").agg(F.max("tokens").alias("tokens")).join(spans, "item", "left")
+    levelled = _added(forms, levels=levels)
+    return _added(levelled, least_level="array_min(levels)").selectExpr(
+        "item", "tokens", "least_level", f"array_compact({least}) AS own"
+    )
 
 
-def _stretches(templates: DataFrame, codes: str, window: int) -> DataFrame:
-    """A row for each half a window of words that, with the slots around them, outgrows a window.
+def _anchors(keyed: DataFrame, items: DataFrame, max_sharers: int) -> DataFrame:
+    """What is joined: each window's ``key`` with the ``pattern`` of tokens around it.
 
-    The ``key`` runs from the first of the words to the last, so it does not depend on the text
-    around a copy. ``lead`` slots come before the first word.
+    A key that too many items have is kept for just one, by preference one with nothing but shared
+    text. The others stay under their verbatim key, unless that is as common.
     """
-    words = (window + 1) // 2
-    places = f"transform({codes}, (code, place) -> IF({_is_slot('code')}, -1, place))"
-    bounds = f"concat(array(-1), filter({places}, place -> place >= 0), array(size({codes})))"
-    span = f"""IF(get(bounds, n + {words + 1}) - bound - 1 > {window}, struct(
-        bound + 1 AS start, bounds[n + {words + 1}] - bound - 1 AS width,
-        bounds[n + 1] - bound - 1 AS lead, bounds[n + {words}] - bounds[n + 1] + 1 AS core
-    ), NULL)"""
-    spans = templates.withColumn("bounds", F.expr(bounds)).selectExpr(
-        "*", f"inline(array_compact(transform(bounds, (bound, n) -> {span})))"
+    placed = keyed.join(items.select("item", "least_level"), "item")
+    both = placed.withColumn("key", F.explode(F.array_distinct(F.array("key", "verbatim"))))
+    common = both.groupBy("key").agg(
+        F.count_distinct("item").alias("sharers"),
+        F.expr("max(struct(least_level, item)).item AS speaker"),
     )
-    return spans.withColumn("key", F.expr(f"xxhash64(slice({codes}, start + lead + 1, core))"))
-
-
-def _item_templates(benchmark: DataFrame, min_item_tokens: int) -> DataFrame:
-    items = benchmark.select("item_id", text().alias("text")).distinct()
-    templates = _templates(items.withColumn("item", F.xxhash64("item_id", "text"))).selectExpr(
-        "*",
-        "size(codes) AS item_tokens",
-        f"zip_with(codes, values, (code, value) -> IF(code = {_NAME}, value, code)) AS nameless",
+    common = materialise(common.where(f"sharers > {max_sharers}").drop("sharers"), "common-keys")
+    has_key = "speaker IS NULL OR speaker = item"
+    chosen = keyed.join(common, "key", "left").selectExpr(
+        "item", "width", "start", "key AS template", f"IF({has_key}, key, verbatim) AS key"
+    )
+    return chosen.join(common, "key", "left").where(has_key).join(items, "item").selectExpr(
+        "key", "template", "width", "item", "size(tokens) AS item_tokens", "start AS item_start",
+        f"{_surroundings()} AS pattern",
     )
-    return materialise(templates, "item-templates").where(f"item_tokens >= {min_item_tokens}")
 
 
-def _item_windows(templates: DataFrame, window: int) -> DataFrame:
-    """Each window under the keys that it has as written, in a single case, and in title case."""
-    keys = [_window_key("codes", window), _window_key("nameless", window), _verbatim_key(window)]
-    sized = templates.withColumn("width", F.least("item_tokens", F.lit(window)))
-    return _windows(sized).selectExpr(
-        *_ITEM_PART, "width", f"explode(array_distinct(array({', '.join(keys)}))) AS key"
-    )
+def _surroundings() -> str:
+    lead = f"least(start, {_REACH})"
+    return f"slice(tokens, start - {lead} + 1, {lead} + width + {_REACH})"
 
 
-def _item_stretches(templates: DataFrame, window: int) -> DataFrame:
-    """Each stretch with its ``pattern``, as written and in a single case."""
-    as_written, single_case = (
-        _stretches(templates, codes, window).selectExpr(
-            *_ITEM_PART, "key", "lead AS item_lead", f"slice({codes}, start + 1, width) AS pattern"
-        )
-        for codes in ("codes", "nameless")
-    )
-    return as_written.union(single_case).distinct()
+def _added(rows: DataFrame, **columns: str) -> DataFrame:
+    return rows.selectExpr("*", computed_once(named_struct(columns)))
 
 
-def _sieved(keyed: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows whose ``key`` may be one of the items'. This spares nearly all the shuffle."""
+def _hits(documents: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Join the documents' windows with the anchors. A sieve spares nearly all the shuffle."""
+    widths = [width for (width,) in anchors.select("width").distinct().collect()]
+    keyed = windows(tokenised(documents.select(row_key().alias(ROW_KEY), "text")), widths)
     row = F.expr(f"shiftright(key, 6) & {_SIEVE_ROWS - 1}").alias("sieve_row")
     bit = F.expr("shiftleft(1L, int(key & 63))")
-    sieve = items.groupBy(row).agg(F.bit_or(bit).alias("sieve_bits"))
+    sieve = anchors.selectExpr("template AS key").groupBy(row).agg(F.bit_or(bit).alias("bits"))
     sieved = keyed.select("*", row).join(F.broadcast(sieve), "sieve_row")
-    return sieved.where(F.col("sieve_bits").bitwiseAND(bit) != 0)
+    likely = sieved.where(F.col("bits").bitwiseAND(bit) != 0).selectExpr(
+        ROW_KEY, "start", f"{_surroundings()} AS near", "key", "verbatim"
+    )
+    keys = F.explode_outer(F.array_distinct(F.array("key", "verbatim")))
+    return likely.withColumn("key", keys).join(anchors, "key")
 
 
-def _matching_windows(templates: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Join the windows of documents with those of items."""
-    widths = [F.lit(width) for (width,) in items.select("width").distinct().collect()]
-    keyed = _windows(
-        templates.withColumn("width", F.explode(F.array(*widths).cast("array<int>")))
-    ).withColumn("key", F.expr(_window_key("codes", window)))
-    likely = _sieved(keyed, items).selectExpr(
-        ROW_KEY, "key", "width", "start", "slice(values, start + 1, width) AS values"
-    )
-    return likely.join(items, ["key", "width"])
+def _runs(hits: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
+    """From each hit, the item's places ``first`` to ``last`` that agree, and how slots are filled.
 
+    A changed name at either end of a run is no evidence, so it counts only if the item is whole.
+    """
 
-def _matching_stretches(templates: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Join the stretches of documents with those of items, and cut them to the items' extent."""
-    likely = _sieved(_stretches(templates, "codes", window), items).selectExpr(
-        ROW_KEY, "key", "start", "lead",
-        "slice(codes, start + 1, width) AS codes",
-        "slice(values, start + 1, width) AS values",
+    def found_at(place: str) -> str:
+        return f"get(near, {place} - item_start + least(start, {_REACH}))"
+
+    is_same = f"{value_of('p.old')} = {value_of('p.new')}"
+    is_alike = f"{kind_of('p.old')} != 0 AND {kind_of('p.old')} = {kind_of('p.new')}"
+    differs = f"p.new IS NULL OR NOT ({is_same} OR {is_alike} OR {is_name('p.old')})"
+    place = f"(greatest(item_start - {_REACH}, 0) + n)"
+    pair = f"struct({place} AS place, old AS old, {found_at(place)} AS new)"
+    rows = _added(hits, pairs=f"transform(pattern, (old, n) -> {pair})")
+    ends = "array(pairs[0].place - 1, pairs[0].place + size(pairs))"
+    rows = _added(rows, breaks=f"concat(filter(pairs, p -> {differs}).place, {ends})")
+    rows = _added(
+        rows,
+        low="array_max(filter(breaks, place -> place < item_start))",
+        high="array_min(filter(breaks, place -> place >= item_start))",
     )
-    extent = "greatest(lead - item_lead, 0) + 1, size(pattern)"
-    joined = likely.join(items, "key").where("lead >= item_lead")
-    return joined.where(f"slice(codes, {extent}) = pattern").withColumns(
-        {"start": F.expr("start + lead - item_lead"), "values": F.expr(f"slice(values, {extent})")}
+    is_firm = f"p.place > low AND p.place < high AND ({is_same} OR NOT {is_name('p.old')})"
+    rows = _added(rows, firm=f"filter(pairs, p -> {is_firm}).place")
+    rows = _added(rows, first="array_min(firm)", last="array_max(firm)")
+
+    is_whole = "high - low > item_tokens"
+    is_sentence = f"""{ends_sentence(found_at("-1"))} IS NOT FALSE
+        AND ({ends_sentence(found_at("item_tokens - 1"))} OR {found_at("item_tokens")} IS NULL)"""
+    fill = f"struct(p.place, {is_name('p.old')} AS is_name, {value_of('p.old')} AS old, "
+    fill += f"{value_of('p.new')} AS new)"
+    slots = f"filter(pairs, p -> p.place >= first AND p.place <= last AND {is_slot('p.old')})"
+    counts = f"""last - first + 1 >= {window}
+        OR {is_whole} AND (item_tokens >= {min_item_tokens} OR {is_sentence})"""
+    return rows.where(counts).selectExpr(
+        ROW_KEY, "item", "item_tokens", "start - item_start AS shift", "first", "last",
+        f"{is_whole} AS is_whole", f"transform({slots}, p -> {fill}) AS fills",
     )
 
 
-def _consistent_runs(windows: DataFrame, max_conflicts: float) -> DataFrame:
-    """The item tokens that each alignment of an item with a document covers, if its slots agree.
+def _consistent(runs: DataFrame, max_conflicts: float) -> DataFrame:
+    """The ``places`` that each alignment of an item with a document covers, if its slots agree.
 
     A slot conflicts if its value in the item has been replaced in two ways, or if two of the item's
     names have become one.
     """
-    pairs = """transform(values, (value, step) -> struct(
-        item_start + step AS place, item_codes[step] AS code, item_values[step] AS old, value AS new
-    ))"""
-    aligned = windows.selectExpr(
-        ROW_KEY, "item", "item_id", "item_tokens", "start - item_start AS shift", f"inline({pairs})"
+    filled = runs.withColumn("fill", F.explode_outer("fills"))
+    spans = "transform(collect_set(struct(first, last)), run -> sequence(run.first, run.last))"
+    aligned = filled.groupBy(ROW_KEY, "item", "item_tokens", "shift").agg(
+        F.expr(f"array_distinct(flatten({spans})) AS places"),
+        F.collect_set("fill").alias("slots"),
+        F.max("is_whole").alias("is_whole"),
     )
-    is_slot, is_name = _is_slot("code"), f"code = {_NAME}"
-    runs = aligned.groupBy(ROW_KEY, "item", "item_id", "item_tokens", "shift").agg(
-        F.expr("collect_set(place) AS places"),
-        F.expr(f"size(collect_set(IF({is_slot}, place, NULL))) AS slots"),
-        F.expr(f"collect_set(IF({is_slot}, struct(old, new), NULL)) AS fills"),
-        F.expr(f"collect_set(IF({is_name}, struct(old, new), NULL)) AS names"),
+    aligned = _added(
+        aligned, fills="array_distinct(transform(slots, s -> struct(s.is_name, s.old, s.new)))"
     )
+    names = "filter(fills, fill -> fill.is_name)"
     conflicts = F.expr(
-        """size(fills) - size(array_distinct(fills.old))
-         + size(names) - size(array_distinct(names.new))"""
+        f"""size(fills) - size(array_distinct(fills.old))
+          + size({names}) - size(array_distinct({names}.new))"""
     )
-    return runs.where(conflicts <= max_conflicts * F.col("slots")).withColumn(
-        "refilled", F.expr("exists(fills, fill -> fill.old != fill.new)")
+    changed = "exists(fills, f -> f.old != f.new) OR is_whole AND size(places) < item_tokens"
+    kept = "size(places) - size(filter(slots, s -> NOT s.is_name OR s.old != s.new))"
+    return (
+        aligned.withColumn("refilled", F.expr(changed))
+        .where(conflicts <= max_conflicts * F.size("slots"))
+        .where(f"NOT refilled OR {kept} >= {_MIN_KEPT_WORDS}")
+        .withColumn("places", F.expr("IF(is_whole, sequence(0, item_tokens - 1), places)"))
     )
 
 
@@ -215,43 +208,61 @@ def find_leaks(
     min_coverage: float = 0.6,
     max_conflicts: float = 0.25,
     min_item_tokens: int = 5,
+    max_sharers: int = 8,
 ) -> DataFrame:
     """One row per document and item of ``benchmark`` (item_id, text) that has leaked into it.
 
-    An item has leaked if consistent runs cover ``min_tokens`` of its tokens, or the share
-    ``min_coverage``. A run may have conflicts in the share ``max_conflicts`` of its slots, since
-    two numbers can be equal by chance. Case, punctuation and spacing do not matter.
+    An item has leaked if consistent runs of at least ``window`` tokens cover ``min_tokens`` of it,
+    or the share ``min_coverage``. The same must hold for its own tokens, which are those outside
+    the passages that more than ``max_sharers`` different items have. A run may have conflicts in
+    the share ``max_conflicts`` of its slots, since two numbers can be equal by chance. Case,
+    punctuation and spacing do not matter, and in scripts without spaces each letter is a token.
 
     Returns ``row_key``, ``item_id``, ``matched_tokens``, ``coverage``, ``first_token`` (where in
-    the document the first run starts) and ``reparameterised`` (some slot holds another value). An
-    item shorter than ``window`` must match whole. One with fewer than ``min_item_tokens`` tokens,
-    or a null text, cannot be told from ordinary prose and matches nothing. Repeated items count
-    once. One with fewer words than half a window is only found with its own values.
+    the document the first run starts) and ``reparameterised`` (some slot holds another value). Such
+    a copy must keep three words. If it fits the template of many items, it is put down to one.
+
+    An item shorter than ``window`` must match whole, and one with fewer than ``min_item_tokens``
+    must be a sentence of its own too. See ``unsearched_items`` for the rest. Repeated items count
+    once, and a null text holds no leak.
     """
-    items = _item_templates(benchmark, max(min_item_tokens, 1))
-    windows = materialise(_item_windows(items, window), "item-windows")
-    stretches = materialise(_item_stretches(items, window), "item-stretches")
-    templates = _templates(documents.select(row_key().alias(ROW_KEY), "text"))
-    matching = _matching_windows(templates, windows, window)
-    if not stretches.isEmpty():
-        stretched = _matching_stretches(templates, stretches, window)
-        matching = matching.unionByName(stretched, allowMissingColumns=True)
-    runs = _consistent_runs(matching, max_conflicts)
-    covered = runs.withColumn("place", F.explode("places"))
-    matches = covered.groupBy(ROW_KEY, "item", "item_id", "item_tokens").agg(
-        F.expr("size(collect_set(place)) AS matched_tokens"),
-        F.expr("min(place + shift) AS first_token"),
-        F.expr("max(refilled) AS reparameterised"),
+    if window < _NARROWEST:
+        raise ValueError(f"A window needs at least {_NARROWEST} tokens")
+    listed = materialise(_items(benchmark), "item-tokens")
+    keyed = _item_windows(listed, window)
+    items = materialise(_own_places(listed, keyed, window, max_sharers), "items")
+    anchors = materialise(_anchors(keyed, items, max_sharers), "item-anchors")
+    runs = _consistent(_runs(_hits(documents, anchors), window, min_item_tokens), max_conflicts)
+    matches = runs.groupBy(ROW_KEY, "item", "item_tokens").agg(
+        F.expr("array_distinct(flatten(collect_set(places))) AS places"),
+        F.expr("min(array_min(places) + shift) AS first_token"),
+        F.max("refilled").alias("reparameterised"),
+    )
+
+    def suffice(places: str, total: str) -> str:
+        return f"(size({places}) >= {min_tokens} OR size({places}) / {total} >= {min_coverage}d)"
+
+    leaks = (
+        matches.where(suffice("places", "item_tokens"))
+        .join(items.select("item", "own"), "item")
+        .where(suffice("array_intersect(places, own)", "size(own)"))
     )
-    coverage = F.col("matched_tokens") / F.col("item_tokens")
-    leaks = matches.where((F.col("matched_tokens") >= min_tokens) | (coverage >= min_coverage))
-    return leaks.withColumn("coverage", coverage).select(
-        ROW_KEY, "item_id", "matched_tokens", "coverage", "first_token", "reparameterised"
+    return leaks.join(listed.select("item", "item_id").distinct(), "item").selectExpr(
+        ROW_KEY, "item_id", "size(places) AS matched_tokens",
+        "size(places) / item_tokens AS coverage", "first_token", "reparameterised",
     )
 
 
+def unsearched_items(benchmark: DataFrame) -> DataFrame:
+    """The ``item_id`` of the items that match nothing, since they have one token or none."""
+    return _items(benchmark).where(F.size("tokens") < _NARROWEST).select("item_id").distinct()
+
+
 def leak_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Whether each document is ``contaminated``, by how many items, and its fullest leak."""
+    """Whether each document is ``contaminated``, by how many items, and its fullest leak.
+
+    That is the one with the greatest coverage, and among equals the least ``item_id``.
+    """
     fullest = "struct(item_id, matched_tokens, coverage, reparameterised)"
     findings = leaks.groupBy(ROW_KEY).agg(
         F.count("*").alias("items"),
