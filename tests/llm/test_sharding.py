@@ -62,3 +62,15 @@ def test_odd_rows_all_get_a_slot_without_gaps(spark, odd_dir):
     for shard, rows in grouped(found, lambda row: row["shard"]).items():
         assert 0 <= shard < 16
         assert sorted(row["slot"] for row in rows) == list(range(len(rows)))
+
+
+def test_every_start_of_a_shard_has_the_mix_of_the_whole(spark):
+    draw, sources = random.Random(9), ["web"] * 6 + ["code"] * 3 + [None]
+    rows = [document(n, prose(draw, 5), source=draw.choice(sources)) for n in range(900)]
+    sharded = sharding.assign_shards(frame(spark, rows), ["n_chars"], shards=2, interleave="source")
+    for shard in grouped(rows_of(sharded), lambda row: row["shard"]).values():
+        whole, seen = Counter(row["source"] for row in shard), Counter()
+        for slot, row in enumerate(sorted(shard, key=lambda row: row["slot"])):
+            seen[row["source"]] += 1
+            assert row["slot"] == slot
+            assert all(abs(seen[s] - (slot + 1) * whole[s] / len(shard)) < 1 for s in whole)

@@ -6,7 +6,7 @@ runs within each span, and only the spans' totals meet.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorbook.sources.workspace import materialise
@@ -42,8 +42,13 @@ def shuffled_rank(rows: DataFrame, group: str, identity: str, name: str, seed: i
     The order depends on ``identity`` alone, not on how the rows are stored. Rows of one identity
     take consecutive numbers. ``group`` must not be null.
     """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 1)
+    return rank_by_draw(rows, group, draw, identity, name)
+
+
+def rank_by_draw(rows: DataFrame, group: str, draw: Column, identity: str, name: str) -> DataFrame:
+    """Number each group's rows by a long that is spread evenly from 0 to 2^63, then by identity."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     span_width = 2**63 // (_SPANS_PER_PARTITION * partitions)
-    drawn = rows.withColumn("_draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 1))
-    spanned = drawn.withColumn("_span", F.expr(f"_draw div {span_width}L"))
+    spanned = rows.withColumn("_draw", draw).withColumn("_span", F.expr(f"_draw div {span_width}L"))
     return _total_before(spanned, group, ["_draw", identity], "1L", name).drop("_draw")

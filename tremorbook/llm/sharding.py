@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tremorbook.llm.documents import pack, text, unpack
-from tremorbook.llm.running import shuffled_rank, weight_before
+from tremorbook.llm.running import rank_by_draw, shuffled_rank, weight_before
 from tremorbook.sources.workspace import materialise
 
 # Copies are cut apart only if together they exceed this share of a shard.
@@ -102,6 +102,7 @@ def assign_shards(
     shards: int | None = None,
     seed: int = 0,
     keep: Sequence[str] | None = None,
+    interleave: str | None = None,
 ) -> DataFrame:
     """Add each document's ``size``, its ``shard``, and its ``slot`` there, from 0 without gaps.
 
@@ -114,6 +115,9 @@ def assign_shards(
     texts with equal metadata share a shard unless they are too heavy for that; rows that are equal
     in ``doc_id`` too always do. ``keep`` names the columns to return; without ``text`` among them,
     no text is shuffled.
+
+    With ``interleave``, each value of that column, null included, is spaced evenly over a shard's
+    slots, so that every stretch of a shard has the mix of the whole. That takes a second shuffle.
     """
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise ValueError("Needs a dimension, and a positive target size or number of shards")
@@ -124,6 +128,7 @@ def assign_shards(
         digest=F.xxhash64(text()),
         identity=F.xxhash64("doc_id"),
         size=text_size(),
+        lane=F.xxhash64(documents[interleave] if interleave else F.lit(0)),
     )
     narrow = materialise(rows.select("coordinates", "digest", "identity", "size"), "metadata")
     total = narrow.agg(F.sum("size")).first()[0] or 0
@@ -135,9 +140,20 @@ def assign_shards(
     for cuts in _grow_tree(points.withColumns(root), len(dimensions), shards):
         rows = _descend(rows, cuts)
     rows = rows.withColumn("identity", F.xxhash64("identity", "digest"))
+    if interleave:
+        return unpack(_interleaved(rows, seed), "size", "shard", "slot")
     return unpack(shuffled_rank(rows, "shard", "identity", "slot", seed), "size", "shard", "slot")
 
 
+def _interleaved(rows: DataFrame, seed: int) -> DataFrame:
+    """Order a shard by the middle of each document's window, as a share of its lane's length."""
+    rows = rows.withColumn("lane", F.xxhash64("shard", "lane"))
+    lengths = materialise(rows.groupBy("lane").count(), "lanes")
+    turns = shuffled_rank(rows, "lane", "identity", "turn", seed).join(lengths, "lane")
+    due = ((F.col("turn") + 0.5) / F.col("count") * 2.0**63).cast("long")
+    return rank_by_draw(turns, "shard", due, "identity", "slot")
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write one folder ``shard=<n>`` per shard. Its files, taken by name, are in slot order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
