@@ -17,7 +17,10 @@ from tremorbook.sources.workspace import materialise
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from ``labels`` and drop what the model rejects. Without usable labels, all stay."""
+    """Learn from ``labels`` and drop what the model rejects. Without usable labels, all stay.
+
+    Null and empty texts score as low as any can, and repeated rows all go or all stay.
+    """
     labels = plans.read_table(spark, sf_dir, "labels")
     return toxicity.drop_toxic(docs, toxicity.train(toxicity.labelled_sample(docs, labels)))
 
@@ -35,13 +38,22 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a mix that trims the largest sources. Tiny sources stay whole; null is a source too."""
+    """Keep a mix that trims the largest sources. All others stay whole; null is a source too.
+
+    The hash of its id decides which documents a source gives. Repeated rows count each time.
+    """
     return mixing.mixed_documents(docs, mixing.capped_weights(docs))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add every document's size, shard and slot. Null metadata sorts first."""
-    return sharding.assign_shards(docs, plans.SHARD_DIMENSIONS, shards=plans.SHARDS)
+    """Add ``size``, ``shard`` and ``slot``, in place of any columns of those names.
+
+    A stage hands on no order, so each shard's slots interleave its sources anew. Null metadata
+    sorts first, ties go by text and then id, and repeated rows share a shard but not a slot.
+    """
+    return sharding.assign_shards(
+        docs, plans.SHARD_DIMENSIONS, shards=plans.SHARDS, interleave="source"
+    )
 
 
 STAGES = [
