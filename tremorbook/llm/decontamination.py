@@ -22,6 +22,7 @@ from tremorbook.llm.templates import (
     tokenised,
     value_of,
     windows,
+    with_keys,
     with_names,
 )
 from tremorbook.sources.workspace import materialise
@@ -49,9 +50,11 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
     half = max(window // 2, _NARROWEST)
     widths = sorted({window, half, _NARROWEST})
     beside_name = " OR ".join(is_name(f"get(tokens, start + {step})") for step in (-1, "width"))
-    has_name = f"exists(slice(tokens, start + 1, width), token -> {is_name('token')})"
-    every = windows(distinct.select("item", "form.*"), widths).selectExpr(
-        "item", "key", "verbatim", "width", "start",
+    own = "slice(tokens, start + 1, width)"
+    has_name = f"exists({own}, token -> {is_name('token')})"
+    columns = ["item", "template", "key", "verbatim", "width", "start"]
+    every = with_keys(windows(distinct.select("item", "form.*"), widths), own).selectExpr(
+        *columns,
         f"NOT (is_dense OR {has_name}) AS takes_refills",
         f"{beside_name} AS is_beside_name",
         "length(array_join(slice(words, start + 1, width), '')) AS letters",
@@ -63,7 +66,7 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
     chosen = every.withColumn("rank", rank).where(
         f"width = {window} OR width = {half} AND takes_refills AND is_beside_name OR rank = 1"
     )
-    return materialise(chosen.select("item", "key", "verbatim", "width", "start"), "item-windows")
+    return materialise(chosen.select(*columns), "item-windows")
 
 
 def _own_places(items: DataFrame, keyed: DataFrame, window: int, max_sharers: int) -> DataFrame:
@@ -97,7 +100,7 @@ def _anchors(keyed: DataFrame, items: DataFrame, max_sharers: int) -> DataFrame:
     common = materialise(common.where(f"sharers > {max_sharers}").drop("sharers"), "common-keys")
     has_key = "speaker IS NULL OR speaker = item"
     chosen = keyed.join(common, "key", "left").selectExpr(
-        "item", "width", "start", "key AS template", f"IF({has_key}, key, verbatim) AS key"
+        "item", "width", "start", "template", f"IF({has_key}, key, verbatim) AS key"
     )
     return chosen.join(common, "key", "left").where(has_key).join(items, "item").selectExpr(
         "key", "template", "width", "item", "size(tokens) AS item_tokens", "start AS item_start",
@@ -114,19 +117,24 @@ def _added(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.selectExpr("*", computed_once(named_struct(columns)))
 
 
+def _sieved(rows: DataFrame, anchors: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` column may have an anchor's value."""
+    row = F.expr(f"shiftright({key}, 6) & {_SIEVE_ROWS - 1}").alias("sieve_row")
+    bit = F.expr(f"shiftleft(1L, int({key} & 63))")
+    sieve = anchors.groupBy(row).agg(F.bit_or(bit).alias("bits"))
+    sieved = rows.select("*", row).join(F.broadcast(sieve), "sieve_row")
+    return sieved.where(F.col("bits").bitwiseAND(bit) != 0).drop("sieve_row", "bits")
+
+
 def _hits(documents: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Join the documents' windows with the anchors. A sieve spares nearly all the shuffle."""
+    """Join the documents' windows with the anchors. Sieves spare nearly all the shuffle."""
     widths = [width for (width,) in anchors.select("width").distinct().collect()]
-    keyed = windows(tokenised(documents.select(row_key().alias(ROW_KEY), "text")), widths)
-    row = F.expr(f"shiftright(key, 6) & {_SIEVE_ROWS - 1}").alias("sieve_row")
-    bit = F.expr("shiftleft(1L, int(key & 63))")
-    sieve = anchors.selectExpr("template AS key").groupBy(row).agg(F.bit_or(bit).alias("bits"))
-    sieved = keyed.select("*", row).join(F.broadcast(sieve), "sieve_row")
-    likely = sieved.where(F.col("bits").bitwiseAND(bit) != 0).selectExpr(
-        ROW_KEY, "start", f"{_surroundings()} AS near", "key", "verbatim"
+    every = windows(tokenised(documents.select(row_key().alias(ROW_KEY), "text")), widths)
+    likely = _added(_sieved(every, anchors, "template"), near=_surroundings())
+    keyed = with_keys(likely, f"slice(near, least(start, {_REACH}) + 1, width)").selectExpr(
+        ROW_KEY, "start", "near", "explode(array_distinct(array(key, verbatim))) AS key"
     )
-    keys = F.explode_outer(F.array_distinct(F.array("key", "verbatim")))
-    return likely.withColumn("key", keys).join(anchors, "key")
+    return _sieved(keyed, anchors, "key").join(anchors, "key")
 
 
 def _runs(hits: DataFrame, window: int, min_item_tokens: int) -> DataFrame:

@@ -103,21 +103,26 @@ def with_names(rows: DataFrame) -> DataFrame:
 
 
 def windows(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """A row for each window of ``tokens``: its ``width``, its ``start`` and its two keys.
+    """A row for each window of ``tokens``: its ``width``, ``start`` and ``template`` hash.
 
-    ``verbatim`` is the hash of its values and ``key`` that of its template. A window that is mostly
-    placeholders would match anything, so its key is the verbatim one, and it ``is_dense``.
+    This runs for every token of a corpus. It must stay small, or the JVM will not compile it.
     """
-    starts = "IF(size(tokens) >= width, sequence(0, size(tokens) - width), array())"
-    sized = rows.withColumn("width", F.explode(F.lit(list(widths)).cast("array<int>")))
-    steps = range(max(widths, default=1))
-    tokens = [f"IF({step} < width, tokens[start + {step}], NULL)" for step in steps]
-    template = (f"IF({kind_of(t)} = 0, {value_of(t)}, {kind_of(t)})" for t in tokens)
-    is_dense = f"2 * ({' + '.join(f'IF({kind_of(t)} > 0, 1, 0)' for t in tokens)}) > width"
-    verbatim = f"xxhash64({', '.join(map(value_of, tokens))})"
+    placeholder = f"IF({kind_of('token')} = 0, {value_of('token')}, {kind_of('token')})"
+    coded = rows.withColumn("codes", F.expr(f"transform(tokens, token -> {placeholder})"))
+    sized = coded.withColumn("width", F.explode(F.lit(list(widths)).cast("array<int>")))
+    starts = "IF(size(codes) >= width, sequence(0, size(codes) - width), array())"
+    codes = (f"IF({n} < width, codes[start + {n}], NULL)" for n in range(max(widths, default=1)))
     return sized.selectExpr("*", f"explode({starts}) AS start").selectExpr(
-        "*",
-        f"{is_dense} AS is_dense",
-        f"{verbatim} AS verbatim",
-        f"IF({is_dense}, {verbatim}, xxhash64({', '.join(template)})) AS key",
+        "*", f"xxhash64({', '.join(codes)}) AS template"
     )
+
+
+def with_keys(rows: DataFrame, tokens: str) -> DataFrame:
+    """Add to windows the ``verbatim`` hash of their ``tokens``, and the ``key`` to join them by.
+
+    That is the template, unless the window ``is_dense``: mostly placeholders would match anything.
+    """
+    is_dense = f"2 * size(filter({tokens}, token -> {kind_of('token')} != 0)) > width"
+    verbatim = f"xxhash64(transform({tokens}, token -> {value_of('token')}))"
+    judged = rows.selectExpr("*", f"{is_dense} AS is_dense", f"{verbatim} AS verbatim")
+    return judged.withColumn("key", F.expr("IF(is_dense, verbatim, template)"))
