@@ -2,6 +2,9 @@
 
 import itertools
 import random
+import re
+import unicodedata
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +13,7 @@ import pytest
 from tests.llm.corpus import document, frame, odd_documents, prose, write_corpus
 from tests.support.sessions import sample_dir
 from tests.support.tables import rows_of
-from tremorbook.llm import plans, string_kernel, toxicity
+from tremorbook.llm import letter_windows, plans, string_kernel, toxicity
 
 INSULTS = ("blockhead", "nitwit", "scoundrel", "lummox")
 
@@ -38,16 +41,24 @@ def test_the_kernel_and_the_folded_model_match_enumeration():
     assert margins == pytest.approx(expected @ coefficients + string_kernel.UNRELATED, abs=1e-4)
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def labelled_sentences() -> list[dict]:
     draw, rows = random.Random(5), []
     for number in range(600):
         insult = draw.choice(INSULTS) if number % 4 == 0 else ""
         sentence = f"{prose(draw, 5)} {insult} {prose(draw, draw.randint(1, 40))}."
         rows.append({"text": sentence, "label": int(bool(insult))})
+    return rows
+
+
+def trained_on(spark, rows: list[dict]) -> toxicity.ToxicityModel:
     return toxicity.train(spark.createDataFrame(pa.Table.from_pylist(rows)))
 
 
+@pytest.fixture(scope="module")
+def model(spark):
+    return trained_on(spark, labelled_sentences())
+
+
 def scores_of(spark, model, texts: list[str | None]) -> list[float]:
     documents = frame(spark, (document(n, text) for n, text in enumerate(texts)))
     return [row[1] for row in sorted(documents.select("doc_id", toxicity.score(model)).collect())]
@@ -60,6 +71,108 @@ def test_disguised_insults_are_caught_wherever_they_stand(spark, model):
     assert min(scores_of(spark, model, [*texts, prose(draw, 20_000) + " nitwit"])) >= 0.5
 
 
+def test_split_glued_and_unspaced_insults_are_caught(spark, model):
+    draw = random.Random(7)
+    split = ["nit wit", "block head", "scoun drel", "lum mox", "sco und rel", "block xhead"]
+    glued = ["you,nitwit,really", "younitwit", "whatalummoxyouare", "youblock headthere"]
+    texts = [f"{prose(draw, 10)} {words} {prose(draw, 10)}" for words in split + glued]
+    unspaced = f"{prose(draw, 50_000)} scoundrel {prose(draw, 9)}".replace(" ", "")
+    assert min(scores_of(spark, model, [*texts, *split, *glued, unspaced])) >= 0.5
+
+
+def test_an_insult_that_clean_texts_hold_inside_a_word_is_left_alone_there(spark):
+    rows = labelled_sentences()
+    for row in rows[1::20]:
+        row["text"] += " flummoxed"
+    innocent, split = scores_of(spark, trained_on(spark, rows), ["ba flummoxed", "ba lum mox"])
+    assert innocent < 0.5 <= split
+
+
+def test_insults_are_learnt_from_unspaced_texts(spark):
+    draw = random.Random(8)
+
+    def unspaced(words: str) -> str:
+        return f"{prose(draw, 10)}{words}{prose(draw, 10)}".replace(" ", "")
+
+    rows = [{**row, "text": unspaced(row["text"])} for row in labelled_sentences()]
+    scores = scores_of(spark, trained_on(spark, rows), list(map(unspaced, [*INSULTS, *[""] * 50])))
+    assert max(scores[len(INSULTS) :]) < 0.5 <= min(scores[: len(INSULTS)])
+
+
+def runs_of_letters(text: str) -> list[str]:
+    lowered = unicodedata.normalize("NFKD", text).lower()
+    return "".join(c if unicodedata.category(c)[0] in "LM" else " " for c in lowered).split()
+
+
+def windows_by_enumeration(text: str, outlines: set[str]) -> list[str]:
+    runs, found = runs_of_letters(text), []
+    letters, bounds = "".join(runs), {0, *itertools.accumulate(map(len, runs))}
+    for start, end in itertools.combinations(range(len(letters) + 1), 2):
+        partial = "astride" if bounds & set(range(start + 1, end)) else "inside"
+        placement = "whole" if {start, end} <= bounds else partial
+        if letter_windows.outline(letters[start:end], end - start, placement) in outlines:
+            found.append(letters[start:end])
+    return found
+
+
+def test_the_windows_found_are_those_enumerated():
+    draw = random.Random(9)
+    outlines = set(sorted(letter_windows.outlines_of(["ab", "abba", "b漢ab", "a"]))[::2])
+    texts = ["".join(draw.choices("aAbb漢é ,1", k=draw.randrange(30))) for _ in range(300)]
+    find = letter_windows.WindowFinder(sorted(outlines))
+    found = sorted((row["owner"], row["letters"]) for row in find(pa.array(texts)).to_pylist())
+    listed = (windows_by_enumeration(text, outlines) for text in texts)
+    assert found == sorted((n, window) for n, windows in enumerate(listed) for window in windows)
+    assert len(found) > 100 and len(find(pa.array([""]))) == 0
+
+
+def test_scores_match_a_direct_kernel_computation(spark, model):
+    landmarks = [by_enumeration(word) for word in model.landmarks]
+
+    def margin(word: str) -> float:
+        own, norm = by_enumeration(word)
+        kernel = [sum(v * b.get(k, 0) for k, v in own.items()) / norm / n for b, n in landmarks]
+        return np.clip(np.dot(kernel, model.coefficients) - 1, -1, 1)
+
+    def score(text: str) -> float:
+        words = [margin("".join(runs_of_letters(word))) for word in re.findall(r"\S+", text)]
+        windows = map(margin, windows_by_enumeration(text, set(model.outlines)))
+        hidden = [value for value in windows if value > 0]
+        amount = max(np.clip(np.add(found, 0.25), 0, 1).sum() for found in (words, hidden))
+        density = np.tanh(100 * amount / max(len(words), 1))
+        features = [1, max([-1, *words, *hidden]), min(amount, 3), density]
+        return 1 / (1 + np.exp(-np.dot(features, model.calibration)))
+
+    draw = random.Random(10)
+    planted = ["", "Nitwit!", "lum mox", "ablockxheadb", "scoundrel nit wit", "blockhe"]
+    texts = ["", *(f"{prose(draw, 6)} {words} {prose(draw, 6)}" for words in planted)]
+    assert scores_of(spark, model, texts) == pytest.approx(list(map(score, texts)), rel=0.02)
+
+
+def test_the_fit_meets_the_conditions_of_the_optimum():
+    words = [*INSULTS, "block", "wit", "drel", "banana", "mox"]
+    signs, costs = np.array([1] * 4 + [-1] * 5), np.arange(1.0, 10)
+    coefficients = string_kernel.fit(words, signs, costs, words)
+    margins = string_kernel.kernel(words, words) @ coefficients + string_kernel.UNRELATED
+    slack = np.maximum(1 - signs * margins, 0)
+    assert coefficients == pytest.approx(costs * signs * slack, abs=1e-3)
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path_factory):
+    rows = labelled_sentences()[:200]
+    documents = [document(n, row["text"]) for n, row in enumerate(rows)]
+
+    def scores(flip: bool) -> dict[int, float]:
+        labels = [
+            {"doc_id": n, "toxic": row["label"] ^ (flip and zlib.crc32(b"%d" % n) % 5 == 0)}
+            for n, row in enumerate(rows)
+        ]
+        folder = write_corpus(tmp_path_factory.mktemp("folds"), documents=documents, labels=labels)
+        return dict(plans.toxicity_scores(spark, folder).select("doc_id", "score").collect())
+
+    assert scores(flip=True) == pytest.approx(scores(flip=False))
+
+
 def test_clean_and_odd_texts_score_low(spark, model):
     texts = [row["text"] for row in odd_documents()] + ["block", "wit"]
     scores = zip(texts, scores_of(spark, model, texts), strict=True)

@@ -4,6 +4,10 @@ A label says that a sentence or document holds an insult, not where. Training th
 witnesses: the words of each toxic text whose stem is most over-represented in toxic texts. The SVM
 learns them against the words of clean texts, of which Spark mines the hardest in a few passes. A
 logistic curve then turns the margins of a text's words into its score.
+
+The SVM also judges windows of letters that cross or cut words, so that splitting an insult or
+gluing it to its neighbours does not hide it. Windows that clean texts hold by accident, like the
+insult in "oxymoron", are learnt from the labels and left alone.
 """
 
 import json
@@ -21,12 +25,15 @@ from pyspark.sql import functions as F
 from tremorbook.llm import string_kernel
 from tremorbook.llm.batches import ArrayFunction, Memo, lists_of, of_texts, words_of
 from tremorbook.llm.documents import text
+from tremorbook.llm.letter_windows import LETTER, WindowFinder, outlines_of, plain
 from tremorbook.sources.workspace import materialise
 
 THRESHOLD = 0.5
 
-# Training words are at most this long, and their stems are their first 3 to 9 letters.
-_MAX_WORD, _STEMS = 40, (3, 9)
+# A word's stems are its first 3 to 9 letters.
+_STEMS = (3, 9)
+# More letters than this in a row are unspaced text, whose words are its windows of these lengths.
+_LONGEST_WORD, _UNSPACED_LENGTHS = 40, (2, 3, 4, 6)
 # A witness's evidence is a log-likelihood ratio: at least this, and this share of its text's best.
 _MIN_EVIDENCE, _SHARE_OF_BEST = 5.0, 0.2
 _MINING_PASSES = 2
@@ -35,11 +42,12 @@ _COST = 8.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The SVM's landmarks with their coefficients, and the weights of the final logistic curve."""
+    """The SVM's landmarks and coefficients, the logistic curve, and the windows to look at."""
 
     landmarks: Sequence[str]
     coefficients: Sequence[float]
     calibration: Sequence[float]
+    outlines: Sequence[str] = ()
 
     def save(self, spark: SparkSession, path: str) -> None:
         spark.range(0, 1, 1, 1).select(F.lit(json.dumps(asdict(self)))).write.text(path)
@@ -50,9 +58,7 @@ class ToxicityModel:
 
 
 def _letters(words: pa.Array) -> pa.Array:
-    """Accents stay, as characters of their own: they tell words apart, yet hide no insult."""
-    plain = pc.utf8_lower(pc.utf8_normalize(words, "NFKD"))
-    return pc.replace_substring_regex(plain, r"[^\pL\pM]+", "")
+    return pc.replace_substring_regex(plain(words), f"[^{LETTER}]+", "")
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -67,13 +73,24 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.concatenate([owner, owner[runs[:, 0]]])
 
 
+def _cut_unspaced(words: pa.Array, owner: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Put in place of each run of letters that is too long for a word all its short windows."""
+    is_word = pc.utf8_length(words).to_numpy() <= _LONGEST_WORD
+    pieces, owners = [words.filter(is_word)], [owner[is_word]]
+    for run, index in zip(words.filter(~is_word).to_pylist(), owner[~is_word], strict=True):
+        windows = {run[at : at + n] for n in _UNSPACED_LENGTHS for at in range(len(run) - n + 1)}
+        pieces.append(pa.array(windows, words.type))
+        owners.append(np.full(len(windows), index))
+    return pa.concat_arrays(pieces), np.concatenate(owners)
+
+
 def _distinct_words(texts: pa.Array) -> pa.Array:
     words, owner = _split(texts)
     encoded = words.dictionary_encode()
-    letters = _letters(encoded.dictionary).dictionary_encode()
-    word = letters.indices.to_numpy()[encoded.indices.to_numpy()]
+    words, owner = _cut_unspaced(_letters(encoded.dictionary).take(encoded.indices), owner)
+    letters = words.dictionary_encode()
     kinds = max(len(letters.dictionary), 1)
-    owner, word = np.divmod(np.unique(owner * kinds + word), kinds)
+    owner, word = np.divmod(np.unique(owner * kinds + letters.indices.to_numpy()), kinds)
     return lists_of(letters.dictionary.take(word), np.bincount(owner, minlength=len(texts)))
 
 
@@ -88,18 +105,58 @@ def _word_scorer(landmarks: Sequence[str], coefficients: Sequence[float]) -> Arr
     return score_words
 
 
-def _pooled_margins(landmarks: Sequence[str], coefficients: Sequence[float]) -> Column:
-    """Per text: 1, its worst word's margin, and the amount and density of words near an insult."""
+def _hidden_insults(texts: pa.Array, find: WindowFinder, scorer: ArrayFunction) -> pa.RecordBatch:
+    """The windows that the SVM takes for insults, with their ``margin``."""
+    windows = find(texts)
+    margins = scorer(windows["letters"])
+    return windows.append_column("margin", margins).filter(pc.greater(margins, 0))
+
+
+def _telling_outlines(
+    sample: DataFrame, insults: Sequence[str], landmarks: Sequence[str], weights: Sequence[float]
+) -> list[str]:
+    """The insults' outlines, but for those that raise more false alarms than true ones."""
+    outlines = sorted(outlines_of(insults))
+
+    def start_task() -> ArrayFunction:
+        find, scorer = WindowFinder(outlines), _word_scorer(landmarks, weights)
+
+        def alarms(texts: pa.Array) -> pa.Array:
+            found = _hidden_insults(texts, find, scorer).sort_by("owner")
+            return lists_of(found["outline"], np.bincount(found["owner"], minlength=len(texts)))
+
+        return alarms
+
+    listed = sample.select("label", of_texts(start_task, "array<string>").alias("outlines"))
+    raised = listed.select("label", F.explode_outer(F.array_distinct("outlines")).alias("outline"))
+    misleading = raised.groupBy("outline").agg(F.avg("label").alias("right")).where("right < 0.5")
+    return sorted(set(outlines) - {row.outline for row in misleading.collect()})
+
+
+def _worst_and_amount(margins: pa.Array, owner: np.ndarray, texts: int) -> np.ndarray:
+    clipped = np.clip(margins.to_numpy(), -1, 1)
+    worst = np.full(texts, -1.0)
+    np.maximum.at(worst, owner, clipped)
+    return np.stack([worst, np.bincount(owner, np.clip(clipped + 0.25, 0, 1), texts)])
+
+
+def _pooled_margins(
+    landmarks: Sequence[str], coefficients: Sequence[float], outlines: Sequence[str]
+) -> Column:
+    """Per text: 1, its worst margin, and the amount and density of what is near an insult."""
 
     def start_task() -> ArrayFunction:
-        margins_of = Memo(_word_scorer(landmarks, coefficients))
+        find, scorer = WindowFinder(outlines), _word_scorer(landmarks, coefficients)
+        margins_of = Memo(scorer)
 
         def pool(texts: pa.Array) -> pa.Array:
             words, owner = _split(texts)
-            margins = np.clip(margins_of(words).to_numpy(), -1, 1)
-            worst = np.full(len(texts), -1.0)
-            np.maximum.at(worst, owner, margins)
-            amount = np.bincount(owner, np.clip(margins + 0.25, 0, 1), len(texts))
+            hidden = _hidden_insults(texts, find, scorer)
+            # A plain insult is a word and a window, and must not count twice.
+            worst, amount = np.maximum(
+                _worst_and_amount(margins_of(words), owner, len(texts)),
+                _worst_and_amount(hidden["margin"], hidden["owner"].to_numpy(), len(texts)),
+            )
             density = amount / np.maximum(np.bincount(owner, minlength=len(texts)), 1)
             pooled = [np.ones(len(texts)), worst, np.minimum(amount, 3), np.tanh(100 * density)]
             return lists_of(np.stack(pooled, axis=1).ravel(), np.full(len(texts), len(pooled)))
@@ -155,11 +212,14 @@ def _halves(words: Sequence[str]) -> list[str]:
     return [half for word in words for half in (word[: -(len(word) // 2)], word[len(word) // 2 :])]
 
 
-def _fit_words(bags: DataFrame, landmarks: int, examples: int) -> tuple[list[str], list[float]]:
+def _fit_words(
+    bags: DataFrame, landmarks: int, examples: int
+) -> tuple[list[str], list[str], list[float]]:
+    """The landmarks that are insults, all landmarks, and their coefficients."""
     vocabulary = _weighed_vocabulary(bags)
     witnesses = _witnesses(bags, vocabulary, examples)
     if not witnesses:
-        return [], []
+        return [], [], []
     insults = [row.word for row in witnesses]
     commonest = insults[: examples // 32]
     positives = dict.fromkeys(_disguised(commonest, 8), 0.5)
@@ -181,7 +241,7 @@ def _fit_words(bags: DataFrame, landmarks: int, examples: int) -> tuple[list[str
             chosen,
         ).tolist()
         hardness = _word_margin(chosen, coefficients)
-    return chosen, coefficients
+    return insults[: landmarks // 2], chosen, coefficients
 
 
 def _word_margin(landmarks: Sequence[str], coefficients: Sequence[float]) -> Column:
@@ -224,23 +284,23 @@ def train(sentences: DataFrame, landmarks: int = 1024, examples: int = 2048) ->
     words = of_texts(lambda: _distinct_words, "array<string>")
     listed = sample.select(F.xxhash64("text").alias("bag"), "label", words.alias("words"))
     bags = materialise(listed, "bags").select("bag", "label", F.explode("words").alias("word"))
-    bags = bags.where(f"length(word) BETWEEN 1 AND {_MAX_WORD}")
-    chosen, coefficients = _fit_words(bags, landmarks, examples)
-    pooled = sample.select(_pooled_margins(chosen, coefficients), "label").collect()
+    insults, chosen, coefficients = _fit_words(bags.where("word != ''"), landmarks, examples)
+    outlines = _telling_outlines(sample, insults, chosen, coefficients)
+    pooled = sample.select(_pooled_margins(chosen, coefficients, outlines), "label").collect()
     if not pooled:
-        return ToxicityModel([], [], [-np.inf, 0, 0, 0])
+        return ToxicityModel([], [], [-np.inf, 0, 0, 0], [])
     features, labels = map(np.array, zip(*sorted(pooled), strict=True))
-    return ToxicityModel(chosen, coefficients, _fit_logistic(features, labels))
+    return ToxicityModel(chosen, coefficients, _fit_logistic(features, labels), outlines)
 
 
 def score(model: ToxicityModel) -> Column:
     """The chance that ``text`` is toxic. Every word counts, however long the text.
 
-    Case, and characters other than letters inside a word, make no difference. A null or empty text
-    scores as low as any can.
+    Case and characters other than letters do not hide an insult, nor do spaces put into it or left
+    out around it. A null or empty text scores as low as any can.
     """
     weights = F.array(*(F.lit(float(weight)) for weight in model.calibration))
-    pooled = _pooled_margins(model.landmarks, model.coefficients)
+    pooled = _pooled_margins(model.landmarks, model.coefficients, model.outlines)
     terms = F.zip_with(pooled, weights, lambda feature, weight: feature * weight)
     return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
 
