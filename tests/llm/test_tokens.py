@@ -75,6 +75,19 @@ def test_a_full_memo_still_answers_right():
         assert memo(pa.array(values, pa.int64())).to_pylist() == [2 * value for value in values]
 
 
+def test_a_memo_keeps_no_values_beyond_its_bytes():
+    asked = []
+
+    def lengths(values: pa.Array) -> pa.Array:
+        asked.extend(values.to_pylist())
+        return pa.array(map(len, values.to_pylist()), pa.int64())
+
+    memo, long = Memo(lengths, max_bytes=1000), "x" * 2000
+    for value in ("short", long, "short", long):
+        assert memo(pa.array([value])).to_pylist() == [len(value)]
+    assert asked == ["short", long, long]
+
+
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def encoders(request):
     file = vocabulary(request.param)

@@ -69,13 +69,17 @@ def lists_of(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.ListArray:
 class Memo:
     """Applies a costly function of single values once per distinct value.
 
-    The first ``capacity`` distinct values are remembered across calls, in Arrow's compact form.
-    Frequent values come early, and later ones are simply worked out again.
+    Distinct values are remembered across calls, in Arrow's compact form, until there are
+    ``capacity`` of them or they and their results take ``max_bytes``. Frequent values come early,
+    and later ones are simply worked out again.
     """
 
-    def __init__(self, function: ArrayFunction, capacity: int = 1_000_000):
+    def __init__(
+        self, function: ArrayFunction, capacity: int = 1_000_000, max_bytes: int = 96 << 20
+    ):
         self._function = function
         self._capacity = capacity
+        self._max_bytes = max_bytes
         self._keys: pa.Array | None = None
         self._results: pa.Array | None = None
 
@@ -92,6 +96,7 @@ class Memo:
         place[is_new] = len(self._keys) + np.arange(is_new.sum())
         new = distinct.filter(is_new)
         results = pa.concat_arrays([self._results, self._function(new)])
-        if len(self._keys) < self._capacity:
+        fits = self._keys.nbytes + new.nbytes + results.nbytes <= self._max_bytes
+        if fits and len(self._keys) < self._capacity:
             self._keys, self._results = pa.concat_arrays([self._keys, new]), results
         return results.take(place).take(encoded.indices)
