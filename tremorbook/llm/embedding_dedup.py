@@ -6,11 +6,13 @@ most projections and a distant pair on few, and the count to ask for follows fro
 
 A window holds a fixed share of all vectors, so counting over a whole group would take quadratic
 time. Groups are therefore first cut into cells, by slabs of further projections, and that is
-repeated until a close pair all but surely shares a cell once. The work then grows as about n^1.12.
+repeated until a close pair all but surely shares a cell once. A sample of each group's distances
+tells how many cuts pay. The work then grows as about n^1.12 if unrelated vectors are orthogonal,
+and as n^1.3 if they have a cosine of 0.8. The sample decides only the cost, never the recall.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +26,7 @@ from tremorbook.sources.workspace import materialise
 
 # Half the width of a window and the width of a slab, in units of the greatest distance of a link.
 _WINDOW, _SLAB = 1.5, 12.0
-_MAX_CUTS = 48
+_MAX_CUTS = 128
 _VALUES_AT_ONCE = 1 << 21
 
 _IS_USABLE = """
@@ -38,14 +40,16 @@ class CollisionSearch:
     """Settings of a search, and what follows from them.
 
     A pair at exactly ``min_cosine`` is missed with probability at most ``miss_rate``, half of it
-    spent on the count and half on the cells. Closer pairs are missed more rarely still.
+    spent on the count and half on the cells. Closer pairs are missed more rarely still. The cells
+    of a group are sized on at most ``sample_rows`` of its vectors.
     """
 
     min_cosine: float = 0.98
     miss_rate: float = 1e-6
-    projections: int = 32
+    projections: int = 64
     tile_rows: int = 1024
     seed: int = 0
+    sample_rows: int = 256
 
     def __post_init__(self):
         if not (-1 < self.min_cosine < 1 and 0 < self.miss_rate < 1 and 0 < self.projections < 256):
@@ -70,12 +74,17 @@ class CollisionSearch:
         parted = 1 - _same_slab(_SLAB) ** cuts
         return math.ceil(math.log(self.miss_rate / 2) / math.log(parted)) if cuts else 1
 
-    def cuts(self, vectors: int) -> int:
-        """The number of cutting projections with which a group takes the fewest copies to tiles."""
-        shrink = _same_slab(_SLAB * self.distance / math.sqrt(2))
+    def cuts(self, vectors: int, distances: Sequence[float] = (math.sqrt(2),)) -> int:
+        """The number of cutting projections with which a group takes the fewest copies to tiles.
+
+        ``distances`` are those of random pairs of the group's unit vectors.
+        """
+        apart, pairs = np.unique(np.maximum(np.round(distances, 2), 0.005), return_counts=True)
+        together = np.array([_same_slab(_SLAB * self.distance / distance) for distance in apart])
 
         def copies(cuts: int) -> int:
-            return self.repeats(cuts) * math.ceil(vectors * shrink**cuts / self.tile_rows)
+            cell_mates = vectors * np.average(together**cuts, weights=pairs)
+            return self.repeats(cuts) * math.ceil(cell_mates / self.tile_rows)
 
         return min(range(_MAX_CUTS), key=copies)
 
@@ -91,18 +100,43 @@ class CollisionSearch:
         return cells
 
     def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """On how many projections each of ``others`` lies in the window centred on each query."""
+        """On how many projections each of ``others`` lies in the window centred on each query.
+
+        In a sorted projection, a window is the difference of two prefixes. These are kept as sets
+        of bits, so one machine word finds and counts the collisions of 64 pairs.
+        """
         random = np.random.default_rng([self.seed, 0])
         directions = random.standard_normal((self.projections, queries.shape[1]))
-        reach = _WINDOW * self.distance
-        counts = np.zeros((len(queries), len(others)), np.uint8)
-        for centres, values in zip(directions @ queries.T, directions @ others.T, strict=True):
-            order = np.argsort(values)
-            rank = np.argsort(order).astype(np.int32)
-            low = np.searchsorted(values[order], centres - reach, "left").astype(np.int32)
-            high = np.searchsorted(values[order], centres + reach, "right").astype(np.int32)
-            counts += (rank >= low[:, None]) & (rank < high[:, None])
-        return counts
+        reach, words = _WINDOW * self.distance, -(-len(others) // 64)
+        singletons = np.packbits(np.eye(len(others), 64 * words, dtype=bool), axis=1).view("u8")
+        prefixes = np.zeros((len(others) + 1, words), np.uint64)
+        windows = np.empty((self.projections, len(queries), words), np.uint64)
+        projected = zip(windows, directions @ queries.T, directions @ others.T, strict=True)
+        for window, centres, values in projected:
+            order = values.argsort()
+            ascending = values[order]
+            np.bitwise_or.accumulate(singletons[order], out=prefixes[1:])
+            low = ascending.searchsorted(centres - reach, "left")
+            high = ascending.searchsorted(centres + reach, "right")
+            np.bitwise_xor(prefixes[low], prefixes[high], out=window)
+        return _count_bits(windows)[:, : len(others)]
+
+
+def _count_bits(sets: np.ndarray) -> np.ndarray:
+    """In how many of up to 255 matrices each bit is set, by adding halves digit by digit."""
+    digits = [sets]
+    while len(digits[0]) > 1:
+        if len(digits[0]) % 2:
+            digits = [np.concatenate([digit, np.zeros_like(digit[:1])]) for digit in digits]
+        carry, sums = 0, []
+        for digit in digits:
+            a, b = digit[::2], digit[1::2]
+            either = a ^ b
+            sums.append(either ^ carry)
+            carry = a & b | either & carry
+        digits = [*sums, carry]
+    bits = (np.unpackbits(digit[0].view(np.uint8), axis=1) for digit in digits[:8])
+    return sum(bit * np.uint8(1 << place) for place, bit in enumerate(bits))
 
 
 def _same_slab(width: float) -> float:
@@ -121,11 +155,35 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
+def _group_cuts(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
+    """The ``cuts`` of each group. One that fits a tile has none."""
+    group = ["label", "dimensions"]
+    sizes = materialise(nodes.groupBy(*group).agg(F.count("*").alias("size")), "group-sizes")
+    drawn = (
+        nodes.join(sizes.where(F.col("size") > search.tile_rows), group)
+        .withColumn("draw", F.pmod(F.xxhash64("vector"), "size"))
+        .where(F.col("draw") < search.sample_rows)
+        .groupBy(*group, "size", "draw")
+        .agg(F.min("vector").alias("vector"))
+    )
+    samples = drawn.groupBy(*group, "size").agg(F.collect_list("vector").alias("sample"))
+
+    def choose(sizes: pa.Array, samples: pa.Array) -> pa.Array:
+        cuts = []
+        for size, sample in zip(sizes.to_pylist(), samples, strict=True):
+            units = _units(sample.values)
+            cosines = (units @ units.T)[np.triu_indices(len(units), 1)]
+            cuts.append(search.cuts(size, np.sqrt(np.maximum(2 - 2 * cosines, 0))))
+        return pa.array(cuts, pa.int32())
+
+    cuts = F.arrow_udf(choose, "int")("size", "sample")
+    chosen = samples.where("size(sample) > 1").select(*group, cuts.alias("cuts"))
+    return sizes.join(chosen, group, "left").selectExpr(*group, "coalesce(cuts, 0) AS cuts")
+
+
 def _in_cells(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
     """A row per vector and repeat, with its cell and its cells in the repeats before."""
-    sizes = nodes.groupBy("label", "dimensions").agg(F.expr("int(ceil(log2(count(*)))) AS scale"))
-    cuts_by_scale = F.array(*(F.lit(search.cuts(2**scale)) for scale in range(64)))
-    groups = sizes.select("label", "dimensions", F.get(cuts_by_scale, "scale").alias("cuts"))
+    groups = _group_cuts(nodes, search)
 
     def locate(vectors: pa.Array, dimensions: pa.Array, cuts: pa.Array) -> pa.Array:
         shapes = np.stack([dimensions.to_numpy(), cuts.to_numpy()], axis=1)
