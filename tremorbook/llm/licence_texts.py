@@ -72,6 +72,7 @@ _MOZILLA_NOTICE = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
+_UNLICENSE_NOTICE = "This is free and unencumbered software released into the public domain."
 _WORDINGS = {
     "MIT": _MIT,
     "ISC": _ISC.format(condition=_ISC_CONDITION),
@@ -80,6 +81,22 @@ _WORDINGS = {
     "BSD-3-Clause": _BSD.format(third_clause=_BSD_THIRD_CLAUSE),
 }
 
+# The words with which the terms of a licence begin and end, so that they can be cut out of a file.
+PASSAGES = (
+    ("permission is hereby granted free of charge", "other dealings in the software"),
+    ("permission to use copy modify", "use or performance of this software"),
+    ("redistribution and use in source", "advised of the possibility of such damage"),
+    ("licensed under the apache license", "limitations under the license"),
+    ("terms and conditions for use reproduction and distribution", "or additional liability"),
+    ("everyone is permitted to copy and distribute", "end of terms and conditions"),
+    ("everyone is permitted to copy and distribute", "choose that version for the library"),
+    ("everyone is permitted to copy and distribute", "addendum how to use this license"),
+    ("contributor means each individual", "as defined by the mozilla public license v 2 0"),
+    ("this source code form is subject", "mozilla org mpl 2 0"),
+    ("statement of purpose the laws", "this cc0 or use of the work"),
+    ("this license agreement is between the python", "bound by the terms and conditions"),
+)
+
 # Families of licences: their names and versions.
 _GNU = {
     "GPL": ("GNU General Public License", ("2.0", "3.0")),
@@ -129,6 +146,7 @@ def known_texts() -> Iterator[tuple[str, str]]:
     yield "Apache-2.0", _APACHE_NOTICE
     yield "Apache-2.0", _APACHE_NOTICE.partition("http")[0]
     yield "MPL-2.0", _MOZILLA_NOTICE
+    yield "Unlicense", _UNLICENSE_NOTICE
     for family, (name, versions) in _GNU.items():
         for version in versions:
             notice = _GNU_NOTICE.format(name=name, version=version.removesuffix(".0"))

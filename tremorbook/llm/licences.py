@@ -1,17 +1,20 @@
 """Finding licences by looking up the digest of a canonical text.
 
 Canonical form follows the SPDX matching guidelines: case, spacing, punctuation, list markers,
-copyright lines and variant spellings make no difference. Any other change does, so a licence with
-an added clause is not taken for the original.
+titles, copyright lines, the holder's name and variant spellings make no difference. Any other
+change does, so a licence with a clause put in is not taken for the original.
 """
 
+from collections.abc import Callable, Iterable, Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorbook.functions.rows import literal
 from tremorbook.llm.documents import ROW_KEY, row_key, text, with_findings
-from tremorbook.llm.licence_texts import RESERVED, known_texts
+from tremorbook.llm.licence_digests import LONG_LICENCES
+from tremorbook.llm.licence_texts import PASSAGES, RESERVED, known_texts
 from tremorbook.sources.workspace import materialise
 
 # A statement of ownership up to any reservation of rights, or a list marker, at a line's start.
@@ -44,6 +47,20 @@ SPELLINGS = {
     "https": "http",
 }
 
+# The places where a licence names its holder or allows two wordings, and what stands for each.
+# They all lie in texts that speak of warranties.
+FILLED_IN = {
+    "neither.{1,160}?maybeusedtoendorse|thenames?.{1,160}?maynotbeusedtoendorse": "noendorsing",
+    "softwareisprovidedby.{1,120}?asis(?=andany)": "softwareisprovidedasis",
+    "asisand.{1,80}?disclaims?allwarranties": "asiswithoutwarranties",
+    "innoeventshall.{1,120}?beliable": "innoeventliable",
+    "expressedorimplied": "expressorimplied",
+    "modifyandordistribute": "modifyanddistribute",
+    "noticeincludingthenextparagraph": "notice",
+    "^(?:the|new|modified|revised|simplified|mit|expat|isc|bsd|[0-4]|clause|license){1,8}"
+    "(?:allrightsreserved)?(?=permission|redistribution)": "",
+}
+
 # The ways in which a notice leads up to the name of a licence.
 _LEAD_IN = (
     "^(?:spdxlicenseidentifier|"
@@ -57,8 +74,8 @@ _CATEGORIES = {
     "non-commercial": "-NC-",
     "no-derivatives": "-ND-",
     "copyleft": "^(A?GPL|GFDL)|-SA-",
-    "weak-copyleft": "^(LGPL|MPL|EPL)",
-    "permissive": "^(MIT|ISC|0?BSD|Apache|Zlib|CC-BY)",
+    "weak-copyleft": "^(LGPL|MPL|EPL|Artistic)",
+    "permissive": "^(MIT|ISC|0?BSD|Apache|Zlib|PSF|CC-BY)",
     "public-domain": "^(CC0|Unlicense)",
 }
 
@@ -70,68 +87,126 @@ def _squeezed() -> Column:
     return F.regexp_replace(worded, r"[^\p{L}\p{N}\n]++", "")
 
 
-def _canonical(squeezed: Column) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Work a value out once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _respelt(squeezed: Column) -> Column:
     spelled = F.replace(squeezed, F.lit("\n"))
     for variant, spelling in SPELLINGS.items():
         spelled = F.replace(spelled, F.lit(variant), F.lit(spelling))
+    return spelled
+
+
+def _without_holder(spelled: Column) -> Column:
+    general = spelled
+    for pattern, wording in FILLED_IN.items():
+        general = F.regexp_replace(general, pattern, wording)
+    return F.when(spelled.contains("warrant"), general).otherwise(spelled)
+
+
+def _canonical(squeezed: Column) -> Column:
+    general = _let(_respelt(squeezed), _without_holder)
     # Reserving all rights belongs to the copyright line, unless it is all that is said.
-    granted = F.regexp_replace(spelled, "^(.{0,40}?)allrightsreserved(?=.)", "$1")
+    granted = F.regexp_replace(general, "^(.{0,40}?)allrightsreserved(?=.)", "$1")
     return F.regexp_replace(granted, _LEAD_IN, "licensedunder")
 
 
+def _passages(spelled: Column) -> Column:
+    """Each stretch from the words that open a licence's terms to the next that close them."""
+
+    def between(opening: str, closing: str) -> Column:
+        def cut(rest: Column) -> Column:
+            return F.concat(F.lit(opening), F.substring_index(rest, closing, 1), F.lit(closing))
+
+        opened = F.split(spelled, opening)
+        closed = F.filter(opened, lambda rest, place: (place > 0) & rest.contains(closing))
+        return F.when(spelled.contains(opening), F.transform(closed, cut)).otherwise(F.array())
+
+    return F.concat(*(between(*(words.replace(" ", "") for words in ends)) for ends in PASSAGES))
+
+
+def _parts(texts: DataFrame, key: Column, extents: Sequence[str]) -> DataFrame:
+    """The ``key`` of each text with its squeezed parts, as ``extent`` and ``part``."""
+    squeezed = F.col("squeezed")
+    cut = {
+        "text": F.array(squeezed),
+        "passage": _let(_respelt(squeezed), _passages),
+        "paragraph": F.split(squeezed, "\n\n+"),
+        "line": F.split(squeezed, "\n"),
+    }
+    kinds = (F.struct(F.lit(name).alias("extent"), cut[name].alias("parts")) for name in extents)
+    keyed = texts.select(key.alias("key"), _squeezed().alias("squeezed"))
+    listed = keyed.select("key", F.inline_outer(F.array(*kinds)))
+    return listed.select("key", "extent", F.explode_outer("parts").alias("part"))
+
+
+def catalogue_of(texts: DataFrame, extents: Sequence[str] = ("text",)) -> DataFrame:
+    """The ``licence``, ``digest`` and canonical ``size`` of rows of ``licence`` and ``text``.
+
+    Rows without a licence or without words are ignored. Catalogues combine by ``union``.
+    """
+    parts = _parts(texts, F.col("licence"), extents)
+    canonical = parts.select("key", _canonical(F.col("part")).alias("canonical"))
+    return canonical.where("key IS NOT NULL AND canonical != ''").selectExpr(
+        "key AS licence", "sha2(canonical, 256) AS digest", "bigint(length(canonical)) AS size"
+    )
+
+
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
-    """The ``licence`` and ``text`` of common short licences, file notices and one-line grants."""
-    licences, texts = zip(*known_texts(), strict=True)
-    return spark.createDataFrame(pa.table({"licence": licences, "text": texts}))
+    """The catalogue of common licences, long and short, file notices and one-line grants."""
+
+    def frame(rows: Iterable[tuple], *names: str) -> DataFrame:
+        return spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), list(names)))
 
+    short = catalogue_of(frame(known_texts(), "licence", "text"))
+    return short.unionByName(frame(LONG_LICENCES, "licence", "size", "digest"))
 
-def catalogue_of_files(spark: SparkSession, folder: str) -> DataFrame:
+
+def catalogue_of_files(
+    spark: SparkSession, folder: str, extents: Sequence[str] = ("text",)
+) -> DataFrame:
     """A catalogue from files ``<licence>.txt``, such as those of the SPDX licence list."""
     files = spark.read.text(folder, wholetext=True)
     escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
     name = F.regexp_replace(F.url_decode(escaped), r"\.txt$", "")
-    return files.select(name.alias("licence"), F.col("value").alias("text"))
+    return catalogue_of(files.select(name.alias("licence"), F.col("value").alias("text")), extents)
 
 
 def find_licences(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Look up each entire text, and each of its entire paragraphs and lines, in the catalogue.
+    """Look up each entire text, and each of its entire passages, paragraphs and lines.
 
-    Returns ``row_key``, ``licence`` and the ``extent`` that matched: text, paragraph or line. A
-    text that two licences share gives both. Catalogue rows without a licence or words are ignored.
+    Returns ``row_key``, ``licence`` and the ``extent`` that matched. A passage is the terms of a
+    licence within a longer file, whose other words may add to them. A text that two licences share
+    gives both.
     """
-    canonical = catalogue.select("licence", _canonical(_squeezed()).alias("canonical"))
-    entries = canonical.where("licence IS NOT NULL AND canonical != ''").select(
-        "licence", F.sha2("canonical", 256).alias("digest"), F.length("canonical").alias("size")
-    )
-    known = materialise(entries.distinct().coalesce(1), "licence-digests")
+    known = materialise(catalogue.distinct().coalesce(1), "licence-digests")
     longest = known.agg(F.max("size")).first()[0] or 0
-    squeezed = documents.select(row_key().alias(ROW_KEY), _squeezed().alias("squeezed"))
-    parts = squeezed.selectExpr(
-        ROW_KEY,
-        r"""stack(3, 'text', array(squeezed),
-                     'paragraph', split(squeezed, '\n\n+'),
-                     'line', split(squeezed, '\n')) AS (extent, parts)""",
-    ).select(ROW_KEY, "extent", F.explode_outer("parts").alias("part"))
+    parts = _parts(documents, row_key(), ("text", "passage", "paragraph", "line"))
     # Canonical form takes only a little off a part, so a far longer one cannot match.
-    fitting = parts.where(F.length(F.replace("part", F.lit("\n"))).between(1, 2 * longest + 100))
+    fitting = parts.where(F.length(F.replace("part", F.lit("\n"))).between(1, 2 * longest + 600))
     # A key that cannot be null keeps the join from working it out again for a null check.
     digest = F.coalesce(F.sha2(_canonical(F.col("part")), 256), F.lit(""))
     matches = fitting.withColumn("digest", digest).join(known, "digest")
-    return matches.select(ROW_KEY, "licence", "extent")
+    return matches.select(F.col("key").alias(ROW_KEY), "licence", "extent")
 
 
 def licence_report(documents: DataFrame, matches: DataFrame) -> DataFrame:
     """Each document's sorted ``licences``, their strictest ``category``, and ``whole_text``.
 
-    That flag says that the document is nothing but a licence. "All rights reserved" counts only
-    where no licence is granted. A document without a match has no licences and the category
-    "none"; one whose licences fit no category has "other".
+    That flag says that the document is nothing but a licence; notices that it quotes then do not
+    count. "All rights reserved" counts only where no licence is granted. A document without a
+    match has no licences and the category "none"; one whose licences fit no category has "other".
     """
     found = matches.groupBy(ROW_KEY).agg(
         F.sort_array(F.collect_set("licence")).alias("found"),
+        F.expr("sort_array(collect_set(licence) FILTER (WHERE extent = 'text')) AS entire"),
         F.expr("max(extent = 'text') AS is_whole"),
     )
-    granted = F.when(F.size("found") > 1, F.array_remove("found", RESERVED))
+    granted = F.when(F.col("is_whole"), F.col("entire")).when(
+        F.size("found") > 1, F.array_remove("found", RESERVED)
+    )
     report = with_findings(documents, found).withColumn(
         "licences", F.coalesce(granted, "found", F.array().cast("array<string>"))
     )

@@ -74,11 +74,16 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.leak_report(documents, leaks)
 
 
-def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the known licences that each document is or states, and how restrictive they are."""
+def licence_scan(spark: SparkSession, data_dir: str, licence_dir: str | None = None) -> DataFrame:
+    """Name the known licences that each document is or states, and how restrictive they are.
+
+    ``licence_dir`` may hold further licences, as files ``<identifier>.txt``.
+    """
     documents = read_table(spark, data_dir, "documents")
-    matches = licences.find_licences(documents, licences.built_in_catalogue(spark))
-    return licences.licence_report(documents, matches)
+    catalogue = licences.built_in_catalogue(spark)
+    if licence_dir:
+        catalogue = catalogue.union(licences.catalogue_of_files(spark, licence_dir))
+    return licences.licence_report(documents, licences.find_licences(documents, catalogue))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
