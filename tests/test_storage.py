@@ -11,7 +11,7 @@ from tests.support.tables import assert_same_rows, frame_of
 from tremorbook.schemas import EARTHQUAKE, LONG, TEXT, fields_of, struct_of
 from tremorbook.sources.commits import CommitLog
 from tremorbook.sources.files import Files
-from tremorbook.sources.key_filter import key_filter
+from tremorbook.sources.key_filter import key_filters
 from tremorbook.sources.keyed_table import KeyedTable
 from tremorbook.sources.workspace import scratch_folder
 
@@ -167,6 +167,18 @@ def test_a_thousand_scattered_keys_cost_a_page_each_however_large_the_table(spar
     assert max(scanned) <= 1000 * 2000 and scanned[1] <= 1.1 * scanned[0]
 
 
+def test_more_keys_than_one_scan_takes_still_cost_a_page_each(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tremorbook.sources.key_filter.MAX_RANGES", 40)
+    rows = spark.range(2_000_000).selectExpr("string(100000000 + id) AS key", "id AS value")
+    table = KeyedTable(spark, str(tmp_path), ROW, ["key"]).create(rows)
+    wanted, values = rows.where("value % 20000 = 7"), [*range(7, 2_000_000, 20_000)]
+    found = table.lookup(wanted)
+    assert rows_scanned(found) <= len(values) * 2000
+    assert sorted(row.value for row in found.collect()) == values
+    table.merge(wanted.selectExpr("key", "-value AS value"), "revised", deleted="value = -7")
+    assert sorted(-row.value for row in table.lookup(wanted).collect()) == values[1:]
+
+
 def test_a_dense_run_of_keys_leaves_room_for_scattered_ones(spark, tmp_path):
     rows = spark.range(2_000_000).selectExpr("string(100000000 + id) AS key", "id AS value")
     table = KeyedTable(spark, str(tmp_path), ROW, ["key"]).create(rows)
@@ -189,7 +201,8 @@ def test_a_dense_run_of_keys_leaves_room_for_scattered_ones(spark, tmp_path):
 )
 def test_the_key_filter_lets_every_wanted_key_through(spark, key, pages):
     rows = spark.range(600).selectExpr(f"IF(id = 0, NULL, {key}) AS `a.key`", "id")
-    found = rows.where(key_filter(rows.where("id % 3 = 0"), "a.key", pages))
+    (condition,) = key_filters(rows.where("id % 3 = 0"), "a.key", pages)
+    found = rows.where(condition)
     ids = {row.id for row in found.select("id").collect()}
     assert ids >= set(range(3, 600, 3))
     assert len(ids) == 199 or pages < 200 or key.startswith("date")

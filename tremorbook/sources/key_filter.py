@@ -1,8 +1,9 @@
-"""A condition on a table's key by which Parquet skips the pages that hold none of a batch's keys.
+"""Conditions on a table's key by which Parquet skips the pages that hold none of a batch's keys.
 
 Parquet judges an IN list by its least and greatest value alone, so scattered keys would let every
 page through. It does check comparisons one by one. The keys are therefore written as a binary
 search tree of comparisons, which also costs each row that is read only a logarithmic number.
+More keys than one tree should hold are divided among several scans.
 """
 
 from collections.abc import Sequence
@@ -13,8 +14,10 @@ from pyspark.sql.types import IntegralType, StringType
 
 from tremorbook.functions.rows import let, quoted
 
-# This bounds what is collected, and the size of the condition.
-MAX_RANGES = 4096
+# These bound the size of a condition, and together what is collected.
+MAX_RANGES, MAX_SCANS = 4096, 8
+# Each scan opens every file, so further ones are used only while they skip most pages.
+_PAGES_PER_RANGE = 8
 _MIN_RANGES = 32
 # Spark pushes down an IN list of up to this length as single comparisons.
 _LEAF_RANGES = 10
@@ -23,24 +26,31 @@ _MAX_PREFIX = 32
 type _Range = tuple[bytes, bytes] | tuple[int, int]
 
 
-def key_filter(wanted: DataFrame, key: str, pages: int) -> Column:
-    """Holds for every key of ``wanted``, and for few others in a sorted table of so many pages.
+def key_filters(wanted: DataFrame, key: str, pages: int) -> list[Column]:
+    """One condition per scan of a sorted table of so many pages. No key meets two of them.
 
-    The keys are named exactly, unless they outnumber ``MAX_RANGES`` or the pages. Then those that
-    start alike become a range, so a dense run of recent keys leaves room to name scattered old
-    ones. Only text and whole numbers are narrowed down.
+    Every key of ``wanted`` meets one, and few others do. The keys are named exactly, unless they
+    are too many for the scans or the pages. Then those that start alike become a range, so a dense
+    run of recent keys leaves room to name scattered old ones. Only text and whole numbers are
+    narrowed down.
     """
     key_type = wanted.schema[key].dataType
     if not isinstance(key_type, StringType | IntegralType):
-        return F.lit(True)
+        return [F.lit(True)]
     plain = "binary" if isinstance(key_type, StringType) else "bigint"
     keys = wanted.selectExpr(f"{plain}({quoted(key)}) AS key").where("key IS NOT NULL")
-    limit = min(max(pages, _MIN_RANGES), MAX_RANGES)
+    scans = min(max(pages // (_PAGES_PER_RANGE * MAX_RANGES), 1), MAX_SCANS)
+    limit = min(max(pages, _MIN_RANGES), scans * MAX_RANGES)
     ranges = _ranges(keys, "key", limit)
     if ranges is None and pages > _MIN_RANGES:
         ranges = _ranges(keys, _longest_prefix(keys, plain, limit), limit)
     if not ranges:
-        return F.lit(ranges is None)
+        return [F.lit(ranges is None)]
+    starts = range(0, len(ranges), MAX_RANGES)
+    return [_condition(key, ranges[start : start + MAX_RANGES]) for start in starts]
+
+
+def _condition(key: str, ranges: Sequence[_Range]) -> Column:
     condition = _search_tree(quoted(key), ranges)
     if len(ranges) > _MIN_RANGES:
         # This keeps the tree out of the stage's one generated method, which it would overflow.

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import suppress
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from tremorbook.sources.commits import (
     empty_frame,
     new_label,
 )
-from tremorbook.sources.key_filter import key_filter
+from tremorbook.sources.key_filter import key_filters
 
 # A base holds every row, a delta one batch's writes, and a fold the outcome of several deltas.
 # Every note counts the writes ``merged`` so far, and has in ``stored`` a bound on the rows held.
@@ -137,7 +137,7 @@ class KeyedTable:
 
     def read(self, columns: Sequence[str] | None = None, at: Commit | None = None) -> DataFrame:
         """The rows of the current version, or of ``at``. The result stays valid across merges."""
-        return self._rows(F.lit(True), columns, at or self.log.latest())
+        return self._rows([F.lit(True)], columns, at or self.log.latest())
 
     def lookup(
         self,
@@ -154,8 +154,9 @@ class KeyedTable:
         """
         version = at or self.log.latest()
         pages = version.note["stored"] // _PAGE_ROWS if version else 0
-        within = key_filter(wanted, self.keys[0], pages)
-        return self._rows(within if where is None else within & where, columns, version)
+        scans = key_filters(wanted, self.keys[0], pages)
+        conditions = scans if where is None else [within & where for within in scans]
+        return self._rows(conditions, columns, version)
 
     def merges(self, after: int = 0, through: int | None = None) -> Iterator[Commit]:
         """The merges that wrote anything, from a version to a later one or to the current."""
@@ -190,16 +191,20 @@ class KeyedTable:
             self._replace(version, BASE, version.note["pending"], self.read(at=version))
 
     def _rows(
-        self, condition: Column, columns: Sequence[str] | None, version: Commit | None
+        self, conditions: Sequence[Column], columns: Sequence[str] | None, version: Commit | None
     ) -> DataFrame:
         columns = list(map(quoted, columns or self.schema.names))
         if version is None:
             return empty_frame(self.spark, self.schema).select(*columns)
         needed = dict.fromkeys([*map(quoted, [*self.keys, *self._rank_by]), *columns])
         needed = [*needed, "_deleted", *_ORDER]
-        rows = self.log.read([version.note["base"]]).where(condition).select(*needed)
+
+        def scan(stored: DataFrame) -> DataFrame:
+            return reduce(DataFrame.union, (stored.where(c).select(*needed) for c in conditions))
+
+        rows = scan(self.log.read([version.note["base"]]))
         if version.note["pending"]:
-            writes = self._writes_in(version.note["pending"]).where(condition).select(*needed)
+            writes = scan(self._writes_in(version.note["pending"]))
             written = writes.select(*self.keys).distinct()
             if self._rank_by:
                 writes = writes.unionByName(rows.join(written, self.keys, "left_semi"))
