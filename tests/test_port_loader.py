@@ -181,3 +181,22 @@ def test_a_large_bad_download_is_rejected(store, load, small_blocks, ending):
     with pytest.raises(RejectedDownload):
         load("a,b\n" + '1,"x\ny"\n' * 500 + ending)
     assert not store.months()
+
+
+def test_a_month_written_by_one_task_is_read_by_many(spark, tmp_path):
+    body = [f'{number},"two\nlines"' for number in range(40)]
+    (tmp_path / "index.csv").write_text("\n".join(["Port Number,Remarks", *body]))
+    store = SnapshotStore(spark, str(tmp_path / "store"), rows_per_file=10)
+    saved = load_file(store, str(tmp_path / "index.csv"), JANUARY, max_file_bytes=100)
+    assert len([*Path(saved.location).glob("part-*")]) == 4
+    stored = store.read().select("port_no", "remarks")
+    assert stored.rdd.getNumPartitions() > 1
+    assert sorted(stored.collect()) == [(number, "two\nlines") for number in range(40)]
+
+
+def test_a_nul_character_survives_inside_quotes(store, tmp_path):
+    remarks = ["a\0,b", '\0"', '"\0', "\0\n\0"]
+    lines = [csv_line([str(number), text]) for number, text in enumerate(remarks)]
+    (tmp_path / "index.csv").write_text("\n".join(["Port Number,Remarks", *lines]))
+    load_file(store, str(tmp_path / "index.csv"), JANUARY)
+    assert sorted(store.read().select("port_no", "remarks").collect()) == [*enumerate(remarks)]

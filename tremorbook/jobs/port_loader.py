@@ -79,7 +79,12 @@ def load_downloads(
 
 
 def load_file(
-    store: SnapshotStore, source: str, run_date: date, *, multiline: bool = True
+    store: SnapshotStore,
+    source: str,
+    run_date: date,
+    *,
+    multiline: bool = True,
+    max_file_bytes: int | None = None,
 ) -> SavedSnapshot:
     """Load one downloaded CSV file, or folder of files with one header, as the run's month.
 
@@ -94,7 +99,9 @@ def load_file(
     schema = text_schema(header).add("_misfit", TEXT)
     misfits = {"columnNameOfCorruptRecord": "_misfit", "columnPruning": False}
     try:
-        rows = scan_csv(spark, source, schema, multiline=multiline, **misfits)
+        rows = scan_csv(
+            spark, source, schema, multiline=multiline, max_file_bytes=max_file_bytes, **misfits
+        )
     except UnclosedQuote as error:
         raise RejectedDownload(str(error)) from error
     rows = rows.toDF(*field_names(header), "misfit")

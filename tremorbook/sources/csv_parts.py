@@ -40,9 +40,10 @@ class _Effect:
         return cls(*((flips - F.coalesce(settled, F.lit(-begun))) % 2 == 1 for begun in (0, 1)))
 
 
-def needs_cutting(spark: SparkSession, path: str) -> bool:
-    """Whether any of the files is larger than a task should read, by Spark's own setting."""
-    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+def needs_cutting(spark: SparkSession, path: str, limit: int | None = None) -> bool:
+    """Whether any of the files has over ``limit`` bytes, by default those Spark gives a task."""
+    if limit is None:
+        limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     return not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
 
 

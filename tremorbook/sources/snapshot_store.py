@@ -21,10 +21,11 @@ from tremorbook.sources.files import Files
 
 MONTH = "snapshot_month"
 
-# Spark's defaults escape quotes with a backslash and trim values, both of which alter text.
+# Spark's defaults escape quotes with a backslash, trim values and drop a NUL inside quotes.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -64,6 +65,7 @@ def scan_csv(
     *,
     null_words: Sequence[str] = (),
     multiline: bool = True,
+    max_file_bytes: int | None = None,
     **options: object,
 ) -> DataFrame:
     """A CSV file, or folder of files, with all its columns under the names of its header.
@@ -72,11 +74,11 @@ def scan_csv(
     7. Only empty fields are null, and in text columns the ``null_words``. A file that ends inside
     a quoted field raises ``UnclosedQuote``. ``options`` go to Spark's reader.
 
-    A file that is too large for one task is first cut between its records. If no field holds a
-    line break, turning ``multiline`` off saves that copy.
+    A file of over ``max_file_bytes``, by default what Spark gives one task, is first cut between
+    its records. If no field holds a line break, turning ``multiline`` off saves that copy.
     """
     names, line_break = read_header(Files(spark, path), path)
-    if multiline and needs_cutting(spark, path):
+    if multiline and needs_cutting(spark, path, max_file_bytes):
         path = cut_into_parts(spark, path, names, line_break)
     else:
         require_closed_quotes(spark, path, line_break)
@@ -107,10 +109,13 @@ class SnapshotStore:
     A new copy is written in full under ``_staging`` before the old one is touched. It then moves
     to ``_incoming``, from where it counts as the month's copy, and into place. The copy that it
     replaces is kept under ``_replaced``. A run that stops at any point leaves each month whole.
+
+    A file is read by one task, so none is given more than ``rows_per_file`` rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, rows_per_file: int = 500_000):
         self.spark = spark
+        self._rows_per_file = rows_per_file
         self.path = path.rstrip("/")
         self._incoming = f"{self.path}/_incoming"
         self._files = Files(spark, self.path)
@@ -135,7 +140,8 @@ class SnapshotStore:
         staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
         month = f"month_{uuid.uuid4().hex}"
         writer = rows.toDF(month, *header).write.partitionBy(month)
-        writer.options(**CSV_OPTIONS, lineSep="\n").csv(staged)
+        writer = writer.options(**CSV_OPTIONS, lineSep="\n", maxRecordsPerFile=self._rows_per_file)
+        writer.csv(staged)
         folders = self._files.names(staged)
         return {date.fromisoformat(name.partition("=")[2]): f"{staged}/{name}" for name in folders}
 
