@@ -80,6 +80,13 @@ def test_split_glued_and_unspaced_insults_are_caught(spark, model):
     assert min(scores_of(spark, model, [*texts, *split, *glued, unspaced])) >= 0.5
 
 
+def test_overlapping_windows_count_as_one_insult(spark, model):
+    alone, overlapping, twice = scores_of(
+        spark, model, ["blockhead ba", "blockhead ad", "block head block head"]
+    )
+    assert alone == overlapping != twice
+
+
 def test_an_insult_that_clean_texts_hold_inside_a_word_is_left_alone_there(spark):
     rows = labelled_sentences()
     for row in rows[1::20]:
@@ -104,14 +111,14 @@ def runs_of_letters(text: str) -> list[str]:
     return "".join(c if unicodedata.category(c)[0] in "LM" else " " for c in lowered).split()
 
 
-def windows_by_enumeration(text: str, outlines: set[str]) -> list[str]:
+def windows_by_enumeration(text: str, outlines: set[str]) -> list[tuple[int, str]]:
     runs, found = runs_of_letters(text), []
     letters, bounds = "".join(runs), {0, *itertools.accumulate(map(len, runs))}
     for start, end in itertools.combinations(range(len(letters) + 1), 2):
         partial = "astride" if bounds & set(range(start + 1, end)) else "inside"
         placement = "whole" if {start, end} <= bounds else partial
         if letter_windows.outline(letters[start:end], end - start, placement) in outlines:
-            found.append(letters[start:end])
+            found.append((start, letters[start:end]))
     return found
 
 
@@ -122,7 +129,7 @@ def test_the_windows_found_are_those_enumerated():
     find = letter_windows.WindowFinder(sorted(outlines))
     found = sorted((row["owner"], row["letters"]) for row in find(pa.array(texts)).to_pylist())
     listed = (windows_by_enumeration(text, outlines) for text in texts)
-    assert found == sorted((n, window) for n, windows in enumerate(listed) for window in windows)
+    assert found == sorted((n, each) for n, windows in enumerate(listed) for _, each in windows)
     assert len(found) > 100 and len(find(pa.array([""]))) == 0
 
 
@@ -136,15 +143,18 @@ def test_scores_match_a_direct_kernel_computation(spark, model):
 
     def score(text: str) -> float:
         words = [margin("".join(runs_of_letters(word))) for word in re.findall(r"\S+", text)]
-        windows = map(margin, windows_by_enumeration(text, set(model.outlines)))
-        hidden = [value for value in windows if value > 0]
+        hidden, reached = [], 0
+        for start, window in windows_by_enumeration(text, set(model.outlines)):
+            if (value := margin(window)) > 0:
+                hidden.append(max(value, hidden.pop()) if start < reached else value)
+                reached = max(reached, start + len(window))
         amount = max(np.clip(np.add(found, 0.25), 0, 1).sum() for found in (words, hidden))
         density = np.tanh(100 * amount / max(len(words), 1))
         features = [1, max([-1, *words, *hidden]), min(amount, 3), density]
         return 1 / (1 + np.exp(-np.dot(features, model.calibration)))
 
     draw = random.Random(10)
-    planted = ["", "Nitwit!", "lum mox", "ablockxheadb", "scoundrel nit wit", "blockhe"]
+    planted = ["", "Nitwit!", "lum mox", "ablockxheadb", "scoundrel nit wit", "nitwit it"]
     texts = ["", *(f"{prose(draw, 6)} {words} {prose(draw, 6)}" for words in planted)]
     assert scores_of(spark, model, texts) == pytest.approx(list(map(score, texts)), rel=0.02)
 

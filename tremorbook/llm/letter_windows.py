@@ -19,6 +19,9 @@ PLACEMENTS = ("whole", "inside", "astride")
 _MAX_INSERTED = 2
 _CODE_BITS, _SIEVE_SIZE = 21, 65_521
 
+# ``owner`` is the index of a window's text, and ``start`` counts the letters of all texts.
+WINDOW = pa.schema({"letters": "string", "outline": "string", "owner": "int64", "start": "int64"})
+
 
 def plain(texts: pa.Array) -> pa.Array:
     """Lower case. Accents become characters of their own: they tell words apart, yet hide none."""
@@ -85,7 +88,7 @@ class WindowFinder:
             self._may_open[ends[:, 0]] = True
 
     def __call__(self, texts: pa.Array) -> pa.RecordBatch:
-        """Each window's ``letters``, its ``outline`` and the index of its text, ``owner``."""
+        """A ``WINDOW`` for each that lies within one text. They may overlap."""
         letters = _Letters(texts)
         codes = letters.codes.astype(np.int64)
         pairs = (codes[:-1] << _CODE_BITS | codes[1:]) % _SIEVE_SIZE
@@ -97,8 +100,7 @@ class WindowFinder:
             starts = starts[np.isin(keys, ends @ [_SIEVE_SIZE, 1])]
             starts = starts[letters.owners(starts) == letters.owners(starts + length - 1)]
             spelled, placed = letters.spelled(starts, length), letters.placements(starts, length)
-            for window, place, owner in zip(spelled, placed, letters.owners(starts), strict=True):
+            for window, place, *at in zip(spelled, placed, letters.owners(starts), starts):
                 if (shape := outline(window, length, PLACEMENTS[place])) in self._outlines:
-                    found.append({"letters": window, "outline": shape, "owner": owner})
-        schema = pa.schema({"letters": pa.string(), "outline": pa.string(), "owner": pa.int64()})
-        return pa.RecordBatch.from_pylist(found, schema)
+                    found.append(dict(zip(WINDOW.names, (window, shape, *at), strict=True)))
+        return pa.RecordBatch.from_pylist(found, WINDOW)

@@ -112,6 +112,16 @@ def _hidden_insults(texts: pa.Array, find: WindowFinder, scorer: ArrayFunction)
     return windows.append_column("margin", margins).filter(pc.greater(margins, 0))
 
 
+def _best_of_overlapping(windows: pa.RecordBatch) -> pa.RecordBatch:
+    """Windows that overlap show one insult, so only the one with the greatest margin stays."""
+    windows = windows.sort_by("start")
+    starts = windows["start"].to_numpy()
+    reached = np.maximum.accumulate(starts + pc.utf8_length(windows["letters"]).to_numpy())
+    is_first = starts >= np.append(0, reached)[:-1]
+    order = np.lexsort((-windows["margin"].to_numpy(), is_first.cumsum()))
+    return windows.take(order[is_first])
+
+
 def _telling_outlines(
     sample: DataFrame, insults: Sequence[str], landmarks: Sequence[str], weights: Sequence[float]
 ) -> list[str]:
@@ -151,7 +161,7 @@ def _pooled_margins(
 
         def pool(texts: pa.Array) -> pa.Array:
             words, owner = _split(texts)
-            hidden = _hidden_insults(texts, find, scorer)
+            hidden = _best_of_overlapping(_hidden_insults(texts, find, scorer))
             # A plain insult is a word and a window, and must not count twice.
             worst, amount = np.maximum(
                 _worst_and_amount(margins_of(words), owner, len(texts)),
