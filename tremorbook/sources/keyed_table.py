@@ -47,7 +47,8 @@ class KeyedTable:
 
     Upkeep follows the new writes. Once there are more than ``max_deltas`` deltas, they alone are
     folded into one, and as many folds into one of the next level. A write is thus copied once per
-    level, until the base is rewritten because the writes have grown to a fifth of it.
+    level, until the base is rewritten because the writes have grown to a fifth of it. A writer
+    that cannot wait for that turns ``rewrites_base`` off, and another calls ``compact_if_due``.
 
     Every commit is a version of the table, and its note names the commits that make it up. Any
     number of writers may merge and compact at once. The latest write wins. With ``rank_by``, the
@@ -62,12 +63,14 @@ class KeyedTable:
         keys: Sequence[str] = (KEY,),
         rank_by: Sequence[str] = (),
         max_deltas: int = 24,
+        rewrites_base: bool = True,
     ):
         self.spark = spark
         self.schema = schema
         self.keys = list(keys)
         self._rank_by = list(rank_by)
         self._max_deltas = max(max_deltas, 1)
+        self._rewrites_base = rewrites_base
         marks = {f"_{name}": data_type for name, data_type in _WRITE_FIELDS.items()}
         stored = struct_of(**fields_of(schema), **marks, _deleted=BOOLEAN, _commit=LONG)
         self.log = CommitLog(spark, path, stored)
@@ -186,9 +189,20 @@ class KeyedTable:
         return f"{position} + CASE {shifts} END"
 
     def compact(self) -> None:
-        """Save the current rows as the new base, so that reading needs no join."""
+        """Save the current rows as the new base, so that reading needs no join.
+
+        Writers may merge and fold for as long as this takes. Only another new base undoes the
+        work, and raises ``WriteConflict``.
+        """
         if version := self.log.latest():
-            self._replace(version, BASE, version.note["pending"], self.read(at=version))
+            self._rewrite_base(version)
+
+    def compact_if_due(self) -> bool:
+        """Compact if the writes have grown to a fifth of the base, and tell whether they had."""
+        version = self.log.latest()
+        if is_due := bool(version and self._is_due(version)):
+            self._rewrite_base(version)
+        return is_due
 
     def _rows(
         self, conditions: Sequence[Column], columns: Sequence[str] | None, version: Commit | None
@@ -204,7 +218,7 @@ class KeyedTable:
 
         rows = scan(self.log.read([version.note["base"]]))
         if version.note["pending"]:
-            writes = scan(self._writes_in(version.note["pending"]))
+            writes = scan(self._writes_in(version, version.note["pending"]))
             written = writes.select(*self.keys).distinct()
             if self._rank_by:
                 writes = writes.unionByName(rows.join(written, self.keys, "left_semi"))
@@ -212,8 +226,11 @@ class KeyedTable:
             rows = untouched.unionByName(self._winners(writes).where("NOT _deleted"))
         return rows.select(*columns)
 
-    def _writes_in(self, commits: list[int]) -> DataFrame:
+    def _writes_in(self, version: Commit, commits: list[int]) -> DataFrame:
         rows = self.log.read(commits)
+        # A fold made while the base was being written may hold writes that the base has outdated.
+        if covered := self.log.commit(version.note["base"]).note.get("made_from"):
+            rows = rows.where(f"_commit IS NULL OR _commit > {covered}")
         return rows.withColumn("_commit", F.expr(f"coalesce(_commit, {COMMIT_OF_ROW})"))
 
     def _winners(self, writes: DataFrame) -> DataFrame:
@@ -244,13 +261,19 @@ class KeyedTable:
         # If another writer has done the upkeep meanwhile, there is none left to do.
         with suppress(WriteConflict):
             while crowded := self._crowded_level(version):
-                base, pending = version.note["base"], version.note["pending"]
-                if self.log.size(pending) >= _REWRITE_SHARE * self.log.size([base]):
-                    version = self._replace(version, BASE, pending, self.read(at=version))
+                if self._rewrites_base and self._is_due(version):
+                    version = self._rewrite_base(version)
                 else:
-                    folded = self._winners(self._writes_in(crowded))
+                    folded = self._winners(self._writes_in(version, crowded))
                     version = self._replace(version, FOLD, crowded, folded)
 
+    def _is_due(self, version: Commit) -> bool:
+        base, pending = version.note["base"], version.note["pending"]
+        return bool(pending) and self.log.size(pending) >= _REWRITE_SHARE * self.log.size([base])
+
+    def _rewrite_base(self, version: Commit) -> Commit:
+        return self._replace(version, BASE, version.note["pending"], self.read(at=version))
+
     def _crowded_level(self, version: Commit) -> list[int]:
         """The pending commits of the lowest level that has too many."""
         pending, levels = version.note["pending"], version.note["levels"]
@@ -265,13 +288,15 @@ class KeyedTable:
         def follow(previous: Commit) -> Note:
             note, own = previous.note, previous.number + 1
             levels = dict(zip(note["pending"], note["levels"], strict=True))
-            if note["base"] != version.note["base"] or not levels.keys() >= set(replaced):
+            is_folded_twice = kind == FOLD and not levels.keys() >= set(replaced)
+            if note["base"] != version.note["base"] or is_folded_twice:
                 raise WriteConflict(f"Another writer has compacted {self.log.path}")
             left = {number: level for number, level in levels.items() if number not in replaced}
             if kind == FOLD:
                 left[own] = levels[replaced[0]] + 1
             return {
                 "kind": kind,
+                "made_from": version.number,
                 "base": own if kind == BASE else note["base"],
                 "pending": list(left),
                 "levels": list(left.values()),
