@@ -4,8 +4,9 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, replace
+from typing import Literal
 
-from tremorbook.jobs.table_capture import TableCapture
+from tremorbook.jobs.table_capture import MAX_WRITES_PER_BATCH, TableCapture
 from tremorbook.schemas import EARTHQUAKE_TOPIC
 from tremorbook.sources.commits import Note, new_label, note_log
 from tremorbook.sources.keyed_table import KeyedTable
@@ -20,19 +21,21 @@ class Connector:
     """Where a table's changes go: to a topic folder, or to ``kafka://host:port,host:port``.
 
     ``snapshot`` counts only at the first registration of a name for a destination and topic.
+    ``max_writes`` is about the size of a batch of changes, and of a part of the snapshot.
     """
 
     name: str
     destination: str
     topic: str = EARTHQUAKE_TOPIC
     snapshot: bool = True
+    max_writes: int = MAX_WRITES_PER_BATCH
 
 
 @dataclass(frozen=True)
 class Status:
     """How far a connector has come. The table must keep its files from ``position`` on.
 
-    ``state`` is current, behind, snapshot (while that is still due), unreachable or removed.
+    ``state`` is current, behind, snapshot (while that has ``parts_due``), unreachable or removed.
     ``writes_behind`` counts what has been merged since the version ``position``.
     """
 
@@ -40,6 +43,7 @@ class Status:
     state: str
     position: int | None = None
     writes_behind: int | None = None
+    parts_due: int | None = None
 
 
 class Connectors:
@@ -71,7 +75,12 @@ class Connectors:
             table.spark, connector.destination, f"{table.log.path}/_receipts", self._kafka_options
         )
         return TableCapture(
-            table, publisher, connector.topic, connector.snapshot, name=connector.name
+            table,
+            publisher,
+            connector.topic,
+            connector.snapshot,
+            name=connector.name,
+            max_writes=connector.max_writes,
         )
 
     def register(self, connector: Connector) -> None:
@@ -91,9 +100,15 @@ class Connectors:
 
         A failure is logged and holds up neither the other connectors nor the caller. That
         connector is left out of the calls of the next ``retry_seconds``.
+
+        Connectors take turns, and a turn has room for one part of a snapshot. So the others stay
+        current while a new one is filled, and one that is removed meanwhile stops at its next part.
         """
-        active = (connector for connector, removed in self._entries() if not removed)
-        return [connector.name for connector in active if not self._run(connector)]
+        while True:
+            active = (connector for connector, removed in self._entries() if not removed)
+            turns = {connector.name: self._take_turn(connector) for connector in active}
+            if "paused" not in turns.values():
+                return [name for name, outcome in turns.items() if outcome == "failed"]
 
     def status(self) -> list[Status]:
         """Every connector that was ever registered, by name."""
@@ -107,26 +122,26 @@ class Connectors:
     def _amend(self, change: Callable[[Note], Note]) -> None:
         self._register.record(new_label(), lambda last: change(last.note if last else {}))
 
-    def _run(self, connector: Connector) -> bool:
+    def _take_turn(self, connector: Connector) -> Literal["done", "paused", "failed"]:
         if time.monotonic() < self._retry_at.get(connector, 0):
-            return False
+            return "failed"
         try:
-            self.capture(connector).catch_up()
+            return "paused" if self.capture(connector).advance() else "done"
         except Exception as cause:
             logger.exception("Connector %s failed: %s", connector.name, cause)
             self._retry_at[connector] = time.monotonic() + self._retry_seconds
-            return False
-        return True
+            return "failed"
 
     def _status(self, connector: Connector, removed: bool) -> Status:
         try:
-            position = self.capture(connector).position()
+            capture = self.capture(connector)
+            parts_due, position = capture.parts_due(), capture.position()
         except Exception as cause:
             logger.warning("The position of %s cannot be read: %s", connector.name, cause)
             return Status(connector, "removed" if removed else "unreachable")
         if position is None:
-            return Status(connector, "removed" if removed else "snapshot")
+            return Status(connector, "removed" if removed else "snapshot", parts_due=parts_due)
         log = self._table.log
         behind = log.latest().note["merged"] - log.commit(position).note["merged"]
         state = "removed" if removed else "behind" if behind else "current"
-        return Status(connector, state, position, behind)
+        return Status(connector, state, position, behind, parts_due=0)

@@ -8,8 +8,9 @@ from typing import Protocol
 from pyspark.sql import functions as F
 
 from tremorbook.operators import capture, mutations
+from tremorbook.operators.key_ranges import Bound, in_range, key_bounds
 from tremorbook.schemas import EARTHQUAKE_TOPIC
-from tremorbook.sources.commits import Commit, CommitLog, note_log
+from tremorbook.sources.commits import Commit, CommitLog, Note, note_log
 from tremorbook.sources.keyed_table import KeyedTable
 from tremorbook.sources.topics import Cuts, Publisher
 
@@ -24,6 +25,15 @@ class Capture(Protocol):
     def catch_up(self) -> object: ...
 
 
+def _bounds(batch: Commit) -> list[Bound]:
+    """The ends of a batch's key range, followed by those of the snapshot's later parts."""
+    return batch.note.get("bounds", [None, None])
+
+
+def _later_parts(batch: Commit) -> int:
+    return len(_bounds(batch)) - 2
+
+
 class TableCapture:
     """Follows a table's commits and publishes each write once, in the order of the commits.
 
@@ -38,6 +48,8 @@ class TableCapture:
 
     Each batch is noted before it is sent, so it is the same when it is sent again. A backlog goes
     in batches of many merges and about ``max_writes`` writes, and so is sent faster than it arose.
+    A snapshot goes in parts: ranges of the key with about as many rows, or larger ones if there
+    would be more than 256. All show the same version, and a failure costs only the part being sent.
     """
 
     def __init__(
@@ -52,6 +64,8 @@ class TableCapture:
     ):
         if not all(re.fullmatch(r"[\w.-]+", text, re.ASCII) for text in (name, topic)):
             raise ValueError("A name or topic may hold only letters, digits, '.', '_' and '-'")
+        if max_writes < 1:
+            raise ValueError("A batch must have room for at least one write")
         (self._key,) = table.keys
         self._table = table
         self._publisher = publisher
@@ -65,24 +79,41 @@ class TableCapture:
     def start(self) -> None:
         """Fix the version that capture starts at, unless that has been done before."""
         if not self._batches.latest():
-            note = {"through": self._table.log.latest().number, "snapshot": self._snapshot}
-            self._batches.record("start", lambda _: {**note, "merges": []})
+            version = self._table.log.latest()
+            note = {"through": version.number, "snapshot": self._snapshot, "merges": []}
+            parts = self._plan_snapshot(version) if self._snapshot else {}
+            self._batches.record("start", lambda _: {**note, **parts})
 
     def catch_up(self) -> None:
         """Publish whatever the table holds by now and has not been published yet."""
+        while self.advance():
+            pass
+
+    def advance(self) -> bool:
+        """Like ``catch_up``, but return True as soon as a snapshot can pause between two parts."""
         self.start()
         batch, end = self._batches.latest(), self._table.log.latest().number
         while batch:
             if not self._is_sent(batch):
                 (self._send_snapshot if batch.note["snapshot"] else self._send_changes)(batch)
-            batch = self._next_batch(batch.note["through"], end)
+                if _later_parts(batch):
+                    return True
+            batch = self._next_part(batch) or self._next_batch(batch.note["through"], end)
+        return False
 
     def position(self) -> int | None:
         """The version that the destination is up to date with. None before the snapshot is out."""
         batch = self._batches.latest()
         if batch and not self._is_sent(batch):
             batch = self._batches.commit(batch.number - 1) if batch.number > 1 else None
-        return batch and batch.note["through"]
+        return batch.note["through"] if batch and not _later_parts(batch) else None
+
+    def parts_due(self) -> int:
+        """How many parts of the snapshot are still to be sent. There are none before the start."""
+        batch = self._batches.latest()
+        if not (batch and batch.note["snapshot"]):
+            return 0
+        return _later_parts(batch) + (not self._is_sent(batch))
 
     @cached_property
     def _identity(self) -> str:
@@ -99,6 +130,24 @@ class TableCapture:
         is_empty = not (batch.note["snapshot"] or batch.note["merges"])
         return is_empty or self._publisher.has_published(self._label(batch))
 
+    def _plan_snapshot(self, version: Commit) -> Note:
+        stored, rows = version.note["stored"], self._table.read([self._key], version)
+        bounds = key_bounds(rows, self._key, -(-stored // self._max_writes), stored)
+        return {
+            "bounds": bounds,
+            "rows": stored // (len(bounds) - 1),
+            "taken_at": self._snapshot_time(),
+        }
+
+    def _snapshot_time(self) -> str:
+        return (self._snapshot_at or datetime.now(UTC)).isoformat()
+
+    def _next_part(self, batch: Commit) -> Commit | None:
+        if not (left := _later_parts(batch)):
+            return None
+        note = {**batch.note, "bounds": _bounds(batch)[1:]}
+        return self._batches.record(f"parts-left-{left}", lambda _: note)
+
     def _next_batch(self, after: int, end: int) -> Commit | None:
         """The next merges, as far as they are of one sort and their positions go on rising."""
         run, writes = [], 0
@@ -119,11 +168,12 @@ class TableCapture:
 
     def _send_snapshot(self, batch: Commit) -> None:
         version = self._table.log.commit(batch.note["through"])
-        taken_at = self._snapshot_at or datetime.now(UTC)
-        rows = capture.snapshot_changes(self._table.read(at=version), taken_at, self._key)
+        taken_at = datetime.fromisoformat(batch.note.get("taken_at") or self._snapshot_time())
+        part = self._table.read(at=version).where(in_range(self._key, *_bounds(batch)[:2]))
+        rows = capture.snapshot_changes(part, taken_at, self._key)
         changes = rows.withColumn("lsn", F.lit(version.note["lsn"]))
         records = capture.topic_records(changes, self._topic, self._key)
-        cuts = Cuts.at(0, version.note["stored"], self._table.spark)
+        cuts = Cuts.at(0, batch.note.get("rows", version.note["stored"]), self._table.spark)
         self._publisher.publish(records, self._label(batch), cuts)
 
     def _send_changes(self, batch: Commit) -> None:
