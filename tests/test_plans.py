@@ -35,6 +35,7 @@ AGAINST_SQL = {
     streams.revision_sessions: "revision_sessions",
     feed.ingest_backlog: "table_after_feed",
     live_table.connector_lifecycle: "connector_deliveries",
+    live_table.snapshot_in_parts: "late_consumer_deliveries",
 }
 
 AGAINST_BRUTE_FORCE = {

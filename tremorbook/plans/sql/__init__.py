@@ -3,7 +3,7 @@
 from importlib.resources import files
 
 # Statements that others use like tables, each before those that it uses.
-_SHARED = ("feed_writes", "feed_events")
+_SHARED = ("connector_deliveries", "feed_writes", "feed_events")
 
 
 def _text(name: str) -> str:
