@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from tests.llm.conversations import in_order, odd_conversations, said, trie_rows
 from tests.llm.corpus import frame
 from tests.support.tables import assert_same_rows, rows_of
-from tremorbook.llm.conversation_trie import build_trie, identify_turns, with_end_digests
+from tremorbook.llm.conversation_trie import (
+    build_trie,
+    identify_turns,
+    with_end_digests,
+    with_turns,
+)
 
 CLASHING = ("block", "place", "size", "words", "turn_1", "turn_id", "depth", "_conv_id", "a.b")
-KEYS = ("node", "parent", "words")
+KEYS = ("node", "parent", "turn_id", "words")
 
 
 @pytest.mark.parametrize(("block_turns", "run_blocks", "piece"), [(8, 32, 1024), (2, 3, 2)])
@@ -32,9 +37,31 @@ def test_odd_conversations_match_a_plain_trie_in_blocks_of_any_size(
     assert depths == {conv_id: len(turns) for conv_id, turns in conversations.items()}
 
 
+@pytest.mark.parametrize("block_turns", [8, 3])
+def test_the_nodes_with_their_turns_spell_every_conversation_again(spark, block_turns):
+    rows = [*odd_conversations(), said(999, 0, "user", "long " * 200_000)]
+    table = frame(spark, rows, "conversations").withColumns(dict.fromkeys(CLASHING, F.lit("x")))
+    trie = build_trie(identify_turns(table), block_turns=block_turns)
+    found = rows_of(with_turns(trie.nodes, table))
+    nodes = {row["node"]: row for row in found}
+
+    def spelled(node: dict) -> list[tuple]:
+        if node["parent"] is None:
+            assert node["role"] is node["text"] is None
+            return []
+        return [*spelled(nodes[node["parent"]]), (node["role"], node["text"])]
+
+    expected = {conv_id: [turn[1:] for turn in turns] for conv_id, turns in in_order(rows).items()}
+    assert {end["conv_id"]: spelled(nodes[end["node"]]) for end in rows_of(trie.ends)} == expected
+    beginnings = {tuple(turns[:n]) for turns in expected.values() for n in range(len(turns) + 1)}
+    assert len(found) == len(beginnings)
+
+
 def test_no_turns_give_no_trie_or_just_a_root(spark):
     turns = identify_turns(frame(spark, [], "conversations"))
     assert with_end_digests(build_trie(turns)).collect() == []
     listed = frame(spark, [said(n, 0, "", "") for n in (10, 9)], "conversations")
     root = with_end_digests(build_trie(turns, listed)).drop(*KEYS)
     assert_same_rows(root, trie_rows({9: [], 10: []}))
+    bare = with_turns(build_trie(turns, listed).nodes, frame(spark, [], "conversations"))
+    assert [(row.depth, row.text) for row in bare.collect()] == [(0, None)]

@@ -38,9 +38,9 @@ class Trie:
 
     A node has its key ``node``, its ``parent``'s and its ``depth``, which is 0 for the root.
     ``conv_id`` is its least member, whose first turns spell it, and ``parent_conv_id`` is the
-    parent's. It has ``n_convs`` members, ``n_children``, and ``words`` in its last turn. Its
-    subtree, itself included, has ``n_leaves`` without children, and ``saved_tokens``: the words
-    that all members but one of each node would repeat.
+    parent's. It has ``n_convs`` members, ``n_children``, and the ``turn_id`` and ``words`` of its
+    last turn. Its subtree, itself included, has ``n_leaves`` without children, and
+    ``saved_tokens``: the words that all members but one of each node would repeat.
     """
 
     nodes: DataFrame
@@ -56,17 +56,22 @@ def _joined(digests: str) -> str:
     return f"aggregate({digests}, X'', (so_far, digest) -> concat(so_far, digest))"
 
 
+def _with_turn_ids(conversations: DataFrame) -> DataFrame:
+    said = conversations.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
+    turn_id = _digest("binary(concat(octet_length(role), ':', role, text))")
+    return said.withColumn("turn_id", F.expr(turn_id))
+
+
 def identify_turns(conversations: DataFrame) -> DataFrame:
     """Replace each row's role and text by their ``turn_id`` and ``words``, so no text is shuffled.
 
     ``conversations`` has the columns ``conv_id``, ``turn``, ``role`` and ``text``.
     """
-    said = conversations.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
-    return said.selectExpr(
+    return _with_turn_ids(conversations).selectExpr(
         "conv_id",
         "bigint(turn) AS turn",
         "struct(left(role, 16) AS role, left(text, 32) AS text) AS tie",
-        _digest("binary(concat(octet_length(role), ':', role, text))") + " AS turn_id",
+        "turn_id",
         r"bigint(regexp_count(text, r'[^\x20\x09-\x0D]+')) AS words",
     )
 
@@ -124,6 +129,17 @@ def with_end_digests(trie: Trie, ids_per_piece: int = _IDS_PER_PIECE) -> DataFra
     return trie.nodes.join(digests, "node", "left").fillna({"ends_sha256": EMPTY_SHA256})
 
 
+def with_turns(nodes: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The nodes with the ``role`` and ``text`` of their last turn, both null for the root.
+
+    Together with the trie's ``ends``, this holds the conversations with every shared beginning
+    once: the way from a conversation's end up to the root spells its turns backwards.
+    """
+    said = _with_turn_ids(conversations).select("turn_id", "role", "text")
+    texts = materialise(said.dropDuplicates(["turn_id"]), "turn-texts")
+    return nodes.join(texts, "turn_id", "left").select(*nodes.columns, "role", "text")
+
+
 def _columns(block_turns: int) -> list[str]:
     return [f"turn_{number}" for number in range(1, block_turns + 1)]
 
@@ -236,5 +252,6 @@ def _nodes(blocks: DataFrame, block_turns: int) -> DataFrame:
         f"IF(kept = 0, NULL, {_node_at('greatest(kept - 1, 0)', block_turns)}) AS parent",
         "depth",
         "conv_id",
+        f"get(array({', '.join(_columns(block_turns))}), kept - 1) AS turn_id",
         *counts,
     )
