@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import document, frame, odd_documents, prose
 from tests.support.tables import assert_same_rows, rows_of
@@ -62,6 +63,15 @@ def scores_of(spark, model, texts: list, partitions: int = 1) -> list:
     return sorted(context_mixing.with_scores(documents.repartition(partitions), model).collect())
 
 
+def test_scores_replace_their_namesakes_and_leave_other_columns_alone(spark, model):
+    texts = ["ba de", "", None]
+    kept = dict.fromkeys(["row_key", "document", "row", "rare", "size", "found", "a.b"], "x")
+    extra = {name: F.lit("x") for name in [*kept, "bits", "SCORE"]}
+    documents = frame(spark, (document(n, text) for n, text in enumerate(texts))).withColumns(extra)
+    expected = [row.asDict() | kept for row in scores_of(spark, model, texts)]
+    assert_same_rows(context_mixing.with_scores(documents, model), expected, 1e-9)
+
+
 def test_the_next_byte_has_a_proper_distribution(model):
     for context in (b"ba de", b"\n\n\n\n\n", b"qqqqq"):
         grams = [int.from_bytes(context + bytes([byte]), "little") for byte in range(256)]

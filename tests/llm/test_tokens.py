@@ -133,3 +133,17 @@ def test_files_have_stripes_and_a_lookup_is_pushed_down(spark, tmp_path, capsys)
     assert lookup.count() == 1
     with pytest.raises(AnalysisException, match="already exists"):
         token_store.write_tokens(documents, path, file, 2)
+
+
+def test_bloom_filters_spare_the_read_for_an_id_between_stored_ones(spark, tmp_path):
+    def rows_scanned(doc_id: int) -> int:
+        lookup = spark.read.orc(f"{tmp_path}/store/tokens").where(f"doc_id = {doc_id}")
+        scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+        lookup.collect()
+        return scan.metrics().apply("numOutputRows").value()
+
+    documents = spark.range(0, 40_000, 2).selectExpr("id AS doc_id", "'a word' AS text")
+    token_store.write_tokens(documents, f"{tmp_path}/store", vocabulary("word_bpe_49k.json"), 2)
+    assert 0 < rows_scanned(5000) <= 1000
+    # Statistics cannot rule out an odd id, and a Bloom filter errs once in a hundred times.
+    assert sum(rows_scanned(doc_id) > 0 for doc_id in range(1001, 40_000, 4000)) <= 3
