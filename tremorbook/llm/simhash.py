@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorbook.llm.batches import of_texts
-from tremorbook.llm.documents import ROW_KEY, pack, row_key, unpack
+from tremorbook.llm.documents import ROW_KEY, pack, row_key, unpack, without
 from tremorbook.llm.linking import least_in_component, tile_roots, tiles
 from tremorbook.operators.ordering import top_per_key
 from tremorbook.sources.workspace import materialise
@@ -130,6 +130,15 @@ def near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row of each group that ``near_duplicates`` found, even if that row is repeated."""
-    once = top_per_key(pack(documents, **{ROW_KEY: row_key()}), [ROW_KEY], [F.col(ROW_KEY)], 1)
-    return unpack(once.join(groups.where("kept").select(ROW_KEY), ROW_KEY, "left_semi"))
+    """One row of each group that ``near_duplicates`` found, even if that row is repeated.
+
+    A document that ``groups`` does not list stays. Texts meet the keys of the copies in one
+    anti-join, which shuffles them only if those keys are too many for Spark to broadcast. The
+    rows that stay and are repeated are thinned out apart, within each task first.
+    """
+    fates = groups.groupBy(ROW_KEY).agg(F.expr("max(kept) AS kept"), F.expr("count(*) AS rows"))
+    copies = materialise(fates.where("NOT kept OR rows > 1"), "copies")
+    repeated = materialise(copies.where("kept").select(ROW_KEY), "repeated-rows")
+    again = pack(documents, **{ROW_KEY: row_key()}).join(repeated, ROW_KEY, "left_semi")
+    once = top_per_key(again, [ROW_KEY], [F.col(ROW_KEY)], 1)
+    return without(documents, copies).union(unpack(once))
