@@ -6,7 +6,7 @@ import sys
 from pathlib import Path
 
 import tremorbook
-from tests.llm.corpus import vocabulary
+from tests.llm.corpus import document, odd_documents, vocabulary, write_corpus
 
 PROGRAM = """
 import sys
@@ -15,17 +15,33 @@ from tremorbook.llm import conversation_repair, plans
 from tremorbook.session import build_session
 
 spark = build_session("away", {"spark.master": "local[2]", "spark.sql.shuffle.partitions": "2"})
-for job in (plans.language_model_scores, plans.token_round_trip):
-    assert job(spark, sys.argv[2]).collect()
+for job in sys.argv[3:]:
+    assert getattr(plans, job)(spark, sys.argv[2]).collect(), job
 said = spark.sql("SELECT 1L AS conv_id, 0L AS turn, 'user' AS role, 'Made up.' AS text")
 assert conversation_repair.repair(said).collect()
 """
+JOBS_WITH_PYTHON_TASKS = [
+    "toxicity_scores",
+    "embedding_groups",
+    "simhash_groups",
+    "document_token_counts",
+    "language_model_scores",
+    "token_files",
+    "token_round_trip",
+]
 
 
-def test_jobs_that_send_objects_to_their_tasks_run_from_another_folder(odd_dir, tmp_path):
+def test_jobs_that_send_objects_to_their_tasks_run_from_another_folder(tmp_path):
     vocabulary("word_bpe_49k.json")
+    # The insults are made up for the test.
+    insults = [document(300 + n, f"you nitwit number {n}") for n in range(40)]
+    labels = [{"doc_id": n, "toxic": int(n >= 300)} for n in [*range(10, 70), *range(300, 340)]]
+    vectors = [{"vec_id": n, "embedding": [1.0, n / 50], "label": 0} for n in range(20)]
+    tables = {"documents": odd_documents() + insults, "labels": labels, "embeddings": vectors}
+    package = str(Path(tremorbook.__file__).parents[1])
+    corpus = write_corpus(tmp_path, **tables)
     done = subprocess.run(
-        [sys.executable, "-c", PROGRAM, str(Path(tremorbook.__file__).parents[1]), odd_dir],
+        [sys.executable, "-c", PROGRAM, package, corpus, *JOBS_WITH_PYTHON_TASKS],
         cwd=tmp_path,
         env={name: value for name, value in os.environ.items() if name != "PYTHONPATH"},
         capture_output=True,
