@@ -209,7 +209,7 @@ def run_statements(
     update then takes the rest of its row from the last of them that did take effect.
     """
     keyed = _keyed(statements, table, key, stamp)
-    order = LogOrder.of(keyed, "position")
+    order = LogOrder.of(keyed, "position").for_busy_keys(keyed, [key])
     whole_rows = keyed.where("verb IN ('insert', 'upsert', 'delete')").unionByName(
         _seeds(table, keyed, key), allowMissingColumns=True
     )

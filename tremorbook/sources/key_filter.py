@@ -26,6 +26,14 @@ _MAX_PREFIX = 32
 type _Range = tuple[bytes, bytes] | tuple[int, int]
 
 
+def is_bulk(wanted: int, stored: int) -> bool:
+    """Whether conditions for so many rows would cost more than reading all that are stored.
+
+    Finding ranges for more keys than a tree holds counts every prefix of every key.
+    """
+    return wanted > MAX_RANGES and wanted * _MAX_PREFIX >= stored
+
+
 def key_filters(wanted: DataFrame, key: str, pages: int) -> list[Column]:
     """One condition per scan of a sorted table of so many pages. No key meets two of them.
 

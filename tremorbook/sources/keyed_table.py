@@ -20,7 +20,7 @@ from tremorbook.sources.commits import (
     empty_frame,
     new_label,
 )
-from tremorbook.sources.key_filter import key_filters
+from tremorbook.sources.key_filter import is_bulk, key_filters
 
 # A base holds every row, a delta one batch's writes, and a fold the outcome of several deltas.
 # Every note counts the writes ``merged`` so far, and has in ``stored`` a bound on the rows held.
@@ -153,11 +153,14 @@ class KeyedTable:
 
         The keys are checked against Parquet's page index, so a scattered key costs one page however
         large the table is. ``where`` is pushed down too: if it holds for a row, it must for its
-        successors.
+        successors. A batch that is large beside the table gets all rows, which is cheaper.
         """
         version = at or self.log.latest()
-        pages = version.note["stored"] // _PAGE_ROWS if version else 0
-        scans = key_filters(wanted, self.keys[0], pages)
+        stored = version.note["stored"] if version else 0
+        if is_bulk(wanted.count(), stored):
+            scans = [F.lit(True)]
+        else:
+            scans = key_filters(wanted, self.keys[0], stored // _PAGE_ROWS)
         conditions = scans if where is None else [within & where for within in scans]
         return self._rows(conditions, columns, version)
 
@@ -219,6 +222,8 @@ class KeyedTable:
         rows = scan(self.log.read([version.note["base"]]))
         if version.note["pending"]:
             writes = scan(self._writes_in(version, version.note["pending"]))
+            if not self.log.commit(version.note["base"]).note["stored"]:
+                return self._winners(writes).where("NOT _deleted").select(*columns)
             written = writes.select(*self.keys).distinct()
             if self._rank_by:
                 writes = writes.unionByName(rows.join(written, self.keys, "left_semi"))
